@@ -4,6 +4,8 @@ Every file names its own fields in its first line, and the fields differ between
 no single CSV schema fits. Lines are split by regular expressions and then looked up by header.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,8 @@ def audit(lines: DataFrame, min_size_pct: int = MIN_SIZE_PCT) -> DataFrame:
     compared = days.selectExpr("*", "lag(n_entries) OVER (PARTITION BY feed ORDER BY file_date) AS previous_entries")
     shrunk = f"coalesce(100 * n_entries < {min_size_pct} * previous_entries, false)"
     return compared.selectExpr("*", f"n_cut_off > 0 OR {shrunk} AS suspect")
+
+
+def suspect_feeds(lines: DataFrame, day: date | None) -> list[str]:
+    """The feeds whose files of ``day`` fail the ``audit``."""
+    return sorted(row.feed for row in audit(lines).where(F.col("suspect") & (F.col("file_date") == day)).collect())

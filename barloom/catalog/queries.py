@@ -7,7 +7,7 @@ from barloom.catalog import lineage, listings, universe
 from barloom.catalog.update import update_catalog
 from barloom.operators.calendar import newest_day
 from barloom.sources.dataset import read_table, securities, working_copy
-from barloom.sources.scratch import written
+from barloom.sources.scratch import output_path, written
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,10 @@ def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.daily_universes(newest).drop("file_date")
 
 
-def universe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the point-in-time history of listings as a table and return it."""
-    return written(universe.versions(read_table(spark, data_dir, "listing_lines")), "universe-history")
+    history = universe.versions(read_table(spark, data_dir, "listing_lines"))
+    return written(history, path or output_path(spark, "universe-history"))
 
 
 def update_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from barloom.loading.loads import Landing, plan_refresh
 from barloom.operators.series import Steps
 from barloom.settings import AS_OF, DAILY
 from barloom.sources.dataset import daily_bars, hourly_bars, read_table, securities, working_copy
-from barloom.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -133,9 +132,8 @@ def indicator_table_refresh(spark: SparkSession, data_dir: str, as_of: date = AS
     """Store the indicators of a copy of the bars, top the bars up, and return the updated table."""
     store = working_copy(spark, data_dir, DAILY.table)
     indicators = IndicatorTable(store)
-    indicators.build()
+    indicators.update()
     top_up = plan_refresh(securities(spark, data_dir), Landing.read(spark, data_dir, DAILY), as_of)
-    with cached(top_up.bars) as bars:
-        store.bars(DAILY).upsert(bars)
-        indicators.update(bars)
+    store.bars(DAILY).upsert(top_up.bars)
+    indicators.update()
     return indicators.read()

@@ -1,11 +1,12 @@
 """The two published indicator sets: the window indicators, and the exponential averages with MACD."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from barloom.indicators.formulas import EMA_REACH, ON_DAILY, ON_HOURLY, Formulas
-from barloom.operators.series import Steps, side_by_side
+from barloom.operators.series import Series, Steps, side_by_side
+from barloom.operators.slicing import calculate_sliced
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,11 @@ def daily_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataFr
 
 def hourly_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataFrame:
     """Every hourly bar with the same indicators on prices as traded. Lookbacks run on across nights."""
-    measured = ON_HOURLY.apply(bars, lookbacks.window_steps(ON_HOURLY, "ret_1h"))
+
+    def steps(series: Series) -> Steps:
+        return lookbacks.window_steps(replace(ON_HOURLY, series=series), "ret_1h")
+
+    measured = calculate_sliced(bars, ON_HOURLY.series, steps, before=lookbacks.lead_in, running=["obv"])
     return measured.selectExpr("symbol", "ts", "close", "volume", *lookbacks.window_columns("ret_1h"))
 
 

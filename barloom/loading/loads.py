@@ -19,7 +19,7 @@ from barloom.loading import feeds, worklist
 from barloom.operators.calendar import months_before
 from barloom.settings import Interval, evening_of
 from barloom.sources.dataset import read_table
-from barloom.sources.scratch import cached
+from barloom.sources.scratch import cached, checkpoint
 from barloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -164,13 +164,14 @@ def reload(store: Store, landing: Landing, as_of: date, *, now: datetime | None
     load = plan_backfill(store.read("securities"), None, landing, as_of)
     values = f"struct({', '.join(interval.values)})"
     before = store.read(interval.table).selectExpr(*interval.key, f"{values} AS before")
-    run(store, load, now)
     effects = load.bars.join(before, interval.key, "left").selectExpr(
         "symbol",
         f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {values} THEN 'unchanged' ELSE 'changed' END AS kind",
     )
-    stored = store.read(interval.table).selectExpr("symbol", "'stored' AS kind")
     kinds = ("inserted", "changed", "unchanged", "stored")
     tallies = (F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in kinds)
-    counts = effects.unionByName(stored).groupBy("symbol").agg(*tallies)
-    return load.requested.join(counts, "symbol", "left").fillna(0)
+    with cached(load.bars):
+        run(store, load, now)
+        stored = store.read(interval.table).selectExpr("symbol", "'stored' AS kind")
+        counts = effects.unionByName(stored).groupBy("symbol").agg(*tallies)
+        return checkpoint(load.requested.join(counts, "symbol", "left").fillna(0))

@@ -11,7 +11,7 @@ from barloom.loading.loads import Landing
 from barloom.operators.stacking import per_interval
 from barloom.settings import AS_OF, DAILY, HOURLY, Interval
 from barloom.sources.dataset import read_table, securities, working_copy
-from barloom.sources.scratch import written
+from barloom.sources.scratch import output_path, written
 from barloom.sources.store import Store
 
 
@@ -112,6 +112,7 @@ def load_wide_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.load_frames(store, read_table(spark, data_dir, "wide_frames"))
 
 
-def feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the daily feed as one current bar per key, with how often the vendor revised it."""
-    return written(compact(read_table(spark, data_dir, DAILY.feed), DAILY), "compacted-feed")
+    compacted = compact(read_table(spark, data_dir, DAILY.feed), DAILY)
+    return written(compacted, path or output_path(spark, "compacted-feed"))

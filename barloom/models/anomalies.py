@@ -7,15 +7,17 @@ faults in the data do not become part of what is normal. The score is the Mahala
 """
 
 import math
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.numbers import double
-from barloom.operators.series import Series, calculate
+from barloom.operators.series import Series, Steps
+from barloom.operators.slicing import calculate_sliced
 from barloom.settings import Interval
-from barloom.sources.scratch import written
+from barloom.sources.scratch import staged
 
 FEATURES = ("jump", "reversal", "gap", "span", "volume_shift")
 
@@ -25,20 +27,18 @@ DEGREES_OF_FREEDOM = 4
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
 
 _FITTING_PASSES = 3
+_OVERLAP = 100
 # A symbol's usual move is a geometric mean, with moves below the floor left out as unchanged prices.
 # A few imagined moves of ordinary size steady it for a short series.
 _MOVE_FLOOR, _PRIOR_MOVE, _PRIOR_WEIGHT = 1e-5, 0.01, 3
 
 
-def describe(bars: DataFrame, interval: Interval) -> DataFrame:
-    """Every bar with its features; a feature that cannot be measured is 0, which is unremarkable."""
-    series = Series(interval.time)
-    close = "close" if interval.intraday else "adj_close"
+def _feature_steps(close: str, series: Series) -> Steps:
     size = f"if(abs(move) > {double(_MOVE_FLOOR)}, ln(abs(move)), NULL)"
     prior = double(_PRIOR_WEIGHT * math.log(_PRIOR_MOVE))
     # The next move counts only as far as it takes this one back, or the bar before a fault would share its blame.
     taken_back = "if(move * next_move < 0, signum(next_move) * least(abs(next_move), abs(move)), 0D)"
-    steps = [
+    return [
         {"level": f"ln({close})", "_volume": "ln(volume)"},
         {
             "move": f"level - lag(level) IGNORE NULLS {series.ordered}",
@@ -58,8 +58,16 @@ def describe(bars: DataFrame, interval: Interval) -> DataFrame:
             "span": "(ln(high) - ln(low)) / _usual",
         },
     ]
-    described = calculate(series.spread(bars), steps).fillna(0.0, FEATURES)
-    return described.selectExpr(
+
+
+def describe(bars: DataFrame, interval: Interval) -> DataFrame:
+    """Every bar with its features; a feature that cannot be measured is 0, which is unremarkable.
+
+    An intraday series so long that it is cut into slices has its usual move measured per slice.
+    """
+    steps = partial(_feature_steps, "close" if interval.intraday else "adj_close")
+    described = calculate_sliced(bars, Series(interval.time), steps, before=_OVERLAP, after=_OVERLAP)
+    return described.fillna(0.0, FEATURES).selectExpr(
         "symbol",
         f"CAST({interval.time} AS TIMESTAMP_NTZ) AS bar_time",
         "level IS NOT NULL AS is_priced",
@@ -104,7 +112,7 @@ def score(bars: DataFrame, interval: Interval, threshold: float = THRESHOLD) ->
     the move back, ``rebound`` for that next bar, ``missed_split`` if the price stays and moved by a
     common split ratio, and else ``unusual``. A bar without a positive close is ``unpriced``.
     """
-    described = written(describe(bars, interval), f"{interval.name}-bar-features")
+    described = staged(describe(bars, interval))
     from_split = ", ".join(f"abs(abs(move) - ln({ratio}))" for ratio in SPLIT_RATIOS)
     finding = f"""CASE WHEN NOT is_priced THEN 'unpriced'
                        WHEN score <= {double(threshold)} THEN 'normal'

@@ -15,7 +15,7 @@ from barloom.indicators.formulas import ON_DAILY
 from barloom.models.linear import predictor, training_set
 from barloom.operators.series import BY_DATE
 from barloom.research.returns import priced
-from barloom.sources.scratch import cached, checkpoint
+from barloom.sources.scratch import cached, staged
 
 MIN_EARLIER_BARS = 20
 MIN_TRAINING_EXAMPLES = 100
@@ -61,7 +61,7 @@ def forecast(bars: DataFrame, train_until: date) -> DataFrame:
     Only examples whose outcome was known by ``train_until`` are learned from. With too few of them,
     or only one kind of outcome, the forecast is the base rate.
     """
-    known = checkpoint(examples(bars))
+    known = staged(examples(bars))
     with cached(training_set(known.where(f"outcome_date <= DATE '{train_until}'"), FEATURES, "went_up")) as training:
         count, ups = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
         chance = base_rate = double(ups / count if count else 0.5)

@@ -14,7 +14,7 @@ from barloom.functions.numbers import clamp, double
 from barloom.models.linear import predictor, training_set
 from barloom.operators.series import BY_DATE, calculate
 from barloom.research.returns import daily_returns
-from barloom.sources.scratch import checkpoint
+from barloom.sources.scratch import staged
 
 HORIZON = 20
 MIN_TRAINING_EXAMPLES = 100
@@ -59,7 +59,7 @@ def forecast(bars: DataFrame, train_until: date) -> DataFrame:
 
     With too few training examples, the forecast is the capped trailing volatility.
     """
-    known = checkpoint(examples(bars))
+    known = staged(examples(bars))
     target = f"ln({clamp('realized_vol', CALMEST, WILDEST)})"
     training = training_set(known.where(f"outcome_date <= DATE '{train_until}'"), FEATURES, target)
     count, varies = training.selectExpr("count(*)", "min(label) < max(label)").collect()[0]

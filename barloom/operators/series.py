@@ -27,13 +27,16 @@ def side_by_side(*calculations: Steps) -> Steps:
 def calculate(rows: DataFrame, *calculations: Steps) -> DataFrame:
     """Add the columns of the calculations, except the intermediate ones that start with an underscore.
 
-    A name stands for one formula, so a column that several steps ask for is computed once.
+    A name stands for one formula, so a column that is there already is not computed again. That is
+    how a running total over a whole series survives when the rest is computed on only its end.
     """
-    added: set[str] = set()
+    present, intermediate = set(rows.columns), []
     for step in side_by_side(*calculations):
-        rows = rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items() if name not in added))
-        added |= step.keys()
-    return rows.drop(*(name for name in added if name.startswith("_")))
+        missing = [name for name in step if name not in present]
+        rows = rows.selectExpr("*", *(f"{step[name]} AS {name}" for name in missing))
+        present.update(missing)
+        intermediate += [name for name in missing if name.startswith("_")]
+    return rows.drop(*intermediate)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sums and extremes over long trailing windows.
+"""Sums, extremes and covariances over long trailing windows.
 
 Spark evaluates a sliding frame anew for every row, so a 2,000-row frame costs 2,000 updates per
 row. Here a long window is put together from shorter ones: five rows make a block of 5, eight such
@@ -55,6 +55,29 @@ def trailing_min(series: Series, value: str, length: int, label: str) -> Trailin
     return _assemble(value, length, label, _extreme(series, "least"))
 
 
+def trailing_moments(series: Series, x: str, y: str, length: int) -> Steps:
+    """``_mean_x``, ``_mean_y`` and the population ``_cov_xx``, ``_cov_xy``, ``_cov_yy`` of a full window.
+
+    The values must not be null. The window is cut into equal blocks, and its covariance is the mean
+    of theirs plus that of their means. Unlike sums of squares, this gives exactly 0 for equal values.
+    """
+    count = max(n for n in range(1, math.isqrt(length) + 1) if length % n == 0)
+    size, values, pairs = length // count, {"x": x, "y": y}, ("xx", "xy", "yy")
+    earlier = range(size, length, size)
+
+    def mean(terms: list[str]) -> str:
+        return f"({' + '.join(terms) or '0D'}) / {count}"
+
+    blocks = {f"_block_{v}": f"avg({value}) {series.last(size)}" for v, value in values.items()}
+    blocks |= {f"_block_{v}{w}": f"covar_pop({values[v]}, {values[w]}) {series.last(size)}" for v, w in pairs}
+    gathered = {f"_gap_{v}_{i}": f"{series.lag(f'_block_{v}', i)} - _block_{v}" for v in values for i in earlier}
+    gathered |= {f"_within_{pair}": mean([series.lag(f"_block_{pair}", i) for i in (0, *earlier)]) for pair in pairs}
+    gap = {v: mean([f"_gap_{v}_{i}" for i in earlier]) for v in values}
+    between = {v + w: f"{mean([f'_gap_{v}_{i} * _gap_{w}_{i}' for i in earlier])} - {gap[v]} * {gap[w]}" for v, w in pairs}
+    moments = {f"_mean_{v}": f"_block_{v} + {gap[v]}" for v in values}
+    return [blocks, gathered, moments | {f"_cov_{pair}": f"_within_{pair} + {between[pair]}" for pair in pairs}]
+
+
 def _extreme(series: Series, function: str) -> Callable[[list[_Piece]], str]:
     def pick(pieces: list[_Piece]) -> str:
         terms = [series.lag(piece, back) for piece, back in pieces]

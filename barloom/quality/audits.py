@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions.market_time import utc_time
 from barloom.functions.numbers import double
 from barloom.loading.worklist import active
-from barloom.operators.series import Series
+from barloom.operators.series import Series, Steps
+from barloom.operators.slicing import calculate_sliced
 from barloom.research.rollups import sessions
 from barloom.settings import DAILY, Interval
 
@@ -19,7 +20,10 @@ _SKETCH_BITS = 14
 
 def broken_rules(bars: DataFrame, interval: Interval) -> DataFrame:
     """One row per bar and basic price or volume ``rule`` that it breaks. A null breaks only the first."""
-    series = Series(interval.time)
+
+    def neighbours(series: Series) -> Steps:
+        return [{"before": series.lag("close"), "after": series.lead("close")}]
+
     rules = {
         "missing_value": " OR ".join(f"{name} IS NULL" for name in interval.values),
         "nonpositive_price": f"least({', '.join(interval.prices)}) <= 0",
@@ -30,7 +34,7 @@ def broken_rules(bars: DataFrame, interval: Interval) -> DataFrame:
     }
     verdicts = ", ".join(f"'{rule}', {test}" for rule, test in rules.items())
     return (
-        bars.selectExpr("*", f"{series.lag('close')} AS before", f"{series.lead('close')} AS after")
+        calculate_sliced(bars, Series(interval.time), neighbours, before=1, after=1)
         .selectExpr(
             "symbol",
             f"CAST({interval.time} AS TIMESTAMP_NTZ) AS bar_time",

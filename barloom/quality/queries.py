@@ -9,12 +9,12 @@ from barloom.operators.stacking import per_interval
 from barloom.quality import adjustments, audits, gaps, quarantine
 from barloom.settings import AS_OF, DAILY, Interval
 from barloom.sources.dataset import daily_bars, hourly_bars, read_table, securities, working_copy
-from barloom.sources.scratch import work_folder
+from barloom.sources.scratch import output_path
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, as_of: date = AS_OF, path: str | None = None) -> DataFrame:
     """Split both feeds into accepted and quarantined rows, and list the latter with reason and copies."""
-    folder = work_folder(spark, "validated-feeds")
+    folder = path or output_path(spark, "validated-feeds")
     catalog = securities(spark, data_dir)
 
     def rejected(interval: Interval) -> DataFrame:

@@ -13,7 +13,7 @@ from barloom.operators.series import BY_DATE, calculate
 from barloom.research.returns import priced
 from barloom.screens import trend
 from barloom.settings import BENCHMARK
-from barloom.sources.scratch import checkpoint, written
+from barloom.sources.scratch import checkpoint, staged
 
 
 def trend_portfolio(
@@ -129,14 +129,13 @@ def forward_returns(bars: DataFrame, horizons: tuple[int, ...] = (5, 20, 60)) ->
     }
     later = [{f"later_{n}": BY_DATE.lead("if(adj_close > 0, adj_close, NULL)", n) for n in horizons}]
     # The median needs two more passes, so the outcome of the windows is kept, in its narrow form.
-    outcomes = written(
+    outcomes = staged(
         priced(ON_DAILY.apply(bars, ON_DAILY.trend(), ON_DAILY.rsi(), later)).selectExpr(
             "symbol",
             "date",
             *(f"{test} AS {signal}" for signal, test in signals.items()),
             *(f"later_{n} / adj_close - 1 AS ret_{n}" for n in horizons),
-        ),
-        "signal-outcomes",
+        )
     )
     by_signal = ", ".join(f"'{signal}', {signal}" for signal in signals)
     by_horizon = ", ".join(f"{n}, ret_{n}" for n in horizons)

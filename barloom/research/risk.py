@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.series import BY_DATE, calculate
+from barloom.operators.trailing import trailing_moments
 from barloom.research.returns import daily_returns, with_returns
 from barloom.settings import BENCHMARK, TRADING_DAYS_PER_YEAR
 
@@ -40,22 +41,11 @@ def rolling_beta(bars: DataFrame, benchmark: str = BENCHMARK, length: int = 60)
     The benchmark has one return per date, so it is broadcast and the bars stay where they are.
     """
     market = daily_returns(bars.where(F.col("symbol") == benchmark)).selectExpr("date", "ret AS market")
-    frame = BY_DATE.last(length)
-    moments = {
-        "pair_no": f"row_number() {BY_DATE.ordered}",
-        "_mean": f"avg(ret) {frame}",
-        "_market_mean": f"avg(market) {frame}",
-        "_variance": f"var_pop(ret) {frame}",
-        "_market_variance": f"var_pop(market) {frame}",
-        "_covariance": f"covar_pop(ret, market) {frame}",
-    }
     fit = [
-        moments,
-        {"beta": "try_divide(_covariance, _market_variance)"},
-        {
-            "alpha": "_mean - beta * _market_mean",
-            "correlation": "try_divide(_covariance, sqrt(_variance * _market_variance))",
-        },
+        *trailing_moments(BY_DATE, "market", "ret", length),
+        {"beta": "try_divide(_cov_xy, _cov_xx)"},
+        {"alpha": "_mean_y - beta * _mean_x", "correlation": "try_divide(_cov_xy, sqrt(_cov_xx * _cov_yy))"},
     ]
-    fitted = calculate(daily_returns(bars).join(F.broadcast(market), "date"), fit)
+    pairs = daily_returns(bars).join(F.broadcast(market), "date")
+    fitted = calculate(pairs, fit, [{"pair_no": f"row_number() {BY_DATE.ordered}"}])
     return fitted.where(f"pair_no >= {length}").select("symbol", "date", "beta", "alpha", "correlation")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.indicators import views
 from barloom.screens import trend
 from barloom.sources.dataset import daily_bars, securities
-from barloom.sources.scratch import work_folder
+from barloom.sources.scratch import output_path
 
 WATCHLIST_RULES = trend.TrendRules(months=12, min_pct=90, min_slope=25, stocks_only=False)
 
@@ -32,10 +32,10 @@ WHERE s.is_active
 """
 
 
-def strong_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def strong_trend(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Common stocks in a strong six-month uptrend, ranked. The list is also exported as CSV and logged."""
     ranked = trend.screen(daily_bars(spark, data_dir), securities(spark, data_dir))
-    trend.deliver(ranked, work_folder(spark, "strong-trend"))
+    trend.deliver(ranked, csv_path or output_path(spark, "strong-trend"))
     return ranked
 
 

@@ -1,5 +1,7 @@
 """The few file-system calls that the library needs, on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if one is there already."""
     system, location = _locate(spark, path)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.sources import folders
+
 log = logging.getLogger(__name__)
 
 
@@ -26,16 +28,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A new folder in the shared folder, which lasts as long as the application."""
+    return folders.create_temporary(spark, shared_folder(spark), label)
+
+
+def output_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for a result that is to be kept but was given no destination."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a new work folder, log where, and return them as read back."""
-    folder = work_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    log.info("%s written to %s", label, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder and return them as read back."""
+    rows.write.parquet(path)
+    log.info("wrote %s", path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large results: as Parquet, later passes read only the columns they need."""
+    return written(rows, f"{work_folder(rows.sparkSession, 'staged')}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,43 +1,89 @@
 """The store: the securities catalog, two bar tables and the load log in one folder."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from barloom.settings import DAILY, HOURLY, Interval
-from barloom.sources import schemas
+from barloom.settings import INTERVALS, Interval
+from barloom.sources import folders, schemas
 from barloom.sources.table import Table
 
-BY_YEAR = "year(date)"
-BY_MONTH = "year(ts) * 100 + month(ts)"
+PERIODS = ("year", "quarter", "month", "week")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the bar tables are partitioned, which is how much an upsert rewrites.
+
+    A nightly top-up rewrites the newest period, and a correction of an old bar rewrites one bucket
+    of symbols in that bar's period. The default suits gigabytes; for terabytes, choose shorter
+    periods and enough buckets to keep a partition at some tens of gigabytes.
+    """
+
+    daily_period: str = "year"
+    hourly_period: str = "month"
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        if not {self.daily_period, self.hourly_period} <= set(PERIODS) or self.buckets < 1:
+            raise ValueError(f"a layout needs periods among {PERIODS} and at least one bucket")
+
+    def __str__(self) -> str:
+        return f"{self.daily_period}-{self.hourly_period}-{self.buckets}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Layout":
+        daily_period, hourly_period, buckets = text.split("-")
+        return cls(daily_period, hourly_period, int(buckets))
+
+    def partition(self, interval: Interval, time: str | None = None) -> str:
+        """SQL for the partition of a bar, or of a row derived from bars whose time column is ``time``."""
+        period = self.hourly_period if interval.intraday else self.daily_period
+        start = f"trunc(CAST({time or interval.time} AS DATE), '{period}')"
+        return start if self.buckets == 1 else f"concat({start}, '_', pmod(xxhash64(symbol), {self.buckets}))"
 
 
 class Store:
-    """The four tables under ``path``.
+    """The four tables under ``path``. A ``layout`` is chosen once, for a new store, and remembered.
 
-    Bars are partitioned by time, so a nightly top-up rewrites only the newest partition. Their
-    files also keep the ``seq`` of the feed row that wrote each bar, by which a stream tells a
-    correction from a late arrival; ``read`` leaves it out.
+    The bar files also keep the ``seq`` of the feed row that wrote each bar, by which a stream tells
+    a correction from a late arrival; ``read`` leaves it out.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.securities = self._table("securities", ["symbol"])
-        self.load_log = self._table("load_log", ["symbol", "bar_interval"], "bar_interval")
-        self.tables = {
-            "securities": self.securities,
-            DAILY.table: self._table(DAILY.table, DAILY.key, BY_YEAR, seq=schemas.BIGINT),
-            HOURLY.table: self._table(HOURLY.table, HOURLY.key, BY_MONTH, seq=schemas.BIGINT),
-            "load_log": self.load_log,
-        }
-
-    def _table(self, name: str, key: list[str], partition: str | None = None, **extra) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schemas.extend(schemas.STORE[name], **extra), key, partition)
+        self.layout = self._settle(layout)
+        self.securities = self.table("securities", schemas.STORE["securities"], ["symbol"])
+        self.load_log = self.table("load_log", schemas.STORE["load_log"], ["symbol", "bar_interval"])
+        bars = {interval.table: self._bar_table(interval) for interval in INTERVALS}
+        self.tables = {"securities": self.securities, **bars, "load_log": self.load_log}
+
+    def _settle(self, wanted: Layout | None) -> Layout:
+        saved = folders.children(self.spark, f"{self.path}/layout")
+        current = Layout.parse(saved[0]) if saved else Layout()
+        if wanted in (None, current):
+            return current
+        if folders.children(self.spark, self.path):
+            raise ValueError(f"{self.path} has the layout {current}; import it into a new store to change that")
+        folders.touch(self.spark, f"{self.path}/layout/{wanted}")
+        return wanted
+
+    def _bar_table(self, interval: Interval) -> Table:
+        schema = schemas.extend(schemas.STORE[interval.table], seq=schemas.BIGINT)
+        return self.table(interval.table, schema, interval.key, self.layout.partition(interval))
+
+    def table(self, name: str, schema: StructType, key: Sequence[str], partition: str | None = None) -> Table:
+        """A table in the store's folder. Jobs keep their derived tables beside the four this way."""
+        return Table(self.spark, f"{self.path}/{name}", schema, key, partition)
 
     def bars(self, interval: Interval) -> Table:
         return self.tables[interval.table]
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now; later writes do not change the returned frame."""
+        """One of the four tables as it is now; later writes do not change the returned frame."""
         return self.tables[name].read().selectExpr(*schemas.STORE[name].names)
 
     def initialize(self) -> None:

@@ -4,9 +4,9 @@ Parquet has no MERGE, and a job that overwrites its own input loses rows if it s
 write never touches existing files. It puts the partitions that it changes into a new folder and
 marks the folder complete; readers take each partition from the newest complete folder::
 
-    ohlcv_daily/00000001-full/part=2024/   current
-    ohlcv_daily/00000001-full/part=2025/   superseded
-    ohlcv_daily/00000002-some/part=2025/   current
+    ohlcv_daily/00000001-full/part=2024-01-01/   current
+    ohlcv_daily/00000001-full/part=2025-01-01/   superseded
+    ohlcv_daily/00000002-some/part=2025-01-01/   current
 
 A stopped write is invisible, and a DataFrame keeps showing the table as it was when it was read.
 There is one writer at a time. Nothing is deleted here; see ``Table.superseded``.
@@ -44,18 +44,26 @@ class Table:
         self.partition = partition
         self._watchers: dict[str, Callable[[], object]] = {}
 
-    def exists(self) -> bool:
+    def last_write(self) -> str:
+        """The name of the newest complete write, or "" for an absent table. Later writes sort after it."""
         writes = reversed(self._writes())
-        return any(folders.exists(self.spark, f"{self.path}/{write}/{_COMPLETE}") for write in writes)
+        return next((write for write in writes if folders.exists(self.spark, f"{self.path}/{write}/{_COMPLETE}")), "")
+
+    def exists(self) -> bool:
+        return bool(self.last_write())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table is empty, an absent column null."""
         paths = [path for part, path in self._current().items() if partitions is None or part in partitions]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
 
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, as text."""
-        return sorted(self._current())
+    def partitions(self, written_after: str = "") -> list[str]:
+        """The partitions that hold rows, as text; optionally only those changed since a ``last_write``."""
+        return sorted(part for part, path in self._current().items() if path.split("/")[-2] > written_after)
+
+    def replaced_after(self, write: str) -> bool:
+        """Whether rows may have vanished since a ``last_write``, which upserts alone never cause."""
+        return any(later > write and later.endswith(_FULL) for later in self._writes())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
@@ -75,25 +83,20 @@ class Table:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must be unique by key, the whole table."""
-        self._write(self._arrange(conform(rows, self.schema)), _FULL)
+        """Make ``rows``, which must be unique by key, the whole table. They are written without a shuffle."""
+        self._write(self._placed(rows), _FULL)
 
     def upsert(self, rows: DataFrame, prefer: Column | None = None) -> None:
         """Insert ``rows``, unique by key, or replace the stored row whole, with nulls too.
 
         With ``prefer``, a sort order, a stored row stays if it sorts before the incoming one.
         """
+        if not self.partition:
+            self._write(self._merged(self.read(), rows, prefer), _FULL)
+            return
         with cached(rows):
-            touched = self.partitions_of(rows) if self.partition else None
-            if touched == set():
-                return
-            stored = self.read(touched).withColumn("_stored", F.lit(True))
-            incoming = conform(rows, self.schema).withColumn("_stored", F.lit(False))
-            precedence = ["_stored"] if prefer is None else [prefer, "_stored"]
-            rank = F.row_number().over(Window.partitionBy(_PART, *self.key).orderBy(*precedence))
-            # The shuffle that lays out the files also brings the two versions of a key together.
-            merged = self._arrange(stored.unionByName(incoming)).withColumn("_rank", rank).where("_rank = 1")
-            self._write(merged.drop("_stored", "_rank"), _SOME if self.partition else _FULL)
+            if touched := self.partitions_of(rows):
+                self._write(self._merged(self.read(touched), rows, prefer), _SOME)
 
     def watch(self, name: str, action: Callable[[], object]) -> None:
         """Run ``action`` after each write through this object. It replaces an action of the same name."""
@@ -112,13 +115,26 @@ class Table:
     def _part(self) -> Column:
         return F.expr(self.partition or "'all'")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Even tasks, however large a partition is, and files with disjoint key ranges for lookups."""
-        return rows.withColumn(_PART, self._part()).repartitionByRange(_PART, *self.key)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(_PART, self._part())
+
+    def _merged(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
+        """One row per key, in a single shuffle that also lays out the files.
 
-    def _write(self, arranged: DataFrame, extent: str) -> None:
+        Shuffling a partitioned table by range gives even tasks however large one partition is, few
+        files per task, and files with disjoint key ranges, which a one-symbol query can skip.
+        """
+        both = self._placed(stored).withColumn("_stored", F.lit(True))
+        both = both.unionByName(self._placed(incoming).withColumn("_stored", F.lit(False)))
+        if self.partition:
+            both = both.repartitionByRange(_PART, *self.key)
+        precedence = ["_stored"] if prefer is None else [prefer, "_stored"]
+        rank = F.row_number().over(Window.partitionBy(_PART, *self.key).orderBy(*precedence))
+        return both.withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank")
+
+    def _write(self, placed: DataFrame, extent: str) -> None:
         folder = self._next_folder(extent)
-        arranged.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
+        placed.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
         self._publish(folder)
 
     def _publish(self, folder: str) -> None:

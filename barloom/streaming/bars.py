@@ -68,7 +68,8 @@ def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | N
         with cached(current.join(active(store.read("securities")), "symbol", "left_semi")) as bars:
             _upsert_by_seq(store.bars(interval), bars)
             loaded = bars.groupBy("symbol").agg(F.expr(f"CAST(max({interval.time}) AS TIMESTAMP_NTZ) AS newest"))
-            outcomes = loaded.join(store.load_log.read([interval.name]), "symbol", "left").selectExpr(
+            logged = store.read("load_log").where(F.col("bar_interval") == interval.name)
+            outcomes = loaded.join(logged, "symbol", "left").selectExpr(
                 "symbol",
                 f"'{interval.name}' AS bar_interval",
                 "greatest(newest, last_loaded) AS last_loaded",
@@ -88,7 +89,7 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
 
 
 def latest_indicators_table(store: Store) -> Table:
-    return Table(store.spark, f"{store.path}/latest_indicators", LATEST_INDICATORS, ["symbol"])
+    return store.table("latest_indicators", LATEST_INDICATORS, ["symbol"])
 
 
 def track_indicators(store: Store, feed: DataFrame, as_of: date | None = None) -> StreamJob:
@@ -99,7 +100,7 @@ def track_indicators(store: Store, feed: DataFrame, as_of: date | None = None) -
     """
     table = latest_indicators_table(store)
     if not table.exists():
-        table.upsert(latest_indicators(store.read(DAILY.table)))
+        table.replace(latest_indicators(store.read(DAILY.table)))
 
     def apply(batch: DataFrame) -> None:
         with cached(feeds.current_bars(feeds.not_in_future(batch, DAILY, as_of), DAILY)) as bars:
@@ -111,7 +112,7 @@ def track_indicators(store: Store, feed: DataFrame, as_of: date | None = None) -
 
 
 def sessions_table(store: Store) -> Table:
-    return Table(store.spark, f"{store.path}/sessions", SESSIONS, DAILY.key, "year(date) * 100 + month(date)")
+    return store.table("sessions", SESSIONS, DAILY.key, store.layout.partition(HOURLY, "date"))
 
 
 def build_sessions(store: Store, feed: DataFrame) -> StreamJob:

@@ -15,7 +15,6 @@ from barloom.catalog.update import apply_universes
 from barloom.settings import evening_of
 from barloom.sources import folders, schemas
 from barloom.sources.store import Store
-from barloom.sources.table import Table
 from barloom.streaming.runner import StreamJob
 
 MANIFESTED_LINES = schemas.extend(schemas.INPUTS["listing_lines"], day_lines=schemas.BIGINT, previous_day=schemas.DATE)
@@ -44,7 +43,7 @@ def _ready_days(waiting: DataFrame, applied: date) -> list[date]:
 def track_catalog(store: Store, lines: DataFrame) -> StreamJob:
     """Merge each listing day into the catalog as soon as it, and every day before it, is whole."""
     spark = store.spark
-    arrived = Table(spark, f"{store.path}/listing_stream/lines", MANIFESTED_LINES, ["file_date", "line_id"], "file_date")
+    arrived = store.table("listing_stream/lines", MANIFESTED_LINES, ["file_date", "line_id"], "file_date")
     progress = f"{store.path}/listing_stream/applied"
 
     def apply(batch: DataFrame) -> None:

@@ -13,7 +13,7 @@ from barloom.operators.stacking import per_interval
 from barloom.settings import DAILY, HOURLY, TRADING_DAYS_PER_YEAR, Interval
 from barloom.sources import schemas
 from barloom.sources.schemas import BIGINT, DATE, DOUBLE, INSTANT, STRING
-from barloom.sources.store import BY_YEAR, Store
+from barloom.sources.store import Store
 from barloom.sources.table import Table
 from barloom.streaming.runner import StreamJob
 
@@ -40,7 +40,7 @@ def yearly_ranges(bars: DataFrame, length: int = TRADING_DAYS_PER_YEAR) -> DataF
 
 
 def alerts_table(store: Store) -> Table:
-    return Table(store.spark, f"{store.path}/range_alerts", ALERTS, [*DAILY.key, "kind"], BY_YEAR)
+    return store.table("range_alerts", ALERTS, [*DAILY.key, "kind"], store.layout.partition(DAILY))
 
 
 def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date | None = None) -> StreamJob:
@@ -50,9 +50,9 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
     alert names the earliest landed row that triggered it, and no correction withdraws it. Bars dated
     after ``as_of``, by default the day of the batch, are left out.
     """
-    ranges = Table(store.spark, f"{store.path}/alert_ranges", RANGES, ["symbol"])
+    ranges = store.table("alert_ranges", RANGES, ["symbol"])
     if not ranges.exists():
-        ranges.upsert(yearly_ranges(history))
+        ranges.replace(yearly_ranges(history))
 
     def apply(batch: DataFrame) -> None:
         triggers = (
@@ -75,7 +75,7 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
 
 
 def health_table(store: Store) -> Table:
-    return Table(store.spark, f"{store.path}/feed_health", HEALTH, ["bar_interval", "slot_start"])
+    return store.table("feed_health", HEALTH, ["bar_interval", "slot_start"])
 
 
 def watch_feeds(store: Store, daily_feed: DataFrame, hourly_feed: DataFrame) -> StreamJob:

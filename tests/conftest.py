@@ -1,6 +1,7 @@
 """The shared Spark session and the data sets.
 
-``TEST_DATA_DIR`` names the folder that holds the data sets; ``--dataset`` picks among them.
+``TEST_DATA_DIR`` names the folder that holds the generated data sets. Two more are built here:
+``awkward`` and ``empty``. ``--dataset`` picks others than the default ones.
 """
 
 import os
@@ -9,20 +10,28 @@ import pytest
 
 from barloom.session import build_session
 from barloom.sources.store import Store
+from tests import awkward
+from tests.support import write_dataset
+
+DEFAULT_DATASETS = ["sf0.01", "awkward"]
+BUILT_DATASETS = {"awkward": awkward.tables, "empty": dict}
 
 
 def pytest_addoption(parser):
-    parser.addoption("--dataset", action="append", help="a data set under TEST_DATA_DIR (default: sf0.01); repeatable")
+    parser.addoption("--dataset", action="append", help=f"a data set to test on, instead of {DEFAULT_DATASETS}")
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("dataset", None) or ["sf0.01"], indirect=True)
+        metafunc.parametrize("data_dir", metafunc.config.getoption("dataset", None) or DEFAULT_DATASETS, indirect=True)
 
 
-@pytest.fixture
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+@pytest.fixture(scope="session")
+def data_dir(request, tmp_path_factory):
+    name = request.param
+    if name in BUILT_DATASETS:
+        return write_dataset(tmp_path_factory.mktemp(name), **BUILT_DATASETS[name]())
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")

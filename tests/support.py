@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -109,10 +110,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             same = np.isclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, equal_nan=True)
-            same &= actual[name].is_null().to_numpy() == expected[name].is_null().to_numpy()
         else:
-            same = np.array([a == b for a, b in zip(actual[name].to_pylist(), expected[name].to_pylist())], dtype=bool)
-        wrong = np.flatnonzero(~same)
+            same = pc.equal(actual[name], expected[name]).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~same | (actual[name].is_null().to_numpy() != expected[name].is_null().to_numpy()))
         assert not len(wrong), (
             f"{name} differs in {len(wrong)} rows, first: "
             f"{actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
