@@ -15,6 +15,7 @@ from barloom.loading.loads import Landing, plan_refresh
 from barloom.operators.series import Steps
 from barloom.settings import AS_OF, DAILY
 from barloom.sources.dataset import daily_bars, hourly_bars, read_table, securities, working_copy
+from barloom.sources.scratch import output_path, written
 
 log = logging.getLogger(__name__)
 
@@ -116,10 +117,11 @@ def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.streaks(daily_bars(spark, data_dir))
 
 
-def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator history of every chart request. The number of requests without data is logged."""
+def chart_series(spark: SparkSession, data_dir: str, misses_path: str | None = None) -> DataFrame:
+    """The indicator history of every chart request. The requests that find no data are written to a report."""
     batch = ChartBatch(read_table(spark, data_dir, "chart_requests"), daily_bars(spark, data_dir))
-    log.info("%d chart requests found no data; chart_misses lists them", batch.unanswered().count())
+    misses = written(batch.unanswered(), misses_path or output_path(spark, "chart-misses"))
+    log.info("%d chart requests found no data", misses.count())
     return batch.series()
 
 

@@ -54,4 +54,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = chain_ends(hooks).selectExpr("node", "target AS component")
         labels = checkpoint(to_roots(labels, "component", roots, "node").unionByName(roots))
         edges = between_distinct(to_roots(to_roots(edges, "a", roots, "b"), "b", roots, "a"))
-    return labels
+    return labels.select("node", "component")

@@ -42,6 +42,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
