@@ -1,5 +1,7 @@
 """The catalog queries restated in DuckDB SQL. The tests compare the two; no job runs this."""
 
+from barloom.catalog.universe import ATTRIBUTES
+
 # Walks each line field by field, a different method from the regular expressions of the job.
 _SPLIT_LINES = r"""
 WITH RECURSIVE walk(line_id, rest, fields) AS (
@@ -133,6 +135,19 @@ def _catalog_after(days: str) -> str:
 CATALOG_AFTER_NEWEST_DAY = _catalog_after("SELECT max(file_date) AS file_date FROM listing_lines")
 CATALOG_AFTER_EVERY_DAY = _catalog_after("SELECT DISTINCT file_date FROM listing_lines")
 
+CATALOG_CHANGES = f"""
+WITH listed AS ({NEWEST_UNIVERSE})
+SELECT symbol, 'added' AS change, '' AS fields, NULL::VARCHAR AS old_name, name AS new_name
+FROM listed ANTI JOIN securities USING (symbol)
+UNION ALL
+SELECT symbol, 'delisted', '', name, NULL FROM securities ANTI JOIN listed USING (symbol) WHERE is_active IS NOT FALSE
+UNION ALL
+SELECT symbol, if(is_active, 'amended', 'relisted'),
+       concat_ws(', ', {", ".join(f"if(s.{a} IS DISTINCT FROM l.{a}, '{a}', NULL)" for a in ATTRIBUTES)}) AS differing,
+       s.name, l.name
+FROM securities s JOIN listed l USING (symbol) WHERE is_active IS NOT TRUE OR differing <> ''
+"""
+
 RULED_TYPES = f"""
 SELECT symbol, ruled AS security_type, t.security_type IS DISTINCT FROM ruled AS changed
 FROM ({_typed("securities")}) t

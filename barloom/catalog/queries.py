@@ -1,11 +1,9 @@
 """Ready-made catalog queries over a data folder. Those that write do so in a copy."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.catalog import lineage, listings, universe
 from barloom.catalog.update import update_catalog
-from barloom.operators.calendar import newest_day
 from barloom.sources.dataset import read_table, securities, working_copy
 from barloom.sources.scratch import output_path, written
 
@@ -27,9 +25,12 @@ def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's universe from the newest listing files: one normalized, classified row per security."""
-    lines = read_table(spark, data_dir, "listing_lines")
-    newest = lines.where(F.col("file_date") == newest_day(lines, "file_date"))
-    return universe.daily_universes(newest).drop("file_date")
+    return universe.newest_universe(read_table(spark, data_dir, "listing_lines"))
+
+
+def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the catalog update: who would be added, delisted, relisted or amended."""
+    return universe.changes(securities(spark, data_dir), universe_snapshot(spark, data_dir))
 
 
 def universe_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

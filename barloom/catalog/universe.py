@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.catalog import listings
 from barloom.functions.symbols import exchange_name, security_type, strip, vendor_symbol
-from barloom.operators.calendar import numbered_days
+from barloom.operators.calendar import newest_day, numbered_days
 
 ATTRIBUTES = ("source_symbol", "name", "exchange", "is_etf", "security_type", "market_category", "financial_status")
 
@@ -39,6 +39,28 @@ def daily_universes(lines: DataFrame) -> DataFrame:
     )
 
 
+def newest_universe(lines: DataFrame) -> DataFrame:
+    """The universe of the newest ``file_date``. Older files are not parsed."""
+    newest = lines.where(F.col("file_date") == newest_day(lines, "file_date"))
+    return daily_universes(newest).drop("file_date")
+
+
+def changes(securities: DataFrame, universe: DataFrame) -> DataFrame:
+    """The symbols that merging ``universe`` would add, delist, relist or amend, with the ``fields`` that differ."""
+    differing = ", ".join(f"if(stored.{name} <=> listed.{name}, NULL, '{name}')" for name in ATTRIBUTES)
+    change = """CASE WHEN stored IS NULL THEN 'added'
+                     WHEN listed IS NULL THEN if(stored.is_active IS FALSE, NULL, 'delisted')
+                     WHEN stored.is_active IS NOT TRUE THEN 'relisted'
+                     WHEN fields <> '' THEN 'amended' END"""
+    return (
+        securities.selectExpr("symbol", "struct(*) AS stored")
+        .join(universe.selectExpr("symbol", "struct(*) AS listed"), "symbol", "full")
+        .selectExpr("*", f"if(stored IS NULL OR listed IS NULL, '', concat_ws(', ', {differing})) AS fields")
+        .selectExpr("symbol", f"{change} AS change", "fields", "stored.name AS old_name", "listed.name AS new_name")
+        .where("change IS NOT NULL")
+    )
+
+
 def versions(lines: DataFrame) -> DataFrame:
     """A type-2 history: one row per run of listing days on which a symbol kept its ``TRACKED`` values.
 

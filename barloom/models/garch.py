@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.batches import map_series, ship
 from barloom.operators.series import BY_DATE, calculate
-from barloom.research.returns import PLAUSIBLE_RETURNS, daily_returns
+from barloom.research.returns import plausible_returns
 
 MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.999
@@ -45,7 +45,7 @@ def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
         "variance": f"var_pop(log1p(ret)) {BY_DATE.whole}",
     }
     surprise = {"surprise": "try_divide(power(log1p(ret) - _mean, 2), variance)"}
-    returns = calculate(daily_returns(bars).where(F.col("ret").between(*PLAUSIBLE_RETURNS)), [moments, surprise])
+    returns = calculate(plausible_returns(bars), [moments, surprise])
     usable = returns.where(f"n_returns >= {min_returns} AND variance > 0").select("symbol", "date", "surprise")
     samples = returns.groupBy("symbol", "n_returns", "variance").agg(F.expr("max(date) AS last_date"))
     return (

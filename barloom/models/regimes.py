@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.research.returns import PLAUSIBLE_RETURNS, daily_returns
+from barloom.research.returns import plausible_returns
 
 # The states' names, by rising mean trend.
 REGIMES = ("bear", "sideways", "bull")
@@ -26,7 +26,7 @@ _PRIOR_STAYS, _PRIOR_SWITCHES = 10.0, 0.1
 
 def market_days(bars: DataFrame) -> DataFrame:
     """Per trading day the equal-weight return, and its recent mean, net share of advancers and deviation."""
-    returns = daily_returns(bars).where(F.col("ret").between(*PLAUSIBLE_RETURNS))
+    returns = plausible_returns(bars)
     days = returns.groupBy("date").agg(
         F.expr("count(*) AS n_symbols"), F.expr("avg(ret) AS market_return"), F.expr("avg(signum(ret)) AS net_up")
     )

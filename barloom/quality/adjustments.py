@@ -7,6 +7,8 @@ from barloom.functions.numbers import double
 from barloom.loading.feeds import current_bars
 from barloom.operators.series import BY_DATE
 from barloom.settings import DAILY
+from barloom.sources.scratch import checkpoint
+from barloom.sources.store import Store
 
 STALE_TOLERANCE = 0.0001
 MIN_STEP = 0.001
@@ -19,13 +21,18 @@ def factors(bars: DataFrame) -> DataFrame:
     return bars.where("close > 0 AND adj_close > 0").selectExpr("*", "try_divide(adj_close, close) AS factor")
 
 
+def _revisions(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ``ratio`` of the feed's factor to the stored one, for the bars that have both."""
+    fresh = factors(current_bars(feed, DAILY)).selectExpr(*DAILY.key, "factor AS fresh")
+    return factors(bars).join(fresh, DAILY.key).selectExpr(*DAILY.key, "try_divide(fresh, factor) AS ratio")
+
+
 def stale(bars: DataFrame, feed: DataFrame, tolerance: float = STALE_TOLERANCE) -> DataFrame:
     """The symbols with stored factors that the vendor has since revised, and how many bars to reload."""
-    fresh = factors(current_bars(feed, DAILY)).selectExpr(*DAILY.key, "factor AS fresh")
-    compared = factors(bars).join(fresh, DAILY.key).selectExpr(*DAILY.key, "try_divide(fresh, factor) AS ratio")
     if_stale = f"FILTER (WHERE abs(ratio - 1) > {double(tolerance)})"
     affected = (
-        compared.groupBy("symbol")
+        _revisions(bars, feed)
+        .groupBy("symbol")
         .agg(
             F.expr("count(*) AS n_compared"),
             F.expr(f"count(*) {if_stale} AS n_stale"),
@@ -38,6 +45,34 @@ def stale(bars: DataFrame, feed: DataFrame, tolerance: float = STALE_TOLERANCE)
     return outdated.groupBy(*affected.columns).agg(F.expr("count(*) AS n_to_reload"))
 
 
+def restate(store: Store, feed: DataFrame, tolerance: float = STALE_TOLERANCE) -> DataFrame:
+    """Repair stale adjusted closes from the bars that have landed, and return the changes.
+
+    A split or dividend rescales all earlier bars alike, so a few overlapping days reveal the ratio
+    for the whole history and spare its download. A bar that the feed lacks takes the ratio of the
+    next one that it has, provided a neighbour confirms it: one bad tick must not rescale ten years.
+    """
+    bars, margin = store.read(DAILY.table), double(tolerance)
+    neighbours = (BY_DATE.lag("ratio"), BY_DATE.lead("ratio"))
+    agrees = " OR ".join(f"abs({other} - ratio) <= {margin} * ratio" for other in neighbours)
+    revisions = checkpoint(
+        _revisions(bars, feed)
+        .selectExpr("*", f"if({agrees}, ratio, 1D) AS confirmed", f"max(abs(ratio - 1)) {BY_DATE.whole} AS worst")
+        .where(f"worst > {margin}")
+    )
+    restated = checkpoint(
+        store.bars(DAILY)
+        .read()
+        .join(revisions.select("symbol").distinct(), "symbol")
+        .join(revisions, DAILY.key, "left")
+        .withColumn("ratio", F.expr(f"coalesce(ratio, lead(confirmed) IGNORE NULLS {BY_DATE.ordered})"))
+        .where(f"adj_close > 0 AND abs(ratio - 1) > {margin}")
+        .withColumns({"old_adj_close": F.col("adj_close"), "adj_close": F.expr("adj_close * ratio")})
+    )
+    store.bars(DAILY).upsert(restated)
+    return restated.select(*DAILY.key, "old_adj_close", "adj_close", "ratio")
+
+
 def corporate_actions(bars: DataFrame) -> DataFrame:
     """Every step in a symbol's factor, as a split, reverse split, dividend (with its cash amount) or other."""
     steps = factors(bars).selectExpr(

@@ -34,12 +34,24 @@ JOIN (SELECT symbol, list(date) AS stored FROM ohlcv_daily GROUP BY symbol) USIN
 WHERE date BETWEEN list_min(stored) AND list_max(stored) AND NOT list_contains(stored, date)
 """
 
+_RATIOS = f"""
+SELECT symbol, date, s.adj_close, if(s.close > 0 AND s.adj_close > 0 AND f.close > 0 AND f.adj_close > 0,
+                                     (f.adj_close / f.close) / (s.adj_close / s.close), NULL) AS ratio
+FROM ohlcv_daily s LEFT JOIN ({winning_bars(DAILY)}) f USING (symbol, date)
+"""
+
+RESTATED_CLOSES = f"""
+WITH ratios AS ({_RATIOS}), compared AS (
+    SELECT *, least(abs(lag(ratio) OVER w - ratio), abs(lead(ratio) OVER w - ratio)) <= 0.0001 * ratio AS confirmed
+    FROM ratios WHERE ratio IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT b.symbol, b.date, b.adj_close AS old_adj_close, b.adj_close * c.ratio AS adj_close, c.ratio
+FROM ratios b ASOF JOIN compared c ON b.symbol = c.symbol AND b.date <= c.date
+WHERE b.adj_close > 0 AND abs(c.ratio - 1) > 0.0001 AND (b.date = c.date OR confirmed)
+"""
+
 STALE_SYMBOLS = f"""
-WITH ratios AS (
-    SELECT symbol, date, if(s.close > 0 AND s.adj_close > 0 AND f.close > 0 AND f.adj_close > 0,
-                            (f.adj_close / f.close) / (s.adj_close / s.close), NULL) AS ratio
-    FROM ohlcv_daily s LEFT JOIN ({winning_bars(DAILY)}) f USING (symbol, date)
-), counted AS (
+WITH ratios AS ({_RATIOS}), counted AS (
     SELECT *, count(ratio) OVER (PARTITION BY symbol) AS n_compared,
            row_number() OVER (PARTITION BY symbol ORDER BY date) AS n_to_reload FROM ratios
 )

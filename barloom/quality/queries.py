@@ -45,6 +45,11 @@ def stale_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.stale(daily_bars(spark, data_dir), read_table(spark, data_dir, DAILY.feed))
 
 
+def restate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescale stale adjusted closes without downloading their history again, and return the changed bars."""
+    return adjustments.restate(working_copy(spark, data_dir, DAILY.table), read_table(spark, data_dir, DAILY.feed))
+
+
 def implied_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits and dividends, derived from steps in the adjustment factor."""
     return adjustments.corporate_actions(daily_bars(spark, data_dir))

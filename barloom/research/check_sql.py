@@ -83,6 +83,15 @@ SELECT *, 100 * product(1 + mean_return) OVER (PARTITION BY security_type ORDER
 )
 """
 
+SURVIVORSHIP = f"""
+SELECT year(date)::INT AS year, count(*) AS n_days, product(1 + everyone) - 1 AS market_return,
+       product(1 + survivors) - 1 AS survivor_return, survivor_return - market_return AS bias
+FROM (
+    SELECT date, avg(ret) AS everyone, avg(if(is_active, ret, NULL)) AS survivors
+    FROM ({PRICED_BARS}) LEFT JOIN securities USING (symbol) WHERE ret BETWEEN -0.5 AND 1 GROUP BY date
+) GROUP BY 1
+"""
+
 MOMENTUM_DECILES = f"""
 WITH measured AS (
     SELECT date, symbol, adj_close / lag(adj_close, 120) OVER w - 1 AS momentum,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.indicators.formulas import ON_DAILY
 from barloom.operators.ranking import with_position
 from barloom.operators.series import BY_DATE
-from barloom.research.returns import PLAUSIBLE_RETURNS, daily_returns, priced
+from barloom.research.returns import daily_returns, plausible_returns, priced
 from barloom.research.rollups import labelled
 from barloom.screens.trend import DEFAULT_RULES
 
@@ -63,9 +63,8 @@ def return_quantiles(bars: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def equal_weight_indexes(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """An index from 100 per security type, compounding its members' mean return. Bad ticks are left out."""
-    returns = daily_returns(bars).where(F.col("ret").between(*PLAUSIBLE_RETURNS))
     days = (
-        labelled(returns, securities, "security_type")
+        labelled(plausible_returns(bars), securities, "security_type")
         .groupBy("security_type", "date")
         .agg(F.expr("count(*) AS n_symbols"), F.expr("avg(ret) AS mean_return"))
     )
@@ -73,6 +72,24 @@ def equal_weight_indexes(bars: DataFrame, securities: DataFrame) -> DataFrame:
     return days.withColumn("index_level", 100 * growth)
 
 
+def survivorship(bars: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each year's equal-weight return of all symbols, and of only those that are still active today.
+
+    The difference, ``bias``, is what a backtest gains by forgetting the delisted. Bad ticks are left out.
+    """
+    days = (
+        plausible_returns(bars)
+        .join(securities.select("symbol", "is_active"), "symbol", "left")
+        .groupBy("date")
+        .agg(F.expr("avg(ret) AS market"), F.expr("avg(ret) FILTER (WHERE is_active) AS survivor"))
+    )
+    years = days.groupBy(F.year("date").alias("year")).agg(
+        F.expr("count(*) AS n_days"),
+        *(F.expr(f"expm1(sum(log1p({group}))) AS {group}_return") for group in ("market", "survivor")),
+    )
+    return years.selectExpr("*", "survivor_return - market_return AS bias")
+
+
 def momentum_deciles(bars: DataFrame, lookback: int = 120, horizon: int = 20) -> DataFrame:
     """Per date, the market in ten equal groups by past return, with each group's mean return afterwards."""
     measured = priced(bars).selectExpr(

@@ -48,6 +48,11 @@ def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.equal_weight_indexes(daily_bars(spark, data_dir), securities(spark, data_dir))
 
 
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each year's market return is flattered when only today's listed securities count."""
+    return market.survivorship(daily_bars(spark, data_dir), securities(spark, data_dir))
+
+
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market ranked by 120-bar momentum on every day, with each decile's return over the next 20 bars."""
     return market.momentum_deciles(daily_bars(spark, data_dir))

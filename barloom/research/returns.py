@@ -27,6 +27,11 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return with_returns(bars).where("ret IS NOT NULL")
 
 
+def plausible_returns(bars: DataFrame) -> DataFrame:
+    """The bars that have a return, less the likely bad ticks."""
+    return with_returns(bars).where(F.col("ret").between(*PLAUSIBLE_RETURNS))
+
+
 def recent_return_vectors(bars: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Each symbol's returns on the table's newest ``days`` dates, centred and scaled to length 1.
 

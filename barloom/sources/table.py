@@ -12,7 +12,8 @@ A stopped write is invisible, and a DataFrame keeps showing the table as it was
 There is one writer at a time. Nothing is deleted here; see ``Table.superseded``.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,11 +44,11 @@ class Table:
         self.key = list(key)
         self.partition = partition
         self._watchers: dict[str, Callable[[], object]] = {}
+        self._complete: dict[str, dict[str, str]] = {}
 
     def last_write(self) -> str:
         """The name of the newest complete write, or "" for an absent table. Later writes sort after it."""
-        writes = reversed(self._writes())
-        return next((write for write in writes if folders.exists(self.spark, f"{self.path}/{write}/{_COMPLETE}")), "")
+        return next((write for write, _ in self._live_writes()), "")
 
     def exists(self) -> bool:
         return bool(self.last_write())
@@ -63,7 +64,7 @@ class Table:
 
     def replaced_after(self, write: str) -> bool:
         """Whether rows may have vanished since a ``last_write``, which upserts alone never cause."""
-        return any(later > write and later.endswith(_FULL) for later in self._writes())
+        return any(later > write and later.endswith(_FULL) for later, _ in self._live_writes())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
@@ -104,12 +105,14 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove once old readers are done."""
-        current = set(self._current().values())
+        live, current, last_write = dict(self._live_writes()), set(self._current().values()), self.last_write()
         stale = []
-        for write in self._writes()[:-1]:
-            folder = f"{self.path}/{write}"
-            parts = set(self._partitions_in(folder, folders.children(self.spark, folder)).values())
-            stale += sorted(parts - current) if parts & current else [folder]
+        for write in self._writes():
+            parts = set(live.get(write, {}).values())
+            if parts & current or (write in live and write.endswith(_FULL)):
+                stale += sorted(parts - current)
+            elif write < last_write:
+                stale.append(f"{self.path}/{write}")
         return stale
 
     def _part(self) -> Column:
@@ -149,19 +152,20 @@ class Table:
         last = max((int(write.partition("-")[0]) for write in self._writes()), default=0)
         return f"{self.path}/{last + 1:08d}-{extent}"
 
+    def _live_writes(self) -> Iterator[tuple[str, dict[str, str]]]:
+        """The complete writes with their partitions' folders, from the newest back to the last full one."""
+        for write in reversed(self._writes()):
+            if write not in self._complete:
+                names = folders.children(self.spark, f"{self.path}/{write}")
+                if _COMPLETE not in names:
+                    continue
+                self._complete[write] = {
+                    name.partition("=")[2]: f"{self.path}/{write}/{name}" for name in names if "=" in name
+                }
+            yield write, self._complete[write]
+            if write.endswith(_FULL):
+                return
+
     def _current(self) -> dict[str, str]:
         """The folder that holds each partition now."""
-        current: dict[str, str] = {}
-        for write in reversed(self._writes()):
-            folder = f"{self.path}/{write}"
-            names = folders.children(self.spark, folder)
-            if _COMPLETE in names:
-                current = self._partitions_in(folder, names) | current
-                if write.endswith(_FULL):
-                    break
-        return current
-
-    @staticmethod
-    def _partitions_in(folder: str, names: list[str]) -> dict[str, str]:
-        prefix = f"{_PART}="
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+        return dict(ChainMap(*(partitions for _, partitions in self._live_writes())))

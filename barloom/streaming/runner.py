@@ -18,8 +18,7 @@ from barloom.sources.scratch import work_folder
 REPLAY_DELIVERIES = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_HEAP = "HDFSBackedStateStoreProvider"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -49,13 +48,15 @@ class StreamJob:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so a starting query takes RocksDB over Spark's default."""
-    configured = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK if configured.endswith(_ON_HEAP) else configured)
+    """State without a watermark outgrows the heap, so a query starts with RocksDB unless the session chose."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
         yield
     finally:
-        spark.conf.set(_STATE_STORE, configured)
+        spark.conf.unset(_STATE_STORE)
 
 
 def replay(

@@ -8,7 +8,7 @@ from barloom.loading import loads, worklist
 from barloom.loading.compaction import compact
 from barloom.loading.frames import load_frames
 from barloom.loading.loads import Landing, Totals
-from barloom.quality import gaps, quarantine
+from barloom.quality import adjustments, gaps, quarantine
 from barloom.settings import DAILY
 from barloom.sources import schemas
 from barloom.sources.store import Store
@@ -102,6 +102,19 @@ def test_gap_repair_touches_no_stored_bar_and_finishes(spark, store, landing):
     assert gaps.repair(store, landing.feed).isEmpty()
 
 
+def test_a_confirmed_split_rescales_the_history_once_and_a_lone_tick_does_not(spark, store):
+    stored = daily_series("SPLIT", [10] * 8, DAYS) + daily_series("TICK", [10] * 8, DAYS)
+    store.bars(DAILY).replace(table(spark, DAILY.table, stored))
+    overlap = {"SPLIT": (5.0, 5.0, 10.0), "TICK": (7.0, 10.0, 10.0)}
+    rows = [(symbol, day, price) for symbol, prices in overlap.items() for day, price in zip(DAYS[-3:], prices)]
+    feed = table(spark, DAILY.feed, [delivery(seq, *row[:2], 10.0, adj_close=row[2]) for seq, row in enumerate(rows)])
+
+    assert adjustments.restate(store, feed).count() == 8
+    closes = [close for *_, close in tuples(store.read(DAILY.table), *DAILY.key, "adj_close")]
+    assert closes == [5] * 7 + [10] + [10] * 5 + [7, 10, 10]
+    assert adjustments.restate(store, feed).isEmpty()
+
+
 def test_quarantined_and_accepted_rows_are_together_the_feed(spark, store, landing, tmp_path):
     folder = str(tmp_path / "validated")
     quarantine.sort_out(landing.feed, store.read("securities"), DAILY, DAYS[-2], folder)
