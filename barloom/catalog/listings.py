@@ -27,8 +27,8 @@ FIELDS = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^|]*+'
 
-# Lines meet their header in blocks of this many ids, so one huge file still spreads over tasks.
-_LINES_PER_BLOCK = 1_000_000
+# Lines meet their header in blocks of ids, so one huge file spreads over up to 1,024 tasks.
+_BLOCK = "pmod(line_id DIV 100000, 1024)"
 
 _IS_FOOTER = f"startswith(line, '{FOOTER}')"
 _HAS_CONTENT = f"line <> '' AND NOT {_IS_FOOTER}"
@@ -54,7 +54,7 @@ def parse(lines: DataFrame) -> DataFrame:
     Headers, footers and empty lines are no entries. Only an empty or missing field is null; the
     tickers ``NA`` and ``NULL`` stay what they are.
     """
-    blocks = lines.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
+    blocks = lines.selectExpr("*", f"{_BLOCK} AS block")
     headers = (
         blocks.groupBy("file_id", "block")
         .agg(F.expr("min(struct(line_id, line)) AS top"))

@@ -117,7 +117,8 @@ def _first_run(spark: SparkSession, options: Options) -> DataFrame:
 
 def _nightly(spark: SparkSession, options: Options) -> DataFrame:
     """Update the catalog, top up both bar tables and screen the market."""
-    return routines.nightly(Store(spark, options.store), options.landing, options.as_of, options.now).orderBy("position")
+    matches = routines.nightly(Store(spark, options.store), options.landing, options.as_of, options.now)
+    return matches.orderBy("position")
 
 
 def _screen(spark: SparkSession, options: Options) -> DataFrame:
@@ -164,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *, landing: bool = False, dated: bool = False) -> Callable:
         """Register ``run`` under its own name, and return the function that adds further options."""
-        entry = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_").replace("_", "-")
+        entry = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         entry.set_defaults(run=run)
         entry.add_argument("store", help="folder of the store")
         if landing:
@@ -172,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         if dated:
             entry.add_argument("--as-of", type=day, default=now.date(), help="last day to load (default: today)")
             entry.add_argument("--now", type=datetime.fromisoformat, default=now, help="time to stamp rows with")
-        if run.__annotations__["return"] is DataFrame:
+        if inspect.signature(run).return_annotation is DataFrame:
             entry.add_argument("--out", help="write the whole result as Parquet to this new folder")
             entry.add_argument("--rows", type=int, default=60, help="rows to print without --out")
         return entry.add_argument

@@ -102,7 +102,8 @@ CROSSES = _per_bar("adj_close, if(golden_cross, 'golden', 'death') AS kind") + "
 
 OSCILLATOR_ZONES = f"""
 SELECT symbol, date,
-    CASE WHEN rsi_14 - 70 > 1e-9 THEN 'overbought' WHEN 30 - rsi_14 > 1e-9 THEN 'oversold' ELSE 'neutral' END AS rsi_zone,
+    CASE WHEN rsi_14 - 70 > 1e-9 THEN 'overbought'
+         WHEN 30 - rsi_14 > 1e-9 THEN 'oversold' ELSE 'neutral' END AS rsi_zone,
     CASE WHEN stoch_k IS NULL THEN NULL WHEN stoch_k - 80 > 1e-9 THEN 'overbought'
          WHEN 20 - stoch_k > 1e-9 THEN 'oversold' ELSE 'neutral' END AS stoch_zone,
     if(macd_hist < -1e-9, 'negative', 'positive') AS hist_sign

@@ -1,6 +1,10 @@
-"""Compaction of overlapping downloads to one bar per key, with its revision history in numbers."""
+"""Compaction of overlapping downloads to one bar per key, with its revision history in numbers.
 
-from math import isqrt
+A revision is a delivery that differs from the one before it. Counting them needs each key's
+deliveries in order, and a polled bar may have far too many for one task. So the range of ``seq`` is
+cut into stretches of fixed width, each stretch of a key is summarized by its first and last bar and
+its counts, and neighbouring summaries are chained until one is left. No group outgrows that width.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,36 +12,46 @@ from pyspark.sql import functions as F
 from barloom.loading.feeds import deliveries
 from barloom.settings import Interval
 
+STRETCH_BITS = 18
 
-def compact(feed: DataFrame, interval: Interval) -> DataFrame:
-    """The current bar of each key, with ``n_deliveries``, ``n_revisions`` and the ``first_close``.
 
-    A revision is a delivery that differs from the one before it, which needs each key's deliveries
-    in order, and a polled bar may have far too many for one task. So the range of ``seq`` is cut
-    into as many stretches as a stretch is wide. Each stretch of a key is summarized on its own, and
-    then the summaries are chained. Neither step sees more than the square root of the range.
-    """
-    lowest, highest = feed.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").collect()[0]
-    width = isqrt(highest - lowest) + 1
+def compact(feed: DataFrame, interval: Interval, stretch_bits: int = STRETCH_BITS) -> DataFrame:
+    """The current bar of each key, with ``n_deliveries``, ``n_revisions`` and the ``first_close``."""
+    stretch = f"shiftright(seq, {stretch_bits})"
+    first, last = feed.selectExpr(f"coalesce(min({stretch}), 0)", f"coalesce(max({stretch}), 0)").collect()[0]
     delivery = f"struct(seq, struct({', '.join(interval.values)}) AS bar)"
-    stretches = (
+    summaries = (
         deliveries(feed, interval)
-        .groupBy(*interval.key, F.expr(f"seq DIV {width} AS stretch"))
+        .groupBy(*interval.key, (F.expr(stretch) - first).alias("stretch"))
         .agg(F.expr(f"sort_array(collect_set({delivery})).bar AS bars"))
         .selectExpr(
             *interval.key,
             "stretch",
             "bars[0] AS opening",
             "element_at(bars, -1) AS closing",
-            "size(bars) AS n_deliveries",
-            "size(filter(bars, (bar, i) -> bar <> get(bars, i - 1))) AS n_revisions",
+            "bigint(size(bars)) AS n_deliveries",
+            "bigint(size(filter(bars, (bar, i) -> bar <> get(bars, i - 1)))) AS n_revisions",
         )
     )
-    chain = f"PARTITION BY {', '.join(interval.key)} ORDER BY stretch"
-    chained = stretches.selectExpr("*", f"opening <> lag(closing) OVER ({chain}) AS opens_revised")
-    return chained.groupBy(*interval.key).agg(
-        *(F.expr(f"max_by(closing.{name}, stretch) AS {name}") for name in interval.values),
-        F.expr("sum(n_deliveries) AS n_deliveries"),
-        F.expr("sum(n_revisions) + count_if(opens_revised) AS n_revisions"),
-        F.expr("min_by(opening.close, stretch) AS first_close"),
+    for _ in range(0, (last - first).bit_length(), stretch_bits):
+        summaries = _chain(summaries, interval.key, stretch_bits)
+    return summaries.selectExpr(
+        *interval.key, "closing.*", "n_deliveries", "n_revisions", "opening.close AS first_close"
+    )
+
+
+def _chain(summaries: DataFrame, key: list[str], bits: int) -> DataFrame:
+    """Join each ``2 ** bits`` neighbouring stretches. A seam between two different bars is one more revision."""
+    in_order = f"OVER (PARTITION BY {', '.join(key)}, wider ORDER BY stretch)"
+    return (
+        summaries.selectExpr("*", f"shiftright(stretch, {bits}) AS wider")
+        .selectExpr("*", f"opening <> lag(closing) {in_order} AS revised_at_seam")
+        .groupBy(*key, "wider")
+        .agg(
+            F.expr("min_by(opening, stretch) AS opening"),
+            F.expr("max_by(closing, stretch) AS closing"),
+            F.expr("sum(n_deliveries) AS n_deliveries"),
+            F.expr("sum(n_revisions) + count_if(revised_at_seam) AS n_revisions"),
+        )
+        .withColumnRenamed("wider", "stretch")
     )

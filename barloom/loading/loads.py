@@ -74,7 +74,8 @@ class Load:
         """
         period = feeds.dated_from(self.interval, self.first_day) & feeds.dated_until(self.interval, self.last_day)
         downloaded = self.requested.join(self.landing.failed_symbols(), "symbol", "left_anti")
-        return feeds.current_bars(self.landing.feed.where(period), self.interval).join(downloaded, "symbol", "left_semi")
+        current = feeds.current_bars(self.landing.feed.where(period), self.interval)
+        return current.join(downloaded, "symbol", "left_semi")
 
     def only(self, symbols: Column) -> "Load":
         """The same load for those of its symbols that meet a condition."""

@@ -19,13 +19,14 @@ from barloom.sources.scratch import cached, staged
 
 MIN_EARLIER_BARS = 20
 MIN_TRAINING_EXAMPLES = 100
-REGULARIZATION = 0.05
+REGULARIZATION = 0.02
 
-FEATURES = ("last_move", "unchanged", "unchanged_share", "month_drift", "half_year_drift", "strength")
+FEATURES = ("last_move", "halted", "month_drift", "half_year_drift", "lifetime_drift", "strength")
 
 
-def _recent_rate(running_count: str, length: int) -> str:
-    return f"({running_count} - {BY_DATE.lag(running_count, length, '0')}) / {length}"
+def _drift(length: int) -> str:
+    """Up bars less down bars as a share of the last ``length``; a short history counts as partly flat."""
+    return f"(_net_ups - {BY_DATE.lag('_net_ups', length, '0D')}) / {length}"
 
 
 def examples(bars: DataFrame) -> DataFrame:
@@ -39,15 +40,14 @@ def examples(bars: DataFrame) -> DataFrame:
         },
         {
             "_typical_move": f"avg(abs(_move)) {BY_DATE.last(14)}",
-            "_flat_bars": f"count_if(_move = 0) {BY_DATE.so_far}",
             "_net_ups": f"sum(coalesce(signum(_move), 0D)) {BY_DATE.so_far}",
         },
         {
             "last_move": "tanh(coalesce(try_divide(_move, _typical_move), 0D) / 2)",
-            "unchanged": "double(_move = 0)",
-            "unchanged_share": _recent_rate("_flat_bars", 20),
-            "month_drift": _recent_rate("_net_ups", 20),
-            "half_year_drift": _recent_rate("_net_ups", 120),
+            "halted": "double(_move = 0 AND volume <=> 0)",
+            "month_drift": _drift(20),
+            "half_year_drift": _drift(120),
+            "lifetime_drift": "_net_ups / (bar_no + 100)",
         },
         {"strength": "rsi_14 / 50 - 1"},
     ]

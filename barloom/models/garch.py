@@ -48,15 +48,15 @@ def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     returns = calculate(plausible_returns(bars), [moments, surprise])
     usable = returns.where(f"n_returns >= {min_returns} AND variance > 0").select("symbol", "date", "surprise")
     samples = returns.groupBy("symbol", "n_returns", "variance").agg(F.expr("max(date) AS last_date"))
+    status = f"CASE WHEN n_returns < {min_returns} THEN 'too_short' WHEN variance = 0 THEN 'flat' ELSE 'fitted' END"
     return (
         samples.join(map_series(usable, _fit_series, _FIT), "symbol", "left")
-        .selectExpr("*", f"CASE WHEN n_returns < {min_returns} THEN 'too_short' WHEN variance = 0 THEN 'flat' END AS gap")
         .fillna({"alpha": 0.0, "beta": 0.0, "next_variance": 1.0, "gain": 0.0})
         .selectExpr(
             "symbol",
             "last_date",
             "n_returns",
-            "coalesce(gap, 'fitted') AS status",
+            f"{status} AS status",
             "variance * (1 - alpha - beta) AS omega",
             "alpha",
             "beta",

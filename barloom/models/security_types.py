@@ -16,47 +16,44 @@ from barloom.sources.scratch import checkpoint
 
 FOLDS = 5
 VOCABULARY = 20_000
+SMOOTHING = 0.1
 
-
-def tokens(securities: DataFrame) -> DataFrame:
-    """Each entry's ``terms``: the name's words, word pairs and last word, the symbol's ending, the ETF flag."""
-    words = F.regexp_extract_all(F.expr("lower(coalesce(name, ''))"), F.lit(r"\p{L}+|%"), 0)
-    terms = """array_distinct(concat(
-        words,
-        transform(words, (word, i) -> concat(word, ' ', coalesce(get(words, i + 1), '<end>'))),
-        array(concat('<etf> ', coalesce(string(is_etf), '?')), concat('<suffix> ', regexp_extract(symbol, '-.?', 0)))
-    ))"""
-    return securities.withColumn("words", words).selectExpr("symbol", "security_type AS stored_type", f"{terms} AS terms")
+# The name's words and word pairs (the last word pairs with the end), the ETF flag, and the symbol's suffix.
+_TERMS = """array_distinct(concat(
+    words,
+    transform(words, (word, i) -> concat(word, ' ', coalesce(get(words, i + 1), '<end>'))),
+    array(concat('<etf> ', coalesce(string(is_etf), '?')), concat('<suffix> ', regexp_extract(symbol, '-.?', 0)))
+))"""
 
 
 def predict(securities: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Every entry's ``predicted_type`` and ``confidence``; null if no other fold has a label."""
-    entries = checkpoint(tokens(securities).selectExpr("*", f"pmod(xxhash64(symbol), {folds}) AS fold"))
+    words = F.regexp_extract_all(F.expr("lower(coalesce(name, ''))"), F.lit(r"\p{L}+|%"), 0)
+    entries = securities.withColumn("words", words).selectExpr(
+        "symbol", "security_type AS stored_type", f"{_TERMS} AS terms", f"pmod(xxhash64(symbol), {folds}) AS fold"
+    )
     # Types are a short list, so this is one row per type and fold.
-    present = entries.where("stored_type IS NOT NULL").select("fold", "stored_type").distinct().collect()
-    if present:
-        entries = checkpoint(
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY).fit(entries).transform(entries)
-        )
+    labels = entries.where("stored_type IS NOT NULL").select("fold", "stored_type").distinct().collect()
+    if labels:
+        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY).fit(entries)
+        entries = checkpoint(vocabulary.transform(entries).drop("terms"))
+    predictions = (
+        _predict_fold(entries, fold, sorted({kind for other, kind in labels if other != fold})) for fold in range(folds)
+    )
+    return reduce(DataFrame.unionByName, predictions)
 
-    def predict_fold(fold: int) -> DataFrame:
-        held_out = entries.where(f"fold = {fold}")
-        types = sorted({row.stored_type for row in present if row.fold != fold})
-        if not types:
-            return held_out.selectExpr(
-                "symbol", "stored_type", "string(NULL) AS predicted_type", "double(NULL) AS confidence"
-            )
-        names = F.lit(types)
-        training = entries.where(f"fold <> {fold} AND stored_type IS NOT NULL")
-        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", F.array_position(names, training.stored_type) - 1))
-        return model.transform(held_out).select(
-            "symbol",
-            "stored_type",
-            F.get(names, F.col("prediction").cast("int")).alias("predicted_type"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
 
-    return reduce(DataFrame.unionByName, map(predict_fold, range(folds)))
+def _predict_fold(entries: DataFrame, fold: int, types: list[str]) -> DataFrame:
+    """Predict one fold from the others, whose labels are ``types``."""
+    held_out = entries.where(f"fold = {fold}")
+    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if types:
+        training = entries.where(f"fold <> {fold} AND stored_type IS NOT NULL")
+        numbered = training.withColumn("label", F.array_position(F.lit(types), F.col("stored_type")) - 1)
+        held_out = NaiveBayes(smoothing=SMOOTHING).fit(numbered).transform(held_out)
+        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
+        confidence = F.array_max(vector_to_array("probability"))
+    return held_out.select("symbol", "stored_type", predicted.alias("predicted_type"), confidence.alias("confidence"))
 
 
 def accuracy_by_type(predictions: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def segment(bars: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     ).collect()[0]
     if count < 2:
         return points.withColumn("segment", F.lit(0))
-    scores = (f"(ln({name}) - {double(mean)}) / {double(spread or 1)}" for name, (mean, spread) in zip(MEASURES, scales))
+    scores = (f"(ln({name}) - {double(mean)}) / {double(unit or 1)}" for name, (mean, unit) in zip(MEASURES, scales))
     placed = points.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))
     model = KMeans(k=segments, seed=seed, maxIter=200, tol=5e-3).fit(placed)
     volatilities = [center[0] for center in model.clusterCenters()]

@@ -53,5 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         roots = chain_ends(hooks).selectExpr("node", "target AS component")
         labels = checkpoint(to_roots(labels, "component", roots, "node").unionByName(roots))
-        edges = between_distinct(to_roots(to_roots(edges, "a", roots, "b"), "b", roots, "a"))
+        named = edges.selectExpr("*", "xxhash64(a, b) AS edge")
+        edges = between_distinct(to_roots(to_roots(named, "a", roots, "edge"), "b", roots, "edge"))
     return labels.select("node", "component")

@@ -27,16 +27,14 @@ from barloom.sources.scratch import checkpoint
 
 # At most this many pivots are collected and broadcast; past that, cells grow and are split into tiles.
 MAX_CELLS = 8192
-TILE_MEMBERS = 4096
-TILE_VISITORS = 16384
+# The members and the visitors that meet in one task.
+TILE = (4096, 16384)
 
 # Visitors are compared this many at a time, which bounds the distance matrix of a task.
 _STRIP = 256
 # Distances from a matrix product are off by up to this much near zero.
 _SLACK = 1e-5
 
-_PAIRS = "id string, other string, distance double"
-
 
 class _Side(NamedTuple):
     """The members or the visitors of a tile, sorted by id."""
@@ -48,9 +46,9 @@ class _Side(NamedTuple):
 class VectorIndex:
     """``vectors``, each a unique string ``id`` and a ``vector`` of one length, dealt into cells."""
 
-    def __init__(self, vectors: DataFrame, cell_size: int = TILE_MEMBERS, tile: tuple[int, int] | None = None):
+    def __init__(self, vectors: DataFrame, cell_size: int = TILE[0], tile: tuple[int, int] = TILE):
         ship(__name__, as_matrix.__module__)
-        self._tile = tile or (TILE_MEMBERS, TILE_VISITORS)
+        self._tile = tile
         vectors = checkpoint(vectors.select("id", "vector"))
         self._cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
         sample = vectors.orderBy(F.xxhash64("id"), "id").limit(self._cells).collect()
@@ -66,18 +64,25 @@ class VectorIndex:
 
         The own cell gives a first answer, whose k-th distance limits the search in the other cells.
         """
-        at_home = self._closest(self._members, k)
+        at_home = _first(self._candidates(self._members, self._members, k), k)
         if self._cells <= 1:
             return at_home
         at_home = checkpoint(at_home)
         limits = at_home.where(f"position = {k}").selectExpr("id", "distance AS radius")
         seekers = self._members.join(limits, "id", "left").fillna(math.inf, ["radius"])
-        abroad = self._compare(self._visits_within(seekers).where("cell <> home"), partial(_nearest_in_tile, k), _PAIRS)
+        abroad = self._candidates(self._members, self._visits_within(seekers).where("cell <> home"), k)
         return _first(at_home.drop("position").unionByName(abroad), k)
 
     def nearest_approx(self, k: int, probes: int) -> DataFrame:
-        """Like ``nearest``, but searching only the ``probes`` cells whose pivots are nearest."""
-        return self._closest(self._visits(self._members, partial(_nearest_cells, max(probes, k + 1))), k)
+        """Like ``nearest``, but searching only the ``probes`` cells whose pivots are nearest.
+
+        Among identical vectors only the first few ids can be anyone's answer, so the others are not
+        searched, and a mass of copies costs no more than as many distinct vectors.
+        """
+        copy_no = "row_number() OVER (PARTITION BY xxhash64(vector) ORDER BY id) AS copy_no"
+        findable = self._members.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}")
+        visits = self._visits(self._members, partial(_nearest_cells, max(probes, k + 1)))
+        return _first(self._candidates(findable, visits, k), k)
 
     def within(self, radius: float) -> DataFrame:
         """Who lies within ``radius`` of whom, in a form that stays small when thousands are all alike.
@@ -86,7 +91,8 @@ class VectorIndex:
         rows' (``id``, ``other``) pairs connect exactly those that are linked directly or by a chain.
         """
         visits = self._visits_within(self._members.withColumn("radius", F.lit(radius)))
-        return self._compare(visits, partial(_links_in_tile, radius), "id string, other string, partners long")
+        schema = "id string, other string, partners long"
+        return self._compare(self._members, visits, partial(_links_in_tile, radius), schema)
 
     def _visits_within(self, seekers: DataFrame) -> DataFrame:
         """Send each seeker to every cell that may hold a vector within its ``radius``."""
@@ -100,12 +106,14 @@ class VectorIndex:
         routed = seekers.mapInArrow(partial(_route, self._pivots, choose), schema)
         return routed.selectExpr("id", "vector", "home", "explode(cells) AS cell")
 
-    def _closest(self, visits: DataFrame, k: int) -> DataFrame:
-        return _first(self._compare(visits, partial(_nearest_in_tile, k), _PAIRS), k)
+    def _candidates(self, members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+        return self._compare(members, visits, partial(_nearest_in_tile, k), "id string, other string, distance double")
 
-    def _compare(self, visits: DataFrame, kernel: Callable[[_Side, _Side], pa.Table], schema: str) -> DataFrame:
+    def _compare(
+        self, members: DataFrame, visits: DataFrame, kernel: Callable[[_Side, _Side], pa.Table], schema: str
+    ) -> DataFrame:
         """Run ``kernel`` on each tile. A cell is a grid of them: members by row, visitors by column."""
-        everyone = self._members.selectExpr("id", "vector", "cell", "true AS is_member").unionByName(
+        everyone = members.selectExpr("id", "vector", "cell", "true AS is_member").unionByName(
             visits.selectExpr("id", "vector", "cell", "false AS is_member")
         )
         grids = everyone.groupBy("cell").agg(
@@ -191,7 +199,7 @@ def _nearest_in_tile(k: int, members: _Side, visitors: _Side) -> pa.Table:
     picks = np.full((len(visitors.ids), k), -1)
     for start, squares in _strips(members, visitors):
         # Rounding makes equal distances compare equal, so that the smaller id wins a tie.
-        squares = squares.round(11, out=squares)
+        squares = squares.round(12, out=squares)
         rows = np.arange(len(squares))
         for place in range(k):
             best = squares.argmin(axis=1)

@@ -73,9 +73,11 @@ def trailing_moments(series: Series, x: str, y: str, length: int) -> Steps:
     gathered = {f"_gap_{v}_{i}": f"{series.lag(f'_block_{v}', i)} - _block_{v}" for v in values for i in earlier}
     gathered |= {f"_within_{pair}": mean([series.lag(f"_block_{pair}", i) for i in (0, *earlier)]) for pair in pairs}
     gap = {v: mean([f"_gap_{v}_{i}" for i in earlier]) for v in values}
-    between = {v + w: f"{mean([f'_gap_{v}_{i} * _gap_{w}_{i}' for i in earlier])} - {gap[v]} * {gap[w]}" for v, w in pairs}
     moments = {f"_mean_{v}": f"_block_{v} + {gap[v]}" for v in values}
-    return [blocks, gathered, moments | {f"_cov_{pair}": f"_within_{pair} + {between[pair]}" for pair in pairs}]
+    for v, w in pairs:
+        products = mean([f"_gap_{v}_{i} * _gap_{w}_{i}" for i in earlier])
+        moments[f"_cov_{v}{w}"] = f"_within_{v}{w} + {products} - {gap[v]} * {gap[w]}"
+    return [blocks, gathered, moments]
 
 
 def _extreme(series: Series, function: str) -> Callable[[list[_Piece]], str]:

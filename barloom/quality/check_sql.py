@@ -78,7 +78,8 @@ BROKEN_RULES = " UNION ALL ".join(
             if({" OR ".join(f"{price} <= 0" for price in interval.prices)}, 'nonpositive_price', NULL),
             if(volume < 0, 'negative_volume', NULL),
             if(high < low, 'high_below_low', NULL),
-            if(high >= low AND (open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high), 'outside_range', NULL),
+            if(high >= low AND (open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high),
+               'outside_range', NULL),
             if(earlier > 0 AND later > 0 AND close > 5 * earlier AND close > 5 * later, 'spike', NULL)
         ]) AS rule
         FROM (SELECT *, lag(close) OVER w AS earlier, lead(close) OVER w AS later FROM {interval.table}

@@ -112,13 +112,15 @@ WITH peaks AS (SELECT *, max(adj_close) OVER w AS peak FROM ({PRICED_BARS}) {_SE
 totals AS (
     SELECT symbol, count(ret) AS n_returns,
            last(adj_close ORDER BY date) / first(adj_close ORDER BY date) - 1 AS total_return,
-           stddev_samp(ret) * sqrt(252) AS volatility, if(volatility < 1e-12, NULL, 252 * avg(ret) / volatility) AS sharpe,
+           stddev_samp(ret) * sqrt(252) AS volatility,
+           if(volatility < 1e-12, NULL, 252 * avg(ret) / volatility) AS sharpe,
            max(1 - adj_close / peak) AS max_drawdown,
            if(max_drawdown > 0, first(date ORDER BY 1 - adj_close / peak DESC, date), NULL) AS trough_date
     FROM peaks GROUP BY symbol HAVING count(ret) >= 2
 )
 SELECT * EXCLUDE (trough_date),
-       (SELECT max(date) FROM peaks p WHERE p.symbol = t.symbol AND date <= trough_date AND adj_close = peak) AS peak_date,
+       (SELECT max(date) FROM peaks p
+        WHERE p.symbol = t.symbol AND date <= trough_date AND adj_close = peak) AS peak_date,
        trough_date
 FROM totals t
 """
@@ -202,7 +204,8 @@ WINDOW s AS (PARTITION BY symbol) QUALIFY count(*) OVER s = 120 AND min(ret) OVE
 
 _CORRELATIONS = f"""
 WITH recent AS ({RECENT_RETURNS})
-SELECT a.symbol, b.symbol AS peer, corr(a.ret, b.ret) AS correlation FROM recent a JOIN recent b USING (date) GROUP BY ALL
+SELECT a.symbol, b.symbol AS peer, corr(a.ret, b.ret) AS correlation
+FROM recent a JOIN recent b USING (date) GROUP BY ALL
 """
 
 PEERS = f"""

@@ -50,6 +50,7 @@ def recent_return_vectors(bars: DataFrame, days: int = RECENT_DAYS) -> DataFrame
 
 def unit_vectors(rows: DataFrame, value: str, length: int) -> DataFrame:
     """Per symbol with exactly ``length`` rows, not all equal: ``value`` by date, centred, at length 1."""
+    norm = f"(deviation * sqrt({length - 1}))"
     return (
         rows.groupBy("symbol")
         .agg(
@@ -57,8 +58,6 @@ def unit_vectors(rows: DataFrame, value: str, length: int) -> DataFrame:
             F.expr(f"avg({value}) AS mean"),
             F.expr(f"stddev_samp({value}) AS deviation"),
         )
-        .where(f"size(values) = {length} AND array_min(values) < array_max(values)")
-        .selectExpr("symbol", "deviation", "transform(values, x -> x - mean) AS centred")
-        .selectExpr("*", "sqrt(aggregate(centred, 0D, (total, x) -> total + x * x)) AS norm")
-        .selectExpr("symbol", "deviation", f"zip_with(centred, array_repeat(norm, {length}), (x, n) -> x / n) AS vector")
+        .where(f"size(values) = {length} AND array_min(values) < array_max(values) AND deviation > 0")
+        .selectExpr("symbol", "deviation", f"transform(values, x -> (x - mean) / {norm}) AS vector")
     )

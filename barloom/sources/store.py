@@ -49,7 +49,8 @@ class Store:
     """The four tables under ``path``. A ``layout`` is chosen once, for a new store, and remembered.
 
     The bar files also keep the ``seq`` of the feed row that wrote each bar, by which a stream tells
-    a correction from a late arrival; ``read`` leaves it out.
+    a correction from a late arrival; ``read`` leaves it out. The log is partitioned by interval, so
+    a daily and an hourly load can run at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -57,7 +58,7 @@ class Store:
         self.path = path.rstrip("/")
         self.layout = self._settle(layout)
         self.securities = self.table("securities", schemas.STORE["securities"], ["symbol"])
-        self.load_log = self.table("load_log", schemas.STORE["load_log"], ["symbol", "bar_interval"])
+        self.load_log = self.table("load_log", schemas.STORE["load_log"], ["symbol", "bar_interval"], "bar_interval")
         bars = {interval.table: self._bar_table(interval) for interval in INTERVALS}
         self.tables = {"securities": self.securities, **bars, "load_log": self.load_log}
 

@@ -4,14 +4,15 @@ Parquet has no MERGE, and a job that overwrites its own input loses rows if it s
 write never touches existing files. It puts the partitions that it changes into a new folder and
 marks the folder complete; readers take each partition from the newest complete folder::
 
-    ohlcv_daily/00000001-full/part=2024-01-01/   current
-    ohlcv_daily/00000001-full/part=2025-01-01/   superseded
-    ohlcv_daily/00000002-some/part=2025-01-01/   current
+    ohlcv_daily/00000001-5be1a0c4-full/part=2024-01-01/   current
+    ohlcv_daily/00000001-5be1a0c4-full/part=2025-01-01/   superseded
+    ohlcv_daily/00000002-93d07f2e-some/part=2025-01-01/   current
 
 A stopped write is invisible, and a DataFrame keeps showing the table as it was when it was read.
-There is one writer at a time. Nothing is deleted here; see ``Table.superseded``.
+A partition has one writer at a time. Nothing is deleted here; see ``Table.superseded``.
 """
 
+import uuid
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterator, Sequence
 
@@ -104,7 +105,7 @@ class Table:
         self._watchers[name] = action
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention job to remove once old readers are done."""
+        """Folders that new readers no longer use, for a retention job to remove between loads."""
         live, current, last_write = dict(self._live_writes()), set(self._current().values()), self.last_write()
         stale = []
         for write in self._writes():
@@ -150,7 +151,7 @@ class Table:
 
     def _next_folder(self, extent: str) -> str:
         last = max((int(write.partition("-")[0]) for write in self._writes()), default=0)
-        return f"{self.path}/{last + 1:08d}-{extent}"
+        return f"{self.path}/{last + 1:08d}-{uuid.uuid4().hex[:8]}-{extent}"
 
     def _live_writes(self) -> Iterator[tuple[str, dict[str, str]]]:
         """The complete writes with their partitions' folders, from the newest back to the last full one."""

@@ -86,11 +86,12 @@ def test_loading_frames_again_replaces_them_with_themselves(spark, store):
     assert tuples(second, "outcome") == [("replaced",)] * 4
 
 
-def test_compaction_counts_the_revisions_of_a_polled_bar_across_stretches(spark, many_tasks):
+@pytest.mark.parametrize("stretch_bits", [4, 18])
+def test_compaction_counts_the_revisions_of_a_polled_bar_across_stretches(spark, many_tasks, stretch_bits):
     polls = spark.range(60_000).selectExpr(
-        "id DIV 2 AS seq", "'A' AS symbol", f"DATE '{TODAY}' AS date", "id DIV 14 % 2 AS close"
+        "id DIV 2 - 99 AS seq", "'A' AS symbol", f"DATE '{TODAY}' AS date", "id DIV 14 % 2 AS close"
     )
-    compacted = compact(schemas.conform(polls, schemas.INPUTS[DAILY.feed]), DAILY)
+    compacted = compact(schemas.conform(polls, schemas.INPUTS[DAILY.feed]), DAILY, stretch_bits)
     assert tuples(compacted, "n_deliveries", "n_revisions", "first_close", "close") == [(30_000, 4285, 0, 1)]
 
 

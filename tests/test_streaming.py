@@ -48,9 +48,11 @@ def test_a_late_row_never_beats_a_correction(spark, store, deliver):
 
 
 def test_a_correction_of_an_old_bar_reaches_the_latest_obv(spark, store, deliver):
-    store.bars(DAILY).replace(table(spark, DAILY.table, daily_series("A", range(500), volume=1) + daily_series("B", [1])))
+    history = daily_series("A", range(500), volume=1) + daily_series("B", [1])
+    store.bars(DAILY).replace(table(spark, DAILY.table, history))
     deliver("indicators", daily_feed=[delivery(1, "A", weekdays(500)[1], 1.0, adj_close=1.0, volume=1001.0)])
-    assert tuples(bars.latest_indicators_table(store).read(), "symbol", "n_bars", "obv") == [("A", 500, 1499), ("B", 1, 0)]
+    latest = bars.latest_indicators_table(store).read()
+    assert tuples(latest, "symbol", "n_bars", "obv") == [("A", 500, 1499), ("B", 1, 0)]
 
 
 def test_a_correction_can_lower_a_session_high(store, deliver):
@@ -67,7 +69,8 @@ def test_an_alert_names_its_earliest_trigger_and_keeps_its_range(spark, store, d
     store.bars(DAILY).replace(table(spark, DAILY.table, daily_series("A", [10, 20])))
     deliver("alerts", daily_feed=[delivery(5, "A", DAY, None, adj_close=25.0)])
     store.bars(DAILY).upsert(table(spark, DAILY.table, daily_series("A", [1, 100])))
-    deliver("alerts", daily_feed=[delivery(3, "A", DAY, 1.0, adj_close=21.0), delivery(9, "A", DAY, 1.0, adj_close=15.0)])
+    late, correction = delivery(3, "A", DAY, 1.0, adj_close=21.0), delivery(9, "A", DAY, 1.0, adj_close=15.0)
+    deliver("alerts", daily_feed=[late, correction])
     assert tuples(monitors.alerts_table(store).read()) == [("A", DAY, "new_high", 3, 21, 20)]
 
 
@@ -85,7 +88,10 @@ def test_a_listing_day_waits_until_it_and_the_days_before_it_are_whole(spark, st
     lines = listings.with_manifest(table(spark, "listing_lines", listing_lines(*files)))
 
     deliver("catalog", listing_lines=lines.where("line <> 'C|c'"))
-    assert tuples(store.read("securities"), "symbol", "is_active", "last_seen") == [("A", True, first), ("B", True, first)]
+    assert tuples(store.read("securities"), "symbol", "is_active", "last_seen") == [
+        ("A", True, first),
+        ("B", True, first),
+    ]
 
     deliver("catalog", crash=True, listing_lines=lines.where("line IN ('A|a', 'C|c')"))
     assert tuples(store.read("securities").selectExpr("symbol", "is_active", "first_seen", "date(updated_at)")) == [
