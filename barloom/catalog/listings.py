@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import broadcast_if_small
+
 FOOTER = "File Creation Time"
 MIN_SIZE_PCT = 95
 
@@ -27,8 +29,9 @@ FIELDS = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^|]*+'
 
-# Lines meet their header in blocks of ids, so one huge file spreads over up to 1,024 tasks.
+# If the headers are too many to broadcast, these blocks of ids spread a huge file over 1,024 tasks.
 _BLOCK = "pmod(line_id DIV 100000, 1024)"
+_HEADER_KEY = ["file_id", "feed", "block"]
 
 _IS_FOOTER = f"startswith(line, '{FOOTER}')"
 _HAS_CONTENT = f"line <> '' AND NOT {_IS_FOOTER}"
@@ -55,24 +58,25 @@ def parse(lines: DataFrame) -> DataFrame:
     tickers ``NA`` and ``NULL`` stay what they are.
     """
     blocks = lines.selectExpr("*", f"{_BLOCK} AS block")
+    places = ", ".join(f"int(array_position(header, {title})) - 1 AS {name}" for name, title in FIELDS.items())
     headers = (
-        blocks.groupBy("file_id", "block")
+        blocks.groupBy(*_HEADER_KEY)
         .agg(F.expr("min(struct(line_id, line)) AS top"))
-        .selectExpr("file_id", "block", "min(top) OVER (PARTITION BY file_id) AS top")
-        .select("file_id", "block", F.expr("top.line_id AS header_id"), split_fields(F.col("top.line")).alias("header"))
+        .withColumn("top", F.expr("min(top) OVER (PARTITION BY file_id)"))
+        .withColumn("header", split_fields(F.col("top.line")))
+        .selectExpr(*_HEADER_KEY, "top.line_id AS header_id", "size(header) AS width", f"struct({places}) AS place")
     )
+    fault = "CASE WHEN fields IS NULL THEN 'unclosed_quote' WHEN size(fields) > width THEN 'extra_fields' END"
+    # Filters cannot be pushed through the explode. Without it, each filter on a field splits the line again.
+    split_once = F.explode(F.array(split_fields(F.col("line"))))
     return (
-        blocks.join(headers, ["file_id", "block"])
+        blocks.join(broadcast_if_small(headers), _HEADER_KEY)
         .where(f"line_id > header_id AND {_HAS_CONTENT}")
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", split_once)
         .selectExpr(
             *lines.columns,
-            *(
-                f"nullif(get(fields, CAST(array_position(header, {title}) AS INT) - 1), '') AS {name}"
-                for name, title in FIELDS.items()
-            ),
-            """CASE WHEN fields IS NULL THEN 'unclosed_quote'
-                    WHEN size(fields) > size(header) THEN 'extra_fields' END AS fault""",
+            *(f"nullif(get(fields, place.{name}), '') AS {name}" for name in FIELDS),
+            f"{fault} AS fault",
         )
     )
 

@@ -82,8 +82,8 @@ def _update_universe(spark: SparkSession, options: Options) -> None:
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load the full history of the active securities that are not yet complete."""
     landing = loads.Landing.read(spark, options.landing, _INTERVALS[options.interval])
-    store = Store(spark, options.store)
-    loads.backfill(store, landing, options.as_of, limit=options.limit, resume=options.resume, now=options.now)
+    switches = {name: getattr(options, name) for name in ("limit", "resume", "stages", "now")}
+    loads.backfill(Store(spark, options.store), landing, options.as_of, **switches)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -132,7 +132,7 @@ def _screen(spark: SparkSession, options: Options) -> DataFrame:
 
 def _chart(spark: SparkSession, options: Options) -> DataFrame:
     """Extract one symbol's indicator history for a chart."""
-    bars = dataset.daily_bars(spark, options.store)
+    bars = dataset.daily_bars(spark, options.store, options.symbol.upper())
     history = charts.symbol_history(bars, options.symbol, options.end, options.years, options.start)
     if history.isEmpty():
         raise SystemExit(f"{options.symbol.upper()} has no daily bars in that range")
@@ -197,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         option("--limit", type=int, help="load only the first symbols")
         if run is _backfill:
             option("--no-resume", dest="resume", action="store_false", help="load complete symbols again")
+            option("--stages", type=int, default=1, help="store and log the symbols in this many shares")
     for run in (_load_frames, _repair_gaps):
         command(run, landing=True)
     for run in (_first_run, _nightly):

@@ -22,12 +22,15 @@ def wall_clock(moment: datetime) -> Column:
 
 def utc_time(instant: Column | str) -> Column:
     """What a clock in UTC shows at ``instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+    return wall_clock(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def market_time(instant: Column | str) -> Column:
-    """What the market's clock shows at ``instant``. At the autumn change two instants share one value."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(MARKET_ZONE), utc_time(instant))
+    """What the market's clock shows at ``instant``. At the autumn change two instants share one value.
+
+    ``convert_timezone`` would give the same, but it parses the zone names anew for every row.
+    """
+    return utc_time(F.from_utc_timestamp(instant, MARKET_ZONE))
 
 
 def market_midnight(day: date) -> Column:

@@ -24,10 +24,16 @@ TYPE_PATTERNS = (
     ("fund", None, "fund"),
 )
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    """Remove white space from both ends; plain ``trim`` would leave tabs and no-break spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def vendor_symbol(listed: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.numbers import double
 from barloom.operators.series import BY_DATE, BY_HOUR, Series, Steps, calculate, side_by_side
-from barloom.operators.trailing import trailing_max, trailing_min, trailing_sum
+from barloom.operators.trailing import trailing_max, trailing_min, trailing_moments, trailing_sum
 
 # What turns a price as traded into a split- and dividend-adjusted one.
 ADJUSTMENT_FACTOR = "try_divide(adj_close, close)"
@@ -23,7 +23,7 @@ EMA_REACH = 10
 
 @dataclass(frozen=True)
 class Formulas:
-    """Indicators over one kind of bar. ``price``, ``high`` and ``low`` are SQL expressions."""
+    """Indicators over one kind of bar. ``price`` is a column; ``high`` and ``low`` are SQL expressions."""
 
     series: Series
     price: str
@@ -66,7 +66,11 @@ class Formulas:
         return [*side_by_side(total.blocks, bookkeeping, counting), {f"sma_{length}": mean}]
 
     def trend(self, fast: int = 50, slow: int = 200) -> Steps:
-        """Both averages, ``above_sma_<slow>``, and the ``golden_cross`` and ``death_cross`` flags.
+        """Both averages and their ``trend_flags``."""
+        return [*side_by_side(self.sma(fast), self.sma(slow)), *self.trend_flags(fast, slow)]
+
+    def trend_flags(self, fast: int = 50, slow: int = 200) -> Steps:
+        """``golden_cross``, ``death_cross`` and ``above_sma_<slow>``, from the two averages' columns.
 
         The flags follow SQL's three-valued logic: null means that it cannot be told yet.
         """
@@ -76,7 +80,7 @@ class Formulas:
             "death_cross": f"{gap} < 0 AND {self.series.lag(gap)} >= 0",
             f"above_sma_{slow}": f"{self.price} > sma_{slow}",
         }
-        return [*side_by_side(self.sma(fast), self.sma(slow)), flags]
+        return [flags]
 
     def bar_return(self, name: str = "ret_1d") -> Steps:
         """The change since the previous row, as a fraction."""
@@ -115,11 +119,12 @@ class Formulas:
 
     def bollinger(self, length: int = 20, width: float = 2) -> Steps:
         """Bands ``width`` sample deviations around the mean, the price's place in them, and their spread."""
-        deviation = [{"_band": f"{double(width)} * stddev_samp({self.price}) {self.series.last(length)}"}]
-        mid = f"sma_{length}"
+        window = trailing_moments(self.series, [self.price], length)
+        variance = f"try_divide({window.products[self.price, self.price]}, {window.count} - 1)"
+        mid, band = f"sma_{length}", f"{double(width)} * sqrt({variance})"
         return [
-            *side_by_side(self.sma(length), deviation),
-            {"bb_mid": mid, "bb_upper": f"{mid} + _band", "bb_lower": f"{mid} - _band"},
+            *side_by_side(self.sma(length), window.blocks),
+            {"bb_mid": mid, "bb_upper": f"{mid} + {band}", "bb_lower": f"{mid} - {band}"},
             {
                 "bb_pctb": f"try_divide({self.price} - bb_lower, bb_upper - bb_lower)",
                 "bb_bandwidth": "try_divide(bb_upper - bb_lower, bb_mid)",
@@ -163,13 +168,15 @@ class Formulas:
         return self._exponential_mean(self.price, "price", span, reach, f"ema_{span}")
 
     def macd(self, fast: int = 12, slow: int = 26, signal: int = 9, reach: int = EMA_REACH) -> Steps:
-        """Both averages, their difference ``macd``, its average ``macd_signal``, and ``macd_hist``."""
+        """Both averages and their ``macd_lines``."""
+        averages = side_by_side(self.ema(fast, reach), self.ema(slow, reach))
+        return [*averages, *self.macd_lines(fast, slow, signal, reach)]
+
+    def macd_lines(self, fast: int = 12, slow: int = 26, signal: int = 9, reach: int = EMA_REACH) -> Steps:
+        """The difference of two averages' columns, ``macd``, its average ``macd_signal``, and ``macd_hist``."""
         line = f"(ema_{fast} - ema_{slow})"
-        return [
-            *side_by_side(self.ema(fast, reach), self.ema(slow, reach)),
-            *self._exponential_mean(line, "macd", signal, reach, "macd_signal"),
-            {"macd": line, "macd_hist": f"{line} - macd_signal"},
-        ]
+        signal_line = self._exponential_mean(line, "macd", signal, reach, "macd_signal")
+        return [*signal_line, {"macd": line, "macd_hist": f"{line} - macd_signal"}]
 
     def _exponential_mean(self, value: str, label: str, span: int, reach: int, name: str) -> Steps:
         """The weighted mean of the last ``reach * span`` values, or of all so far.
@@ -187,10 +194,5 @@ class Formulas:
         return [*side_by_side(total.blocks, counting), {name: mean}]
 
 
-def macd_lead_in(slow: int = 26, signal: int = 9, reach: int = EMA_REACH) -> int:
-    """How many earlier rows a row's MACD signal depends on."""
-    return reach * (slow + signal)
-
-
 ON_DAILY = Formulas(BY_DATE, "adj_close", f"(high * {ADJUSTMENT_FACTOR})", f"(low * {ADJUSTMENT_FACTOR})")
 ON_HOURLY = Formulas(BY_HOUR, "close", "high", "low")

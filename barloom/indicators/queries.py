@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.indicators import signals, views
 from barloom.indicators.charts import ChartBatch
 from barloom.indicators.formulas import ON_DAILY
+from barloom.indicators.latest import newest_macd
 from barloom.indicators.materialized import IndicatorTable
 from barloom.indicators.sets import STANDARD
 from barloom.indicators.wilder import recursive_indicators
@@ -99,7 +100,7 @@ def oscillator_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd_latest(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
     """The 20 newest MACD readings of every symbol, or of the one given."""
-    return signals.newest_macd(daily_bars(spark, data_dir), symbol=symbol)
+    return newest_macd(daily_bars(spark, data_dir, symbol))
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,16 @@ class Lookbacks:
             self.price_range,
         )
 
+    @property
+    def signal_lead_in(self) -> int:
+        """How many earlier values of the MACD line a row's signal depends on."""
+        return self.ema_reach * self.macd_signal
+
+    @property
+    def macd_lead_in(self) -> int:
+        """How many earlier prices a row's MACD signal depends on."""
+        return self.ema_reach * max(self.macd_fast, self.macd_slow) + self.signal_lead_in
+
     def window_steps(self, formulas: Formulas, return_name: str = "ret_1d") -> Steps:
         return side_by_side(
             *map(formulas.sma, self.sma),

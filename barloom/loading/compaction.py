@@ -1,57 +1,58 @@
 """Compaction of overlapping downloads to one bar per key, with its revision history in numbers.
 
 A revision is a delivery that differs from the one before it. Counting them needs each key's
-deliveries in order, and a polled bar may have far too many for one task. So the range of ``seq`` is
-cut into stretches of fixed width, each stretch of a key is summarized by its first and last bar and
-its counts, and neighbouring summaries are chained until one is left. No group outgrows that width.
+deliveries in order, and a polled bar may have far too many for one task. So a stretch of deliveries
+is summarized by its first and last bar and its counts, and neighbouring summaries are chained.
+Ordinary symbols are chained in one go; a hot symbol's stretches of ``seq`` first widen step by step.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.loading.feeds import deliveries
+from barloom.operators.joins import broadcast_if_small, hot_keys
+from barloom.operators.series import Series
 from barloom.settings import Interval
 
+# No group of summaries outgrows 2 to the power of this.
 STRETCH_BITS = 18
+_SEQ_BITS = 64
 
 
 def compact(feed: DataFrame, interval: Interval, stretch_bits: int = STRETCH_BITS) -> DataFrame:
     """The current bar of each key, with ``n_deliveries``, ``n_revisions`` and the ``first_close``."""
-    stretch = f"shiftright(seq, {stretch_bits})"
-    first, last = feed.selectExpr(f"coalesce(min({stretch}), 0)", f"coalesce(max({stretch}), 0)").collect()[0]
-    delivery = f"struct(seq, struct({', '.join(interval.values)}) AS bar)"
-    summaries = (
-        deliveries(feed, interval)
-        .groupBy(*interval.key, (F.expr(stretch) - first).alias("stretch"))
-        .agg(F.expr(f"sort_array(collect_set({delivery})).bar AS bars"))
-        .selectExpr(
-            *interval.key,
-            "stretch",
-            "bars[0] AS opening",
-            "element_at(bars, -1) AS closing",
-            "bigint(size(bars)) AS n_deliveries",
-            "bigint(size(filter(bars, (bar, i) -> bar <> get(bars, i - 1)))) AS n_revisions",
-        )
+    key, bar = interval.key, f"struct({', '.join(interval.values)})"
+    summaries = deliveries(feed, interval).selectExpr(
+        *key, "seq AS stretch", f"{bar} AS opening", f"{bar} AS closing", "1L AS n_deliveries", "0L AS n_revisions"
     )
-    for _ in range(0, (last - first).bit_length(), stretch_bits):
-        summaries = _chain(summaries, interval.key, stretch_bits)
-    return summaries.selectExpr(
-        *interval.key, "closing.*", "n_deliveries", "n_revisions", "opening.close AS first_close"
+    hot = broadcast_if_small(hot_keys(feed, ["symbol"], 2**stretch_bits))
+    if not hot.isEmpty():
+        polled = summaries.join(hot, "symbol", "left_semi").distinct()
+        for _ in range(stretch_bits, _SEQ_BITS, stretch_bits):
+            polled = _chain(polled, key, f"shiftright(stretch, {stretch_bits})")
+        summaries = summaries.join(hot, "symbol", "left_anti").unionByName(polled)
+    whole = _chain(summaries, key, "0L")
+    return whole.selectExpr(*key, "closing.*", "n_deliveries", "n_revisions", "opening.close AS first_close")
+
+
+def _chain(summaries: DataFrame, key: list[str], wider: str) -> DataFrame:
+    """Join a key's summaries that share the SQL value ``wider``, which becomes their stretch.
+
+    A seam between two different bars is one more revision, and a repeated summary counts once.
+    """
+    run = Series("stretch", (*key, "wider"))
+    seams = summaries.selectExpr("*", f"{wider} AS wider").selectExpr(
+        "*",
+        f"stretch <=> {run.lag('stretch')} AS repeated",
+        f"opening <> {run.lag('closing')} AS revised",
+        f"{run.lead('stretch')} IS NULL AS is_last",
     )
-
-
-def _chain(summaries: DataFrame, key: list[str], bits: int) -> DataFrame:
-    """Join each ``2 ** bits`` neighbouring stretches. A seam between two different bars is one more revision."""
-    in_order = f"OVER (PARTITION BY {', '.join(key)}, wider ORDER BY stretch)"
-    return (
-        summaries.selectExpr("*", f"shiftright(stretch, {bits}) AS wider")
-        .selectExpr("*", f"opening <> lag(closing) {in_order} AS revised_at_seam")
-        .groupBy(*key, "wider")
-        .agg(
-            F.expr("min_by(opening, stretch) AS opening"),
-            F.expr("max_by(closing, stretch) AS closing"),
-            F.expr("sum(n_deliveries) AS n_deliveries"),
-            F.expr("sum(n_revisions) + count_if(revised_at_seam) AS n_revisions"),
-        )
-        .withColumnRenamed("wider", "stretch")
+    chained = seams.selectExpr(
+        *key,
+        "wider",
+        f"first(opening) {run.so_far} AS opening",
+        "closing",
+        f"sum(if(repeated, 0, n_deliveries)) {run.so_far} AS n_deliveries",
+        f"sum(n_revisions + if(revised, 1, 0)) {run.so_far} AS n_revisions",
+        "is_last",
     )
+    return chained.where("is_last").drop("is_last").withColumnRenamed("wider", "stretch")

@@ -40,8 +40,14 @@ def not_in_future(feed: DataFrame, interval: Interval, as_of: date | None = None
 
 
 def first_of_newest_days(feed: DataFrame, interval: Interval, as_of: date, count: int) -> date:
-    """The day on which the feed's ``count`` newest market days up to ``as_of`` begin."""
-    days = newest_days(not_in_future(feed, interval, as_of), bar_time(interval).cast("date"), count)
+    """The day on which the feed's ``count`` newest market days up to ``as_of`` begin.
+
+    They nearly always lie in the last few weeks, so the years before are read only if they do not.
+    """
+    landed, day = not_in_future(feed, interval, as_of), bar_time(interval).cast("date")
+    days = newest_days(landed.where(dated_from(interval, as_of - timedelta(days=2 * count + 7))), day, count)
+    if len(days) < count:
+        days = newest_days(landed, day, count)
     return min(days, default=as_of)
 
 

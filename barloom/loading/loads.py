@@ -11,7 +11,7 @@ from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.market_time import wall_clock
@@ -20,7 +20,7 @@ from barloom.operators.calendar import months_before
 from barloom.settings import Interval, evening_of
 from barloom.sources.dataset import read_table
 from barloom.sources.scratch import cached, checkpoint
-from barloom.sources.store import Store
+from barloom.sources.store import Store, symbol_bucket
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +77,14 @@ class Load:
         current = feeds.current_bars(self.landing.feed.where(period), self.interval)
         return current.join(downloaded, "symbol", "left_semi")
 
-    def only(self, symbols: Column) -> "Load":
-        """The same load for those of its symbols that meet a condition."""
-        return replace(self, requested=self.requested.where(symbols))
+    def in_stages(self, count: int) -> list["Load"]:
+        """The same load cut into ``count`` loads by symbol, along the lines of a store's buckets."""
+        if count < 1:
+            raise ValueError("a load has at least one stage")
+        if count == 1:
+            return [self]
+        shares = (self.requested.where(f"{symbol_bucket(count)} = {stage}") for stage in range(count))
+        return [replace(self, requested=share) for share in shares]
 
     def outcomes(self, now: datetime | None = None) -> DataFrame:
         """One log row per requested symbol, with its number of bars in ``n_rows``."""
@@ -142,14 +147,20 @@ def backfill(
     *,
     limit: int | None = None,
     resume: bool = True,
+    stages: int = 1,
     now: datetime | None = None,
 ) -> Totals:
     """Load the full history. With ``resume``, symbols logged ``ok`` are skipped and all others retried.
 
     A top-up logs ``ok`` too, so a new listing that was topped up first needs ``resume=False``.
+
+    Each of the ``stages`` stores and logs a share of the symbols, so a stop loses only the one in
+    progress. If their number divides the store's buckets, no partition is rewritten twice.
     """
     load_log = store.read("load_log") if resume else None
-    return run(store, plan_backfill(store.read("securities"), load_log, landing, as_of, limit), now)
+    load = plan_backfill(store.read("securities"), load_log, landing, as_of, limit)
+    per_stage = [run(store, stage, now) for stage in load.in_stages(stages)]
+    return Totals(*map(sum, zip(*per_stage)))
 
 
 def refresh(

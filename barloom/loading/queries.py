@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.loading import frames, loads, worklist
 from barloom.loading.compaction import compact
@@ -12,11 +11,13 @@ from barloom.operators.stacking import per_interval
 from barloom.settings import AS_OF, DAILY, HOURLY, Interval
 from barloom.sources.dataset import read_table, securities, working_copy
 from barloom.sources.scratch import output_path, written
-from barloom.sources.store import Store
+from barloom.sources.store import Layout, Store
 
 
-def _workspace(spark: SparkSession, data_dir: str, interval: Interval) -> tuple[Store, Landing]:
-    store = working_copy(spark, data_dir, "securities", "load_log", interval.table)
+def _workspace(
+    spark: SparkSession, data_dir: str, interval: Interval, layout: Layout | None = None
+) -> tuple[Store, Landing]:
+    store = working_copy(spark, data_dir, "securities", "load_log", interval.table, layout=layout)
     return store, Landing.read(spark, data_dir, interval)
 
 
@@ -56,14 +57,14 @@ def reload_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def backfill_restart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A recovery drill: stop a daily backfill at its worst moment, start it again, and return the log.
 
-    At the stop, half of the symbols are logged and the other half have bars but no log row. The
-    second start knows nothing but the store's folder.
+    The backfill has two stages. At the stop, the first is logged and the second has its bars but no
+    log rows. The restart knows nothing but the store's folder.
     """
-    store, landing = _workspace(spark, data_dir, DAILY)
+    store, landing = _workspace(spark, data_dir, DAILY, Layout(buckets=2))
     load = loads.plan_backfill(store.read("securities"), store.read("load_log"), landing, as_of)
-    finished = F.xxhash64("symbol") < 0
-    loads.run(store, load.only(finished))
-    store.bars(DAILY).upsert(load.only(~finished).bars)
+    finished, interrupted = load.in_stages(store.layout.buckets)
+    loads.run(store, finished)
+    store.bars(DAILY).upsert(interrupted.bars)
 
     restarted = Store(spark, store.path)
     loads.backfill(restarted, landing, as_of)

@@ -4,7 +4,6 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -19,21 +18,6 @@ def ship(*modules: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row within each Arrow batch, without a shuffle.
-
-    Unlike its batch form, a streaming ``dropDuplicates`` combines nothing before it shuffles, so a
-    row that landed a billion times would send every copy to one task.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(run, rows.schema)
-
-
 def map_series(
     rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str, rows_per_call: int = ROWS_PER_CALL
 ) -> DataFrame:

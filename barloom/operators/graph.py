@@ -1,10 +1,14 @@
-"""Chains and connected components, in a number of passes that is logarithmic in their length."""
+"""Chains and connected components, in a number of passes that is logarithmic in their length.
+
+Each pass is written as a table. A checkpoint would cut the lineage too, but it keeps the planner's
+size estimate, which every join multiplies until the arithmetic on it takes longer than the pass.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.joins import salted_lookup
-from barloom.sources.scratch import checkpoint
+from barloom.sources.scratch import staged
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
 _MAX_PASSES = 40
@@ -16,7 +20,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     In each pass a node takes over its target's target (pointer jumping). Many nodes may share one
     target, so the lookup is salted, and nodes that have arrived drop out.
     """
-    reached = checkpoint(links.selectExpr("node", "target", "1L AS steps", "true AS moving"))
+    reached = staged(links.selectExpr("node", "target", "1L AS steps", "true AS moving"))
     for _ in range(_MAX_PASSES):
         moving = reached.where("moving")
         if moving.isEmpty():
@@ -28,7 +32,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "steps + coalesce(further, 0) AS steps",
             "coalesce(unfinished, false) AS moving",
         )
-        reached = checkpoint(reached.where("NOT moving").unionByName(jumped))
+        reached = staged(reached.where("NOT moving").unionByName(jumped))
     raise ValueError("the links form a cycle")
 
 
@@ -41,10 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def between_distinct(pairs: DataFrame) -> DataFrame:
-        return checkpoint(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+        return staged(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
-    def to_roots(rows: DataFrame, column: str, roots: DataFrame, unique: str) -> DataFrame:
-        found = salted_lookup(rows, roots.selectExpr(f"node AS {column}", "component AS root"), [column], unique)
+    def to_roots(rows: DataFrame, column: str, roots: DataFrame, salt_by: str) -> DataFrame:
+        found = salted_lookup(rows, roots.selectExpr(f"node AS {column}", "component AS root"), [column], salt_by)
         return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
     edges = between_distinct(edges)
@@ -52,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         roots = chain_ends(hooks).selectExpr("node", "target AS component")
-        labels = checkpoint(to_roots(labels, "component", roots, "node").unionByName(roots))
-        named = edges.selectExpr("*", "xxhash64(a, b) AS edge")
-        edges = between_distinct(to_roots(to_roots(named, "a", roots, "edge"), "b", roots, "edge"))
+        labels = staged(to_roots(labels, "component", roots, "node").unionByName(roots))
+        half_moved = staged(to_roots(edges, "a", roots, salt_by="b").distinct())
+        edges = between_distinct(to_roots(half_moved, "b", roots, salt_by="a"))
     return labels.select("node", "component")

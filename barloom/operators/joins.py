@@ -8,27 +8,54 @@ from pyspark.sql import functions as F
 from barloom.sources.scratch import checkpoint
 
 BROADCAST_ROWS = 1_000_000
-SALTS = 1024
 
+# A key with more rows than this is hot, and gets one salt for each so many.
+ROWS_PER_SALT = 250_000
+# Only so many keys are salted, the hottest. Any other holds at most that fraction of the rows.
+MAX_SALTED_KEYS = 50_000
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+# A salt for scanned rows that may be exact copies: their place in the scan, which a retried task repeats.
+ANY_SALT = "monotonically_increasing_id()"
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a narrow derived table and broadcast it if it is small; else leave it to a shuffle join.
 
     Spark would find out the size too, but only after it has begun to shuffle the large side.
     """
     keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
+    """The values of ``keys`` that have ``more_than`` so many rows, with their ``n_rows``."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows")).where(f"n_rows > {more_than}")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], unique: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
+    """Left-join ``rows`` to a narrow stored ``table``: by broadcast if it counts as small, else salted."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(on), "left")
+    return salted_lookup(rows, table, on, salt_by)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with one row per key, when one key may hold most of ``rows``.
 
-    Rows are salted by their ``unique`` column. A table row is copied only for the salts that its
-    key really has, so a hot key spreads over many tasks and a rare key costs nothing extra.
+    A hot key's rows are spread over several tasks by the SQL expression ``salt_by``, and its table
+    row is copied to each. Other keys stay whole. Rows with a null key match nothing and go anywhere.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({unique}), {SALTS}) AS _salt")
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    on = list(on)
+    hottest = hot_keys(rows, on, ROWS_PER_SALT).orderBy(F.desc("n_rows"), *on).limit(MAX_SALTED_KEYS)
+    salts = F.broadcast(hottest.selectExpr(*on, f"ceil(n_rows / {ROWS_PER_SALT}) AS _salts"))
+    keyless = " OR ".join(f"{key} IS NULL" for key in on)
+    salted = (
+        rows.withColumn("_salt", F.expr(f"xxhash64({salt_by})"))
+        .join(salts, on, "left")
+        .withColumn("_salt", F.expr(f"if({keyless}, _salt, pmod(_salt, coalesce(_salts, 1)))"))
+    )
+    copies = table.join(salts, on, "left").selectExpr("*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt", "_salts")
 
 
 def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str, *, strict: bool = False) -> DataFrame:

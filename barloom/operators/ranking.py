@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import clamp
+from barloom.operators.joins import lookup
 from barloom.sources.scratch import cached, checkpoint
 
+# One task sorts this many rows sooner than a cluster can share them out.
+ROWS_PER_TASK = 250_000
+
 _BUCKETS_PER_UNIT = 4096
 
 
@@ -16,18 +20,29 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, counted from 1 by ``order`` within ``groups``, and the group's ``size`` if named.
 
-    ``row_number`` would send a whole group through one task. Here the rows are sorted across the
-    cluster, each slice numbers its own rows, and only the slices' counts are added up.
-
-    ``order`` must have no ties. The groups must be non-null and bounded in number (dates, intervals,
-    settings), since one row per group and slice is broadcast.
+    ``order`` must have no ties, and the groups no nulls. ``row_number`` sends a whole group through
+    one task, so it is used only after a count has shown that the rows are few.
     """
     with cached(rows):
-        ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-        # Range bounds come from a sample, so the slices are pinned before they are read twice.
-        sliced = checkpoint(
-            ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
-        )
+        rank = _rank_by_window if rows.count() <= ROWS_PER_TASK else _rank_across_tasks
+        ranked = rank(rows, order, groups)
+    return ranked.selectExpr(*rows.columns, "position", *([f"_size AS {size}"] if size else []))
+
+
+def _rank_by_window(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*groups).orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"position": F.row_number().over(group).cast("bigint"), "_size": F.count("*").over(whole)}
+    return checkpoint(rows.withColumns(numbers))
+
+
+def _rank_across_tasks(rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str]) -> DataFrame:
+    """Sort across the cluster, let each slice number its own rows, and add up only the slices' counts."""
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    # Range bounds come from a sample, so the slices are pinned before they are read twice.
+    sliced = checkpoint(
+        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+    )
     counts = sliced.groupBy(*groups, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
     slices = Window.partitionBy(*groups).orderBy("_slice")
     offsets = counts.select(
@@ -35,11 +50,8 @@ def with_position(
         F.sum("_rows").over(slices).alias("_through"),
         F.sum("_rows").over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
     )
-    return sliced.join(F.broadcast(offsets), [*groups, "_slice"]).selectExpr(
-        *rows.columns,
-        "_through - _rows + _serial - _first + 1 AS position",
-        *([f"_size AS {size}"] if size else []),
-    )
+    placed = lookup(sliced, checkpoint(offsets), [*groups, "_slice"], salt_by="_serial")
+    return placed.withColumn("position", F.expr("_through - _rows + _serial - _first + 1"))
 
 
 def exact_median(rows: DataFrame, value: str, groups: Sequence[str], unique: Sequence[str]) -> DataFrame:

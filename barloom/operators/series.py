@@ -72,6 +72,11 @@ class Series:
     def whole(self) -> str:
         return self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
+    @property
+    def age(self) -> str:
+        """How many rows of the series follow this one; found without a second, descending sort."""
+        return f"count(*) {self.whole} - row_number() {self.ordered}"
+
     def last(self, length: int) -> str:
         """The current row and those before it. For long lookbacks see ``operators.trailing``."""
         return self._over(f"ROWS {length - 1} PRECEDING")
@@ -86,16 +91,18 @@ class Series:
         return spread(rows, *self.keys)
 
     def newest(self, rows: DataFrame, length: int) -> DataFrame:
-        """The last ``length`` rows of each series, found without a second, descending sort."""
-        return self._keep(rows, f"{self.lead(self.time, length)} IS NULL")
+        """The last ``length`` rows of each series. Spark trims the series before it shuffles them."""
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {self.time} DESC)"
+        return _keep(rows, place, f"<= {length}")
 
     def since(self, rows: DataFrame, start: str, lead_in: int) -> DataFrame:
         """Each series from the time ``start`` (SQL) on, and its ``lead_in`` last rows before that."""
-        return self._keep(rows, f"coalesce({self.lead(self.time, lead_in)} >= {start}, true)")
+        return _keep(rows, f"{self.lead(self.time, lead_in)} < {start}", "IS NOT TRUE")
+
 
-    @staticmethod
-    def _keep(rows: DataFrame, condition: str) -> DataFrame:
-        return rows.selectExpr("*", f"{condition} AS _keep").where("_keep").drop("_keep")
+def _keep(rows: DataFrame, windowed: str, test: str) -> DataFrame:
+    """The rows whose ``windowed`` value passes ``test``; a filter cannot hold a window function itself."""
+    return rows.selectExpr("*", f"{windowed} AS _tested").where(f"_tested {test}").drop("_tested")
 
 
 BY_DATE = Series("date")

@@ -11,7 +11,8 @@ price of years ago. Here only rows inside the window ever enter its value.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 from barloom.functions.numbers import double
@@ -31,6 +32,16 @@ class Trailing(NamedTuple):
     value: str
 
 
+class Moments(NamedTuple):
+    """SQL for a window's ``count`` of rows, the ``mean`` of each column, and for each pair of columns
+    the summed ``products`` of their deviations from it. All are valid in any step after ``blocks``."""
+
+    blocks: Steps
+    count: str
+    mean: dict[str, str]
+    products: dict[tuple[str, str], str]
+
+
 def trailing_sum(series: Series, value: str, length: int, label: str, decay: float = 1.0) -> Trailing:
     """The sum of the last ``length`` values, the one i rows back weighing ``decay ** i``.
 
@@ -55,29 +66,53 @@ def trailing_min(series: Series, value: str, length: int, label: str) -> Trailin
     return _assemble(value, length, label, _extreme(series, "least"))
 
 
-def trailing_moments(series: Series, x: str, y: str, length: int) -> Steps:
-    """``_mean_x``, ``_mean_y`` and the population ``_cov_xx``, ``_cov_xy``, ``_cov_yy`` of a full window.
+def trailing_moments(series: Series, columns: Sequence[str], length: int) -> Moments:
+    """The moments of the last ``length`` rows, for variances and covariances.
 
-    The values must not be null. The window is cut into equal blocks, and its covariance is the mean
-    of theirs plus that of their means. Unlike sums of squares, this gives exactly 0 for equal values.
+    Rows in which the columns are null are skipped; they must be null together. Blocks are pooled
+    around a mean from inside the window, so equal values have products of exactly 0.
     """
-    count = max(n for n in range(1, math.isqrt(length) + 1) if length % n == 0)
-    size, values, pairs = length // count, {"x": x, "y": y}, ("xx", "xy", "yy")
-    earlier = range(size, length, size)
-
-    def mean(terms: list[str]) -> str:
-        return f"({' + '.join(terms) or '0D'}) / {count}"
-
-    blocks = {f"_block_{v}": f"avg({value}) {series.last(size)}" for v, value in values.items()}
-    blocks |= {f"_block_{v}{w}": f"covar_pop({values[v]}, {values[w]}) {series.last(size)}" for v, w in pairs}
-    gathered = {f"_gap_{v}_{i}": f"{series.lag(f'_block_{v}', i)} - _block_{v}" for v in values for i in earlier}
-    gathered |= {f"_within_{pair}": mean([series.lag(f"_block_{pair}", i) for i in (0, *earlier)]) for pair in pairs}
-    gap = {v: mean([f"_gap_{v}_{i}" for i in earlier]) for v in values}
-    moments = {f"_mean_{v}": f"_block_{v} + {gap[v]}" for v in values}
-    for v, w in pairs:
-        products = mean([f"_gap_{v}_{i} * _gap_{w}_{i}" for i in earlier])
-        moments[f"_cov_{v}{w}"] = f"_within_{v}{w} + {products} - {gap[v]} * {gap[w]}"
-    return [blocks, gathered, moments]
+    window = Moments([], f"double({columns[0]} IS NOT NULL)", {column: column for column in columns}, {})
+    covered, name = 1, "_" + "_".join(columns)
+    for count in _factors(length):
+        name = f"{name}_x{count}"
+        window = _pool(series, window, range(0, count * covered, covered), name)
+        covered *= count
+    return window
+
+
+def _pool(series: Series, block: Moments, backs: range, name: str) -> Moments:
+    """Join the blocks that end ``backs`` rows back: the products within them plus those between their means."""
+    gathered: dict[str, str] = {}
+
+    def gather(label: str, value: str, default: str = "NULL") -> list[str]:
+        pieces = {f"{name}_{label}_at_{back}": series.lag(value, back, default) for back in backs}
+        gathered.update(pieces)
+        return list(pieces)
+
+    def weighted(*factors: list[str]) -> str:
+        return "(" + " + ".join(" * ".join(term) for term in zip(counts, *factors)) + ")"
+
+    counts = gather("count", block.count, "0D")
+    pooled, gaps, mean, products = {f"{name}_count": weighted()}, {}, {}, {}
+    for column, value in block.mean.items():
+        means = gather(column, value)
+        pivot = f"coalesce({', '.join(means)})"
+        gaps[column] = [f"coalesce({piece} - {pivot}, 0D)" for piece in means]
+        mean[column] = f"{name}_mean_{column}"
+        pooled[mean[column]] = f"{pivot} + {weighted(gaps[column])} / greatest({weighted()}, 1D)"
+    for x, y in combinations_with_replacement(block.mean, 2):
+        within = gather(f"{x}_{y}", block.products[x, y], "0D") if block.products else []
+        off_centre = f"{weighted(gaps[x])} * {weighted(gaps[y])} / greatest({weighted()}, 1D)"
+        products[x, y] = f"{name}_products_{x}_{y}"
+        pooled[products[x, y]] = " + ".join([f"{weighted(gaps[x], gaps[y])} - {off_centre}", *within])
+    return Moments([*block.blocks, gathered, pooled], f"{name}_count", mean, products)
+
+
+def _factors(length: int) -> list[int]:
+    """Factors of ``length``, each small enough for one step unless it is a prime."""
+    first = max((n for n in range(2, _PIECES_PER_STEP + 1) if length % n == 0), default=length)
+    return [first] if first == length else [first, *_factors(length // first)]
 
 
 def _extreme(series: Series, function: str) -> Callable[[list[_Piece]], str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import is_present
 from barloom.loading.feeds import dated_until
+from barloom.operators.joins import ANY_SALT, lookup
 from barloom.settings import Interval
 
 log = logging.getLogger(__name__)
@@ -16,8 +17,7 @@ log = logging.getLogger(__name__)
 def validate(feed: DataFrame, securities: DataFrame, interval: Interval, as_of: date) -> DataFrame:
     """Every feed row with the ``reason`` why no load can use it; null for a good row.
 
-    Every row is kept whole, so nothing can be aggregated first. Both sides of the join are plain
-    scans, which lets Spark broadcast a small catalog and otherwise split a hot symbol's partition.
+    Every row is kept whole, so a polled symbol cannot be aggregated before it meets the catalog.
     """
     reason = (
         F.when(F.isnull("symbol"), "no_symbol")
@@ -28,7 +28,7 @@ def validate(feed: DataFrame, securities: DataFrame, interval: Interval, as_of:
         .when(~F.col("listed"), "inactive_symbol")
     )
     catalog = securities.selectExpr("symbol", "is_active IS TRUE AS listed")
-    return feed.join(catalog, "symbol", "left").select(*feed.columns, reason.alias("reason"))
+    return lookup(feed, catalog, ["symbol"], salt_by=ANY_SALT).select(*feed.columns, reason.alias("reason"))
 
 
 def sort_out(feed: DataFrame, securities: DataFrame, interval: Interval, as_of: date, folder: str) -> DataFrame:

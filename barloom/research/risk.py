@@ -41,11 +41,13 @@ def rolling_beta(bars: DataFrame, benchmark: str = BENCHMARK, length: int = 60)
     The benchmark has one return per date, so it is broadcast and the bars stay where they are.
     """
     market = daily_returns(bars.where(F.col("symbol") == benchmark)).selectExpr("date", "ret AS market")
+    window = trailing_moments(BY_DATE, ["market", "ret"], length)
+    products = window.products
+    of_market, joint, own = products["market", "market"], products["market", "ret"], products["ret", "ret"]
     fit = [
-        *trailing_moments(BY_DATE, "market", "ret", length),
-        {"beta": "try_divide(_cov_xy, _cov_xx)"},
-        {"alpha": "_mean_y - beta * _mean_x", "correlation": "try_divide(_cov_xy, sqrt(_cov_xx * _cov_yy))"},
+        *window.blocks,
+        {"beta": f"try_divide({joint}, {of_market})", "correlation": f"try_divide({joint}, sqrt({of_market} * {own}))"},
+        {"alpha": f"{window.mean['ret']} - beta * {window.mean['market']}", "n_pairs": window.count},
     ]
     pairs = daily_returns(bars).join(F.broadcast(market), "date")
-    fitted = calculate(pairs, fit, [{"pair_no": f"row_number() {BY_DATE.ordered}"}])
-    return fitted.where(f"pair_no >= {length}").select("symbol", "date", "beta", "alpha", "correlation")
+    return calculate(pairs, fit).where(f"n_pairs = {length}").select("symbol", "date", "beta", "alpha", "correlation")

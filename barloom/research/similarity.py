@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import salted_lookup
 from barloom.operators.neighbors import VectorIndex
+from barloom.operators.series import BY_DATE
 from barloom.research.returns import priced, recent_return_vectors, unit_vectors
 from barloom.sources.scratch import checkpoint
 
@@ -46,9 +47,8 @@ def clusters(bars: DataFrame, min_correlation: float = 0.8) -> DataFrame:
 
 
 def chart_shapes(bars: DataFrame, length: int = 60) -> DataFrame:
-    """Each symbol's newest ``length`` prices as a unit vector. Spark trims each series before the shuffle."""
-    aged = priced(bars).selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS age")
-    return unit_vectors(aged.where(f"age <= {length}"), "adj_close", length)
+    """Each symbol's newest ``length`` prices as a unit vector."""
+    return unit_vectors(BY_DATE.newest(priced(bars), length), "adj_close", length)
 
 
 def lookalikes(bars: DataFrame, count: int = 5, length: int = 60, probes: int = CELLS_PROBED) -> DataFrame:

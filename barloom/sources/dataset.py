@@ -4,11 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.settings import DAILY, HOURLY
 from barloom.sources import folders, schemas
 from barloom.sources.scratch import work_folder
-from barloom.sources.store import Store
+from barloom.sources.store import Layout, Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,17 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     absent table is empty. A night without failed downloads needs no ``fetch_failures``. Any other
     absent input, and an absent folder, is an error.
     """
-    path = f"{data_dir}/{name}.parquet"
-    if not folders.exists(spark, path) and folders.exists(spark, data_dir):
-        if name in schemas.STORE:
-            return Store(spark, data_dir).read(name)
-        if name == "fetch_failures":
-            return schemas.empty(spark, schemas.INPUTS[name])
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    if name in schemas.STORE and _lacks(spark, data_dir, name):
+        return Store(spark, data_dir).read(name)
+    if name == "fetch_failures" and _lacks(spark, data_dir, name):
+        return schemas.empty(spark, schemas.INPUTS[name])
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, DAILY.table)
+def _lacks(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return not folders.exists(spark, f"{data_dir}/{name}.parquet") and folders.exists(spark, data_dir)
+
+
+def daily_bars(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    """The daily bars of all symbols, or of one."""
+    if symbol is None:
+        return read_table(spark, data_dir, DAILY.table)
+    if _lacks(spark, data_dir, DAILY.table):
+        return Store(spark, data_dir).read_symbol(DAILY, symbol)
+    return read_table(spark, data_dir, DAILY.table).where(F.col("symbol") == symbol)
 
 
 def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +51,7 @@ def import_tables(store: Store, data_dir: str, *names: str) -> None:
     """Fill store tables from a data folder. The copies are independent, so they run side by side."""
 
     def copy(name: str) -> None:
-        store.tables[name].replace(read_table(store.spark, data_dir, name))
+        store.tables[name].replace(read_table(store.spark, data_dir, name), by_range=True)
 
     with ThreadPoolExecutor(len(schemas.STORE)) as pool:
         copies = [pool.submit(inheritable_thread_target(store.spark)(copy), name) for name in names]
@@ -51,8 +59,8 @@ def import_tables(store: Store, data_dir: str, *names: str) -> None:
             running.result()
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
+def working_copy(spark: SparkSession, data_dir: str, *names: str, layout: Layout | None = None) -> Store:
     """A new store in the shared folder that holds the named tables, for a job that must leave them alone."""
-    store = Store(spark, work_folder(spark, "store"))
+    store = Store(spark, work_folder(spark, "store"), layout)
     import_tables(store, data_dir, *names)
     return store

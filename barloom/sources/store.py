@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.settings import INTERVALS, Interval
@@ -13,6 +14,11 @@ from barloom.sources.table import Table
 PERIODS = ("year", "quarter", "month", "week")
 
 
+def symbol_bucket(buckets: int) -> str:
+    """SQL for a symbol's bucket among so many, counted from 0."""
+    return f"pmod(xxhash64(symbol), {buckets})"
+
+
 @dataclass(frozen=True)
 class Layout:
     """How the bar tables are partitioned, which is how much an upsert rewrites.
@@ -42,7 +48,7 @@ class Layout:
         """SQL for the partition of a bar, or of a row derived from bars whose time column is ``time``."""
         period = self.hourly_period if interval.intraday else self.daily_period
         start = f"trunc(CAST({time or interval.time} AS DATE), '{period}')"
-        return start if self.buckets == 1 else f"concat({start}, '_', pmod(xxhash64(symbol), {self.buckets}))"
+        return start if self.buckets == 1 else f"concat({start}, '_', {symbol_bucket(self.buckets)})"
 
 
 class Store:
@@ -87,6 +93,15 @@ class Store:
         """One of the four tables as it is now; later writes do not change the returned frame."""
         return self.tables[name].read().selectExpr(*schemas.STORE[name].names)
 
+    def read_symbol(self, interval: Interval, symbol: str) -> DataFrame:
+        """One symbol's bars. The files of other buckets are neither listed nor opened."""
+        table, partitions = self.bars(interval), None
+        if self.layout.buckets > 1:
+            asked = self.spark.sql("SELECT ? AS symbol", [symbol])
+            bucket = asked.selectExpr(symbol_bucket(self.layout.buckets)).first()[0]
+            partitions = [part for part in table.partitions() if part.endswith(f"_{bucket}")]
+        return table.read(partitions).where(F.col("symbol") == symbol).drop("seq")
+
     def initialize(self) -> None:
         """Create absent tables and bring an older catalog up to date. A second call writes nothing."""
         for table in self.tables.values():

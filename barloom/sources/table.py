@@ -25,7 +25,7 @@ from barloom.sources.schemas import conform, empty
 from barloom.sources.scratch import cached
 
 _COMPLETE = "_COMPLETE"
-_PART = "part"
+_PART, _ONLY_PART = "part", "all"
 _FULL, _SOME = "full", "some"
 
 
@@ -56,7 +56,8 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table is empty, an absent column null."""
-        paths = [path for part, path in self._current().items() if partitions is None or part in partitions]
+        current = self._current()
+        paths = [current[part] for part in sorted(current if partitions is None else current.keys() & partitions)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
 
     def partitions(self, written_after: str = "") -> list[str]:
@@ -84,21 +85,30 @@ class Table:
         if any(set(self.schema.names) - set(self.spark.read.parquet(path).columns) for path in paths):
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must be unique by key, the whole table. They are written without a shuffle."""
-        self._write(self._placed(rows), _FULL)
+    def replace(self, rows: DataFrame, *, by_range: bool = False) -> None:
+        """Make ``rows``, which must be unique by key, the whole table.
 
-    def upsert(self, rows: DataFrame, prefer: Column | None = None) -> None:
+        They are gathered by partition first, or every task would leave a small file in each.
+        ``by_range`` also gives the files disjoint key ranges, but reads ``rows`` twice.
+        """
+        placed = self._placed(rows)
+        if self.partition:
+            placed = placed.repartitionByRange(_PART, *self.key) if by_range else placed.hint("rebalance", _PART)
+        self._write(placed, _FULL)
+
+    def upsert(self, rows: DataFrame, prefer: Column | None = None) -> set[str]:
         """Insert ``rows``, unique by key, or replace the stored row whole, with nulls too.
 
         With ``prefer``, a sort order, a stored row stays if it sorts before the incoming one.
+        Returns the partitions that were rewritten.
         """
         if not self.partition:
             self._write(self._merged(self.read(), rows, prefer), _FULL)
-            return
+            return {_ONLY_PART}
         with cached(rows):
             if touched := self.partitions_of(rows):
                 self._write(self._merged(self.read(touched), rows, prefer), _SOME)
+        return touched
 
     def watch(self, name: str, action: Callable[[], object]) -> None:
         """Run ``action`` after each write through this object. It replaces an action of the same name."""
@@ -117,7 +127,7 @@ class Table:
         return stale
 
     def _part(self) -> Column:
-        return F.expr(self.partition or "'all'")
+        return F.expr(self.partition) if self.partition else F.lit(_ONLY_PART)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn(_PART, self._part())

@@ -10,35 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.market_time import wall_clock
-from barloom.indicators.formulas import ON_DAILY, macd_lead_in
+from barloom.indicators.latest import LATEST_INDICATORS, latest_indicators
 from barloom.loading import feeds
 from barloom.loading.worklist import active
 from barloom.operators.joins import broadcast_if_small
-from barloom.operators.series import BY_DATE, calculate
 from barloom.research.rollups import sessions
 from barloom.settings import DAILY, HOURLY, Interval, market_now
 from barloom.sources import schemas
-from barloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING
+from barloom.sources.schemas import BIGINT, DATE, DOUBLE, STRING
 from barloom.sources.scratch import cached
 from barloom.sources.store import Store
 from barloom.sources.table import Table
 from barloom.streaming.runner import StreamJob
 
-LATEST_INDICATORS = schemas.record(
-    symbol=STRING,
-    date=DATE,
-    n_bars=BIGINT,
-    adj_close=DOUBLE,
-    sma_50=DOUBLE,
-    sma_200=DOUBLE,
-    rsi_14=DOUBLE,
-    obv=BIGINT,
-    macd=DOUBLE,
-    macd_signal=DOUBLE,
-    golden_cross=BOOLEAN,
-    death_cross=BOOLEAN,
-)
-
 SESSIONS = schemas.record(
     symbol=STRING,
     date=DATE,
@@ -52,8 +36,8 @@ SESSIONS = schemas.record(
 )
 
 
-def _upsert_by_seq(table: Table, bars: DataFrame) -> None:
-    table.upsert(bars, prefer=F.desc_nulls_last("seq"))
+def _upsert_by_seq(table: Table, bars: DataFrame) -> set[str]:
+    return table.upsert(bars, prefer=F.desc_nulls_last("seq"))
 
 
 def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | None = None) -> StreamJob:
@@ -80,14 +64,6 @@ def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | N
     return StreamJob(feed, apply)
 
 
-def latest_indicators(bars: DataFrame) -> DataFrame:
-    """The indicators of each symbol's newest bar. Only the two running totals need the whole history."""
-    totals = ON_DAILY.apply(bars, ON_DAILY.obv(), [{"n_bars": f"count(*) {BY_DATE.so_far}"}])
-    in_reach = BY_DATE.newest(totals, macd_lead_in() + 1)
-    measured = calculate(in_reach, ON_DAILY.trend(), ON_DAILY.rsi(), ON_DAILY.macd())
-    return BY_DATE.newest(measured, 1).selectExpr(*LATEST_INDICATORS.names)
-
-
 def latest_indicators_table(store: Store) -> Table:
     return store.table("latest_indicators", LATEST_INDICATORS, ["symbol"])
 
@@ -125,10 +101,10 @@ def build_sessions(store: Store, feed: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         with cached(feeds.current_bars(batch, HOURLY)) as bars:
-            _upsert_by_seq(hourly, bars)
+            rewritten = _upsert_by_seq(hourly, bars)
             day = "CAST(ts AS DATE) AS day"
             touched = bars.selectExpr("symbol", day).distinct()
-            stored = hourly.read(hourly.partitions_of(bars)).selectExpr("*", day)
+            stored = hourly.read(rewritten).selectExpr("*", day)
             sessions_table(store).upsert(sessions(stored.join(touched, ["symbol", "day"], "left_semi")))
 
     return StreamJob(feed, apply)

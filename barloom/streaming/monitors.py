@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import is_present
 from barloom.loading.feeds import not_in_future
-from barloom.operators.batches import thin_copies
+from barloom.operators.joins import ANY_SALT, lookup
 from barloom.operators.series import BY_DATE
 from barloom.operators.stacking import per_interval
 from barloom.settings import DAILY, HOURLY, TRADING_DAYS_PER_YEAR, Interval
@@ -21,9 +21,12 @@ SLOT = "15 minutes"
 
 RANGES = schemas.record(symbol=STRING, stored_until=DATE, range_low=DOUBLE, range_high=DOUBLE)
 ALERTS = schemas.record(symbol=STRING, date=DATE, kind=STRING, seq=BIGINT, adj_close=DOUBLE, range_bound=DOUBLE)
-HEALTH = schemas.record(
-    bar_interval=STRING, slot_start=INSTANT, n_rows=BIGINT, n_repeats=BIGINT, n_no_key=BIGINT, n_no_close=BIGINT
-)
+
+_SLOT_KEY = ("bar_interval", "slot_start")
+_SLOT_DAY = "date_from_unix_date(int(unix_seconds(slot_start) DIV 86400))"
+_COUNTS = ("n_rows", "n_repeats", "n_no_key", "n_no_close")
+HEALTH = schemas.record(bar_interval=STRING, slot_start=INSTANT, **dict.fromkeys(_COUNTS, BIGINT))
+_TALLIES = schemas.extend(HEALTH, word=BIGINT)
 
 
 def yearly_ranges(bars: DataFrame, length: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
@@ -55,10 +58,9 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
         ranges.replace(yearly_ranges(history))
 
     def apply(batch: DataFrame) -> None:
+        priced = not_in_future(batch, DAILY, as_of).where(is_present("adj_close") & F.expr("adj_close > 0"))
         triggers = (
-            not_in_future(batch, DAILY, as_of)
-            .where(is_present("adj_close") & F.expr("adj_close > 0"))
-            .join(ranges.read(), "symbol")
+            lookup(priced, ranges.read(), ["symbol"], salt_by=ANY_SALT)
             .where("date > stored_until AND adj_close NOT BETWEEN range_low AND range_high")
             .selectExpr(
                 "*",
@@ -75,36 +77,37 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
 
 
 def health_table(store: Store) -> Table:
-    return store.table("feed_health", HEALTH, ["bar_interval", "slot_start"])
+    return store.table("feed_health", HEALTH, _SLOT_KEY)
 
 
 def watch_feeds(store: Store, daily_feed: DataFrame, hourly_feed: DataFrame) -> StreamJob:
     """Count both feeds' rows, repeats and unusable rows per quarter hour of download.
 
-    Every row is counted as it passes, and once more if its ``seq`` is new, which Spark's state
-    store remembers.
+    Telling a repeat takes a memory of every ``seq``. Spark's state holds it as one bit each, 64 to a
+    word, and a word's rows are combined before the shuffle, so a row that lands a billion times
+    burdens no task. The changed words' tallies are stored, and their slots are added up again.
     """
+    tallies = store.table("feed_health_tallies", _TALLIES, [*_SLOT_KEY, "word"], _SLOT_DAY)
 
     def checked(interval: Interval) -> DataFrame:
         return {DAILY: daily_feed, HOURLY: hourly_feed}[interval].select(
-            "seq",
             "fetched_at",
+            F.expr("shiftright(seq, 6) AS word"),
+            F.expr("shiftleft(1L, int(seq & 63)) AS bit"),
             F.expr(f"symbol IS NULL OR {interval.time} IS NULL AS no_key"),
             (~is_present("close")).alias("no_close"),
         )
 
-    rows = per_interval(checked)
-    first_sightings = thin_copies(rows).dropDuplicates(["bar_interval", "seq"])
-    slots = (
-        rows.selectExpr("*", "false AS is_first")
-        .unionByName(first_sightings.selectExpr("*", "true AS is_first"))
-        .groupBy("bar_interval", F.window("fetched_at", SLOT))
-        .agg(
-            F.expr("count_if(NOT is_first) AS n_rows"),
-            F.expr("count_if(NOT is_first) - count_if(is_first) AS n_repeats"),
-            F.expr("count_if(is_first AND no_key) AS n_no_key"),
-            F.expr("count_if(is_first AND no_close) AS n_no_close"),
-        )
-        .withColumn("slot_start", F.col("window.start"))
+    def apply(changed: DataFrame) -> None:
+        days = tallies.upsert(changed)
+        slots = tallies.read(days).groupBy(*_SLOT_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        health_table(store).upsert(slots)
+
+    words = per_interval(checked).groupBy("bar_interval", F.window("fetched_at", SLOT), "word")
+    counted = words.agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - bit_count(bit_or(bit)) AS n_repeats"),
+        F.expr("bit_count(bit_or(if(no_key, bit, 0))) AS n_no_key"),
+        F.expr("bit_count(bit_or(if(no_close, bit, 0))) AS n_no_close"),
     )
-    return StreamJob(slots, health_table(store).upsert)
+    return StreamJob(counted.withColumn("slot_start", F.col("window.start")), apply)

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from barloom.operators import joins, ranking
 from barloom.session import build_session
 from barloom.sources.store import Store
 from tests import awkward
@@ -40,6 +41,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        # Tests are many small jobs, which end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -59,8 +62,11 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Keep tiny inputs spread over several tasks and out of broadcasts, as large ones would be."""
+def many_tasks(spark, monkeypatch):
+    """Treat tiny inputs as large ones: spread over several tasks, salted, and too big to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

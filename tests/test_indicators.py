@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.indicators import charts, signals, views
+from barloom.indicators import charts, queries, views
+from barloom.indicators.latest import latest_indicators
 from barloom.indicators.materialized import IndicatorTable
 from barloom.indicators.sets import Lookbacks, daily_indicators, exponential_averages, hourly_indicators
 from barloom.operators import slicing
 from barloom.quality.audits import broken_rules
 from barloom.settings import DAILY, HOURLY
+from barloom.sources.store import Layout, Store
 from tests.support import (
     LAST_DAY,
     assert_same_rows,
@@ -150,7 +152,23 @@ def test_one_symbol_can_be_asked_for(spark):
     in_range = whole.where(F.col("date").between(date(2024, 2, 1), date(2025, 1, 31)))
     assert_same_rows(history, in_range.select(*charts.COLUMNS).toArrow())
     assert history == history.sort_by("date")
-    assert tuples(signals.newest_macd(bars, symbol="B"), "symbol", "date") == [("B", LAST_DAY)]
+
+
+def test_one_symbols_macd_opens_only_its_own_bucket(spark, tmp_path):
+    store = Store(spark, str(tmp_path), Layout(buckets=4))
+    store.bars(DAILY).replace(table(spark, DAILY.table, [daily_series(symbol, [1])[0] for symbol in "ABCDEFGH"]))
+    readings = queries.macd_latest(spark, store.path, symbol="B")
+    assert tuples(readings, "symbol", "date") == [("B", LAST_DAY)]
+    assert len(readings.inputFiles()) == 1 < len(store.read(DAILY.table).inputFiles())
+
+
+def test_the_newest_values_are_those_of_the_whole_history(spark):
+    prices = list(random_walk(900, seed=8))
+    prices[555], prices[-1] = 1e9, None
+    bars = table(spark, DAILY.table, daily_series("A", prices) + daily_series("B", random_walk(201, seed=9)))
+    whole = daily_indicators(bars).join(exponential_averages(bars).drop("adj_close"), DAILY.key)
+    newest = latest_indicators(bars).drop("n_bars")
+    assert_same_rows(newest.toArrow(), whole.where(F.col("date") == LAST_DAY).select(*newest.columns).toArrow(), 1e-13)
 
 
 def test_a_popular_symbol_is_answered_by_many_tasks(spark, many_tasks):

@@ -11,7 +11,7 @@ from barloom.loading.loads import Landing, Totals
 from barloom.quality import adjustments, gaps, quarantine
 from barloom.settings import DAILY
 from barloom.sources import schemas
-from barloom.sources.store import Store
+from barloom.sources.store import Layout, Store
 from tests import awkward
 from tests.support import FETCHED, daily_series, delivery, security, table, tuples, weekdays
 
@@ -56,6 +56,33 @@ def test_a_load_that_dies_before_its_log_is_completed_by_the_next(spark, store,
     assert tuples(restarted.read(DAILY.table)) == bars
 
 
+def test_a_staged_backfill_keeps_its_finished_stages(spark, tmp_path):
+    store, symbols = Store(spark, str(tmp_path), Layout(buckets=2)), "ABCDEFGH"
+    store.securities.replace(table(spark, "securities", [*map(security, symbols)]))
+    landing = landed(spark, [delivery(seq, symbol, TODAY, 1.0) for seq, symbol in enumerate(symbols)])
+
+    def die():
+        raise ConnectionError("made-up outage")
+
+    store.load_log.watch("outage", die)
+    with pytest.raises(ConnectionError):
+        loads.backfill(store, landing, TODAY, stages=2)
+    restarted = Store(spark, store.path)
+    finished, first_write = restarted.read("load_log").count(), restarted.bars(DAILY).last_write()
+    assert 0 < finished < len(symbols)
+
+    left = len(symbols) - finished
+    assert loads.backfill(restarted, landing, TODAY, stages=2) == Totals(rows=left, ok=left, empty=0, error=0)
+    assert restarted.bars(DAILY).partitions(written_after=first_write) == ["2025-01-01_1"]
+    assert tuples(restarted.read(DAILY.table), "symbol") == [(symbol,) for symbol in symbols]
+
+
+def test_a_top_up_looks_further_back_when_the_last_weeks_have_too_few_days(spark, store, landing):
+    days = [date(2019, 5, day) for day in (1, 2, 3, 6, 7)] + [TODAY]
+    sparse = landed(spark, [delivery(seq, "A", day, 1.0) for seq, day in enumerate(days)])
+    assert loads.plan_refresh(store.read("securities"), sparse, TODAY).first_day == days[1]
+
+
 def test_a_top_up_takes_five_days_and_a_bad_night_erases_the_last_good_one(spark, store, landing):
     assert loads.refresh(store, landing, TODAY, limit=2) == Totals(rows=10, ok=2, empty=0, error=0)
     assert tuples(store.read("load_log"), "status", "last_loaded") == [("ok", datetime(2025, 3, 13))] * 2

@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.operators import graph, ranking, trailing
-from barloom.operators.batches import map_series, thin_copies
+from barloom.operators import graph, joins, ranking, trailing
+from barloom.operators.batches import map_series
 from barloom.operators.calendar import months_before
 from barloom.operators.history import with_lead_in
 from barloom.operators.joins import as_of_join, broadcast_if_small, salted_lookup
@@ -48,12 +48,26 @@ def test_trailing_windows_of_any_length_equal_their_definition(spark):
 def test_trailing_covariance_keeps_its_digits_under_a_large_mean(spark, length):
     x, y = 1e6 + np.random.default_rng(1).normal(size=(2, 90))
     rows = spark.createDataFrame(pd.DataFrame({"symbol": "A", "t": range(90), "x": x, "y": y}))
-    steps = [*trailing.trailing_moments(Series("t"), "x", "y", length), {"cov": "_cov_xy", "mean": "_mean_y"}]
+    window = trailing.trailing_moments(Series("t"), ["x", "y"], length)
+    steps = [*window.blocks, {"cov": f"{window.products['x', 'y']} / {window.count}", "mean": window.mean["y"]}]
     last = calculate(rows, steps).where("t = 89").first()
     assert last["cov"] == pytest.approx(np.cov(x[-length:], y[-length:], bias=True)[0, 1], abs=1e-9)
     assert last["mean"] == pytest.approx(y[-length:].mean(), rel=1e-14)
 
 
+def test_trailing_variances_skip_nulls_and_are_zero_for_equal_values(spark):
+    values = [None, *np.random.default_rng(5).normal(size=60).tolist(), *[None] * 25, 7.5, *[0.1, None, 0.1] * 20]
+    rows = spark.createDataFrame([("A", t, v) for t, v in enumerate(values)], "symbol string, t int, v double")
+    series, steps = Series("t"), {}
+    for n in (1, 2, 11, 20, 44):
+        window = trailing.trailing_moments(series, ["v"], n)
+        pooled = f"try_divide({window.products['v', 'v']}, {window.count})"
+        steps[n] = [*window.blocks, {f"pooled_{n}": pooled, f"plain_{n}": f"var_pop(v) {series.last(n)}"}]
+    result = calculate(rows, *steps.values()).toPandas()
+    for n in steps:
+        np.testing.assert_allclose(result[f"pooled_{n}"], result[f"plain_{n}"], rtol=1e-12, atol=0)
+
+
 def test_a_lead_in_reaches_back_only_for_thin_series(spark):
     days = weekdays(400)
     rows = daily_series("DENSE", [1] * 400) + daily_series("THIN", [1] * 20, days[::20])
@@ -96,10 +110,28 @@ def test_a_salted_lookup_is_a_left_join_that_spreads_the_hot_key(spark):
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("name").alias("n")).agg(F.max("n")).first()[0] < 700
 
 
-def test_only_a_counted_small_side_is_broadcast(spark):
-    rows, keys = spark.range(100), spark.range(10)
-    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(keys, max_rows=10), "id"))
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(keys, max_rows=9), "id"))
+def test_a_lookup_spreads_exact_copies_and_rows_without_a_key(spark):
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 0, NULL) AS key")
+    joined = joins.lookup(rows, spark.range(3).selectExpr("id AS key", "'found' AS name"), ["key"], joins.ANY_SALT)
+    per_task = joined.groupBy("name", F.spark_partition_id()).count().toPandas().fillna("missing")
+    assert per_task.groupby("name")["count"].sum().to_dict() == {"found": 2000, "missing": 2000}
+    assert per_task["count"].max() < 500
+
+
+def test_keys_beyond_the_salted_ones_are_still_joined(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
+    rows = spark.range(100).selectExpr("id", "id % 5 AS key")
+    names = spark.range(5).selectExpr("id AS key", "-id AS name")
+    assert tuples(salted_lookup(rows, names, ["key"], "id"), "id", "name") == [(n, -(n % 5)) for n in range(100)]
+
+
+def test_only_a_counted_small_side_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    rows = spark.range(100)
+    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(spark.range(10)), "id"))
+    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(spark.range(11)), "id"))
+    assert "SortMergeJoin" not in plan_of(joins.lookup(rows, spark.range(10), ["id"], "id"))
+    assert "SortMergeJoin" in plan_of(joins.lookup(rows, spark.range(11), ["id"], "id"))
 
 
 def test_an_as_of_join_takes_the_whole_newest_row(spark):
@@ -122,11 +154,6 @@ def test_series_reach_python_whole_and_in_order(spark):
     assert tuples(summaries) == sorted((symbol, n, n - 1) for symbol, n in lengths.items())
 
 
-def test_thinning_keeps_every_distinct_row(spark):
-    rows = spark.range(0, 3000, 1, 3).selectExpr("id % 2 AS odd", "CAST(NULL AS STRING) AS nothing")
-    assert tuples(thin_copies(rows)) == [(0, None)] * 3 + [(1, None)] * 3
-
-
 def test_a_long_chain_and_a_wide_fan_reach_their_ends(spark):
     links = spark.range(140).selectExpr("id AS node", "if(id < 40, id + 1, if(id = 40, 999, 20)) AS target")
     assert tuples(graph.chain_ends(links)) == [(n, 999, 41 - n if n <= 40 else 22) for n in range(140)]

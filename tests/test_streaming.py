@@ -81,6 +81,12 @@ def test_repeats_are_counted_across_batches_but_a_replayed_batch_is_not(store, d
     assert tuples(monitors.health_table(store).read().drop("slot_start")) == [("daily", 4, 2, 1, 1)]
 
 
+def test_every_seq_is_told_from_its_neighbours(store, deliver):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 1]
+    deliver("health", daily_feed=[delivery(seq, "A", DAY, None) for seq in numbers * 2], hourly_feed=[])
+    assert tuples(monitors.health_table(store).read().drop("slot_start")) == [("daily", 22, 11, 0, 11)]
+
+
 def test_a_listing_day_waits_until_it_and_the_days_before_it_are_whole(spark, store, deliver):
     first, second, third = weekdays(3)
     days = {first: ["A|a", "B|b"], second: ["A|a", "C|c"], third: ["A|a", "D|d"]}
