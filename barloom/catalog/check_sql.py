@@ -73,7 +73,7 @@ SELECT *, n_cut_off > 0 OR coalesce(n_entries < 0.95 * previous_entries, false)
 FROM (SELECT *, lag(n_entries) OVER (PARTITION BY feed ORDER BY file_date) AS previous_entries FROM days)
 """
 
-_DAILY_UNIVERSES = rf"""
+_CLEAN_ENTRIES = rf"""
 WITH cleaned AS (
     SELECT file_date, feed, line_id, {_stripped("raw_symbol")} AS source_symbol, {_stripped("security_name")} AS name,
            {_stripped("exchange_code")} AS code, coalesce(etf = 'Y', false) AS is_etf,
@@ -82,13 +82,23 @@ WITH cleaned AS (
            replace(regexp_replace(upper(source_symbol), '\$', '-P'), '.', '-') AS symbol
     FROM ({LISTING_ENTRIES}) WHERE test_issue IS DISTINCT FROM 'Y'
 )
-SELECT file_date, symbol, source_symbol, name,
+SELECT feed, line_id, file_date, symbol, source_symbol, name,
        CASE WHEN feed = 'nasdaq' THEN 'NASDAQ' WHEN code = 'A' THEN 'NYSE American' WHEN code = 'N' THEN 'NYSE'
             WHEN code = 'P' THEN 'NYSE Arca' WHEN code = 'Z' THEN 'Cboe BZX' WHEN code = 'V' THEN 'IEX'
             ELSE code END AS exchange,
        is_etf, ruled AS security_type, market_category, financial_status
 FROM ({_typed("cleaned")}) WHERE symbol <> ''
-QUALIFY row_number() OVER (PARTITION BY file_date, symbol ORDER BY feed <> 'nasdaq', line_id) = 1
+"""
+
+_RIVALS = "OVER (PARTITION BY file_date, symbol ORDER BY feed <> 'nasdaq', line_id)"
+
+_DAILY_UNIVERSES = f"SELECT * EXCLUDE (feed, line_id) FROM ({_CLEAN_ENTRIES}) QUALIFY row_number() {_RIVALS} = 1"
+
+DROPPED_DUPLICATES = f"""
+SELECT file_date, symbol, line_id, feed, source_symbol, name, first(line_id) {_RIVALS} AS kept_line_id,
+       first(name) {_RIVALS} AS kept_name, fields IS DISTINCT FROM first(fields) {_RIVALS} AS differs
+FROM (SELECT *, [{", ".join(f"{name}::VARCHAR" for name in ATTRIBUTES)}] AS fields FROM ({_CLEAN_ENTRIES}))
+QUALIFY row_number() {_RIVALS} > 1
 """
 
 NEWEST_UNIVERSE = f"""

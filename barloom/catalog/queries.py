@@ -28,6 +28,11 @@ def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.newest_universe(read_table(spark, data_dir, "listing_lines"))
 
 
+def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing entries that lose their symbol to another entry of the same day, beside the one that is kept."""
+    return universe.collisions(read_table(spark, data_dir, "listing_lines"))
+
+
 def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the catalog update: who would be added, delisted, relisted or amended."""
     return universe.changes(securities(spark, data_dir), universe_snapshot(spark, data_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from barloom.catalog import listings
 from barloom.functions.symbols import exchange_name, security_type, strip, vendor_symbol
 from barloom.operators.calendar import newest_day, numbered_days
+from barloom.operators.joins import salted_lookup
+from barloom.sources.scratch import staged
 
 ATTRIBUTES = ("source_symbol", "name", "exchange", "is_etf", "security_type", "market_category", "financial_status")
 
@@ -13,10 +15,10 @@ ATTRIBUTES = ("source_symbol", "name", "exchange", "is_etf", "security_type", "m
 TRACKED = ("name", "exchange", "security_type", "financial_status")
 
 
-def daily_universes(lines: DataFrame) -> DataFrame:
-    """The universe of every ``file_date`` in ``lines``, without test issues and blank symbols.
+def _claims(lines: DataFrame) -> DataFrame:
+    """Each cleaned ``entry`` with the ``symbol`` that it claims, without test issues and blank symbols.
 
-    Of a symbol's entries on one day, the nasdaq feed's wins, and then the one that comes first.
+    Of a symbol's claims on one day, the lowest ``precedence`` wins: the nasdaq feed's, then the first.
     """
     is_nasdaq = F.expr("feed = 'nasdaq'")
     entry = F.struct(
@@ -27,12 +29,16 @@ def daily_universes(lines: DataFrame) -> DataFrame:
         F.when(is_nasdaq, strip("market_category")).alias("market_category"),
         F.when(is_nasdaq, strip("financial_status")).alias("financial_status"),
     )
+    claim = {"symbol": vendor_symbol("raw_symbol"), "entry": entry, "precedence": F.struct(~is_nasdaq, "line_id")}
+    return listings.entries(lines).withColumns(claim).where("symbol <> '' AND NOT test_issue <=> 'Y'")
+
+
+def daily_universes(lines: DataFrame) -> DataFrame:
+    """The universe of every ``file_date`` in ``lines``: the winning claim to each symbol, classified."""
     return (
-        listings.entries(lines)
-        .withColumn("symbol", vendor_symbol("raw_symbol"))
-        .where("symbol <> '' AND NOT test_issue <=> 'Y'")
+        _claims(lines)
         .groupBy("file_date", "symbol")
-        .agg(F.min_by(entry, F.struct(~is_nasdaq, "line_id")).alias("entry"))
+        .agg(F.expr("min_by(entry, precedence) AS entry"))
         .select("file_date", "symbol", "entry.*")
         .withColumn("security_type", security_type("symbol", "name", F.col("is_etf")))
         .selectExpr("file_date", "symbol", *ATTRIBUTES)
@@ -45,6 +51,32 @@ def newest_universe(lines: DataFrame) -> DataFrame:
     return daily_universes(newest).drop("file_date")
 
 
+def collisions(lines: DataFrame) -> DataFrame:
+    """The entries that a day's universe drops because another has the same symbol, beside that other.
+
+    Most are harmless repeats. One that ``differs`` from the kept entry may be a security of its own.
+    """
+    key = ["file_date", "symbol"]
+    claims = staged(_claims(lines).select(*key, "line_id", "feed", "entry", "precedence"))
+    contested = claims.groupBy(*key).agg(
+        F.expr("min_by(struct(line_id, entry), precedence) AS kept"), F.expr("count(*) AS n_claims")
+    )
+    return (
+        salted_lookup(claims, contested.where("n_claims > 1"), key, salt_by="line_id")
+        .where("line_id <> kept.line_id")
+        .selectExpr(
+            *key,
+            "line_id",
+            "feed",
+            "entry.source_symbol",
+            "entry.name",
+            "kept.line_id AS kept_line_id",
+            "kept.entry.name AS kept_name",
+            "entry <> kept.entry AS differs",
+        )
+    )
+
+
 def changes(securities: DataFrame, universe: DataFrame) -> DataFrame:
     """The symbols that merging ``universe`` would add, delist, relist or amend, with the ``fields`` that differ."""
     differing = ", ".join(f"if(stored.{name} <=> listed.{name}, NULL, '{name}')" for name in ATTRIBUTES)

@@ -1,8 +1,9 @@
 """The command line: one subcommand per job. It parses options and prints; the work is done elsewhere."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser
+from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -17,7 +18,7 @@ from barloom.loading import loads
 from barloom.loading.frames import load_frames
 from barloom.operators.calendar import newest_day
 from barloom.plans import routines, status
-from barloom.quality import gaps
+from barloom.quality import adjustments, gaps
 from barloom.screens import trend
 from barloom.session import build_session
 from barloom.settings import DAILY, INTERVALS, market_now
@@ -29,8 +30,7 @@ from barloom.streaming import jobs
 QUERY_PACKAGES = ("plans", "catalog", "loading", "indicators", "screens", "quality", "research", "models", "streaming")
 
 _INTERVALS = {interval.name: interval for interval in INTERVALS}
-
-Options = argparse.Namespace
+_DAY = date.fromisoformat
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -44,6 +44,15 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _refuse_suspect(lines: DataFrame) -> None:
+    if suspect := listings.suspect_feeds(lines, newest_day(lines, "file_date")):
+        raise SystemExit(f"the newest files of {', '.join(suspect)} are cut off or shrunken; nothing was changed")
+
+
+def _rules(options: Options) -> trend.TrendRules:
+    return trend.TrendRules(**{name: getattr(options, name) for name in vars(trend.DEFAULT_RULES)})
+
+
 def _init(spark: SparkSession, options: Options) -> DataFrame:
     """Create a store or bring an older one up to date, and describe its columns."""
     store = Store(spark, options.store, options.layout)
@@ -74,8 +83,8 @@ def _update_universe(spark: SparkSession, options: Options) -> None:
         lines = read_listing_files(spark, options.landing)
     else:
         lines = dataset.read_table(spark, options.landing, "listing_lines")
-    if options.refuse_suspect and (suspect := listings.suspect_feeds(lines, newest_day(lines, "file_date"))):
-        raise SystemExit(f"the newest files of {', '.join(suspect)} are cut off or shrunken; nothing was changed")
+    if options.refuse_suspect:
+        _refuse_suspect(lines)
     update_catalog(Store(spark, options.store), lines, options.today, options.now)
 
 
@@ -103,6 +112,11 @@ def _repair_gaps(spark: SparkSession, options: Options) -> DataFrame:
     return gaps.repair(Store(spark, options.store), dataset.read_table(spark, options.landing, DAILY.feed))
 
 
+def _restate(spark: SparkSession, options: Options) -> DataFrame:
+    """Rescale adjusted closes that predate a split or dividend, from bars that have landed."""
+    return adjustments.restate(Store(spark, options.store), dataset.read_table(spark, options.landing, DAILY.feed))
+
+
 def _update_indicators(spark: SparkSession, options: Options) -> None:
     """Build the stored indicator table, or bring it up to date with the bars."""
     IndicatorTable(Store(spark, options.store)).update()
@@ -117,15 +131,16 @@ def _first_run(spark: SparkSession, options: Options) -> DataFrame:
 
 def _nightly(spark: SparkSession, options: Options) -> DataFrame:
     """Update the catalog, top up both bar tables and screen the market."""
-    matches = routines.nightly(Store(spark, options.store), options.landing, options.as_of, options.now)
-    return matches.orderBy("position")
+    if options.refuse_suspect:
+        _refuse_suspect(dataset.read_table(spark, options.landing, "listing_lines"))
+    store = Store(spark, options.store)
+    return routines.nightly(store, options.landing, options.as_of, options.now, _rules(options)).orderBy("position")
 
 
 def _screen(spark: SparkSession, options: Options) -> DataFrame:
     """Find stocks in a strong, lasting uptrend."""
-    rules = trend.TrendRules(**{name: getattr(options, name) for name in vars(trend.DEFAULT_RULES)})
     bars, securities = dataset.daily_bars(spark, options.store), dataset.securities(spark, options.store)
-    ranked = trend.screen(bars, securities, rules, options.limit)
+    ranked = trend.screen(bars, securities, _rules(options), options.limit)
     trend.deliver(ranked, options.csv)
     return ranked.orderBy("position")
 
@@ -158,79 +173,108 @@ def _stream(spark: SparkSession, options: Options) -> None:
     job.start(f"{options.store}/checkpoints/{options.job}", options.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description="Market-data loading and technical analysis.")
+def _add_command(commands, run: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    """Add ``run`` as a command of its own name, with the given groups of options."""
+    command = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    command.set_defaults(run=run)
+    command.add_argument("store", help="folder of the store")
+    for add_options in groups:
+        add_options(command)
+    return command
+
+
+def _landing_option(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="folder of the landed inputs")
+
+
+def _stamp_option(command: ArgumentParser) -> None:
+    command.add_argument("--now", type=datetime.fromisoformat, default=market_now(), help="time to stamp rows with")
+
+
+def _guard_option(command: ArgumentParser) -> None:
+    command.add_argument("--refuse-suspect", action="store_true", help="stop at cut-off or shrunken listing files")
+
+
+def _load_options(command: ArgumentParser) -> None:
+    _landing_option(command)
+    _stamp_option(command)
+    command.add_argument("--as-of", type=_DAY, default=market_now().date(), help="last day to load (default: today)")
+
+
+def _interval_options(command: ArgumentParser) -> None:
+    command.add_argument("interval", choices=_INTERVALS)
+    command.add_argument("--limit", type=int, help="load only the first symbols")
+
+
+def _rule_options(command: ArgumentParser) -> None:
+    command.set_defaults(**vars(trend.DEFAULT_RULES))
+    command.add_argument("--months", type=int, help="length of the period")
+    command.add_argument("--min-pct", type=float, help="least share of strong days, in percent")
+    command.add_argument("--min-slope", type=float, help="least rise of the 200-bar average, in percent")
+    command.add_argument("--min-price", type=float, help="the last price must be above this")
+    command.add_argument("--min-volume", type=float, help="the 20-bar mean volume must be above this")
+    command.add_argument("--any-type", dest="stocks_only", action="store_false", help="admit every type but ETFs")
+
+
+def _result_options(command: ArgumentParser) -> None:
+    command.add_argument("--out", help="write the whole result as Parquet to this new folder")
+    command.add_argument("--rows", type=int, default=60, help="rows to print without --out")
+
+
+def _add_writing_commands(commands) -> None:
+    init = _add_command(commands, _init, _result_options)
+    init.add_argument("--layout", type=Layout.parse, help="daily period, hourly period and buckets: month-week-64")
+    init.add_argument("--import-from", metavar="FOLDER", help="replace the tables by those of a data folder or store")
+
+    universe = _add_command(commands, _update_universe, _landing_option, _stamp_option, _guard_option)
+    universe.add_argument("--text-files", action="store_true", help="the landing folder holds feed=*/file_date=*/ text")
+    universe.add_argument("--today", type=_DAY, help="day to record as listed (default: the files' date)")
+
+    backfill = _add_command(commands, _backfill, _load_options, _interval_options)
+    backfill.add_argument("--no-resume", dest="resume", action="store_false", help="load complete symbols again")
+    backfill.add_argument("--stages", type=int, default=1, help="store and log the symbols in this many shares")
+
+    _add_command(commands, _refresh, _load_options, _interval_options)
+    _add_command(commands, _load_frames, _landing_option, _result_options)
+    _add_command(commands, _repair_gaps, _landing_option, _result_options)
+    _add_command(commands, _restate, _landing_option, _result_options)
+    _add_command(commands, _update_indicators)
+    _add_command(commands, _first_run, _load_options, _result_options)
+    _add_command(commands, _nightly, _load_options, _guard_option, _rule_options, _result_options)
+
+    stream = _add_command(commands, _stream)
+    stream.add_argument("job", choices=jobs.NAMES)
+    stream.add_argument("--inbox", required=True, help="folder with daily_feed/, hourly_feed/ or listing_lines/")
+    stream.add_argument("--every", help='keep running at this pace, such as "1 minute" (default: catch up and stop)')
+    stream.add_argument("--files-per-batch", type=int, help="read at most this many files per batch")
+
+
+def _add_reading_commands(commands) -> None:
+    _add_command(commands, _status, _result_options)
+    _add_command(commands, _superseded)
+    _add_command(commands, _sql, _result_options).add_argument("statement")
+
+    screen = _add_command(commands, _screen, _rule_options, _result_options)
+    screen.add_argument("--limit", type=int, help="keep only the first matches; 0 keeps all")
+    screen.add_argument("--csv", metavar="FOLDER", help="also write the matches as CSV to this new folder")
+
+    chart = _add_command(commands, _chart, _result_options)
+    chart.add_argument("symbol")
+    chart.add_argument("--years", type=int, default=charts.DEFAULT_YEARS, help="length of the range without --start")
+    chart.add_argument("--start", type=_DAY, help="first day")
+    chart.add_argument("--end", type=_DAY, default=market_now().date(), help="last day (default: today)")
+
+    query = _add_command(commands, _query, _result_options)
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--as-of", type=_DAY, help="business date, for the queries that load or validate feeds")
+    query.add_argument("--train-until", type=_DAY, help="last day to learn from, for the forecasting models")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="barloom", description="Market-data loading and technical analysis.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    day, now = date.fromisoformat, market_now()
-
-    def command(run: Callable, *, landing: bool = False, dated: bool = False) -> Callable:
-        """Register ``run`` under its own name, and return the function that adds further options."""
-        name = run.__name__.strip("_").replace("_", "-")
-        entry = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        entry.set_defaults(run=run)
-        entry.add_argument("store", help="folder of the store")
-        if landing:
-            entry.add_argument("--landing", required=True, help="folder of the landed inputs")
-        if dated:
-            entry.add_argument("--as-of", type=day, default=now.date(), help="last day to load (default: today)")
-            entry.add_argument("--now", type=datetime.fromisoformat, default=now, help="time to stamp rows with")
-        if inspect.signature(run).return_annotation is DataFrame:
-            entry.add_argument("--out", help="write the whole result as Parquet to this new folder")
-            entry.add_argument("--rows", type=int, default=60, help="rows to print without --out")
-        return entry.add_argument
-
-    option = command(_init)
-    option("--layout", type=Layout.parse, help="daily period, hourly period and buckets, such as month-week-64")
-    option("--import-from", metavar="FOLDER", help="replace the four tables by those of a data folder or store")
-    for run in (_status, _superseded, _update_indicators):
-        command(run)
-
-    option = command(_update_universe, landing=True)
-    option("--text-files", action="store_true", help="the landing folder holds feed=*/file_date=*/ text files")
-    option("--refuse-suspect", action="store_true", help="stop if the newest files are cut off or shrunken")
-    option("--today", type=day, help="day to record as listed (default: the files' date)")
-    option("--now", type=datetime.fromisoformat, default=now, help="time to stamp rows with")
-
-    for run in (_backfill, _refresh):
-        option = command(run, landing=True, dated=True)
-        option("interval", choices=_INTERVALS)
-        option("--limit", type=int, help="load only the first symbols")
-        if run is _backfill:
-            option("--no-resume", dest="resume", action="store_false", help="load complete symbols again")
-            option("--stages", type=int, default=1, help="store and log the symbols in this many shares")
-    for run in (_load_frames, _repair_gaps):
-        command(run, landing=True)
-    for run in (_first_run, _nightly):
-        command(run, landing=True, dated=True)
-
-    option, rules = command(_screen), trend.DEFAULT_RULES
-    option("--months", type=int, default=rules.months, help="length of the period")
-    option("--min-pct", type=float, default=rules.min_pct, help="least share of strong days, in percent")
-    option("--min-slope", type=float, default=rules.min_slope, help="least rise of the 200-bar average, in percent")
-    option("--min-price", type=float, default=rules.min_price, help="the last price must be above this")
-    option("--min-volume", type=float, default=rules.min_volume, help="the 20-bar mean volume must be above this")
-    option("--any-type", dest="stocks_only", action="store_false", help="admit every type but exchange-traded funds")
-    option("--limit", type=int, help="keep only the first matches; 0 keeps all")
-    option("--csv", metavar="FOLDER", help="also write the matches as CSV to this new folder")
-
-    option = command(_chart)
-    option("symbol")
-    option("--years", type=int, default=charts.DEFAULT_YEARS, help="length of the range, unless --start is given")
-    option("--start", type=day)
-    option("--end", type=day, default=now.date())
-
-    command(_sql)("statement")
-
-    option = command(_query)
-    option("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    option("--as-of", type=day, help="business date, for the queries that load or validate feeds")
-    option("--train-until", type=day, help="last day to learn from, for the forecasting models")
-
-    option = command(_stream)
-    option("job", choices=jobs.NAMES)
-    option("--inbox", required=True, help="folder with daily_feed/, hourly_feed/ or listing_lines/")
-    option("--every", help='keep running at this pace, such as "1 minute" (default: catch up and stop)')
-    option("--files-per-batch", type=int)
+    _add_writing_commands(commands)
+    _add_reading_commands(commands)
     return parser
 
 

@@ -148,11 +148,15 @@ SELECT DISTINCT request_id, upper(symbol) AS symbol,
 FROM chart_requests
 """
 
+CHART_COLUMNS_OF_ALL_BARS = f"""
+SELECT i.*, ema_12, ema_26, macd, macd_signal, macd_hist
+FROM ({DAILY_INDICATORS}) i JOIN ({EXPONENTIAL_AVERAGES}) e ON e.symbol = i.symbol AND e.date = i.date
+"""
+
 CHART_ROWS = f"""
-SELECT request_id, i.*, ema_12, ema_26, macd, macd_signal, macd_hist
+SELECT request_id, i.*
 FROM ({_CHART_RANGES}) r
-JOIN ({DAILY_INDICATORS}) i ON i.symbol = r.symbol AND i.date BETWEEN first_day AND last_day
-JOIN ({EXPONENTIAL_AVERAGES}) e ON e.symbol = i.symbol AND e.date = i.date
+JOIN ({CHART_COLUMNS_OF_ALL_BARS}) i ON i.symbol = r.symbol AND i.date BETWEEN first_day AND last_day
 """
 
 UNANSWERED_CHARTS = f"""

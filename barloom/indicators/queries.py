@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.indicators import signals, views
-from barloom.indicators.charts import ChartBatch
+from barloom.indicators.charts import ChartBatch, whole_market
 from barloom.indicators.formulas import ON_DAILY
 from barloom.indicators.latest import newest_macd
 from barloom.indicators.materialized import IndicatorTable
@@ -118,6 +118,11 @@ def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.streaks(daily_bars(spark, data_dir))
 
 
+def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily bar with the window indicators and MACD side by side, as a feature table for research."""
+    return whole_market(daily_bars(spark, data_dir))
+
+
 def chart_series(spark: SparkSession, data_dir: str, misses_path: str | None = None) -> DataFrame:
     """The indicator history of every chart request. The requests that find no data are written to a report."""
     batch = ChartBatch(read_table(spark, data_dir, "chart_requests"), daily_bars(spark, data_dir))

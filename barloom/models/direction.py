@@ -7,7 +7,7 @@ ticks from mattering.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from barloom.functions.numbers import clamp, double
@@ -15,11 +15,11 @@ from barloom.indicators.formulas import ON_DAILY
 from barloom.models.linear import predictor, training_set
 from barloom.operators.series import BY_DATE
 from barloom.research.returns import priced
-from barloom.sources.scratch import cached, staged
+from barloom.sources.scratch import staged
 
 MIN_EARLIER_BARS = 20
 MIN_TRAINING_EXAMPLES = 100
-REGULARIZATION = 0.02
+REGULARIZATION = 0.002
 
 FEATURES = ("last_move", "halted", "month_drift", "half_year_drift", "lifetime_drift", "strength")
 
@@ -62,12 +62,16 @@ def forecast(bars: DataFrame, train_until: date) -> DataFrame:
     or only one kind of outcome, the forecast is the base rate.
     """
     known = staged(examples(bars))
-    with cached(training_set(known.where(f"outcome_date <= DATE '{train_until}'"), FEATURES, "went_up")) as training:
-        count, ups = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-        chance = base_rate = double(ups / count if count else 0.5)
-        if count >= MIN_TRAINING_EXAMPLES and 0 < ups < count:
-            model = LogisticRegression(regParam=REGULARIZATION, tol=1e-8).fit(training)
-            chance = f"1 / (1 + exp(-({predictor(model, FEATURES)})))"
+    training = known.where(f"outcome_date <= DATE '{train_until}'")
+    varies = (f"min({name}) < max({name}) AS {name}" for name in (*FEATURES, "went_up"))
+    seen = training.selectExpr("count(*) AS n", "coalesce(avg(double(went_up)), 0.5D) AS rate", *varies).collect()[0]
+    features = [name for name in FEATURES if seen[name]]
+    chance = base_rate = double(seen.rate)
+    if seen.n >= MIN_TRAINING_EXAMPLES and seen.went_up and features:
+        # With so few features, Newton's method needs only a handful of passes over the examples.
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
+        model = estimator.fit(training_set(training, features, "went_up"))
+        chance = f"1 / (1 + exp(-({predictor(model, features)})))"
     scored = known.where(f"date > DATE '{train_until}'").selectExpr("*", f"{chance} AS chance")
     return scored.selectExpr(
         "symbol", "date", f"{clamp('chance', 0.001, 0.999)} AS prob_up", "went_up", f"{base_rate} AS base_rate"

@@ -9,6 +9,7 @@ The exact searches skip a cell only when geometry proves that it holds no partne
 no structure nothing can be proved, and the arithmetic, though not the row count, is quadratic.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -25,11 +26,15 @@ from barloom.operators.matrices import as_matrix
 from barloom.operators.series import spread
 from barloom.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # At most this many pivots are collected and broadcast; past that, cells grow and are split into tiles.
 MAX_CELLS = 8192
 # The members and the visitors that meet in one task.
 TILE = (4096, 16384)
 
+# An approximate search tries out this many vectors, unless it has so few cells that it can search them all.
+_TRIAL_SIZE, _FEW_CELLS = 200, 48
 # Visitors are compared this many at a time, which bounds the distance matrix of a task.
 _STRIP = 256
 # Distances from a matrix product are off by up to this much near zero.
@@ -50,9 +55,10 @@ class VectorIndex:
         ship(__name__, as_matrix.__module__)
         self._tile = tile
         vectors = checkpoint(vectors.select("id", "vector"))
-        self._cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(self._cells).collect()
-        self._pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
+        self._count = vectors.count()
+        drawn = _draw(vectors, self._count, min(math.ceil(self._count / cell_size), MAX_CELLS), "pivots")
+        pivots = np.array(list(dict.fromkeys(tuple(row.vector) for row in drawn.collect())))
+        self._cells, self._pivots = len(pivots), vectors.sparkSession.sparkContext.broadcast(pivots)
         schema = "id string, vector array<double>, cell int, reach double"
         self._members = checkpoint(vectors.mapInArrow(partial(_settle, self._pivots), schema))
 
@@ -73,16 +79,30 @@ class VectorIndex:
         abroad = self._candidates(self._members, self._visits_within(seekers).where("cell <> home"), k)
         return _first(at_home.drop("position").unionByName(abroad), k)
 
-    def nearest_approx(self, k: int, probes: int) -> DataFrame:
-        """Like ``nearest``, but searching only the ``probes`` cells whose pivots are nearest.
+    def nearest_approx(self, k: int, recall: float) -> DataFrame:
+        """Like ``nearest``, but searching just enough of the nearest cells to find ``recall`` of the answers.
 
         Among identical vectors only the first few ids can be anyone's answer, so the others are not
         searched, and a mass of copies costs no more than as many distinct vectors.
         """
         copy_no = "row_number() OVER (PARTITION BY xxhash64(vector) ORDER BY id) AS copy_no"
         findable = self._members.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}")
-        visits = self._visits(self._members, partial(_nearest_cells, max(probes, k + 1)))
-        return _first(self._candidates(findable, visits, k), k)
+        probes = self._cells if self._cells <= _FEW_CELLS else max(self._probes_for(findable, k, recall), k + 1)
+        return self._probe(findable, self._members, k, probes)
+
+    def _probe(self, members: DataFrame, seekers: DataFrame, k: int, probes: int) -> DataFrame:
+        return _first(self._candidates(members, self._visits(seekers, partial(_nearest_cells, probes)), k), k)
+
+    def _probes_for(self, members: DataFrame, k: int, recall: float) -> int:
+        """Search every cell for a few vectors, and see how far down their lists of cells the answers lay."""
+        trial = checkpoint(_draw(self._members, self._count, _TRIAL_SIZE, "trial"))
+        answers = self._probe(members, trial, k, self._cells).join(trial.select("id", "vector"), "id")
+        found = answers.join(members.selectExpr("id AS other", "cell"), "other").toArrow()
+        to_pivots = _squared_distances(as_matrix(found["vector"]), self._pivots.value)
+        to_answers_cell = np.take_along_axis(to_pivots, found["cell"].to_numpy()[:, None], axis=1)
+        probes = 1 + int(np.quantile((to_pivots < to_answers_cell).sum(axis=1), recall, method="higher"))
+        log.info("searching %d of %d cells for a recall of %.2f", probes, self._cells, recall)
+        return probes
 
     def within(self, radius: float) -> DataFrame:
         """Who lies within ``radius`` of whom, in a form that stays small when thousands are all alike.
@@ -133,6 +153,12 @@ class VectorIndex:
         return spread(tiled, *tile).groupBy(*tile).applyInArrow(lambda rows: kernel(*_sides(rows)), schema)
 
 
+def _draw(rows: DataFrame, count: int, size: int, purpose: str) -> DataFrame:
+    """A repeatable sample of ``size`` among ``count`` rows. Tasks pass on only the rows that stand a chance."""
+    lot = F.xxhash64("id", F.lit(purpose)) / float(2**64) + 0.5
+    return rows.where(lot * count <= 2 * size + 100).orderBy(lot, "id").limit(size)
+
+
 def _first(pairs: DataFrame, k: int) -> DataFrame:
     position = "row_number() OVER (PARTITION BY id ORDER BY distance, other) AS position"
     return pairs.selectExpr("id", position, "other", "distance").where(f"position <= {k}")

@@ -14,7 +14,6 @@ from barloom.sources.scratch import checkpoint
 
 # Price shapes have few effective dimensions, so a chart's neighbours lie in a few small cells.
 SHAPES_PER_CELL = 256
-CELLS_PROBED = 12
 
 
 def _return_index(bars: DataFrame) -> VectorIndex:
@@ -51,12 +50,12 @@ def chart_shapes(bars: DataFrame, length: int = 60) -> DataFrame:
     return unit_vectors(BY_DATE.newest(priced(bars), length), "adj_close", length)
 
 
-def lookalikes(bars: DataFrame, count: int = 5, length: int = 60, probes: int = CELLS_PROBED) -> DataFrame:
+def lookalikes(bars: DataFrame, count: int = 5, length: int = 60, recall: float = 0.95) -> DataFrame:
     """For each symbol, others with nearly the most similar recent chart, at their true distance.
 
-    The distance is that of the prices' z-scores. More ``probes`` find more of the truly nearest.
+    The distance is that of the prices' z-scores. About ``recall`` of the truly nearest are found.
     """
     index = VectorIndex(chart_shapes(bars, length).withColumnRenamed("symbol", "id"), SHAPES_PER_CELL)
-    return index.nearest_approx(count, probes).selectExpr(
+    return index.nearest_approx(count, recall).selectExpr(
         "id AS symbol", "bigint(position) AS position", "other AS neighbor", f"distance * sqrt({length}) AS distance"
     )

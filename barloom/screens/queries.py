@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.indicators import views
-from barloom.screens import trend
+from barloom.screens import oversold, trend
 from barloom.sources.dataset import daily_bars, securities
 from barloom.sources.scratch import output_path
 
 WATCHLIST_RULES = trend.TrendRules(months=12, min_pct=90, min_slope=25, stocks_only=False)
 
-OVERSOLD_IN_UPTREND = """
-SELECT symbol, adj_close, rsi_14, sma_200
-FROM v_indicators_daily
-WHERE above_sma_200 AND rsi_14 < 30 AND date = (SELECT max(date) FROM ohlcv_daily)
-"""
-
 # The newest row is the one without a successor. That test rides on the sort which the views need
 # anyway, where a join to max(date) would shuffle both views again.
 LATEST_PICTURE = """
@@ -62,8 +56,7 @@ def strong_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversold_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Securities that are oversold on the newest date yet above their 200-bar average, lowest RSI first."""
-    # A sort samples its input first; behind a shuffle that reads the few matches, not the whole view again.
-    return views.run_sql(spark, data_dir, OVERSOLD_IN_UPTREND).hint("rebalance").orderBy("rsi_14", "symbol")
+    return oversold.screen(daily_bars(spark, data_dir))
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:

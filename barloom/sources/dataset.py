@@ -47,11 +47,11 @@ def securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "securities")
 
 
-def import_tables(store: Store, data_dir: str, *names: str) -> None:
+def import_tables(store: Store, data_dir: str, *names: str, shuffle: bool = True) -> None:
     """Fill store tables from a data folder. The copies are independent, so they run side by side."""
 
     def copy(name: str) -> None:
-        store.tables[name].replace(read_table(store.spark, data_dir, name), by_range=True)
+        store.tables[name].replace(read_table(store.spark, data_dir, name), shuffle=shuffle)
 
     with ThreadPoolExecutor(len(schemas.STORE)) as pool:
         copies = [pool.submit(inheritable_thread_target(store.spark)(copy), name) for name in names]
@@ -60,7 +60,10 @@ def import_tables(store: Store, data_dir: str, *names: str) -> None:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str, layout: Layout | None = None) -> Store:
-    """A new store in the shared folder that holds the named tables, for a job that must leave them alone."""
+    """A new store in the shared folder that holds the named tables, for a job that must leave them alone.
+
+    It has few partitions and a short life, so the tables are copied split by split, without a shuffle.
+    """
     store = Store(spark, work_folder(spark, "store"), layout)
-    import_tables(store, data_dir, *names)
+    import_tables(store, data_dir, *names, shuffle=False)
     return store

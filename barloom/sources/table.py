@@ -24,11 +24,18 @@ from barloom.sources import folders
 from barloom.sources.schemas import conform, empty
 from barloom.sources.scratch import cached
 
+# Up to this many incoming rows, broadcasting their keys is cheaper than shuffling the stored rows.
+SMALL_UPSERT_ROWS = 200_000
+
 _COMPLETE = "_COMPLETE"
 _PART, _ONLY_PART = "part", "all"
 _FULL, _SOME = "full", "some"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs wrote to the same partition at once, and one of them gave way."""
+
+
 class Table:
     """Rows that are unique by ``key``.
 
@@ -56,9 +63,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table is empty, an absent column null."""
-        current = self._current()
-        paths = [current[part] for part in sorted(current if partitions is None else current.keys() & partitions)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
+        return self._scan(self._folders(partitions))
 
     def partitions(self, written_after: str = "") -> list[str]:
         """The partitions that hold rows, as text; optionally only those changed since a ``last_write``."""
@@ -68,9 +73,9 @@ class Table:
         """Whether rows may have vanished since a ``last_write``, which upserts alone never cause."""
         return any(later > write and later.endswith(_FULL) for later, _ in self._live_writes())
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        return {row[0] for row in rows.select(self._part().cast("string")).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` belong in, each with its number of them."""
+        return dict(rows.groupBy(self._part().cast("string")).count().collect())
 
     def create(self) -> None:
         """Create the table empty unless it exists."""
@@ -85,30 +90,32 @@ class Table:
         if any(set(self.schema.names) - set(self.spark.read.parquet(path).columns) for path in paths):
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame, *, by_range: bool = False) -> None:
+    def replace(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Make ``rows``, which must be unique by key, the whole table.
 
-        They are gathered by partition first, or every task would leave a small file in each.
-        ``by_range`` also gives the files disjoint key ranges, but reads ``rows`` twice.
+        Without the ``shuffle``, every task leaves a file in each partition that it has rows for.
         """
         placed = self._placed(rows)
-        if self.partition:
-            placed = placed.repartitionByRange(_PART, *self.key) if by_range else placed.hint("rebalance", _PART)
-        self._write(placed, _FULL)
+        self._publish(self._write(self._gathered(placed) if shuffle else placed, _FULL))
 
     def upsert(self, rows: DataFrame, prefer: Column | None = None) -> set[str]:
         """Insert ``rows``, unique by key, or replace the stored row whole, with nulls too.
 
         With ``prefer``, a sort order, a stored row stays if it sorts before the incoming one.
-        Returns the partitions that were rewritten.
+        Returns the partitions that were rewritten. If another job has rewritten one of them in the
+        meantime, this raises ``ConcurrentWrite`` and changes nothing.
         """
-        if not self.partition:
-            self._write(self._merged(self.read(), rows, prefer), _FULL)
-            return {_ONLY_PART}
         with cached(rows):
-            if touched := self.partitions_of(rows):
-                self._write(self._merged(self.read(touched), rows, prefer), _SOME)
-        return touched
+            touched = self.partitions_of(rows)
+            if not touched:
+                return set()
+            basis = self._folders(touched)
+            merge = self._patched if sum(touched.values()) <= SMALL_UPSERT_ROWS else self._merged
+            folder = self._write(merge(self._placed(self._scan(basis)), self._placed(rows), prefer), _SOME)
+        if self._folders(touched) != basis:
+            raise ConcurrentWrite(f"another job wrote to {self.path} during this upsert; run it again")
+        self._publish(folder)
+        return set(touched)
 
     def watch(self, name: str, action: Callable[[], object]) -> None:
         """Run ``action`` after each write through this object. It replaces an action of the same name."""
@@ -132,24 +139,35 @@ class Table:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn(_PART, self._part())
 
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        """Each partition's rows in as many tasks as their size calls for."""
+        return placed.hint("rebalance", _PART) if self.partition else placed
+
+    def _ranged(self, placed: DataFrame) -> DataFrame:
+        """Even tasks however large one partition is, and files whose key ranges a one-symbol query can skip."""
+        return placed.repartitionByRange(_PART, *self.key) if self.partition else placed
+
     def _merged(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
-        """One row per key, in a single shuffle that also lays out the files.
+        """The plan for a large upsert: a single shuffle of both sides, which also lays out the files."""
+        return self._winners(self._ranged(_stacked(stored, incoming)), prefer)
 
-        Shuffling a partitioned table by range gives even tasks however large one partition is, few
-        files per task, and files with disjoint key ranges, which a one-symbol query can skip.
-        """
-        both = self._placed(stored).withColumn("_stored", F.lit(True))
-        both = both.unionByName(self._placed(incoming).withColumn("_stored", F.lit(False)))
-        if self.partition:
-            both = both.repartitionByRange(_PART, *self.key)
+    def _patched(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
+        """The plan for a small upsert: its keys are broadcast, and the other rows are copied unshuffled."""
+        keys = F.broadcast(incoming.select(*self.key))
+        if prefer is not None:
+            incoming = self._winners(_stacked(stored.join(keys, self.key, "left_semi"), incoming), prefer)
+        return self._gathered(incoming).unionByName(stored.join(keys, self.key, "left_anti"))
+
+    def _winners(self, stacked: DataFrame, prefer: Column | None) -> DataFrame:
         precedence = ["_stored"] if prefer is None else [prefer, "_stored"]
         rank = F.row_number().over(Window.partitionBy(_PART, *self.key).orderBy(*precedence))
-        return both.withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank")
+        return stacked.withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank")
 
-    def _write(self, placed: DataFrame, extent: str) -> None:
+    def _write(self, placed: DataFrame, extent: str) -> str:
+        """Write a new folder, which no reader sees until it is published."""
         folder = self._next_folder(extent)
         placed.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
-        self._publish(folder)
+        return folder
 
     def _publish(self, folder: str) -> None:
         folders.touch(self.spark, f"{folder}/{_COMPLETE}")
@@ -180,3 +198,14 @@ class Table:
     def _current(self) -> dict[str, str]:
         """The folder that holds each partition now."""
         return dict(ChainMap(*(partitions for _, partitions in self._live_writes())))
+
+    def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        current = self._current()
+        return [current[part] for part in sorted(current if partitions is None else current.keys() & partitions)]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
+
+
+def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return incoming.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))

@@ -62,5 +62,6 @@ def test_doubtful_requests_end_with_a_reason(folders):
     store, landing = folders
     with pytest.raises(SystemExit, match="NOBODY has no daily bars"):
         cli.main(["chart", store, "nobody"])
-    with pytest.raises(SystemExit, match="cut off"):
-        cli.main(["update-universe", store, "--landing", landing, "--refuse-suspect"])
+    for command in ("update-universe", "nightly"):
+        with pytest.raises(SystemExit, match="cut off"):
+            cli.main([command, store, "--landing", landing, "--refuse-suspect"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.screens import trend
 from barloom.screens.queries import oversold_screen
 from barloom.screens.trend import TrendRules
-from tests.support import daily_series, security, table, tuples, weekdays, write_dataset
+from tests.support import LAST_DAY, daily_series, plan_of, security, table, tuples, weekdays, write_dataset
 
 RISING = list(np.linspace(10, 100, 400))
 
@@ -83,3 +83,13 @@ def test_oversold_securities_come_lowest_first(spark, many_tasks, tmp_path):
     bars = [bar for symbol, prices in dips.items() for bar in daily_series(symbol, prices)]
     found = oversold_screen(spark, write_dataset(tmp_path, ohlcv_daily=bars))
     assert [row.symbol for row in found.collect()] == ["DIP14", "DIP11", "DIP9"]
+
+
+def test_a_fall_before_a_long_halt_still_counts_as_oversold(spark, tmp_path):
+    prices = RISING + [99, 98, 97, 96, 95, 94, 93, 92, 91, 90, 90.5]
+    days = [*weekdays(len(prices) + 59)[:-60], LAST_DAY]
+    bars = daily_series("HALTED", prices, days) + daily_series("RISING", RISING)
+    found = oversold_screen(spark, write_dataset(tmp_path, ohlcv_daily=bars))
+    plan = plan_of(found)
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+    assert tuples(found, "symbol") == [("HALTED",)]

@@ -13,6 +13,7 @@ from barloom.settings import DAILY
 from barloom.sources import schemas, scratch
 from barloom.sources.dataset import read_table
 from barloom.sources.store import Layout, Store
+from barloom.sources.table import ConcurrentWrite
 from tests.support import daily_series, security, table, tuples
 
 OLD, NEW = date(2023, 5, 1), date(2025, 3, 10)
@@ -62,6 +63,41 @@ def test_a_preferred_stored_row_stays(spark, store):
     assert tuples(daily.read(), "close") == [(5,)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["large", "small"])
+@pytest.mark.parametrize(("by_seq", "closes"), [(False, [1, 2, 2, 2]), (True, [1, 2, 1, 2])])
+def test_small_and_large_upserts_store_the_same_rows(spark, store, monkeypatch, broadcast_rows, by_seq, closes):
+    def delivered(close: int, **seqs: int):
+        rows = [(symbol, NEW, close, seq) for symbol, seq in seqs.items()]
+        return spark.createDataFrame(rows, "symbol string, date date, close int, seq long")
+
+    monkeypatch.setattr("barloom.sources.table.SMALL_UPSERT_ROWS", broadcast_rows)
+    daily = store.bars(DAILY)
+    daily.upsert(delivered(1, A=5, B=5, C=5))
+    assert daily.upsert(delivered(2, B=6, C=4, D=1), F.desc("seq") if by_seq else None) == {"2025-01-01"}
+    assert tuples(daily.read(), "symbol", "close") == list(zip("ABCD", closes))
+
+
+def test_an_upsert_that_was_overtaken_gives_way_instead_of_undoing_the_other(spark, store, monkeypatch):
+    daily, rival = store.bars(DAILY), Store(spark, store.path).bars(DAILY)
+    write = daily._write
+
+    def write_slowly(*arguments):
+        rival.upsert(bars(spark, "B", {NEW: 2}))
+        return write(*arguments)
+
+    monkeypatch.setattr(daily, "_write", write_slowly)
+    with pytest.raises(ConcurrentWrite):
+        daily.upsert(bars(spark, "A", {NEW: 1}))
+    daily.upsert(bars(spark, "A", {OLD: 3}))
+    assert tuples(daily.read(), "symbol", "close") == [("A", 3), ("B", 2)]
+
+
+def test_a_replaced_table_has_few_files_however_many_tasks_made_its_rows(spark, store):
+    rows = spark.range(0, 400, 1, 20).selectExpr("string(id) AS symbol", "make_date(2020 + id % 4, 1, 2) AS date")
+    store.bars(DAILY).replace(rows)
+    assert len(store.read(DAILY.table).inputFiles()) == 4
+
+
 def test_a_layout_is_remembered_and_confines_a_correction_to_its_bucket(spark, tmp_path):
     layout = Layout("month", "week", buckets=4)
     rows = [bar for symbol in "ABCDEFGH" for bar in daily_series(symbol, [1, 2], [OLD, NEW])]
