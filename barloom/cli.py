@@ -17,9 +17,9 @@ from barloom.indicators.materialized import IndicatorTable
 from barloom.loading import loads
 from barloom.loading.frames import load_frames
 from barloom.operators.calendar import newest_day
-from barloom.plans import routines, status
+from barloom.plans import adhoc, routines, status
 from barloom.quality import adjustments, gaps
-from barloom.screens import trend
+from barloom.screens import reports, trend
 from barloom.session import build_session
 from barloom.settings import DAILY, INTERVALS, market_now
 from barloom.sources import dataset, schemas
@@ -141,7 +141,7 @@ def _screen(spark: SparkSession, options: Options) -> DataFrame:
     """Find stocks in a strong, lasting uptrend."""
     bars, securities = dataset.daily_bars(spark, options.store), dataset.securities(spark, options.store)
     ranked = trend.screen(bars, securities, _rules(options), options.limit)
-    trend.deliver(ranked, options.csv)
+    reports.deliver(ranked, options.csv)
     return ranked.orderBy("position")
 
 
@@ -155,8 +155,8 @@ def _chart(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Answer SQL over the store's tables and indicator views."""
-    return views.run_sql(spark, options.store, options.statement)
+    """Answer SQL over the store's tables, the indicator views and the tables that jobs derive."""
+    return adhoc.answer(spark, options.store, options.statement)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:

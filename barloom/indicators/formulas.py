@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barloom.functions.numbers import double
+from barloom.operators.moments import trailing_moments
 from barloom.operators.series import BY_DATE, BY_HOUR, Series, Steps, calculate, side_by_side
-from barloom.operators.trailing import trailing_max, trailing_min, trailing_moments, trailing_sum
+from barloom.operators.trailing import trailing_max, trailing_min, trailing_sum
 
 # What turns a price as traded into a split- and dividend-adjusted one.
 ADJUSTMENT_FACTOR = "try_divide(adj_close, close)"

@@ -13,14 +13,13 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators import tiles
 from barloom.operators.batches import ship
 from barloom.operators.matrices import as_matrix
 from barloom.operators.series import spread
@@ -35,24 +34,15 @@ TILE = (4096, 16384)
 
 # An approximate search tries out this many vectors, unless it has so few cells that it can search them all.
 _TRIAL_SIZE, _FEW_CELLS = 200, 48
-# Visitors are compared this many at a time, which bounds the distance matrix of a task.
-_STRIP = 256
 # Distances from a matrix product are off by up to this much near zero.
 _SLACK = 1e-5
 
 
-class _Side(NamedTuple):
-    """The members or the visitors of a tile, sorted by id."""
-
-    ids: pa.Array
-    vectors: np.ndarray
-
-
 class VectorIndex:
     """``vectors``, each a unique string ``id`` and a ``vector`` of one length, dealt into cells."""
 
     def __init__(self, vectors: DataFrame, cell_size: int = TILE[0], tile: tuple[int, int] = TILE):
-        ship(__name__, as_matrix.__module__)
+        ship(__name__, tiles.__name__, as_matrix.__module__)
         self._tile = tile
         vectors = checkpoint(vectors.select("id", "vector"))
         self._count = vectors.count()
@@ -98,7 +88,7 @@ class VectorIndex:
         trial = checkpoint(_draw(self._members, self._count, _TRIAL_SIZE, "trial"))
         answers = self._probe(members, trial, k, self._cells).join(trial.select("id", "vector"), "id")
         found = answers.join(members.selectExpr("id AS other", "cell"), "other").toArrow()
-        to_pivots = _squared_distances(as_matrix(found["vector"]), self._pivots.value)
+        to_pivots = tiles.squared_distances(as_matrix(found["vector"]), self._pivots.value)
         to_answers_cell = np.take_along_axis(to_pivots, found["cell"].to_numpy()[:, None], axis=1)
         probes = 1 + int(np.quantile((to_pivots < to_answers_cell).sum(axis=1), recall, method="higher"))
         log.info("searching %d of %d cells for a recall of %.2f", probes, self._cells, recall)
@@ -112,7 +102,7 @@ class VectorIndex:
         """
         visits = self._visits_within(self._members.withColumn("radius", F.lit(radius)))
         schema = "id string, other string, partners long"
-        return self._compare(self._members, visits, partial(_links_in_tile, radius), schema)
+        return self._compare(self._members, visits, partial(tiles.links, radius), schema)
 
     def _visits_within(self, seekers: DataFrame) -> DataFrame:
         """Send each seeker to every cell that may hold a vector within its ``radius``."""
@@ -127,10 +117,10 @@ class VectorIndex:
         return routed.selectExpr("id", "vector", "home", "explode(cells) AS cell")
 
     def _candidates(self, members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-        return self._compare(members, visits, partial(_nearest_in_tile, k), "id string, other string, distance double")
+        return self._compare(members, visits, partial(tiles.nearest, k), "id string, other string, distance double")
 
     def _compare(
-        self, members: DataFrame, visits: DataFrame, kernel: Callable[[_Side, _Side], pa.Table], schema: str
+        self, members: DataFrame, visits: DataFrame, kernel: Callable[[tiles.Side, tiles.Side], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``kernel`` on each tile. A cell is a grid of them: members by row, visitors by column."""
         everyone = members.selectExpr("id", "vector", "cell", "true AS is_member").unionByName(
@@ -150,7 +140,7 @@ class VectorIndex:
             )
         )
         tile = ("cell", "tile_row", "tile_column")
-        return spread(tiled, *tile).groupBy(*tile).applyInArrow(lambda rows: kernel(*_sides(rows)), schema)
+        return spread(tiled, *tile).groupBy(*tile).applyInArrow(lambda rows: kernel(*tiles.sides(rows)), schema)
 
 
 def _draw(rows: DataFrame, count: int, size: int, purpose: str) -> DataFrame:
@@ -164,18 +154,11 @@ def _first(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.selectExpr("id", position, "other", "distance").where(f"position <= {k}")
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = left @ (-2 * right).T
-    squares += np.einsum("ij,ij->i", left, left)[:, None]
-    squares += np.einsum("ij,ij->i", right, right)
-    return np.maximum(squares, 0, out=squares)
-
-
 def _against_pivots(pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
-        for start in range(0, len(batch), _STRIP):
-            strip = batch.slice(start, _STRIP)
-            yield strip, np.sqrt(_squared_distances(as_matrix(strip["vector"]), pivots.value))
+        for start in range(0, len(batch), tiles.STRIP):
+            strip = batch.slice(start, tiles.STRIP)
+            yield strip, np.sqrt(tiles.squared_distances(as_matrix(strip["vector"]), pivots.value))
 
 
 def _settle(pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,57 +186,3 @@ def _cells_in_range(reach: np.ndarray, seekers: pa.RecordBatch, distances: np.nd
     """A cell's members lie within its reach of its pivot, and nearer to that pivot than to any other."""
     at_least = np.maximum(distances - reach, (distances - distances.min(axis=1, keepdims=True)) / 2)
     return at_least <= seekers["radius"].to_numpy()[:, None] + _SLACK
-
-
-def _sides(tile: pa.Table) -> tuple[_Side, _Side]:
-    tile = tile.sort_by("id")
-    members, visitors = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    return tuple(_Side(side["id"].combine_chunks(), as_matrix(side["vector"])) for side in (members, visitors))
-
-
-def _strips(members: _Side, visitors: _Side) -> Iterator[tuple[int, np.ndarray]]:
-    """Squared distances from visitors to members, a strip at a time. A vector is infinitely far from itself."""
-    themselves = pc.index_in(visitors.ids, members.ids).fill_null(-1).to_numpy()
-    for start in range(0, len(visitors.ids) if len(members.ids) else 0, _STRIP):
-        squares = _squared_distances(visitors.vectors[start : start + _STRIP], members.vectors)
-        own = themselves[start : start + _STRIP]
-        squares[own >= 0, own[own >= 0]] = np.inf
-        yield start, squares
-
-
-def _nearest_in_tile(k: int, members: _Side, visitors: _Side) -> pa.Table:
-    picks = np.full((len(visitors.ids), k), -1)
-    for start, squares in _strips(members, visitors):
-        # Rounding makes equal distances compare equal, so that the smaller id wins a tie.
-        squares = squares.round(12, out=squares)
-        rows = np.arange(len(squares))
-        for place in range(k):
-            best = squares.argmin(axis=1)
-            picks[start + rows, place] = np.where(np.isfinite(squares[rows, best]), best, -1)
-            squares[rows, best] = np.inf
-    visitor, member = np.nonzero(picks >= 0)[0], picks[picks >= 0]
-    gaps = visitors.vectors[visitor] - members.vectors[member] if len(member) else np.empty((0, 0))
-    distance = np.linalg.norm(gaps, axis=1)
-    return pa.table({"id": visitors.ids.take(visitor), "other": members.ids.take(member), "distance": distance})
-
-
-def _links_in_tile(radius: float, members: _Side, visitors: _Side) -> pa.Table:
-    """One row per linked visitor, and one per member that a visitor ties to a smaller member."""
-    leader = np.arange(len(members.ids))
-    partners, first = np.zeros((2, len(visitors.ids)), dtype=np.int64)
-    for start, squares in _strips(members, visitors):
-        close = squares <= radius**2
-        strip = slice(start, start + len(close))
-        partners[strip], first[strip] = close.sum(axis=1), close.argmax(axis=1)
-        for row in close[partners[strip] > 1]:
-            groups = leader[row]
-            if groups.min() != groups.max():
-                leader[np.isin(leader, groups)] = groups.min()
-    linked, led = np.flatnonzero(partners), np.flatnonzero(leader != np.arange(len(leader)))
-    return pa.table(
-        {
-            "id": pa.concat_arrays([visitors.ids.take(linked), members.ids.take(led)]),
-            "other": members.ids.take(leader[np.concatenate([first[linked], led])]),
-            "partners": np.concatenate([partners[linked], np.zeros_like(led)]),
-        }
-    )

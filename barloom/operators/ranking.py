@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import clamp
-from barloom.operators.joins import lookup
+from barloom.operators.joins import hot_keys, lookup
 from barloom.sources.scratch import cached, checkpoint
 
 # One task sorts this many rows sooner than a cluster can share them out.
@@ -21,10 +21,10 @@ def with_position(
     """Add ``position``, counted from 1 by ``order`` within ``groups``, and the group's ``size`` if named.
 
     ``order`` must have no ties, and the groups no nulls. ``row_number`` sends a whole group through
-    one task, so it is used only after a count has shown that the rows are few.
+    one task, so it is used only after a count has shown that every group is small.
     """
     with cached(rows):
-        rank = _rank_by_window if rows.count() <= ROWS_PER_TASK else _rank_across_tasks
+        rank = _rank_by_window if hot_keys(rows, groups, ROWS_PER_TASK).isEmpty() else _rank_across_tasks
         ranked = rank(rows, order, groups)
     return ranked.selectExpr(*rows.columns, "position", *([f"_size AS {size}"] if size else []))
 

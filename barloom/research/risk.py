@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.moments import trailing_moments
 from barloom.operators.series import BY_DATE, calculate
-from barloom.operators.trailing import trailing_moments
 from barloom.research.returns import daily_returns, with_returns
 from barloom.settings import BENCHMARK, TRADING_DAYS_PER_YEAR
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.indicators import views
-from barloom.screens import oversold, trend
+from barloom.screens import oversold, reports, trend
 from barloom.sources.dataset import daily_bars, securities
 from barloom.sources.scratch import output_path
 
@@ -29,14 +29,14 @@ WHERE s.is_active
 def strong_trend(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Common stocks in a strong six-month uptrend, ranked. The list is also exported as CSV and logged."""
     ranked = trend.screen(daily_bars(spark, data_dir), securities(spark, data_dir))
-    trend.deliver(ranked, csv_path or output_path(spark, "strong-trend"))
+    reports.deliver(ranked, csv_path or output_path(spark, "strong-trend"))
     return ranked
 
 
 def screen_watchlist(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The top of a stricter twelve-month screen, non-stocks included, as one line. A limit of 0 keeps all."""
     ranked = trend.screen(daily_bars(spark, data_dir), securities(spark, data_dir), WATCHLIST_RULES, limit)
-    return trend.watchlist(ranked)
+    return reports.watchlist(ranked)
 
 
 def strong_trend_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ A symbol matches if, over the last months, its price stood above the 50-bar aver
 the 200-bar average on most days, and the 200-bar average rose enough.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -20,11 +19,8 @@ from barloom.operators.calendar import month_ends, months_before, newest_day
 from barloom.operators.history import with_lead_in
 from barloom.operators.ranking import with_position
 
-log = logging.getLogger(__name__)
-
 TRADING_DAYS_PER_MONTH = 21
 MIN_COVERAGE_PCT = 90
-SYMBOLS_IN_LOG = 1000
 
 _SLOW_AVERAGE = 200
 
@@ -142,32 +138,6 @@ def screen(
     return with_position(found, _rank_order())
 
 
-def watchlist(ranked: DataFrame) -> DataFrame:
-    """One row with the number of matches and their symbols in rank order, to paste into a terminal.
-
-    One line is one value, so this is for a screen with a limit; ``export_csv`` takes any size.
-    """
-    in_order = "sort_array(collect_list(struct(position, symbol))).symbol"
-    return ranked.selectExpr("count(*) AS n_matches", f"array_join({in_order}, ', ') AS symbols")
-
-
-def export_csv(ranked: DataFrame, path: str) -> None:
-    """Write the matches to a new folder of CSV files, in rank order within and across the files."""
-    ranked.orderBy("position").write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
-
-def deliver(ranked: DataFrame, csv_path: str | None = None) -> None:
-    """Log the number of matches and the leading symbols, and export all matches if a path is given."""
-    leading = f"sort_array(collect_list(if(position <= {SYMBOLS_IN_LOG}, struct(position, symbol), NULL))).symbol"
-    count, symbols = ranked.selectExpr("count(*)", leading).collect()[0]
-    log.info("%d matches: %s%s", count, ", ".join(symbols), ", ..." if count > len(symbols) else "")
-    if csv_path:
-        export_csv(ranked, csv_path)
-        log.info("matches written to %s", csv_path)
-
-
 def funnel(bars: DataFrame, securities: DataFrame, rules: TrendRules = DEFAULT_RULES) -> DataFrame:
     """Every active security with the screen's figures and its ``verdict``: the first test that it fails."""
     active = securities.where("is_active")

@@ -13,8 +13,6 @@ RECOMMENDED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The indicator windows alone generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # An isolated session has its own class loader, so each stream would compile all generated code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs milliseconds each.

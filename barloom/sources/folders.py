@@ -1,6 +1,7 @@
 """The few file-system calls that the library needs, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def mean_file_size(spark: SparkSession, paths: Iterable[str]) -> float:
+    """The bytes per file in the given folders; 0 without files."""
+    summaries = [system.getContentSummary(location) for system, location in (_locate(spark, path) for path in paths)]
+    return sum(part.getLength() for part in summaries) / max(sum(part.getFileCount() for part in summaries), 1)
+
+
 def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -26,6 +26,8 @@ from barloom.sources.scratch import cached
 
 # Up to this many incoming rows, broadcasting their keys is cheaper than shuffling the stored rows.
 SMALL_UPSERT_ROWS = 200_000
+# Each such upsert adds a small file. Once files average less than this, a shuffle packs them anew.
+SMALL_FILE_BYTES = 4 * 2**20
 
 _COMPLETE = "_COMPLETE"
 _PART, _ONLY_PART = "part", "all"
@@ -110,8 +112,9 @@ class Table:
             if not touched:
                 return set()
             basis = self._folders(touched)
-            merge = self._patched if sum(touched.values()) <= SMALL_UPSERT_ROWS else self._merged
-            folder = self._write(merge(self._placed(self._scan(basis)), self._placed(rows), prefer), _SOME)
+            merge = self._patched if self._can_patch(sum(touched.values()), basis) else self._merged
+            merged = merge(self._placed(self._scan(basis)), self._placed(rows), prefer)
+            folder = self._write(merged, _SOME if self.partition else _FULL)
         if self._folders(touched) != basis:
             raise ConcurrentWrite(f"another job wrote to {self.path} during this upsert; run it again")
         self._publish(folder)
@@ -151,6 +154,9 @@ class Table:
         """The plan for a large upsert: a single shuffle of both sides, which also lays out the files."""
         return self._winners(self._ranged(_stacked(stored, incoming)), prefer)
 
+    def _can_patch(self, incoming_rows: int, stored: list[str]) -> bool:
+        return incoming_rows <= SMALL_UPSERT_ROWS and folders.mean_file_size(self.spark, stored) >= SMALL_FILE_BYTES
+
     def _patched(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
         """The plan for a small upsert: its keys are broadcast, and the other rows are copied unshuffled."""
         keys = F.broadcast(incoming.select(*self.key))

@@ -97,7 +97,7 @@ def build_sessions(store: Store, feed: DataFrame) -> StreamJob:
     A correction can lower a session's high, which no running aggregate could take back, so a touched
     session is rolled up again from its stored bars.
     """
-    hourly = store.bars(HOURLY)
+    hourly, rolled_up = store.bars(HOURLY), sessions_table(store)
 
     def apply(batch: DataFrame) -> None:
         with cached(feeds.current_bars(batch, HOURLY)) as bars:
@@ -105,6 +105,6 @@ def build_sessions(store: Store, feed: DataFrame) -> StreamJob:
             day = "CAST(ts AS DATE) AS day"
             touched = bars.selectExpr("symbol", day).distinct()
             stored = hourly.read(rewritten).selectExpr("*", day)
-            sessions_table(store).upsert(sessions(stored.join(touched, ["symbol", "day"], "left_semi")))
+            rolled_up.upsert(sessions(stored.join(touched, ["symbol", "day"], "left_semi")))
 
     return StreamJob(feed, apply)

@@ -53,7 +53,7 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
     alert names the earliest landed row that triggered it, and no correction withdraws it. Bars dated
     after ``as_of``, by default the day of the batch, are left out.
     """
-    ranges = store.table("alert_ranges", RANGES, ["symbol"])
+    ranges, raised = store.table("alert_ranges", RANGES, ["symbol"]), alerts_table(store)
     if not ranges.exists():
         ranges.replace(yearly_ranges(history))
 
@@ -71,7 +71,7 @@ def watch_ranges(store: Store, history: DataFrame, feed: DataFrame, as_of: date
         alerts = triggers.groupBy(*DAILY.key, "kind", "range_bound").agg(
             F.expr("min(seq) AS seq"), F.expr("min_by(adj_close, seq) AS adj_close")
         )
-        alerts_table(store).upsert(alerts, prefer=F.asc("seq"))
+        raised.upsert(alerts, prefer=F.asc("seq"))
 
     return StreamJob(feed, apply)
 
@@ -88,6 +88,7 @@ def watch_feeds(store: Store, daily_feed: DataFrame, hourly_feed: DataFrame) ->
     burdens no task. The changed words' tallies are stored, and their slots are added up again.
     """
     tallies = store.table("feed_health_tallies", _TALLIES, [*_SLOT_KEY, "word"], _SLOT_DAY)
+    health = health_table(store)
 
     def checked(interval: Interval) -> DataFrame:
         return {DAILY: daily_feed, HOURLY: hourly_feed}[interval].select(
@@ -101,7 +102,7 @@ def watch_feeds(store: Store, daily_feed: DataFrame, hourly_feed: DataFrame) ->
     def apply(changed: DataFrame) -> None:
         days = tallies.upsert(changed)
         slots = tallies.read(days).groupBy(*_SLOT_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        health_table(store).upsert(slots)
+        health.upsert(slots)
 
     words = per_interval(checked).groupBy("bar_interval", F.window("fetched_at", SLOT), "word")
     counted = words.agg(

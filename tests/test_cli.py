@@ -31,13 +31,16 @@ def folders(spark, tmp_path_factory) -> tuple[str, str]:
     return str(root / "store"), landing
 
 
-def test_a_repeated_night_marks_the_same_new_matches(folders):
+def test_a_repeated_night_marks_the_same_new_matches_and_keeps_the_indicators_current(folders, capsys):
     store, landing = folders
+    cli.main(["update-indicators", store])
     for attempt in (1, 2):
         cli.main(["nightly", store, "--landing", landing, "--as-of", str(TODAY)])
         (report,) = Path(store, "reports", str(TODAY), f"matches-{attempt}").glob("*.csv")
         rows = csv.DictReader(report.read_text().splitlines())
         assert [(row["symbol"], row["is_new"]) for row in rows] == [("YOUNG", "true"), ("OLD", "false")]
+    cli.main(["sql", store, "SELECT concat('until ', max(date)) FROM indicators_daily"])
+    assert f"until {TODAY}" in capsys.readouterr().out
 
 
 def test_the_reading_commands_print_their_results(folders, capsys):

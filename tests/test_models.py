@@ -1,5 +1,6 @@
 """Models: held-out quality on made-up data with a known truth, freedom from look-ahead, and odd inputs."""
 
+import os
 from datetime import date
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.models import anomalies, direction, garch, queries, regimes, security_types, volatility
 from barloom.research.check_sql import PRICED_BARS
 from barloom.settings import DAILY, TRAIN_UNTIL
+from barloom.sources.dataset import daily_bars
 from tests.support import assert_matches_sql, assert_same_rows, daily_series, random_walk, security, table, weekdays
 
 SCORED_BARS = f"""
@@ -33,6 +35,13 @@ def test_every_later_bar_gets_a_probability(spark, data_dir):
     assert result.where("(prob_up > 0 AND prob_up < 1) IS NOT TRUE").isEmpty()
 
 
+def test_direction_beats_the_base_rate_on_the_largest_data_set(spark):
+    bars = daily_bars(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    losses = direction.log_losses(direction.forecast(bars, TRAIN_UNTIL)).first()
+    assert losses.n > 20_000
+    assert losses.model < losses.constant - 0.01
+
+
 def test_direction_learns_a_reversal_and_never_looks_ahead(spark):
     shocks = np.random.default_rng(0).normal(0, 0.01, (20, 301))
     bars = market(spark, shocks[:, 1:] - 0.5 * shocks[:, :-1])
@@ -49,6 +58,10 @@ def test_every_later_bar_gets_a_volatility(spark, data_dir):
     result = queries.volatility_model(spark, data_dir)
     assert_matches_sql(result.drop("predicted_vol"), data_dir, f"SELECT * EXCLUDE (went_up) FROM ({SCORED_BARS})")
     assert result.where("(predicted_vol BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
+    known = result.where("realized_vol IS NOT NULL").toPandas()
+    if len(known) >= 1000:
+        truth = known["realized_vol"]
+        assert (known["predicted_vol"] - truth).abs().median() < 0.8 * (truth.median() - truth).abs().median()
 
 
 def test_the_volatility_forecast_beats_the_trailing_volatility(spark):

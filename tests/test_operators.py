@@ -14,6 +14,7 @@ from barloom.operators.batches import map_series
 from barloom.operators.calendar import months_before
 from barloom.operators.history import with_lead_in
 from barloom.operators.joins import as_of_join, broadcast_if_small, salted_lookup
+from barloom.operators.moments import trailing_moments
 from barloom.operators.neighbors import VectorIndex
 from barloom.operators.series import Series, calculate
 from tests.support import daily_series, plan_of, table, tuples, weekdays
@@ -48,7 +49,7 @@ def test_trailing_windows_of_any_length_equal_their_definition(spark):
 def test_trailing_covariance_keeps_its_digits_under_a_large_mean(spark, length):
     x, y = 1e6 + np.random.default_rng(1).normal(size=(2, 90))
     rows = spark.createDataFrame(pd.DataFrame({"symbol": "A", "t": range(90), "x": x, "y": y}))
-    window = trailing.trailing_moments(Series("t"), ["x", "y"], length)
+    window = trailing_moments(Series("t"), ["x", "y"], length)
     steps = [*window.blocks, {"cov": f"{window.products['x', 'y']} / {window.count}", "mean": window.mean["y"]}]
     last = calculate(rows, steps).where("t = 89").first()
     assert last["cov"] == pytest.approx(np.cov(x[-length:], y[-length:], bias=True)[0, 1], abs=1e-9)
@@ -60,7 +61,7 @@ def test_trailing_variances_skip_nulls_and_are_zero_for_equal_values(spark):
     rows = spark.createDataFrame([("A", t, v) for t, v in enumerate(values)], "symbol string, t int, v double")
     series, steps = Series("t"), {}
     for n in (1, 2, 11, 20, 44):
-        window = trailing.trailing_moments(series, ["v"], n)
+        window = trailing_moments(series, ["v"], n)
         pooled = f"try_divide({window.products['v', 'v']}, {window.count})"
         steps[n] = [*window.blocks, {f"pooled_{n}": pooled, f"plain_{n}": f"var_pop(v) {series.last(n)}"}]
     result = calculate(rows, *steps.values()).toPandas()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.screens import trend
+from barloom.screens import reports, trend
 from barloom.screens.queries import oversold_screen
 from barloom.screens.trend import TrendRules
 from tests.support import LAST_DAY, daily_series, plan_of, security, table, tuples, weekdays, write_dataset
@@ -51,7 +51,7 @@ def test_every_threshold_has_its_verdict(market):
 
 def test_matches_are_exported_and_reported_in_rank_order(market, many_tasks, tmp_path, caplog):
     caplog.set_level("INFO", "barloom")
-    trend.deliver(trend.screen(*market, limit=0), str(tmp_path / "matches"))
+    reports.deliver(trend.screen(*market, limit=0), str(tmp_path / "matches"))
     files = sorted((tmp_path / "matches").glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
@@ -63,8 +63,8 @@ def test_matches_are_exported_and_reported_in_rank_order(market, many_tasks, tmp
 
 def test_other_types_can_be_let_in_but_never_exchange_traded_funds(market):
     ranked = trend.screen(*market, TrendRules(stocks_only=False), limit=3)
-    assert tuples(trend.watchlist(ranked)) == [(3, "STEEP, FUND, PLAIN")]
-    assert tuples(trend.watchlist(ranked.limit(0))) == [(0, "")]
+    assert tuples(reports.watchlist(ranked)) == [(3, "STEEP, FUND, PLAIN")]
+    assert tuples(reports.watchlist(ranked.limit(0))) == [(0, "")]
     with pytest.raises(ValueError):
         trend.screen(*market, limit=-1)
 

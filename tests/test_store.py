@@ -71,12 +71,19 @@ def test_small_and_large_upserts_store_the_same_rows(spark, store, monkeypatch,
         return spark.createDataFrame(rows, "symbol string, date date, close int, seq long")
 
     monkeypatch.setattr("barloom.sources.table.SMALL_UPSERT_ROWS", broadcast_rows)
+    monkeypatch.setattr("barloom.sources.table.SMALL_FILE_BYTES", 0)
     daily = store.bars(DAILY)
     daily.upsert(delivered(1, A=5, B=5, C=5))
     assert daily.upsert(delivered(2, B=6, C=4, D=1), F.desc("seq") if by_seq else None) == {"2025-01-01"}
     assert tuples(daily.read(), "symbol", "close") == list(zip("ABCD", closes))
 
 
+def test_small_upserts_do_not_pile_up_small_files(spark, store):
+    for symbol in "ABC":
+        store.bars(DAILY).upsert(bars(spark, symbol, {NEW: 1}))
+    assert len(store.read(DAILY.table).inputFiles()) == 1
+
+
 def test_an_upsert_that_was_overtaken_gives_way_instead_of_undoing_the_other(spark, store, monkeypatch):
     daily, rival = store.bars(DAILY), Store(spark, store.path).bars(DAILY)
     write = daily._write
