@@ -71,10 +71,9 @@ def _status(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
-    """List the folders of the four tables that only older readers still use."""
-    for table in Store(spark, options.store).tables.values():
-        for folder in table.superseded():
-            print(folder)
+    """List the folders of the store's tables that only older readers still use."""
+    for folder in Store(spark, options.store).superseded():
+        print(folder)
 
 
 def _update_universe(spark: SparkSession, options: Options) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barloom.functions.market_time import wall_clock
 from barloom.loading import feeds, worklist
 from barloom.operators.calendar import months_before
+from barloom.operators.joins import fits_broadcast
 from barloom.settings import Interval, evening_of
 from barloom.sources.dataset import read_table
 from barloom.sources.scratch import cached, checkpoint
@@ -55,7 +56,7 @@ class Totals(NamedTuple):
 
 @dataclass(frozen=True)
 class Load:
-    """The bars of the ``requested`` symbols from ``first_day`` to ``last_day``. It writes nothing itself."""
+    """The bars of the ``requested`` symbols from ``first_day`` to ``last_day``. It changes no table itself."""
 
     landing: Landing
     requested: DataFrame
@@ -66,16 +67,24 @@ class Load:
     def interval(self) -> Interval:
         return self.landing.interval
 
+    @cached_property
+    def _attempts(self) -> DataFrame:
+        """Each requested symbol with the ``error`` of its download, if that failed."""
+        failed = self.landing.failed_symbols().withColumn("error", F.lit(DOWNLOAD_FAILED))
+        return checkpoint(self.requested.join(failed, "symbol", "left"))
+
     @cached_property
     def bars(self) -> DataFrame:
-        """One bar per key. The join follows the aggregation, where no symbol is hot any more.
+        """One bar per key.
 
-        Spark moves it ahead of the aggregation by itself when the symbols are few enough to broadcast.
+        A short list of symbols is broadcast and filters the feed as it is read. A long one is joined
+        after the aggregation, where no symbol is hot any more.
         """
         period = feeds.dated_from(self.interval, self.first_day) & feeds.dated_until(self.interval, self.last_day)
-        downloaded = self.requested.join(self.landing.failed_symbols(), "symbol", "left_anti")
-        current = feeds.current_bars(self.landing.feed.where(period), self.interval)
-        return current.join(downloaded, "symbol", "left_semi")
+        feed, downloaded = self.landing.feed.where(period), self._attempts.where("error IS NULL")
+        if fits_broadcast(downloaded):
+            return feeds.current_bars(feed.join(F.broadcast(downloaded), "symbol", "left_semi"), self.interval)
+        return feeds.current_bars(feed, self.interval).join(downloaded, "symbol", "left_semi")
 
     def in_stages(self, count: int) -> list["Load"]:
         """The same load cut into ``count`` loads by symbol, along the lines of a store's buckets."""
@@ -91,10 +100,8 @@ class Load:
         loaded = self.bars.groupBy("symbol").agg(
             F.expr("count(*) AS n_rows"), F.expr(f"CAST(max({self.interval.time}) AS TIMESTAMP_NTZ) AS last_loaded")
         )
-        failed = self.landing.failed_symbols().withColumn("error", F.lit(DOWNLOAD_FAILED))
         return (
-            self.requested.join(loaded, "symbol", "left")
-            .join(failed, "symbol", "left")
+            self._attempts.join(loaded, "symbol", "left")
             .selectExpr(
                 "symbol",
                 f"'{self.interval.name}' AS bar_interval",

@@ -11,7 +11,6 @@ from itertools import product
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators.batches import map_series, ship
 from barloom.operators.series import BY_DATE, calculate
@@ -28,7 +27,8 @@ _FIRST_CENTER, _FIRST_STEP = (2.0, -2.5), 1.5
 _GRID = np.array(list(product(range(-2, 3), repeat=2)), dtype=float)
 _REFINEMENTS, _SHRINK = 6, 0.4
 
-_FIT = "symbol string, alpha double, beta double, next_variance double, gain double"
+_ESTIMATES = ["alpha", "beta", "next_variance", "gain"]
+_FIT = "symbol string, last_date date, n_returns long, variance double, " + ", ".join(f"{e} double" for e in _ESTIMATES)
 
 
 def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -44,13 +44,12 @@ def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
         "_mean": f"avg(log1p(ret)) {BY_DATE.whole}",
         "variance": f"var_pop(log1p(ret)) {BY_DATE.whole}",
     }
-    surprise = {"surprise": "try_divide(power(log1p(ret) - _mean, 2), variance)"}
-    returns = calculate(plausible_returns(bars), [moments, surprise])
-    usable = returns.where(f"n_returns >= {min_returns} AND variance > 0").select("symbol", "date", "surprise")
-    samples = returns.groupBy("symbol", "n_returns", "variance").agg(F.expr("max(date) AS last_date"))
+    fittable = f"n_returns >= {min_returns} AND variance > 0"
+    surprise = {"surprise": f"if({fittable}, power(log1p(ret) - _mean, 2) / variance, NULL)"}
+    returns = calculate(plausible_returns(bars), [moments, surprise]).select("symbol", "date", "variance", "surprise")
     status = f"CASE WHEN n_returns < {min_returns} THEN 'too_short' WHEN variance = 0 THEN 'flat' ELSE 'fitted' END"
     return (
-        samples.join(map_series(usable, _fit_series, _FIT), "symbol", "left")
+        map_series(returns, _fit_series, _FIT)
         .fillna({"alpha": 0.0, "beta": 0.0, "next_variance": 1.0, "gain": 0.0})
         .selectExpr(
             "symbol",
@@ -69,7 +68,17 @@ def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 
 
 def _fit_series(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fit every series of ``rows``, whose ``surprise`` is the squared return at unit variance."""
+    """One row per series. ``surprise`` is the squared return at unit variance, and null if none is to be fitted."""
+    samples = rows.groupby("symbol", sort=False).agg(
+        last_date=("date", "last"), n_returns=("date", "size"), variance=("variance", "first")
+    )
+    fittable = rows.dropna(subset="surprise")
+    estimates = _search(fittable) if len(fittable) else pd.DataFrame(columns=_ESTIMATES, dtype=float)
+    return samples.join(estimates).reset_index(names="symbol")
+
+
+def _search(rows: pd.DataFrame) -> pd.DataFrame:
+    """The most likely parameters by symbol, for the series where they beat constant variance."""
     sizes = rows.groupby("symbol", sort=False).size()
     longest_first = np.argsort(-sizes.to_numpy(), kind="stable")
     lengths = sizes.to_numpy()[longest_first]
@@ -88,7 +97,7 @@ def _fit_series(rows: pd.DataFrame) -> pd.DataFrame:
         best = everyone, deviance.argmin(axis=1)
         center = candidates[best]
     fits = {"alpha": alpha[best], "beta": beta[best], "next_variance": variance[best]}
-    result = pd.DataFrame({"symbol": sizes.index[longest_first], **fits, "gain": (lengths - deviance[best]) / 2})
+    result = pd.DataFrame({**fits, "gain": (lengths - deviance[best]) / 2}, index=sizes.index[longest_first])
     return result[result["gain"] > 0]
 
 

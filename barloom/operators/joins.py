@@ -18,13 +18,18 @@ MAX_SALTED_KEYS = 50_000
 ANY_SALT = "monotonically_increasing_id()"
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a narrow table is small enough to broadcast. It is counted, so it should be a stored one."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a narrow derived table and broadcast it if it is small; else leave it to a shuffle join.
 
     Spark would find out the size too, but only after it has begun to shuffle the large side.
     """
     keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
@@ -34,7 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
     """Left-join ``rows`` to a narrow stored ``table``: by broadcast if it counts as small, else salted."""
-    if table.count() <= BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_lookup(rows, table, on, salt_by)
 

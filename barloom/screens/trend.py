@@ -74,10 +74,6 @@ def _averaged(bars: DataFrame) -> DataFrame:
     return ON_DAILY.apply(bars, *averages).where("sma_50 IS NOT NULL AND sma_200 IS NOT NULL")
 
 
-def _bars_of(bars: DataFrame, securities: DataFrame) -> DataFrame:
-    return bars.select("symbol", "date", "adj_close", "volume").join(securities, "symbol", "left_semi")
-
-
 def _summarize(averaged: DataFrame, *periods: str) -> DataFrame:
     """One row per symbol and period, on the partitioning that the windows left."""
     stats = averaged.groupBy("symbol", *periods).agg(
@@ -115,7 +111,7 @@ def trend_stats(bars: DataFrame, securities: DataFrame, months: int, min_bars: i
     The period ends on the newest date of the whole table, not on the symbol's own.
     """
     start = months_before(_newest_day(bars), months)
-    recent = with_lead_in(_bars_of(bars, securities), start, _SLOW_AVERAGE - 1, min_bars)
+    recent = with_lead_in(bars, start, _SLOW_AVERAGE - 1, symbols=securities, min_bars=min_bars)
     return _summarize(_averaged(recent).where(f"date >= DATE '{start}'")).where(f"n >= {min_bars}")
 
 
@@ -160,10 +156,11 @@ def sweep(
     newest = _newest_day(bars)
     grid = [replace(rules, months=m, min_pct=p, min_slope=s) for m, p, s in product(months, min_pcts, min_slopes)]
     recent = with_lead_in(
-        _bars_of(bars, securities.where(f"is_active AND {rules.right_kind}")),
+        bars,
         months_before(newest, max(months)),
         _SLOW_AVERAGE - 1,
-        min(setting.min_bars for setting in grid),
+        symbols=securities.where(f"is_active AND {rules.right_kind}"),
+        min_bars=min(setting.min_bars for setting in grid),
     )
     periods = ", ".join(f"{m}, DATE '{months_before(newest, m)}'" for m in months)
     in_period = _averaged(recent).selectExpr("*", f"stack({len(months)}, {periods}) AS (months, start)")
@@ -189,7 +186,7 @@ def past_matches(bars: DataFrame, securities: DataFrame, rules: TrendRules = DEF
         f"add_months(as_of, -{rules.months}) AS start",
         f"explode(transform(sequence(0, {rules.months}), back -> add_months(trunc(as_of, 'month'), -back))) AS month",
     )
-    averaged = _averaged(_bars_of(bars, securities.where(rules.right_kind)))
+    averaged = _averaged(bars.join(securities.where(rules.right_kind), "symbol", "left_semi"))
     in_period = averaged.selectExpr("*", "trunc(date, 'month') AS month").join(F.broadcast(periods), "month")
     stats = _summarize(in_period.where("date >= start"), "as_of")
     return stats.where(rules.passes).select("as_of", "symbol", *_figures())

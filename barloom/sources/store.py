@@ -102,6 +102,11 @@ class Store:
             partitions = [part for part in table.partitions() if part.endswith(f"_{bucket}")]
         return table.read(partitions).where(F.col("symbol") == symbol).drop("seq")
 
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer use, in the four tables and those derived from them."""
+        tables = (self.table(name, StructType(), []) for name in folders.children(self.spark, self.path))
+        return [folder for table in tables for folder in table.superseded()]
+
     def initialize(self) -> None:
         """Create absent tables and bring an older catalog up to date. A second call writes nothing."""
         for table in self.tables.values():

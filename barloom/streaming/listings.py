@@ -43,8 +43,8 @@ def _ready_days(waiting: DataFrame, applied: date) -> list[date]:
 def track_catalog(store: Store, lines: DataFrame) -> StreamJob:
     """Merge each listing day into the catalog as soon as it, and every day before it, is whole."""
     spark = store.spark
-    arrived = store.table("listing_stream/lines", MANIFESTED_LINES, ["file_date", "line_id"], "file_date")
-    progress = f"{store.path}/listing_stream/applied"
+    arrived = store.table("arrived_listing_lines", MANIFESTED_LINES, ["file_date", "line_id"], "file_date")
+    progress = f"{arrived.path}/applied"
 
     def apply(batch: DataFrame) -> None:
         arrived.upsert(batch.distinct())

@@ -43,6 +43,15 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_partitions(spark,
     assert daily.superseded() == [f"{daily.path}/{first_write}/part=2025-01-01"]
 
 
+def test_retention_covers_derived_tables_and_nothing_else(spark, store):
+    derived = store.table("derived", schemas.record(id=schemas.BIGINT), ["id"])
+    derived.upsert(spark.range(1))
+    first_write = derived.last_write()
+    derived.upsert(spark.range(2))
+    spark.range(1).write.parquet(f"{store.path}/daily_feed.parquet")
+    assert store.superseded() == [f"{derived.path}/{first_write}"]
+
+
 def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, store):
     daily = store.bars(DAILY)
     daily.replace(bars(spark, "A", {NEW: 1}))
