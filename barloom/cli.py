@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -22,7 +22,7 @@ from barloom.quality import adjustments, gaps
 from barloom.screens import reports, trend
 from barloom.session import build_session
 from barloom.settings import DAILY, INTERVALS, market_now
-from barloom.sources import dataset, schemas
+from barloom.sources import dataset, folders, schemas
 from barloom.sources.listing_files import read_listing_files
 from barloom.sources.store import Layout, Store
 from barloom.streaming import jobs
@@ -172,6 +172,19 @@ def _stream(spark: SparkSession, options: Options) -> None:
     job.start(f"{options.store}/checkpoints/{options.job}", options.every).awaitTermination()
 
 
+# Any other command stops at a mistyped folder, where it would load nothing and report success.
+_NEED_NO_STORE = (_init, _first_run, _update_universe, _stream, _status)
+
+
+def _at_least(least: int) -> Callable[[str], int]:
+    def whole_number(text: str) -> int:
+        if int(text) < least:
+            raise ArgumentTypeError(f"must be at least {least}")
+        return int(text)
+
+    return whole_number
+
+
 def _add_command(commands, run: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
     """Add ``run`` as a command of its own name, with the given groups of options."""
     command = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -202,12 +215,12 @@ def _load_options(command: ArgumentParser) -> None:
 
 def _interval_options(command: ArgumentParser) -> None:
     command.add_argument("interval", choices=_INTERVALS)
-    command.add_argument("--limit", type=int, help="load only the first symbols")
+    command.add_argument("--limit", type=_at_least(0), help="load only the first symbols")
 
 
 def _rule_options(command: ArgumentParser) -> None:
     command.set_defaults(**vars(trend.DEFAULT_RULES))
-    command.add_argument("--months", type=int, help="length of the period")
+    command.add_argument("--months", type=_at_least(1), help="length of the period")
     command.add_argument("--min-pct", type=float, help="least share of strong days, in percent")
     command.add_argument("--min-slope", type=float, help="least rise of the 200-bar average, in percent")
     command.add_argument("--min-price", type=float, help="the last price must be above this")
@@ -217,7 +230,7 @@ def _rule_options(command: ArgumentParser) -> None:
 
 def _result_options(command: ArgumentParser) -> None:
     command.add_argument("--out", help="write the whole result as Parquet to this new folder")
-    command.add_argument("--rows", type=int, default=60, help="rows to print without --out")
+    command.add_argument("--rows", type=_at_least(0), default=60, help="rows to print without --out")
 
 
 def _add_writing_commands(commands) -> None:
@@ -231,7 +244,7 @@ def _add_writing_commands(commands) -> None:
 
     backfill = _add_command(commands, _backfill, _load_options, _interval_options)
     backfill.add_argument("--no-resume", dest="resume", action="store_false", help="load complete symbols again")
-    backfill.add_argument("--stages", type=int, default=1, help="store and log the symbols in this many shares")
+    backfill.add_argument("--stages", type=_at_least(1), default=1, help="commit the symbols in this many shares")
 
     _add_command(commands, _refresh, _load_options, _interval_options)
     _add_command(commands, _load_frames, _landing_option, _result_options)
@@ -245,7 +258,7 @@ def _add_writing_commands(commands) -> None:
     stream.add_argument("job", choices=jobs.NAMES)
     stream.add_argument("--inbox", required=True, help="folder with daily_feed/, hourly_feed/ or listing_lines/")
     stream.add_argument("--every", help='keep running at this pace, such as "1 minute" (default: catch up and stop)')
-    stream.add_argument("--files-per-batch", type=int, help="read at most this many files per batch")
+    stream.add_argument("--files-per-batch", type=_at_least(1), help="read at most this many files per batch")
 
 
 def _add_reading_commands(commands) -> None:
@@ -254,12 +267,12 @@ def _add_reading_commands(commands) -> None:
     _add_command(commands, _sql, _result_options).add_argument("statement")
 
     screen = _add_command(commands, _screen, _rule_options, _result_options)
-    screen.add_argument("--limit", type=int, help="keep only the first matches; 0 keeps all")
+    screen.add_argument("--limit", type=_at_least(0), help="keep only the first matches; 0 keeps all")
     screen.add_argument("--csv", metavar="FOLDER", help="also write the matches as CSV to this new folder")
 
     chart = _add_command(commands, _chart, _result_options)
     chart.add_argument("symbol")
-    chart.add_argument("--years", type=int, default=charts.DEFAULT_YEARS, help="length of the range without --start")
+    chart.add_argument("--years", type=_at_least(0), default=charts.DEFAULT_YEARS, help="used without --start")
     chart.add_argument("--start", type=_DAY, help="first day")
     chart.add_argument("--end", type=_DAY, default=market_now().date(), help="last day (default: today)")
 
@@ -281,7 +294,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
-    result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.run not in _NEED_NO_STORE and not folders.exists(spark, options.store):
+        raise SystemExit(f"there is no store at {options.store}")
+    result = options.run(spark, options)
     if result is None:
         return
     if options.out:

@@ -39,18 +39,12 @@ class Lookbacks:
     @property
     def lead_in(self) -> int:
         """How many earlier rows the window indicators of a row depend on, on-balance volume aside."""
-        return max(
-            *self.sma,
-            *self.roc,
-            self.trend_fast,
-            self.trend_slow,
-            self.rsi,
-            self.bollinger,
-            self.atr,
-            self.stochastic + self.stochastic_smoothing,
-            self.volume,
-            self.price_range,
-        )
+        return max(*self.sma, *self.roc, self.trend_fast, self.trend_slow, self.price_range, self.short_lead_in)
+
+    @property
+    def short_lead_in(self) -> int:
+        """The same for rows that already have the columns of the ``long_steps``."""
+        return max(self.rsi, self.bollinger, self.atr, self.stochastic + self.stochastic_smoothing, self.volume)
 
     @property
     def signal_lead_in(self) -> int:
@@ -62,19 +56,26 @@ class Lookbacks:
         """How many earlier prices a row's MACD signal depends on."""
         return self.ema_reach * max(self.macd_fast, self.macd_slow) + self.signal_lead_in
 
+    def long_steps(self, formulas: Formulas) -> Steps:
+        """The window indicators that look far back."""
+        return side_by_side(
+            *map(formulas.sma, (*self.sma, self.trend_fast, self.trend_slow)),
+            *map(formulas.roc, self.roc),
+            formulas.obv(),
+            formulas.price_range(self.price_range),
+        )
+
     def window_steps(self, formulas: Formulas, return_name: str = "ret_1d") -> Steps:
+        """All window indicators."""
         return side_by_side(
-            *map(formulas.sma, self.sma),
+            self.long_steps(formulas),
             formulas.trend(self.trend_fast, self.trend_slow),
             formulas.rsi(self.rsi),
-            *map(formulas.roc, self.roc),
             formulas.bar_return(return_name),
             formulas.bollinger(self.bollinger, self.bollinger_width),
             formulas.atr(self.atr),
             formulas.stochastic(self.stochastic, self.stochastic_smoothing),
             formulas.volume_mean(self.volume),
-            formulas.obv(),
-            formulas.price_range(self.price_range),
         )
 
     def window_columns(self, return_name: str = "ret_1d") -> list[str]:

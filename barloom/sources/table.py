@@ -112,8 +112,7 @@ class Table:
             if not touched:
                 return set()
             basis = self._folders(touched)
-            merge = self._patched if self._can_patch(sum(touched.values()), basis) else self._merged
-            merged = merge(self._placed(self._scan(basis)), self._placed(rows), prefer)
+            merged = self._merged(basis, self._placed(rows), sum(touched.values()), prefer)
             folder = self._write(merged, _SOME if self.partition else _FULL)
         if self._folders(touched) != basis:
             raise ConcurrentWrite(f"another job wrote to {self.path} during this upsert; run it again")
@@ -150,13 +149,15 @@ class Table:
         """Even tasks however large one partition is, and files whose key ranges a one-symbol query can skip."""
         return placed.repartitionByRange(_PART, *self.key) if self.partition else placed
 
-    def _merged(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
-        """The plan for a large upsert: a single shuffle of both sides, which also lays out the files."""
+    def _merged(self, basis: list[str], incoming: DataFrame, count: int, prefer: Column | None) -> DataFrame:
+        """The rows of the ``basis`` folders with ``count`` incoming ones, in at most one shuffle of the former."""
+        if not basis:
+            return self._ranged(incoming)
+        stored = self._placed(self._scan(basis))
+        if count <= SMALL_UPSERT_ROWS and folders.mean_file_size(self.spark, basis) >= SMALL_FILE_BYTES:
+            return self._patched(stored, incoming, prefer)
         return self._winners(self._ranged(_stacked(stored, incoming)), prefer)
 
-    def _can_patch(self, incoming_rows: int, stored: list[str]) -> bool:
-        return incoming_rows <= SMALL_UPSERT_ROWS and folders.mean_file_size(self.spark, stored) >= SMALL_FILE_BYTES
-
     def _patched(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
         """The plan for a small upsert: its keys are broadcast, and the other rows are copied unshuffled."""
         keys = F.broadcast(incoming.select(*self.key))
@@ -214,4 +215,4 @@ class Table:
 
 
 def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return incoming.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    return stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))

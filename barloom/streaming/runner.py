@@ -5,6 +5,8 @@ repeated after a crash therefore changes nothing. No job has a watermark: vendor
 are years old, so no row is ever too late.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from barloom.sources.scratch import work_folder
 
+log = logging.getLogger(__name__)
+
 REPLAY_DELIVERIES = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -39,12 +43,17 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         with _state_on_disk(self.rows.sparkSession):
-            return writer.foreachBatch(lambda batch, _: self.apply(batch)).trigger(**trigger).start()
+            return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has landed since the checkpoint, then stop."""
         self.start(checkpoint).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.apply(batch)
+        log.info("batch %d applied in %.1f s", batch_id, time.monotonic() - started)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -49,6 +49,7 @@ def test_the_reading_commands_print_their_results(folders, capsys):
         ("status", store): "v_indicators_daily, v_ema_daily",
         ("screen", store, "--months", "3", "--any-type", "--min-slope", "5"): "Old Inc.",
         ("chart", store, "old", "--start", "2025-03-10"): "2025-03-11",
+        ("chart", store, "young", "--years", "5000"): "YOUNG",
         ("sql", store, "SELECT max(rsi_14) AS top FROM v_indicators_daily JOIN securities USING (symbol)"): "100.0",
     }
     for arguments, text in expected.items():
@@ -68,3 +69,11 @@ def test_doubtful_requests_end_with_a_reason(folders):
     for command in ("update-universe", "nightly"):
         with pytest.raises(SystemExit, match="cut off"):
             cli.main([command, store, "--landing", landing, "--refuse-suspect"])
+    with pytest.raises(SystemExit, match="no store at"):
+        cli.main(["refresh", f"{store}-mistyped", "daily", "--landing", landing])
+
+
+def test_impossible_numbers_are_refused_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["screen", "anywhere", "--limit", "-1"])
+    assert "--limit: must be at least 0" in capsys.readouterr().err
