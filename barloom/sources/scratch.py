@@ -37,16 +37,16 @@ def output_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return them as read back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for large results: as Parquet, later passes read only the columns they need."""
-    return written(rows, f"{work_folder(rows.sparkSession, 'staged')}/rows")
+    return written(rows, f"{work_folder(rows.sparkSession, 'staged')}/rows", compression)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
