@@ -39,24 +39,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ``node`` at either end of the undirected ``edges`` (``a``, ``b``) with its ``component``.
 
-    The label is the component's smallest node, and that node itself gets no row. Every node hooks
-    onto its smallest smaller neighbour, the resulting trees shrink to their roots, and the edges
-    left between roots go through the same again. Two passes at least halve the nodes.
+    The label is the component's smallest node, and that node itself gets no row. Edges point from the
+    larger node to the smaller. Each pass moves them on to smaller nodes, by the large-star and
+    small-star steps of Kiveris et al. (SoCC 2014), until every component is a star.
     """
-
-    def between_distinct(pairs: DataFrame) -> DataFrame:
-        return staged(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-
-    def to_roots(rows: DataFrame, column: str, roots: DataFrame, salt_by: str) -> DataFrame:
-        found = salted_lookup(rows, roots.selectExpr(f"node AS {column}", "component AS root"), [column], salt_by)
-        return found.withColumn(column, F.coalesce("root", column)).drop("root")
-
-    edges = between_distinct(edges)
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
-    while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        roots = chain_ends(hooks).selectExpr("node", "target AS component")
-        labels = staged(to_roots(labels, "component", roots, "node").unionByName(roots))
-        half_moved = staged(to_roots(edges, "a", roots, salt_by="b").distinct())
-        edges = between_distinct(to_roots(half_moved, "b", roots, salt_by="a"))
-    return labels.select("node", "component")
+    edges = staged(edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    while not _all_stars(edges):
+        onward = edges.groupBy("a").agg(F.min("b").alias("beyond")).withColumnRenamed("a", "b")
+        lifted = salted_lookup(edges, onward, ["b"], "a").selectExpr("a", "coalesce(beyond, b) AS b").distinct()
+        lowest = lifted.groupBy("a").agg(F.min("b").alias("lowest"))
+        others = salted_lookup(lifted, lowest, ["a"], "b").where("b <> lowest").select("b", "lowest")
+        edges = staged(lowest.union(others).toDF("a", "b").distinct())
+    return edges.toDF("node", "component")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either has just one edge, to a smaller node, or is only pointed at."""
+    ends = edges.selectExpr("inline(array(named_struct('node', a, 'points', 1), named_struct('node', b, 'points', 0)))")
+    return ends.groupBy("node").agg(F.expr("sum(points) + max(1 - points) AS roles")).where("roles > 1").isEmpty()

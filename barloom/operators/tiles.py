@@ -61,6 +61,18 @@ def nearest(k: int, members: Side, visitors: Side) -> pa.Table:
     return pa.table({"id": visitors.ids.take(visitor), "other": members.ids.take(member), "distance": distance})
 
 
+def spanning_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the smallest node that the edges from ``left`` to ``right`` connect it with."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != (jumped := roots[roots])).any():
+            roots = jumped
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def links(radius: float, members: Side, visitors: Side) -> pa.Table:
     """One row per linked visitor, and one per member that a visitor ties to a smaller member."""
     leader = np.arange(len(members.ids))

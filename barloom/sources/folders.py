@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name under which ordinary file calls reach ``path``; None if only Spark's readers do."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names inside a folder; none if the folder is absent."""
     system, location = _locate(spark, path)
