@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,35 @@ import pyarrow.compute as pc
 import xxhash
 
 
+class Ragged(NamedTuple):
+    """Rows of different lengths: row ``i`` is ``values[offsets[i] : offsets[i + 1]]``."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+
+    def where(self, keep: np.ndarray) -> "Ragged":
+        """The same rows with only the marked values."""
+        kept = np.flatnonzero(keep)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
+    def heads(self, lengths: np.ndarray) -> "Ragged":
+        """The first ``lengths[i]`` values of each row."""
+        return Ragged(self.values[ranges(self.offsets[:-1], lengths)], offsets_of(lengths))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map integers one-to-one onto evenly spread 64-bit values. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -33,11 +63,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For each value of a ragged array, the number of its row."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def ranges(starts: np.ndarray | int, lengths: np.ndarray, step: int = 1) -> np.ndarray:
     """``lengths[i]`` numbers from ``starts[i]`` on, for each ``i`` in turn."""
     offsets = offsets_of(lengths) * step
@@ -51,18 +76,28 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def occurs_once(values: np.ndarray) -> np.ndarray:
+    """Whether each value is unlike all the others."""
+    values = np.ascontiguousarray(values)
+    order = np.argsort(values)
+    runs = run_offsets(values[order])
+    once = np.zeros(len(values), bool)
+    once[order[runs[:-1][np.diff(runs) == 1]]] = True
+    return once
+
+
 def sliding_words(data: np.ndarray, dtype: str) -> np.ndarray:
     """The integer that starts at each byte of ``data``, and at its end. Bytes past the end are zero."""
     padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
     return np.ndarray(len(data) + 1, dtype, padded, strides=(1,))
 
 
-def from_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def from_strings(strings: pa.Array) -> Ragged:
     """The bytes and offsets of a string or binary column. A null is empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def to_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -71,9 +106,9 @@ def to_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(data)])
 
 
-def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> Ragged:
     """The values and offsets of a column of number lists. A null list is empty."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(sizes(lists))
+    return Ragged(pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(sizes(lists)))
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -94,10 +129,13 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode().filter(filled), offsets_of(filled)[offsets_of(sizes(parts))]
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the ``sizes`` of ``column`` add up to at most ``limit`` plus one row's."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int, max_rows: int = 1 << 16
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to ``max_rows``, and so that the ``sizes`` of ``column`` add up to at most ``limit`` plus one row's."""
     for batch in batches:
-        for start, stop in pairwise(run_offsets(offsets_of(sizes(batch[column]) + 1)[:-1] // limit)):
+        room = np.maximum(sizes(batch[column]), -(-limit // max_rows))
+        for start, stop in pairwise(run_offsets(offsets_of(room)[:-1] // limit)):
             yield batch.slice(start, stop - start)
 
 
@@ -111,7 +149,7 @@ def parcels(records: np.ndarray, buckets: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def unpack(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def unpack(column: pa.ChunkedArray, dtype: np.dtype) -> Ragged:
     """The records in a column of ``parcels``, and each parcel's offset among them."""
     data, offsets = from_strings(column.combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+    return Ragged(data.view(dtype), offsets // np.dtype(dtype).itemsize)

@@ -1,11 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +20,28 @@ BYTES_PER_CALL = 2 << 20
 _LAST_ID = 2**63 - 1
 
 
+class SharedModel[Model]:
+    """A model of bounded size, broadcast together with its code, so that executors need not have the package."""
+
+    def __init__(self, spark: SparkSession, model: Model):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self) -> Model:
+        """For use in tasks."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def id_order() -> Column:
     """The ``doc_id`` as a key that is never null: a missing id comes last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
 
+def original_id(ordered: Column) -> Column:
+    """The ``doc_id`` behind a value of ``id_order``."""
+    return F.nullif(ordered, F.lit(_LAST_ID))
+
+
 def identity() -> dict[str, Column]:
     """Keys that tell documents apart even where ids are missing or used twice."""
     return {"doc": id_order(), "variant": F.xxhash64("text")}
@@ -61,15 +80,17 @@ def attach(
 def derive(
     rows: DataFrame,
     column: str,
-    function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
+    function: Callable[..., Sequence[pa.Array | np.ndarray]],
     schema: str,
     *,
+    also: Sequence[str] = (),
     keep: bool = True,
     per_call: int = BYTES_PER_CALL,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from bounded stretches of ``column``.
 
-    Without ``keep`` the input column is dropped before the rows return from Python.
+    The columns in ``also`` are its further arguments. Without ``keep``, ``column`` is dropped before the
+    rows return from Python.
     """
     added = StructType.fromDDL(schema)
     rows = rows.drop(*(name for name in added.names if name != column))
@@ -78,7 +99,8 @@ def derive(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, column, per_call):
-            yield pa.record_batch([*batch.select(passed_names).columns, *function(batch[column])], names=result.names)
+            computed = function(*batch.select([column, *also]).columns)
+            yield pa.record_batch([*batch.select(passed_names).columns, *computed], names=result.names)
 
     return rows.mapInArrow(run, result)
 

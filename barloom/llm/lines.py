@@ -12,8 +12,10 @@ from barloom.sources.scratch import staged
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10, keep_first: bool = True) -> DataFrame:
-    """Rewrite ``text`` without its shared lines, and add ``n_lines`` (before) and ``n_dropped``.
+def drop_shared_lines(
+    docs: DataFrame, min_docs: int = 2, min_chars: int = 10, keep_first: bool = True, counts: bool = True
+) -> DataFrame:
+    """Rewrite ``text`` without its shared lines, and with ``counts`` add ``n_lines`` (before) and ``n_dropped``.
 
     Lines are compared without the ASCII white space at their ends and with A-Z in lower case. A line
     is shared if it then has ``min_chars`` code points and occurs under ``min_docs`` different ids. With
@@ -33,7 +35,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10, k
         .agg(F.collect_set("position").alias("positions"))
     )
     joined, fact = attach(docs, dropped, identity())
-    return _reassemble(joined, F.coalesce(fact["positions"], F.array().cast("array<int>"))).drop(fact)
+    return _reassemble(joined, F.coalesce(fact["positions"], F.array().cast("array<int>")), counts).drop(fact)
 
 
 def _split_lines() -> Column:
@@ -57,13 +59,11 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _reassemble(docs: DataFrame, dropped: Column) -> DataFrame:
+def _reassemble(docs: DataFrame, dropped: Column, counts: bool) -> DataFrame:
     name = unused_name(docs, "lines")
     lines = F.col(name)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    results = {
-        "text": F.array_join(F.transform(kept, lambda position: lines[position]), "\n"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.size(dropped).cast("long"),
-    }
+    results = {"text": F.array_join(F.transform(kept, lambda position: lines[position]), "\n")}
+    if counts:
+        results |= {"n_lines": F.size(lines).cast("long"), "n_dropped": F.size(dropped).cast("long")}
     return docs.withColumn(name, _split_lines()).withColumns(results).drop(name)

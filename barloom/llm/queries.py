@@ -6,11 +6,20 @@ They give counts and digests in place of rewritten texts, so that two runs are c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe, chat, lines, mixing, token_files
+from barloom.llm import bpe, chat, jaccard, lines, mixing, substrings, token_files, toxicity
+from barloom.llm.nearest import ForestIndex
 from barloom.llm.tables import read_corpus_table, vocabulary_file
-from barloom.sources.scratch import work_folder
+from barloom.sources.scratch import staged, work_folder
 
 END_OF_DOCUMENT = 2
+QUERY_EVERY = 50
+FOLDS = 5
+
+
+def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return ForestIndex(vectors, k=5).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +28,26 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class when documents link whose three-word shingles overlap by at least 0.9."""
+    return jaccard.similarity_classes(_texts(spark, data_dir), width=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that never sees the labels of a fifth of them.
+
+    ``predicted`` cuts the score at 0.5, and ``rejected`` at the ``threshold`` calibrated for the language.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = staged(toxicity.score(docs, toxicity.fit(docs, labels), keep_text=False))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
+    return toxicity.judge(scored, toxicity.calibrate(scored, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
+
+
 def huffman_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as coded token ids, and report each document's place and checksum as read back."""
     path = work_folder(spark, "tokens")
@@ -45,6 +74,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when every string of 100 bytes stays only where it first occurs."""
+    return substrings.remove_repeats(_texts(spark, data_dir), window=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def chat_summary(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read each one's turns and trainable text back from them.
 
