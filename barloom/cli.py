@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from importlib import import_module
 
@@ -14,6 +15,8 @@ from barloom.catalog import listings
 from barloom.catalog.update import update_catalog
 from barloom.indicators import charts, views
 from barloom.indicators.materialized import IndicatorTable
+from barloom.indicators.saved import saved_lookbacks
+from barloom.indicators.sets import STANDARD
 from barloom.loading import loads
 from barloom.loading.frames import load_frames
 from barloom.operators.calendar import newest_day
@@ -31,6 +34,8 @@ QUERY_PACKAGES = ("plans", "catalog", "loading", "indicators", "screens", "quali
 
 _INTERVALS = {interval.name: interval for interval in INTERVALS}
 _DAY = date.fromisoformat
+# The parameters by which ready-made queries take the folder for what they write.
+_DESTINATIONS = ("path", "csv_path", "misses_path")
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -67,6 +72,7 @@ def _status(spark: SparkSession, options: Options) -> DataFrame:
     store = Store(spark, options.store)
     views.publish_store(store)
     print("indicator views:", ", ".join(views.published_views(spark)))
+    print("indicator settings:", saved_lookbacks(spark, store.path))
     return status.sizes(store.read).orderBy("metric", "bar_interval", "status")
 
 
@@ -76,6 +82,26 @@ def _superseded(spark: SparkSession, options: Options) -> None:
         print(folder)
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold the deltas that upserts have left into their partitions, in all tables. No row changes."""
+    store = Store(spark, options.store)
+    derived = {name: table_in(store) for name, table_in in adhoc.DERIVED_TABLES.items()}
+    for name, table in (store.tables | derived).items():
+        print(f"{name}: {len(table.compact())} partitions")
+
+
+def _settings(spark: SparkSession, options: Options) -> None:
+    """Show the store's indicator settings, or change some. All commands and the stored indicators follow them."""
+    store = Store(spark, options.store)
+    given = {name: value for name in vars(STANDARD) if (value := getattr(options, name)) is not None}
+    lookbacks = replace(saved_lookbacks(spark, store.path), **given)
+    if given:
+        routines.change_lookbacks(store, lookbacks)
+        if IndicatorTable.is_kept_in(store):
+            IndicatorTable(store).update()
+    print(lookbacks)
+
+
 def _update_universe(spark: SparkSession, options: Options) -> None:
     """Merge the newest listing files into the catalog."""
     if options.text_files:
@@ -147,7 +173,8 @@ def _screen(spark: SparkSession, options: Options) -> DataFrame:
 def _chart(spark: SparkSession, options: Options) -> DataFrame:
     """Extract one symbol's indicator history for a chart."""
     bars = dataset.daily_bars(spark, options.store, options.symbol.upper())
-    history = charts.symbol_history(bars, options.symbol, options.end, options.years, options.start)
+    lookbacks = saved_lookbacks(spark, options.store)
+    history = charts.symbol_history(bars, options.symbol, options.end, options.years, options.start, lookbacks)
     if history.isEmpty():
         raise SystemExit(f"{options.symbol.upper()} has no daily bars in that range")
     return history
@@ -163,7 +190,10 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     query = ready_made_queries()[options.name]
     accepted = inspect.signature(query).parameters
     dates = {name: day for name in ("as_of", "train_until") if name in accepted and (day := getattr(options, name))}
-    return query(spark, options.store, **dates)
+    destination = {name: options.keep_in for name in _DESTINATIONS if name in accepted}
+    if options.keep_in and not destination:
+        raise SystemExit(f"{options.name} writes nothing of its own; use --out for its result")
+    return query(spark, options.store, **dates, **destination)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -228,6 +258,16 @@ def _rule_options(command: ArgumentParser) -> None:
     command.add_argument("--any-type", dest="stocks_only", action="store_false", help="admit every type but ETFs")
 
 
+def _lookback_options(command: ArgumentParser) -> None:
+    def lengths(text: str) -> tuple[int, ...]:
+        return tuple(map(_at_least(1), text.split(",")))
+
+    for name, standard in vars(STANDARD).items():
+        parse = lengths if isinstance(standard, tuple) else float if name == "bollinger_width" else _at_least(1)
+        shown = ",".join(map(str, standard)) if isinstance(standard, tuple) else standard
+        command.add_argument(f"--{name.replace('_', '-')}", type=parse, metavar="N", help=f"standard: {shown}")
+
+
 def _result_options(command: ArgumentParser) -> None:
     command.add_argument("--out", help="write the whole result as Parquet to this new folder")
     command.add_argument("--rows", type=_at_least(0), default=60, help="rows to print without --out")
@@ -251,6 +291,8 @@ def _add_writing_commands(commands) -> None:
     _add_command(commands, _repair_gaps, _landing_option, _result_options)
     _add_command(commands, _restate, _landing_option, _result_options)
     _add_command(commands, _update_indicators)
+    _add_command(commands, _settings, _lookback_options)
+    _add_command(commands, _compact)
     _add_command(commands, _first_run, _load_options, _result_options)
     _add_command(commands, _nightly, _load_options, _guard_option, _rule_options, _result_options)
 
@@ -280,6 +322,7 @@ def _add_reading_commands(commands) -> None:
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--as-of", type=_DAY, help="business date, for the queries that load or validate feeds")
     query.add_argument("--train-until", type=_DAY, help="last day to learn from, for the forecasting models")
+    query.add_argument("--keep-in", metavar="FOLDER", help="new folder for the report or table that the query writes")
 
 
 def _parser() -> ArgumentParser:

@@ -1,5 +1,6 @@
 """The indicator queries restated in DuckDB SQL, frame by frame. The tests compare the two; no job runs this."""
 
+from barloom.indicators.sets import STANDARD, Lookbacks
 from barloom.loading.check_sql import DAILY_AFTER_REFRESH
 
 
@@ -14,7 +15,7 @@ _COLUMNS = """sma_20, sma_50, sma_200, rsi_14, roc_20, roc_60, roc_120, ret AS {
     golden_cross, death_cross, above_sma_200"""
 
 
-def _measured(series: str) -> str:
+def _measured(series: str, of: Lookbacks = STANDARD) -> str:
     """Every window indicator over rows of symbol, time ``t``, price ``p``, high ``h``, low ``l`` and volume."""
     return f"""
     WITH moves AS (
@@ -22,32 +23,41 @@ def _measured(series: str) -> str:
     ), frames AS (
         SELECT *, p / nullif(q, 0) - 1 AS ret, greatest(h - l, abs(h - q), abs(l - q)) AS true_range,
             {", ".join(f"if(bar_no < {n}, NULL, avg(p) {_last(n)}) AS sma_{n}" for n in (20, 50, 200))},
-            {", ".join(f"100 * (p / nullif(lag(p, {n}) {_IN_ORDER}, 0) - 1) AS roc_{n}" for n in (20, 60, 120))},
-            sum(if(p > q, p - q, 0)) {_last(14)} AS rises, sum(if(p < q, q - p, 0)) {_last(14)} AS falls,
+            {", ".join(f"100 * (p / nullif(lag(p, {n}) {_IN_ORDER}, 0) - 1) AS roc_{n}" for n in of.roc)},
+            sum(if(p > q, p - q, 0)) {_last(of.rsi)} AS rises, sum(if(p < q, q - p, 0)) {_last(of.rsi)} AS falls,
             stddev_samp(p) {_last(20)} * (min(p) {_last(20)} < max(p) {_last(20)})::INT AS deviation,
-            max(h) {_last(14)} AS top, min(l) {_last(14)} AS bottom, avg(volume) {_last(20)} AS vol_sma_20,
+            max(h) {_last(of.stochastic)} AS top, min(l) {_last(of.stochastic)} AS bottom,
+            avg(volume) {_last(20)} AS vol_sma_20,
             (sum(coalesce(sign(p - q) * volume, 0)) {_IN_ORDER})::BIGINT AS obv,
-            max(p) {_last(252)} AS hi_252, min(p) {_last(252)} AS lo_252
+            max(p) {_last(of.price_range)} AS hi_{of.price_range}, min(p) {_last(of.price_range)} AS lo_{of.price_range}
         FROM moves
     ), oscillators AS (
-        SELECT *, if(falls = 0, 100, 100 * rises / (rises + falls)) AS rsi_14, avg(true_range) {_last(14)} AS atr_14,
-            sma_20 AS bb_mid, sma_20 + 2 * deviation AS bb_upper, sma_20 - 2 * deviation AS bb_lower,
+        SELECT *, if(falls = 0, 100, 100 * rises / (rises + falls)) AS rsi_{of.rsi},
+            avg(true_range) {_last(of.atr)} AS atr_{of.atr}, sma_20 AS bb_mid,
+            sma_20 + {of.bollinger_width} * deviation AS bb_upper,
+            sma_20 - {of.bollinger_width} * deviation AS bb_lower,
             CASE WHEN top = bottom THEN NULL WHEN p + top + bottom IS NULL THEN 0
                  ELSE list_median([0, 100 * (p - bottom) / (top - bottom), 100]) END AS stoch_k
         FROM frames
     )
-    SELECT *, if(deviation > 0, (p - bb_lower) / (4 * deviation), NULL) AS bb_pctb,
-        4 * deviation / nullif(bb_mid, 0) AS bb_bandwidth, avg(stoch_k) {_last(3)} AS stoch_d,
+    SELECT *, if(deviation > 0, (p - bb_lower) / ({2 * of.bollinger_width} * deviation), NULL) AS bb_pctb,
+        {2 * of.bollinger_width} * deviation / nullif(bb_mid, 0) AS bb_bandwidth,
+        avg(stoch_k) {_last(of.stochastic_smoothing)} AS stoch_d,
         sma_50 > sma_200 AND NOT lag(sma_50 > sma_200) {_IN_ORDER} AS golden_cross,
         sma_50 < sma_200 AND NOT lag(sma_50 < sma_200) {_IN_ORDER} AS death_cross, p > sma_200 AS above_sma_200
     FROM oscillators"""
 
 
-def measured_daily(bars: str = "ohlcv_daily") -> str:
+def measured_daily(bars: str = "ohlcv_daily", of: Lookbacks = STANDARD) -> str:
     """The daily bars of a table or subquery with every window indicator and intermediate value."""
-    return _measured(f"""
+    series = f"""
         SELECT *, date AS t, adj_close AS p, adj_close / nullif(close, 0) AS factor, high * factor AS h,
-               low * factor AS l FROM {bars}""")
+               low * factor AS l FROM {bars}"""
+    return _measured(series, of)
+
+
+def measured_hourly(bars: str = "ohlcv_hourly") -> str:
+    return _measured(f"SELECT *, ts AS t, close AS p, high AS h, low AS l FROM {bars}")
 
 
 def daily_indicators(bars: str = "ohlcv_daily") -> str:
@@ -60,17 +70,18 @@ def _exponential_mean(value: str, span: int) -> str:
     return f"sum({value} * {weight}) {_last(10 * span)} / sum({weight}) {_last(10 * span)}"
 
 
-def exponential_averages(bars: str = "ohlcv_daily") -> str:
+def exponential_averages(bars: str = "ohlcv_daily", of: Lookbacks = STANDARD) -> str:
+    line = f"(ema_{of.macd_fast} - ema_{of.macd_slow})"
     return f"""
     WITH numbered AS (
         SELECT symbol, date, adj_close, date AS t,
                row_number() OVER (PARTITION BY symbol ORDER BY date) - count(*) OVER (PARTITION BY symbol) // 2 AS k
         FROM {bars}
     ), averaged AS (
-        SELECT *, {", ".join(f"{_exponential_mean('adj_close', s)} AS ema_{s}" for s in (12, 26, 50, 200))}
+        SELECT *, {", ".join(f"{_exponential_mean('adj_close', s)} AS ema_{s}" for s in of.ema)}
         FROM numbered
     ), signalled AS (
-        SELECT *, ema_12 - ema_26 AS macd, {_exponential_mean("(ema_12 - ema_26)", 9)} AS macd_signal FROM averaged
+        SELECT *, {line} AS macd, {_exponential_mean(line, of.macd_signal)} AS macd_signal FROM averaged
     )
     SELECT * EXCLUDE (t, k), macd - macd_signal AS macd_hist FROM signalled"""
 
@@ -82,7 +93,7 @@ INDICATORS_AFTER_REFRESH = daily_indicators(f"({DAILY_AFTER_REFRESH})")
 
 HOURLY_INDICATORS = f"""
 SELECT symbol, ts, close, volume, {_COLUMNS.format(ret="ret_1h")}
-FROM ({_measured("SELECT *, ts AS t, close AS p, high AS h, low AS l FROM ohlcv_hourly")})
+FROM ({measured_hourly()})
 """
 
 

@@ -4,14 +4,19 @@ Each average runs over just the bars that the next one needs, so the series shri
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.indicators.formulas import ON_DAILY
 from barloom.indicators.sets import MACD_COLUMNS, STANDARD
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.series import BY_DATE, Steps, calculate
+from barloom.settings import DAILY
 from barloom.sources import schemas
 from barloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING
+from barloom.sources.store import Store
 
 LATEST_INDICATORS = schemas.record(
     symbol=STRING,
@@ -27,6 +32,7 @@ LATEST_INDICATORS = schemas.record(
     golden_cross=BOOLEAN,
     death_cross=BOOLEAN,
 )
+ANCHORED_INDICATORS = schemas.extend(LATEST_INDICATORS, anchor_date=DATE, anchor_bars=BIGINT, anchor_obv=BIGINT)
 
 
 def newest_macd(bars: DataFrame, readings: int = 20) -> DataFrame:
@@ -36,14 +42,51 @@ def newest_macd(bars: DataFrame, readings: int = 20) -> DataFrame:
 
 def latest_indicators(bars: DataFrame) -> DataFrame:
     """The trend, momentum and volume indicators of each symbol's newest bar."""
+    return anchored_indicators(bars).select(*LATEST_INDICATORS.names)
+
+
+def anchored_indicators(bars: DataFrame) -> DataFrame:
+    """``latest_indicators``, with the running totals at an anchor: the oldest bar that any lookback reaches.
+
+    Until that bar or an older one changes, the bars from the anchor on are enough to go on from.
+    """
+    at_anchor = BY_DATE.lag("struct(date, n_bars, obv)", STANDARD.macd_lead_in)
+    anchor = [{"n_bars": f"count(*) {BY_DATE.so_far}"}, {}, {"anchor": at_anchor}]
     newest = _newest_with_macd(
         bars,
         count=1,
-        totals=[ON_DAILY.obv(), [{"n_bars": f"count(*) {BY_DATE.so_far}"}]],
-        long_lookbacks=[ON_DAILY.sma(50), ON_DAILY.sma(200)],
+        totals=[ON_DAILY.obv(), anchor],
+        long_lookbacks=[ON_DAILY.sma(50), ON_DAILY.sma(200), [{"oldest": f"first(date) {BY_DATE.so_far}"}]],
         short_lookbacks=[ON_DAILY.trend_flags(), ON_DAILY.rsi()],
     )
-    return newest.selectExpr(*LATEST_INDICATORS.names)
+    return newest.selectExpr(
+        *LATEST_INDICATORS.names,
+        "coalesce(anchor.date, oldest) AS anchor_date",
+        "coalesce(anchor.n_bars, 1) AS anchor_bars",
+        "if(anchor IS NULL, 0, anchor.obv) AS anchor_obv",
+    )
+
+
+def continue_from_anchors(store: Store, earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """New ``anchored_indicators`` for the symbols whose stored bars have ``changed`` from ``since`` on.
+
+    A symbol is read from its anchor in the ``earlier`` ones, and its totals go on from there. Only one
+    that is new, or corrected at or before its anchor, has its whole history read.
+    """
+    anchors = earlier.select("symbol", "anchor_date", "anchor_bars", "anchor_obv")
+    starts = broadcast_if_small(
+        changed.join(anchors, "symbol", "left").selectExpr(
+            "symbol",
+            f"if(anchor_date < since, anchor_date, DATE '{date.min}') AS start",
+            "if(anchor_date < since, anchor_bars - 1, 0) AS bars_before",
+            "if(anchor_date < since, anchor_obv, 0) AS obv_before",
+        )
+    )
+    stored = store.read_since(DAILY, starts.selectExpr("min(start)").first()[0] or date.max)
+    measured = anchored_indicators(stored.join(starts, "symbol").where("date >= start")).join(starts, "symbol")
+    totals = {name: F.col(name) + F.col("bars_before") for name in ("n_bars", "anchor_bars")}
+    totals |= {name: F.try_add(name, "obv_before") for name in ("obv", "anchor_obv")}
+    return measured.withColumns(totals).select(*ANCHORED_INDICATORS.names)
 
 
 def _newest_with_macd(

@@ -10,12 +10,13 @@ from barloom.indicators.charts import ChartBatch, whole_market
 from barloom.indicators.formulas import ON_DAILY
 from barloom.indicators.latest import newest_macd
 from barloom.indicators.materialized import IndicatorTable
-from barloom.indicators.sets import STANDARD
+from barloom.indicators.saved import saved_lookbacks
+from barloom.indicators.sets import STANDARD, Lookbacks
 from barloom.indicators.wilder import recursive_indicators
 from barloom.loading.loads import Landing, plan_refresh
 from barloom.operators.series import Steps
 from barloom.settings import AS_OF, DAILY
-from barloom.sources.dataset import daily_bars, hourly_bars, read_table, securities, working_copy
+from barloom.sources.dataset import daily_bars, read_table, securities, working_copy
 from barloom.sources.scratch import output_path, written
 
 log = logging.getLogger(__name__)
@@ -25,19 +26,19 @@ def _per_bar(spark: SparkSession, data_dir: str, calculations: list[Steps], *col
     return ON_DAILY.apply(daily_bars(spark, data_dir), *calculations).selectExpr("symbol", "date", *columns)
 
 
-def indicators_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicators_daily(spark: SparkSession, data_dir: str, lookbacks: Lookbacks | None = None) -> DataFrame:
     """Publish ``v_indicators_daily``, the 23 window indicators of every daily bar, and return it."""
-    return views.publish(views.DAILY_VIEW, daily_bars(spark, data_dir))
+    return views.publish(spark, data_dir, views.DAILY_VIEW, lookbacks)
 
 
-def ema_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_daily(spark: SparkSession, data_dir: str, lookbacks: Lookbacks | None = None) -> DataFrame:
     """Publish ``v_ema_daily``, the exponential averages and MACD of every daily bar, and return it."""
-    return views.publish(views.EMA_VIEW, daily_bars(spark, data_dir))
+    return views.publish(spark, data_dir, views.EMA_VIEW, lookbacks)
 
 
-def indicators_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicators_hourly(spark: SparkSession, data_dir: str, lookbacks: Lookbacks | None = None) -> DataFrame:
     """Publish ``v_indicators_hourly``, the daily indicator set over hourly bars, and return it."""
-    return views.publish(views.HOURLY_VIEW, hourly_bars(spark, data_dir))
+    return views.publish(spark, data_dir, views.HOURLY_VIEW, lookbacks)
 
 
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily bar with the window indicators and MACD side by side, as a feature table for research."""
-    return whole_market(daily_bars(spark, data_dir))
+    return whole_market(daily_bars(spark, data_dir), saved_lookbacks(spark, data_dir))
 
 
 def chart_series(spark: SparkSession, data_dir: str, misses_path: str | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ def chart_series(spark: SparkSession, data_dir: str, misses_path: str | None = N
     batch = ChartBatch(read_table(spark, data_dir, "chart_requests"), daily_bars(spark, data_dir))
     misses = written(batch.unanswered(), misses_path or output_path(spark, "chart-misses"))
     log.info("%d chart requests found no data", misses.count())
-    return batch.series()
+    return batch.series(saved_lookbacks(spark, data_dir))
 
 
 def chart_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame
 
 from barloom.indicators.formulas import EMA_REACH, ON_DAILY, ON_HOURLY, Formulas
-from barloom.operators.series import Series, Steps, side_by_side
+from barloom.operators.series import Series, Steps, calculate, side_by_side
 from barloom.operators.slicing import calculate_sliced
 
 
@@ -97,12 +97,24 @@ class Lookbacks:
 
 
 STANDARD = Lookbacks()
+# The values of a daily bar that any indicator reads.
+INPUTS = ("high", "low", "close", "adj_close", "volume")
 MACD_COLUMNS = ("macd", "macd_signal", "macd_hist")
 
 
-def daily_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataFrame:
+def _by_symbol(bars: DataFrame, shared: bool) -> DataFrame:
+    """Shuffle daily bars into as many tasks as their size calls for, so that one symbol takes one task.
+
+    Spark reuses a shuffle only if it carries the same columns. Naming them all in the order keeps a
+    ``shared`` one alike for both indicator sets, whichever columns a query needs of each.
+    """
+    together = bars.repartition("symbol")
+    return together.sortWithinPartitions("symbol", "date", *INPUTS) if shared else together
+
+
+def daily_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD, shared: bool = False) -> DataFrame:
     """Every daily bar with its window indicators, on adjusted prices."""
-    measured = ON_DAILY.apply(bars, lookbacks.window_steps(ON_DAILY))
+    measured = calculate(_by_symbol(bars, shared), lookbacks.window_steps(ON_DAILY))
     return measured.selectExpr("symbol", "date", "adj_close", "volume", *lookbacks.window_columns())
 
 
@@ -116,8 +128,8 @@ def hourly_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataF
     return measured.selectExpr("symbol", "ts", "close", "volume", *lookbacks.window_columns("ret_1h"))
 
 
-def exponential_averages(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataFrame:
+def exponential_averages(bars: DataFrame, lookbacks: Lookbacks = STANDARD, shared: bool = False) -> DataFrame:
     """Every daily bar with its exponential averages and MACD."""
     averages = [ON_DAILY.ema(span, lookbacks.ema_reach) for span in lookbacks.ema]
-    measured = ON_DAILY.apply(bars, *averages, lookbacks.macd_steps(ON_DAILY))
+    measured = calculate(_by_symbol(bars, shared), *averages, lookbacks.macd_steps(ON_DAILY))
     return measured.selectExpr("symbol", "date", "adj_close", *(f"ema_{span}" for span in lookbacks.ema), *MACD_COLUMNS)

@@ -1,7 +1,16 @@
 """The routines' results restated in DuckDB SQL. The tests compare the two; no job runs this."""
 
 from barloom.catalog.check_sql import CATALOG_AFTER_NEWEST_DAY, NEWEST_UNIVERSE
-from barloom.loading.check_sql import backfill_bars, outcomes, refresh_bars, upserted
+from barloom.indicators.check_sql import CHART_ROWS, exponential_averages, measured_daily, measured_hourly
+from barloom.loading.check_sql import (
+    DAILY_AFTER_REFRESH,
+    HOURLY_AFTER_REFRESH,
+    backfill_bars,
+    outcomes,
+    refresh_bars,
+    upserted,
+)
+from barloom.plans.queries import SHORT_TERM
 from barloom.screens.check_sql import TREND_MATCHES, trend_matches
 from barloom.settings import DAILY, HOURLY
 
@@ -30,3 +39,29 @@ new_bars AS MATERIALIZED ({upserted(DAILY, refresh_bars(DAILY, "SELECT symbol FR
 SELECT *, symbol NOT IN (SELECT symbol FROM ({TREND_MATCHES})) AS is_new
 FROM ({trend_matches("new_bars", "new_catalog")})
 """
+
+NEWEST_ROWS_AROUND_REFRESH = " UNION ALL ".join(
+    f"""(SELECT '{stage}' AS stage, '{view}' AS view_name, symbol, count(*) OVER (PARTITION BY symbol) AS n_bars,
+                {time}::TIMESTAMP AS last_bar, {price} AS last_price, {average} AS last_average
+         FROM ({rows}) QUALIFY {time} = max({time}) OVER (PARTITION BY symbol))"""
+    for stage, daily, hourly in (
+        ("before", "ohlcv_daily", "ohlcv_hourly"),
+        ("after", f"({DAILY_AFTER_REFRESH})", f"({HOURLY_AFTER_REFRESH})"),
+    )
+    for view, rows, time, price, average in (
+        ("v_indicators_daily", measured_daily(daily), "date", "adj_close", "sma_20"),
+        ("v_ema_daily", exponential_averages(daily), "date", "adj_close", "ema_12"),
+        ("v_indicators_hourly", measured_hourly(hourly), "ts", "close", "sma_20"),
+    )
+)
+
+SHORT_TERM_INDICATORS = f"""
+WITH measured AS MATERIALIZED (
+    SELECT symbol, date, sma_200, rsi_7, roc_10, bb_upper, bb_lower, atr_10, stoch_k, stoch_d, hi_126, lo_126,
+           macd, macd_signal
+    FROM ({measured_daily(of=SHORT_TERM)}) JOIN ({exponential_averages(of=SHORT_TERM)}) USING (symbol, date)
+)
+SELECT 'sql' AS command, * FROM measured
+UNION ALL SELECT 'chart', * FROM measured SEMI JOIN ({CHART_ROWS}) USING (symbol, date)
+UNION ALL SELECT 'table', * REPLACE (NULL AS macd, NULL AS macd_signal) FROM measured
+"""

@@ -2,24 +2,56 @@
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.indicators.views import published_views
+from barloom.indicators import views
+from barloom.indicators.charts import ChartBatch
+from barloom.indicators.materialized import IndicatorTable
+from barloom.indicators.saved import saved_lookbacks
+from barloom.indicators.sets import Lookbacks
+from barloom.loading import loads
 from barloom.plans import routines, status
-from barloom.settings import AS_OF
+from barloom.settings import AS_OF, DAILY, INTERVALS
 from barloom.sources import schemas
-from barloom.sources.dataset import read_table, working_copy
-from barloom.sources.scratch import work_folder
+from barloom.sources.dataset import daily_bars, read_table, working_copy
+from barloom.sources.scratch import checkpoint, work_folder
 from barloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+SHORT_TERM = Lookbacks(
+    rsi=7,
+    roc=(10, 60, 120),
+    bollinger_width=3,
+    atr=10,
+    stochastic=21,
+    stochastic_smoothing=5,
+    price_range=126,
+    ema=(8, 12, 21, 26),
+    macd_fast=8,
+    macd_slow=21,
+    macd_signal=5,
+)
+_COMPARED = ("sma_200", "rsi_7", "roc_10", "bb_upper", "bb_lower", "atr_10", "stoch_k", "stoch_d", "hi_126", "lo_126")
+
+NEWEST_ROW_OF_EACH_VIEW = " UNION ALL ".join(
+    f"""SELECT :stage AS stage, '{view}' AS view_name, symbol, count(*) AS n_bars,
+               CAST(max({time}) AS TIMESTAMP_NTZ) AS last_bar,
+               max_by({price}, {time}) AS last_price, max_by({average}, {time}) AS last_average
+        FROM {view} GROUP BY symbol"""
+    for view, time, price, average in (
+        (views.DAILY_VIEW, "date", "adj_close", "sma_20"),
+        (views.EMA_VIEW, "date", "adj_close", "ema_12"),
+        (views.HOURLY_VIEW, "ts", "close", "sma_20"),
+    )
+)
+
 
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store and its load outcomes. The indicator views that exist are logged."""
-    log.info("indicator views in this session: %s", ", ".join(published_views(spark)) or "none")
+    log.info("indicator views in this session: %s", ", ".join(views.published_views(spark)) or "none")
     return status.sizes(partial(read_table, spark, data_dir))
 
 
@@ -33,3 +65,32 @@ def first_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFr
 def nightly_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the nightly routine on a copy of the store, and return the matches with the new ones marked."""
     return routines.nightly(working_copy(spark, data_dir, *schemas.STORE), data_dir, as_of)
+
+
+def live_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each symbol's newest row in views that were published once, before and after another job's top-ups."""
+    store = working_copy(spark, data_dir, *schemas.STORE)
+    views.publish_store(store, views.ALL_VIEWS)
+    before = checkpoint(spark.sql(NEWEST_ROW_OF_EACH_VIEW, {"stage": "before"}))
+    for interval in INTERVALS:
+        loads.refresh(Store(spark, store.path), loads.Landing.read(spark, data_dir, interval), as_of)
+    return before.union(spark.sql(NEWEST_ROW_OF_EACH_VIEW, {"stage": "after"}))
+
+
+def indicator_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save short-term settings with a copy of the store, and show that SQL, charts and the stored table follow."""
+    store = working_copy(spark, data_dir, DAILY.table)
+    IndicatorTable(store).update()
+    routines.change_lookbacks(store, SHORT_TERM)
+
+    table = IndicatorTable(Store(spark, store.path))
+    table.update()
+    charts = ChartBatch(read_table(spark, data_dir, "chart_requests"), daily_bars(spark, store.path))
+    answers = {
+        "sql": views.run_sql(spark, store.path, f"FROM {views.DAILY_VIEW} JOIN {views.EMA_VIEW} USING (symbol, date)"),
+        "chart": charts.series(saved_lookbacks(spark, store.path)).dropDuplicates(DAILY.key),
+        "table": table.read().selectExpr("*", "double(NULL) AS macd", "double(NULL) AS macd_signal"),
+    }
+    columns = (*DAILY.key, *_COMPARED, "macd", "macd_signal")
+    labelled = (rows.selectExpr(f"'{command}' AS command", *columns) for command, rows in answers.items())
+    return reduce(DataFrame.union, labelled)

@@ -5,16 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.indicators import views
 from barloom.indicators.formulas import ON_DAILY
-from barloom.indicators.sets import STANDARD
+from barloom.indicators.sets import STANDARD, daily_indicators
 from barloom.indicators.signals import RSI_BOUNDS
 from barloom.operators.calendar import newest_day
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.series import BY_DATE
 
 OVERSOLD_IN_UPTREND = """
 SELECT symbol, adj_close, rsi_14, sma_200
-FROM v_indicators_daily
+FROM {indicators}
 WHERE date = :day AND rsi_14 < :max_rsi AND above_sma_200
 """
 
@@ -22,12 +22,13 @@ WHERE date = :day AND rsi_14 < :max_rsi AND above_sma_200
 def screen(bars: DataFrame, max_rsi: float = RSI_BOUNDS[0]) -> DataFrame:
     """The symbols below ``max_rsi`` and above their 200-bar average on the newest date, lowest RSI first.
 
-    It publishes ``v_indicators_daily`` and answers from that view. A few weeks of bars rule out most
-    symbols, so the view is computed only for the others.
+    It is SQL over the daily indicator view. A few weeks of bars rule out most symbols, so it gets a private
+    copy of that view for only the others, and the session's own views stay as they are.
     """
     day = newest_day(bars) or date(1970, 1, 1)
-    with views.narrowed(views.DAILY_VIEW, bars, _may_be_oversold(bars, day, max_rsi)):
-        found = bars.sparkSession.sql(OVERSOLD_IN_UPTREND, {"day": day, "max_rsi": max_rsi})
+    shortlist = bars.join(broadcast_if_small(_may_be_oversold(bars, day, max_rsi)), "symbol", "left_semi")
+    arguments = {"day": day, "max_rsi": max_rsi}
+    found = bars.sparkSession.sql(OVERSOLD_IN_UPTREND, arguments, indicators=daily_indicators(shortlist))
     # A sort samples its input first; behind a shuffle that reads the few matches, not the view again.
     return found.hint("rebalance").orderBy("rsi_14", "symbol")
 

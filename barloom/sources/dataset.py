@@ -12,7 +12,7 @@ from barloom.sources.scratch import work_folder
 from barloom.sources.store import Layout, Store
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, for_lookups: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
     A store table that has no ``<name>.parquet`` is taken from the store in ``data_dir``, where an
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     absent input, and an absent folder, is an error.
     """
     if name in schemas.STORE and _lacks(spark, data_dir, name):
-        return Store(spark, data_dir).read(name)
+        return Store(spark, data_dir).read(name, for_lookups)
     if name == "fetch_failures" and _lacks(spark, data_dir, name):
         return schemas.empty(spark, schemas.INPUTS[name])
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

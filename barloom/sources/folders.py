@@ -1,7 +1,8 @@
 """The few file-system calls that the library needs, on any file system that Spark can read."""
 
+import os
 import uuid
-from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The name under which ordinary file calls reach ``path``; None if only Spark's readers do."""
     system, location = _locate(spark, path)
@@ -31,10 +38,31 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def mean_file_size(spark: SparkSession, paths: Iterable[str]) -> float:
-    """The bytes per file in the given folders; 0 without files."""
-    summaries = [system.getContentSummary(location) for system, location in (_locate(spark, path) for path in paths)]
-    return sum(part.getLength() for part in summaries) / max(sum(part.getFileCount() for part in summaries), 1)
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_exclusively(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with all of its ``text`` at once. Returns False if one is there already.
+
+    The text goes to a draft first. A cluster file system refuses to rename that onto an existing file.
+    A mounted one would not, so there the draft is linked instead.
+    """
+    draft_path = f"{path}.{uuid.uuid4().hex}.draft"
+    system, draft = _locate(spark, draft_path)
+    with closing(system.create(draft, False)) as file:
+        file.write(bytearray(text.encode()))
+    try:
+        if mounted := mounted_path(spark, path):
+            os.link(mounted_path(spark, draft_path), mounted)
+            return True
+        return system.rename(draft, _locate(spark, path)[1])
+    except FileExistsError:
+        return False
+    finally:
+        system.delete(draft, False)
 
 
 def create_temporary(spark: SparkSession, parent: str, label: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,10 @@ def symbol_bucket(buckets: int) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """How the bar tables are partitioned, which is how much an upsert rewrites.
+    """How the bar tables are partitioned, which is how much a lookup opens and a compaction rewrites.
 
-    A nightly top-up rewrites the newest period, and a correction of an old bar rewrites one bucket
-    of symbols in that bar's period. The default suits gigabytes; for terabytes, choose shorter
-    periods and enough buckets to keep a partition at some tens of gigabytes.
+    The default suits gigabytes; for terabytes, choose shorter periods and enough buckets of symbols
+    to keep a partition at some tens of gigabytes.
     """
 
     daily_period: str = "year"
@@ -89,9 +89,23 @@ class Store:
     def bars(self, interval: Interval) -> Table:
         return self.tables[interval.table]
 
-    def read(self, name: str) -> DataFrame:
-        """One of the four tables as it is now; later writes do not change the returned frame."""
-        return self.tables[name].read().selectExpr(*schemas.STORE[name].names)
+    def read(self, name: str, for_lookups: bool = False) -> DataFrame:
+        """One of the four tables as it is now; later writes do not change the returned frame.
+
+        With ``for_lookups``, a filter on one symbol opens only the files of its bucket, at the price of
+        a test of each row when there is no such filter.
+        """
+        file_test = None
+        if for_lookups and self.layout.buckets > 1 and name in (interval.table for interval in INTERVALS):
+            file_test = f"instr(_metadata.file_path, concat('_', {symbol_bucket(self.layout.buckets)}, '/part-')) > 0"
+        return self.tables[name].read(file_test=file_test).selectExpr(*schemas.STORE[name].names)
+
+    def read_since(self, interval: Interval, day: date) -> DataFrame:
+        """The bars of the period that ``day`` falls in, and of the later ones. Older files are not even listed."""
+        table = self.bars(interval)
+        starts = {part: date.fromisoformat(part.partition("_")[0]) for part in table.partitions()}
+        first = max((start for start in starts.values() if start <= day), default=date.min)
+        return table.read([part for part, start in starts.items() if start >= first]).drop("seq")
 
     def read_symbol(self, interval: Interval, symbol: str) -> DataFrame:
         """One symbol's bars. The files of other buckets are neither listed nor opened."""

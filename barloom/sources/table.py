@@ -1,48 +1,74 @@
-"""A keyed Parquet table with upserts.
+"""A keyed Parquet table with upserts that cost about as much as their batch.
 
 Parquet has no MERGE, and a job that overwrites its own input loses rows if it stops halfway. So a
-write never touches existing files. It puts the partitions that it changes into a new folder and
-marks the folder complete; readers take each partition from the newest complete folder::
+write never touches existing files. It fills a new folder, and then claims the next number in the
+table's journal, which makes it visible all at once::
 
-    ohlcv_daily/00000001-5be1a0c4-full/part=2024-01-01/   current
-    ohlcv_daily/00000001-5be1a0c4-full/part=2025-01-01/   superseded
-    ohlcv_daily/00000002-93d07f2e-some/part=2025-01-01/   current
+    ohlcv_daily/00000001-5be1a0c4-full/part=2024-01-01/    base
+    ohlcv_daily/00000001-5be1a0c4-full/part=2025-01-01/    superseded
+    ohlcv_daily/00000002-93d07f2e-some/part=2025-01-01/    base
+    ohlcv_daily/00000003-07c3d911-delta/part=2024-01-01/   a few rows that override their base
 
 A stopped write is invisible, and a DataFrame keeps showing the table as it was when it was read.
 A partition has one writer at a time. Nothing is deleted here; see ``Table.superseded``.
 """
 
+import json
 import uuid
-from collections import ChainMap
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.sources import folders
+from barloom.operators import joins
+from barloom.sources import changes, folders
+from barloom.sources.journal import Journal
 from barloom.sources.schemas import conform, empty
 from barloom.sources.scratch import cached
 
-# Up to this many incoming rows, broadcasting their keys is cheaper than shuffling the stored rows.
-SMALL_UPSERT_ROWS = 200_000
-# Each such upsert adds a small file. Once files average less than this, a shuffle packs them anew.
-SMALL_FILE_BYTES = 4 * 2**20
+# An upsert rewrites its partitions only once their deltas, its own included, are this share of their bases.
+REWRITE_SHARE = 0.25
+# A partition's deltas are merged into one before there are more than this.
+MAX_DELTAS = 16
 
-_COMPLETE = "_COMPLETE"
 _PART, _ONLY_PART = "part", "all"
-_FULL, _SOME = "full", "some"
+_FULL, _SOME, _DELTA, _MERGED = "full", "some", "delta", "merged"
+# How many of a partition's earlier layers each kind of write leaves in use.
+_LAYERS_KEPT = {_FULL: 0, _SOME: 0, _MERGED: 1, _DELTA: None}
 
 
 class ConcurrentWrite(RuntimeError):
     """Two jobs wrote to the same partition at once, and one of them gave way."""
 
 
+class _Commit(NamedTuple):
+    """A write's folder, and its partitions. For a delta, ``rows`` has an upper bound on each one's rows."""
+
+    folder: str
+    rows: dict[str, int]
+
+    @property
+    def kind(self) -> str:
+        return self.folder.rpartition("-")[2]
+
+
+class _Layer(NamedTuple):
+    path: str
+    rows: int
+
+
+# For each partition, its base and then its deltas, oldest first.
+_Layers = dict[str, list[_Layer]]
+
+
 class Table:
     """Rows that are unique by ``key``.
 
     ``partition`` is a SQL expression over the key with a small, bounded set of values, such as the
-    year of a date. An upsert rewrites only the partitions that its rows fall in.
+    year of a date.
     """
 
     def __init__(
@@ -53,27 +79,30 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.partition = partition
-        self._watchers: dict[str, Callable[[], object]] = {}
-        self._complete: dict[str, dict[str, str]] = {}
+        self._journal = Journal(spark, f"{path}/_commits")
 
     def last_write(self) -> str:
-        """The name of the newest complete write, or "" for an absent table. Later writes sort after it."""
-        return next((write for write, _ in self._live_writes()), "")
+        """The name of the newest complete write, or "" for an absent table."""
+        return next((commit.folder for commit in self._commits()), "")
 
     def exists(self) -> bool:
-        return bool(self.last_write())
+        return self._journal.version() > 0
+
+    def read(self, partitions: Collection[str] | None = None, file_test: str | None = None) -> DataFrame:
+        """The current rows, of all or some partitions. An absent table is empty, an absent column null.
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. An absent table is empty, an absent column null."""
-        return self._scan(self._folders(partitions))
+        ``file_test`` is SQL that holds for every row and ties its key to ``_metadata.file_path``. When a
+        query then fixes the key, Spark opens only the files that pass.
+        """
+        return self._scan(self._layers(partitions), file_test)
 
     def partitions(self, written_after: str = "") -> list[str]:
         """The partitions that hold rows, as text; optionally only those changed since a ``last_write``."""
-        return sorted(part for part, path in self._current().items() if path.split("/")[-2] > written_after)
+        return sorted({part for commit in self._commits_after(written_after) for part in commit.rows})
 
     def replaced_after(self, write: str) -> bool:
         """Whether rows may have vanished since a ``last_write``, which upserts alone never cause."""
-        return any(later > write and later.endswith(_FULL) for later, _ in self._live_writes())
+        return any(commit.kind == _FULL for commit in self._commits_after(write))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, each with its number of them."""
@@ -83,12 +112,12 @@ class Table:
         """Create the table empty unless it exists."""
         if not self.exists():
             folder = self._next_folder(_FULL)
-            empty(self.spark, self.schema).write.parquet(folder)
-            self._publish(folder)
+            empty(self.spark, self.schema).write.parquet(f"{self.path}/{folder}")
+            self._journal.claim(1, json.dumps(_Commit(folder, {})))
 
     def add_missing_columns(self) -> None:
         """Rewrite the table if its files predate a declared column, which is then null in all rows."""
-        paths = self._current().values()
+        paths = (layers[0].path for layers in self._layers().values())
         if any(set(self.schema.names) - set(self.spark.read.parquet(path).columns) for path in paths):
             self.replace(self.read())
 
@@ -97,38 +126,44 @@ class Table:
 
         Without the ``shuffle``, every task leaves a file in each partition that it has rows for.
         """
-        placed = self._placed(rows)
-        self._publish(self._write(self._gathered(placed) if shuffle else placed, _FULL))
+        basis, placed = self._layers(), self._placed(rows)
+        self._commit(self._write(self._gathered(placed) if shuffle else placed, _FULL), basis)
 
     def upsert(self, rows: DataFrame, prefer: Column | None = None) -> set[str]:
         """Insert ``rows``, unique by key, or replace the stored row whole, with nulls too.
 
         With ``prefer``, a sort order, a stored row stays if it sorts before the incoming one.
-        Returns the partitions that were rewritten. If another job has rewritten one of them in the
+        Returns the partitions that the rows fall in. If another job has written to one of them in the
         meantime, this raises ``ConcurrentWrite`` and changes nothing.
         """
         with cached(rows):
             touched = self.partitions_of(rows)
             if not touched:
                 return set()
-            basis = self._folders(touched)
-            merged = self._merged(basis, self._placed(rows), sum(touched.values()), prefer)
-            folder = self._write(merged, _SOME if self.partition else _FULL)
-        if self._folders(touched) != basis:
-            raise ConcurrentWrite(f"another job wrote to {self.path} during this upsert; run it again")
-        self._publish(folder)
+            basis, incoming, count = self._layers(touched), self._placed(rows), sum(touched.values())
+            if not basis or count + _delta_rows(basis.values()) >= REWRITE_SHARE * self._bases(basis.values()).count():
+                self._commit(self._rewrite(basis, incoming, prefer), basis, touched)
+            else:
+                if prefer is not None:
+                    incoming = self._unbeaten(incoming, count, self._scan(basis), prefer)
+                self._add_delta(basis, incoming, touched)
         return set(touched)
 
-    def watch(self, name: str, action: Callable[[], object]) -> None:
-        """Run ``action`` after each write through this object. It replaces an action of the same name."""
-        self._watchers[name] = action
+    def compact(self) -> list[str]:
+        """Fold the deltas into their partitions, which changes no row. Returns those partitions."""
+        basis = {part: layers for part, layers in self._layers().items() if len(layers) > 1}
+        if basis:
+            folder = self._write(self._ranged(self._placed(self._scan(basis))), _SOME)
+            self._commit(folder, basis, dict.fromkeys(basis, 0))
+        return sorted(basis)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove between loads."""
-        live, current, last_write = dict(self._live_writes()), set(self._current().values()), self.last_write()
+        live, last_write = {commit.folder: commit for commit in self._commits()}, self.last_write()
+        current = {layer.path for layers in self._layers().values() for layer in layers}
         stale = []
         for write in self._writes():
-            parts = set(live.get(write, {}).values())
+            parts = {self._folder_of(write, part) for part in live[write].rows} if write in live else set()
             if parts & current or (write in live and write.endswith(_FULL)):
                 stale += sorted(parts - current)
             elif write < last_write:
@@ -149,69 +184,118 @@ class Table:
         """Even tasks however large one partition is, and files whose key ranges a one-symbol query can skip."""
         return placed.repartitionByRange(_PART, *self.key) if self.partition else placed
 
-    def _merged(self, basis: list[str], incoming: DataFrame, count: int, prefer: Column | None) -> DataFrame:
-        """The rows of the ``basis`` folders with ``count`` incoming ones, in at most one shuffle of the former."""
-        if not basis:
-            return self._ranged(incoming)
-        stored = self._placed(self._scan(basis))
-        if count <= SMALL_UPSERT_ROWS and folders.mean_file_size(self.spark, basis) >= SMALL_FILE_BYTES:
-            return self._patched(stored, incoming, prefer)
-        return self._winners(self._ranged(_stacked(stored, incoming)), prefer)
-
-    def _patched(self, stored: DataFrame, incoming: DataFrame, prefer: Column | None) -> DataFrame:
-        """The plan for a small upsert: its keys are broadcast, and the other rows are copied unshuffled."""
-        keys = F.broadcast(incoming.select(*self.key))
-        if prefer is not None:
-            incoming = self._winners(_stacked(stored.join(keys, self.key, "left_semi"), incoming), prefer)
-        return self._gathered(incoming).unionByName(stored.join(keys, self.key, "left_anti"))
-
-    def _winners(self, stacked: DataFrame, prefer: Column | None) -> DataFrame:
-        precedence = ["_stored"] if prefer is None else [prefer, "_stored"]
-        rank = F.row_number().over(Window.partitionBy(_PART, *self.key).orderBy(*precedence))
-        return stacked.withColumn("_rank", rank).where("_rank = 1").drop("_stored", "_rank")
-
-    def _write(self, placed: DataFrame, extent: str) -> str:
-        """Write a new folder, which no reader sees until it is published."""
-        folder = self._next_folder(extent)
-        placed.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(folder)
+    def _rewrite(self, basis: _Layers, incoming: DataFrame, prefer: Column | None) -> str:
+        """Write the rows of the ``basis`` together with the incoming ones, in one shuffle."""
+        merged = self._ranged(incoming)
+        if basis:
+            merged = self._first(self._ranged(_stacked(self._placed(self._scan(basis)), incoming)), prefer, "_stored")
+        return self._write(merged.drop("_stored"), _SOME if self.partition else _FULL)
+
+    def _unbeaten(self, incoming: DataFrame, count: int, stored: DataFrame, prefer: Column) -> DataFrame:
+        """The incoming rows that no stored row is preferred to. Only the keys and the preference are read."""
+        rivals = self._placed(stored.join(_broadcast_within(incoming.select(*self.key), count), self.key, "left_semi"))
+        staying = self._first(_stacked(rivals, incoming), prefer, "_stored").where("_stored").select(*self.key)
+        return incoming.join(_broadcast_within(staying, count), self.key, "left_anti")
+
+    def _add_delta(self, basis: _Layers, incoming: DataFrame, touched: dict[str, int]) -> None:
+        kind = _DELTA
+        if max(map(len, basis.values())) > MAX_DELTAS:
+            earlier = self._placed(self._newest_deltas(list(basis.values())))
+            kind, incoming = _MERGED, self._first(_stacked(earlier, incoming), "_stored").drop("_stored")
+            touched = {part: count + _delta_rows([basis.get(part, [])]) for part, count in touched.items()}
+        self._commit(self._write(self._gathered(incoming), kind), basis, touched)
+
+    def _first(self, rows: DataFrame, *order: Column | str | None) -> DataFrame:
+        """For each key, the row that comes first in ``order``."""
+        same_key = Window.partitionBy(*[_PART] * (_PART in rows.columns), *self.key)
+        rank = F.row_number().over(same_key.orderBy(*(column for column in order if column is not None)))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def _write(self, placed: DataFrame, kind: str) -> str:
+        """Write a new folder, which no reader sees until it is committed."""
+        folder = self._next_folder(kind)
+        placed.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _publish(self, folder: str) -> None:
-        folders.touch(self.spark, f"{folder}/{_COMPLETE}")
-        for action in self._watchers.values():
-            action()
+    def _commit(self, folder: str, basis: _Layers, touched: Mapping[str, int] | None = None) -> None:
+        """Publish a folder, provided that the ``touched`` partitions, or all, are still as in ``basis``.
+
+        The check holds for one version of the journal and the claim is for the next, so no other write can
+        come between them.
+        """
+        names = folders.children(self.spark, f"{self.path}/{folder}")
+        parts = (name.partition("=")[2] for name in names if "=" in name)
+        entry = json.dumps(_Commit(folder, {part: touched[part] if touched else 0 for part in parts}))
+        while True:
+            version = self._journal.version()
+            if self._layers(touched, version) != basis:
+                raise ConcurrentWrite(f"another job wrote to {self.path} during this write; run it again")
+            if self._journal.claim(version + 1, entry):
+                return changes.announce(self.spark, self.path)
 
     def _writes(self) -> list[str]:
-        return [name for name in folders.children(self.spark, self.path) if name.endswith((_FULL, _SOME))]
+        """All folders that were written or begun."""
+        return [name for name in folders.children(self.spark, self.path) if name.endswith(tuple(_LAYERS_KEPT))]
 
-    def _next_folder(self, extent: str) -> str:
+    def _next_folder(self, kind: str) -> str:
         last = max((int(write.partition("-")[0]) for write in self._writes()), default=0)
-        return f"{self.path}/{last + 1:08d}-{uuid.uuid4().hex[:8]}-{extent}"
-
-    def _live_writes(self) -> Iterator[tuple[str, dict[str, str]]]:
-        """The complete writes with their partitions' folders, from the newest back to the last full one."""
-        for write in reversed(self._writes()):
-            if write not in self._complete:
-                names = folders.children(self.spark, f"{self.path}/{write}")
-                if _COMPLETE not in names:
-                    continue
-                self._complete[write] = {
-                    name.partition("=")[2]: f"{self.path}/{write}/{name}" for name in names if "=" in name
-                }
-            yield write, self._complete[write]
-            if write.endswith(_FULL):
-                return
-
-    def _current(self) -> dict[str, str]:
-        """The folder that holds each partition now."""
-        return dict(ChainMap(*(partitions for _, partitions in self._live_writes())))
-
-    def _folders(self, partitions: Collection[str] | None) -> list[str]:
-        current = self._current()
-        return [current[part] for part in sorted(current if partitions is None else current.keys() & partitions)]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
+        return f"{last + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
+
+    def _folder_of(self, write: str, part: str) -> str:
+        return f"{self.path}/{write}/{_PART}={part}"
+
+    def _commits(self, version: int | None = None) -> list[_Commit]:
+        """The commits from the newest, or from ``version``, back to the last full one."""
+        commits = []
+        for number in range(self._journal.version() if version is None else version, 0, -1):
+            commits.append(_Commit(*json.loads(self._journal.entry(number))))
+            if commits[-1].kind == _FULL:
+                break
+        return commits
+
+    def _commits_after(self, write: str) -> Iterable[_Commit]:
+        return takewhile(lambda commit: commit.folder != write, self._commits())
+
+    def _layers(self, partitions: Collection[str] | None = None, version: int | None = None) -> _Layers:
+        layers: _Layers = {}
+        for commit in reversed(self._commits(version)):
+            for part in commit.rows.keys() if partitions is None else commit.rows.keys() & partitions:
+                added = _Layer(self._folder_of(commit.folder, part), commit.rows[part])
+                layers[part] = [*layers.get(part, [])[: _LAYERS_KEPT[commit.kind]], added]
+        return dict(sorted(layers.items()))
+
+    def _scan(self, layers: _Layers, file_test: str | None = None) -> DataFrame:
+        """Bases are never shuffled for their deltas, as long as the journal shows those to be few."""
+        plain = self._bases([stack for stack in layers.values() if len(stack) == 1], file_test)
+        if not (patched := [stack for stack in layers.values() if len(stack) > 1]):
+            return plain
+        newer = self._newest_deltas(patched, file_test)
+        overridden = _broadcast_within(newer.select(*self.key), _delta_rows(patched))
+        return plain.unionByName(self._bases(patched, file_test).join(overridden, self.key, "left_anti")).union(newer)
+
+    def _bases(self, stacks: Iterable[list[_Layer]], file_test: str | None = None) -> DataFrame:
+        return self._files([stack[0].path for stack in stacks], file_test)
+
+    def _newest_deltas(self, stacks: list[list[_Layer]], file_test: str | None = None) -> DataFrame:
+        """One row per key. A partition's later writes have larger folder names."""
+        rows = self._files([delta.path for stack in stacks for delta in stack[1:]], file_test)
+        if max(map(len, stacks)) == 2:
+            return rows
+        return self._first(rows.selectExpr("*", "_metadata.file_path AS _file"), F.desc("_file")).drop("_file")
+
+    def _files(self, paths: list[str], file_test: str | None) -> DataFrame:
+        if not paths:
+            return empty(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.where(file_test) if file_test else rows
+
+
+def _delta_rows(stacks: Iterable[list[_Layer]]) -> int:
+    return sum(delta.rows for stack in stacks for delta in stack[1:])
+
+
+def _broadcast_within(keys: DataFrame, most_rows: int) -> DataFrame:
+    return F.broadcast(keys) if most_rows <= joins.BROADCAST_ROWS else keys
 
 
 def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:

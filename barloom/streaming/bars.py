@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.market_time import wall_clock
-from barloom.indicators.latest import LATEST_INDICATORS, latest_indicators
+from barloom.indicators.latest import ANCHORED_INDICATORS, anchored_indicators, continue_from_anchors
 from barloom.loading import feeds
 from barloom.loading.worklist import active
-from barloom.operators.joins import broadcast_if_small
 from barloom.research.rollups import sessions
 from barloom.settings import DAILY, HOURLY, Interval, market_now
 from barloom.sources import schemas
@@ -65,24 +64,24 @@ def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | N
 
 
 def latest_indicators_table(store: Store) -> Table:
-    return store.table("latest_indicators", LATEST_INDICATORS, ["symbol"])
+    return store.table("latest_indicators", ANCHORED_INDICATORS, ["symbol"])
 
 
 def track_indicators(store: Store, feed: DataFrame, as_of: date | None = None) -> StreamJob:
     """Merge daily bars into the stored history and keep ``latest_indicators`` current.
 
-    The table starts from the stored history. A correction of any old bar can change on-balance
-    volume, so the symbols of a batch, and only they, are recomputed from their merged history.
+    The table starts from the stored history. A batch recomputes only its own symbols, from their last
+    350 bars or so. It goes further back only for a correction that is older, which on-balance volume feels.
     """
     table = latest_indicators_table(store)
     if not table.exists():
-        table.replace(latest_indicators(store.read(DAILY.table)))
+        table.replace(anchored_indicators(store.read(DAILY.table)))
 
     def apply(batch: DataFrame) -> None:
         with cached(feeds.current_bars(feeds.not_in_future(batch, DAILY, as_of), DAILY)) as bars:
             _upsert_by_seq(store.bars(DAILY), bars)
-            touched = broadcast_if_small(bars.select("symbol").distinct())
-        table.upsert(latest_indicators(store.read(DAILY.table).join(touched, "symbol", "left_semi")))
+            changed = bars.groupBy("symbol").agg(F.min("date").alias("since"))
+            table.upsert(continue_from_anchors(store, table.read(), changed))
 
     return StreamJob(feed, apply)
 
@@ -101,10 +100,10 @@ def build_sessions(store: Store, feed: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         with cached(feeds.current_bars(batch, HOURLY)) as bars:
-            rewritten = _upsert_by_seq(hourly, bars)
+            partitions = _upsert_by_seq(hourly, bars)
             day = "CAST(ts AS DATE) AS day"
             touched = bars.selectExpr("symbol", day).distinct()
-            stored = hourly.read(rewritten).selectExpr("*", day)
+            stored = hourly.read(partitions).selectExpr("*", day)
             rolled_up.upsert(sessions(stored.join(touched, ["symbol", "day"], "left_semi")))
 
     return StreamJob(feed, apply)

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.indicators.latest import LATEST_INDICATORS
 from barloom.settings import AS_OF, DAILY, HOURLY, Interval
 from barloom.sources.dataset import daily_bars, read_table, working_copy
 from barloom.streaming import bars, listings, monitors
@@ -39,7 +40,7 @@ def indicator_stream(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     """Each symbol's latest indicators, kept current while new and corrected bars stream in."""
     store = working_copy(spark, data_dir, DAILY.table)
     replay(partial(bars.track_indicators, store, as_of=as_of), _feeds(spark, data_dir, DAILY))
-    return bars.latest_indicators_table(store).read()
+    return bars.latest_indicators_table(store).read().select(*LATEST_INDICATORS.names)
 
 
 def session_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,32 @@ def test_a_ready_made_query_runs_on_a_store(spark, folders, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "types"))) == [("OLD", "stock", False), ("YOUNG", "stock", False)]
 
 
+def test_what_a_query_writes_goes_where_it_is_told(spark, folders, tmp_path):
+    cli.main(["query", folders[1], "universe_history", "--keep-in", str(tmp_path / "history")])
+    assert tuples(spark.read.parquet(str(tmp_path / "history")), "symbol") == [("OLD",), ("YOUNG",)]
+    with pytest.raises(SystemExit, match="writes nothing"):
+        cli.main(["query", folders[0], "market_breadth", "--keep-in", str(tmp_path / "unused")])
+
+
+def test_saved_settings_reach_every_command(folders, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    cli.main(["init", store, "--import-from", folders[0]])
+    cli.main(["update-indicators", store])
+    cli.main(["settings", store, "--rsi", "7", "--roc", "10,60"])
+    written = set(Path(store).rglob("*"))
+    cli.main(["settings", store, "--rsi", "7"])
+    cli.main(["compact", store])
+    assert set(Path(store).rglob("*")) == written
+
+    capsys.readouterr()
+    for command, *arguments in (["sql", "FROM v_indicators_daily"], ["sql", "FROM indicators_daily"], ["chart", "old"]):
+        cli.main([command, store, *arguments, "--rows", "1"])
+        printed = capsys.readouterr().out
+        assert "rsi_7" in printed and "roc_10" in printed and "100.0" in printed and "rsi_14" not in printed
+    cli.main(["status", store])
+    assert "rsi=7" in capsys.readouterr().out
+
+
 def test_doubtful_requests_end_with_a_reason(folders):
     store, landing = folders
     with pytest.raises(SystemExit, match="NOBODY has no daily bars"):

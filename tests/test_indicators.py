@@ -1,6 +1,7 @@
 """Indicator values on worked examples, their invariants, their plans, and the views and table over them."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from barloom.indicators.materialized import IndicatorTable
 from barloom.indicators.sets import Lookbacks, daily_indicators, exponential_averages, hourly_indicators
 from barloom.operators import slicing
 from barloom.quality.audits import broken_rules
+from barloom.screens.queries import oversold_screen, sql_over_views
 from barloom.settings import DAILY, HOURLY
 from barloom.sources.store import Layout, Store
 from tests.support import (
@@ -22,9 +24,11 @@ from tests.support import (
     daily_series,
     plan_of,
     random_walk,
+    security,
     table,
     tuples,
     weekdays,
+    write_dataset,
 )
 
 
@@ -145,12 +149,41 @@ def test_views_follow_the_store_and_are_replaced_when_published_again(spark, sto
     assert views.published_views(spark.newSession()) == []
 
 
+def test_a_view_follows_a_load_through_another_store_and_outlives_a_screen(spark, store):
+    store.bars(DAILY).replace(table(spark, DAILY.table, daily_series("A", [1, 2])))
+    queries.indicators_daily(spark, store.path, Lookbacks(rsi=7))
+    oversold_screen(spark, store.path)
+    Store(spark, f"file:{store.path}/").bars(DAILY).upsert(table(spark, DAILY.table, daily_series("B", [5])))
+    assert tuples(spark.sql("SELECT symbol, rsi_7 FROM v_indicators_daily")) == [("A", 100), ("A", 100), ("B", 100)]
+
+
+def test_a_lookup_opens_one_bucket_and_runs_in_one_task(spark, tmp_path):
+    session = spark.newSession()
+    store = Store(session, str(tmp_path), Layout(buckets=4))
+    store.bars(DAILY).replace(table(session, DAILY.table, [daily_series(symbol, [1])[0] for symbol in "ABCDEFGH"]))
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    views.publish_store(store)
+    # Deliberate corruption: a query that opened another bucket's file would fail.
+    for other in set(store.read(DAILY.table).inputFiles()) - set(store.read_symbol(DAILY, "B").inputFiles()):
+        Path(other.removeprefix("file:")).write_text("not Parquet")
+    for view in (views.DAILY_VIEW, views.EMA_VIEW):
+        found = session.sql(f"SELECT * FROM {view} WHERE symbol = 'B'")
+        assert tuples(found, "symbol", "adj_close") == [("B", 1)]
+        assert found.rdd.getNumPartitions() == 1
+
+
+def test_sql_over_both_views_shuffles_the_bars_once(spark, tmp_path):
+    folder = write_dataset(tmp_path, ohlcv_daily=daily_series("A", [1, 2]), securities=[security("A")])
+    result = sql_over_views(spark, folder)
+    assert len(result.collect()) == 1 and count_nodes(result, "ReusedExchange") == 1
+
+
 def test_one_symbol_can_be_asked_for(spark):
     bars = table(spark, DAILY.table, daily_series("A", random_walk(900, seed=4)) + daily_series("B", [1]))
     whole = daily_indicators(bars).join(exponential_averages(bars), [*DAILY.key, "adj_close"]).where("symbol = 'A'")
     history = charts.symbol_history(bars, "a", end=date(2025, 1, 31), years=1).toArrow()
     in_range = whole.where(F.col("date").between(date(2024, 2, 1), date(2025, 1, 31)))
-    assert_same_rows(history, in_range.select(*charts.COLUMNS).toArrow())
+    assert_same_rows(history, in_range.select(*charts.columns()).toArrow())
     assert history == history.sort_by("date")
 
 

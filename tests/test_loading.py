@@ -10,7 +10,7 @@ from barloom.loading.frames import load_frames
 from barloom.loading.loads import Landing, Totals
 from barloom.quality import adjustments, gaps, quarantine
 from barloom.settings import DAILY
-from barloom.sources import schemas
+from barloom.sources import changes, schemas
 from barloom.sources.store import Layout, Store
 from tests import awkward
 from tests.support import FETCHED, daily_series, delivery, security, table, tuples, weekdays
@@ -62,9 +62,10 @@ def test_a_staged_backfill_keeps_its_finished_stages(spark, tmp_path):
     landing = landed(spark, [delivery(seq, symbol, TODAY, 1.0) for seq, symbol in enumerate(symbols)])
 
     def die():
+        changes.unwatch("outage")
         raise ConnectionError("made-up outage")
 
-    store.load_log.watch("outage", die)
+    changes.watch(spark, store.load_log.path, "outage", die)
     with pytest.raises(ConnectionError):
         loads.backfill(store, landing, TODAY, stages=2)
     restarted = Store(spark, store.path)

@@ -1,5 +1,6 @@
 """Keyed tables, the store and the scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +13,10 @@ from barloom.plans import routines, status
 from barloom.settings import DAILY
 from barloom.sources import schemas, scratch
 from barloom.sources.dataset import read_table
+from barloom.sources.journal import Journal
 from barloom.sources.store import Layout, Store
 from barloom.sources.table import ConcurrentWrite
-from tests.support import daily_series, security, table, tuples
+from tests.support import count_nodes, daily_series, security, table, tuples, weekdays
 
 OLD, NEW = date(2023, 5, 1), date(2025, 3, 10)
 
@@ -72,21 +74,68 @@ def test_a_preferred_stored_row_stays(spark, store):
     assert tuples(daily.read(), "close") == [(5,)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["large", "small"])
+@pytest.mark.parametrize("rewrite_share", [0, 100], ids=["large", "small"])
 @pytest.mark.parametrize(("by_seq", "closes"), [(False, [1, 2, 2, 2]), (True, [1, 2, 1, 2])])
-def test_small_and_large_upserts_store_the_same_rows(spark, store, monkeypatch, broadcast_rows, by_seq, closes):
+def test_small_and_large_upserts_store_the_same_rows(spark, store, monkeypatch, rewrite_share, by_seq, closes):
     def delivered(close: int, **seqs: int):
         rows = [(symbol, NEW, close, seq) for symbol, seq in seqs.items()]
         return spark.createDataFrame(rows, "symbol string, date date, close int, seq long")
 
-    monkeypatch.setattr("barloom.sources.table.SMALL_UPSERT_ROWS", broadcast_rows)
-    monkeypatch.setattr("barloom.sources.table.SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("barloom.sources.table.REWRITE_SHARE", rewrite_share)
     daily = store.bars(DAILY)
     daily.upsert(delivered(1, A=5, B=5, C=5))
     assert daily.upsert(delivered(2, B=6, C=4, D=1), F.desc("seq") if by_seq else None) == {"2025-01-01"}
     assert tuples(daily.read(), "symbol", "close") == list(zip("ABCD", closes))
 
 
+def test_a_correction_per_year_writes_only_those_rows_and_compaction_changes_nothing(spark, store):
+    days, daily = weekdays(2600), store.bars(DAILY)
+    daily.replace(bars(spark, "A", dict.fromkeys(days, 1)))
+    daily.upsert(bars(spark, "A", dict.fromkeys(days[::260], 2)))
+    assert spark.read.parquet(f"{daily.path}/{daily.last_write()}").count() == 10
+    assert count_nodes(daily.read(), "Exchange") == 0 and daily.superseded() == []
+
+    daily.upsert(bars(spark, "A", {days[0]: 3, date(2030, 1, 2): 4}, volume=None))
+    expected = {day: (day, 2 if day in days[::260] else 1, 200_000) for day in days}
+    expected |= {days[0]: (days[0], 3, None), None: (date(2030, 1, 2), 4, None)}
+    assert tuples(daily.read(), "date", "close", "volume") == list(expected.values())
+    assert len(daily.compact()) == 10 and daily.compact() == []
+    assert tuples(daily.read(), "date", "close", "volume") == list(expected.values())
+    assert count_nodes(daily.read(), "BroadcastHashJoin") == 0
+
+
+def test_many_deltas_are_merged_without_touching_the_base(spark, store, monkeypatch, many_tasks):
+    monkeypatch.setattr("barloom.sources.table.MAX_DELTAS", 2)
+    days, daily = weekdays(200, date(2024, 12, 2)), store.bars(DAILY)
+    daily.replace(bars(spark, "A", dict.fromkeys(days, 0)))
+    base = set(daily.read().inputFiles())
+    for close in range(1, 6):
+        daily.upsert(bars(spark, "A", {days[0]: close, days[close]: close}))
+    assert tuples(daily.read().where("close > 0"), "date", "close") == list(zip(days, [5, 1, 2, 3, 4, 5]))
+    assert base < set(daily.read().inputFiles()) and len(daily.read().inputFiles()) <= len(base) + 2
+
+
+def test_of_writers_that_race_for_one_number_exactly_one_wins(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda writer: Journal(spark, str(tmp_path)).claim(1, str(writer)), range(8)))
+    assert sum(won) == 1 and Journal(spark, str(tmp_path)).latest() == str(won.index(True))
+
+
+def test_a_write_that_slips_in_after_the_check_is_not_lost(spark, store, monkeypatch):
+    daily, rival = store.bars(DAILY), Store(spark, store.path).bars(DAILY)
+    claim = daily._journal.claim
+
+    def claim_late(*arguments):
+        rival.upsert(bars(spark, "B", {NEW: 2}))
+        return claim(*arguments)
+
+    monkeypatch.setattr(daily._journal, "claim", claim_late)
+    for write in (daily.upsert, daily.replace):
+        with pytest.raises(ConcurrentWrite):
+            write(bars(spark, "A", {NEW: 1}))
+    assert tuples(daily.read(), "symbol") == [("B",)]
+
+
 def test_small_upserts_do_not_pile_up_small_files(spark, store):
     for symbol in "ABC":
         store.bars(DAILY).upsert(bars(spark, symbol, {NEW: 1}))
