@@ -39,9 +39,9 @@ def market_midnight(day: date) -> Column:
 
 
 def parse_bar_day(text: Column) -> Column:
-    """Midnight starting the ISO date in ``text``; null if it holds no real date."""
-    shaped = F.when(text.rlike(rf"^{_DAY}({_CLOCK}({_OFFSET})?)?\z"), F.substring(text, 1, 10))
-    return shaped.try_cast("date").cast("timestamp_ntz")
+    """Midnight starting the ISO date in ``text``; null unless the date, and any time after it, is real."""
+    is_valid = text.rlike(rf"^{_DAY}\z") | parse_bar_time(text).isNotNull()
+    return F.when(is_valid, F.substring(text, 1, 10)).try_cast("date").cast("timestamp_ntz")
 
 
 def parse_bar_time(text: Column) -> Column:

@@ -38,6 +38,7 @@ def unpivot(frames: DataFrame) -> DataFrame:
 def load_frames(store: Store, frames: DataFrame) -> DataFrame:
     """Upsert the frames' bars into both tables, the last landed one per key.
 
+    A replaced bar keeps its ``seq``, so a feed row that it had beaten cannot win by arriving late.
     Returns the written bars as read back, each with its ``outcome``: ``inserted`` or ``replaced``.
     """
 
@@ -47,9 +48,10 @@ def load_frames(store: Store, frames: DataFrame) -> DataFrame:
         keyed = long.withColumn(interval.time, F.col("bar_time").cast(table.schema[interval.time].dataType))
         bars = checkpoint(newest_per_key(keyed, interval, "row_id"))
         touched = table.partitions_of(bars)
-        held = table.read(touched).selectExpr(*interval.key, "true AS held")
-        table.upsert(bars)
-        stored = table.read(touched).join(bars, interval.key, "left_semi").join(held, interval.key, "left")
+        held = table.read(touched).selectExpr(*interval.key, "seq", "true AS held")
+        marked = checkpoint(bars.join(held, interval.key, "left"))
+        table.upsert(marked)
+        stored = table.read(touched).join(marked.select(*interval.key, "held"), interval.key)
         return stored.selectExpr(
             "symbol",
             f"CAST({interval.time} AS TIMESTAMP_NTZ) AS bar_time",

@@ -75,3 +75,9 @@ def test_frame_times_are_parsed_strictly(spark):
     cases = {"2025-03-12 09:30:00": opening, "2025-03-12 13:30:00+00:00": opening, "2025-03-12T09:30:00-04:00": opening}
     cases |= dict.fromkeys(["2025-02-30 09:30:00", "2025", "09:30:00", "now", "NaT", "", None])
     assert_maps(spark, "string", market_time.parse_bar_time(F.col("x")), cases)
+
+
+def test_a_daily_frame_time_must_be_valid_as_a_whole(spark):
+    cases = dict.fromkeys(["2025-03-12", "2025-03-12 16:00", "2025-03-12T23:30:00-08:00"], datetime(2025, 3, 12))
+    cases |= dict.fromkeys(["2025-03-12 99:99:99", "2025-03-12 09:30:00+99:00", "2025-02-30", "2025-03", None])
+    assert_maps(spark, "string", market_time.parse_bar_day(F.col("x")), cases)

@@ -2,13 +2,27 @@
 
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.indicators.latest import latest_indicators
+from barloom.loading.frames import load_frames
 from barloom.settings import DAILY, HOURLY
 from barloom.streaming import bars, jobs, listings, monitors
-from tests.support import NASDAQ_HEADER, daily_series, delivery, listing_lines, security, table, tuples, weekdays
+from tests.support import (
+    NASDAQ_HEADER,
+    assert_same_rows,
+    daily_series,
+    delivery,
+    listing_lines,
+    random_walk,
+    security,
+    table,
+    tuples,
+    weekdays,
+)
 
 DAY = date(2025, 3, 12)
 
@@ -55,6 +69,32 @@ def test_a_correction_of_an_old_bar_reaches_the_latest_obv(spark, store, deliver
     assert tuples(latest, "symbol", "n_bars", "obv") == [("A", 500, 1499), ("B", 1, 0)]
 
 
+def test_new_bars_update_the_latest_indicators_without_the_old_years(spark, store, deliver):
+    history = daily_series("A", random_walk(1200, seed=1)) + daily_series("B", random_walk(30, seed=2))
+    store.bars(DAILY).replace(table(spark, DAILY.table, history))
+    deliver("indicators", daily_feed=[delivery(1, "A", date(2025, 3, 11), 9.0, adj_close=9.0, volume=5.0)])
+    # Deliberate corruption: a batch that opened a year before 2023 would fail.
+    old = {file: file.read_bytes() for file in Path(store.bars(DAILY).path).glob("*/part=202[012]*/*.parquet")}
+    for file in old:
+        file.write_text("not Parquet")
+    new = [delivery(seq, symbol, DAY, 80.0, adj_close=80.0, volume=7.0) for seq, symbol in enumerate("AB", 2)]
+    deliver("indicators", crash=True, daily_feed=new)
+    for file, content in old.items():
+        file.write_bytes(content)
+    expected = latest_indicators(store.read(DAILY.table))
+    assert len(old) == 3
+    assert_same_rows(bars.latest_indicators_table(store).read().select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def test_a_frame_does_not_open_a_bar_to_late_rows(spark, store, deliver):
+    store.securities.replace(table(spark, "securities", [security("A")]))
+    deliver("daily", daily_feed=[delivery(9, "A", DAY, 9.0)])
+    frame = {"row_id": 1, "frame_id": 1, "bar_interval": "daily", "symbols": ["A"], "bar_time": str(DAY)}
+    load_frames(store, table(spark, "wide_frames", [frame | {"headers": [{"field": "Close"}], "cells": [5.0]}]))
+    deliver("daily", daily_feed=[delivery(1, "A", DAY, 1.0)])
+    assert tuples(store.read(DAILY.table), "close") == [(5,)]
+
+
 def test_a_correction_can_lower_a_session_high(store, deliver):
     def hour(seq: int, utc_hour: int, price: float, volume: float) -> dict:
         return delivery(seq, "A", datetime(2025, 3, 12, utc_hour, 30, tzinfo=UTC), price, high=price, volume=volume)
