@@ -7,13 +7,14 @@ faults in the data do not become part of what is normal. The score is the Mahala
 """
 
 import math
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.numbers import double
+from barloom.operators.joins import lookup
 from barloom.operators.series import Series, Steps
 from barloom.operators.slicing import calculate_sliced
 from barloom.settings import Interval
@@ -27,53 +28,58 @@ DEGREES_OF_FREEDOM = 4
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
 
 _FITTING_PASSES = 3
-_OVERLAP = 100
 # A symbol's usual move is a geometric mean, with moves below the floor left out as unchanged prices.
 # A few imagined moves of ordinary size steady it for a short series.
 _MOVE_FLOOR, _PRIOR_MOVE, _PRIOR_WEIGHT = 1e-5, 0.01, 3
 
 
-def _feature_steps(close: str, series: Series) -> Steps:
-    size = f"if(abs(move) > {double(_MOVE_FLOOR)}, ln(abs(move)), NULL)"
-    prior = double(_PRIOR_WEIGHT * math.log(_PRIOR_MOVE))
-    # The next move counts only as far as it takes this one back, or the bar before a fault would share its blame.
-    taken_back = "if(move * next_move < 0, signum(next_move) * least(abs(next_move), abs(move)), 0D)"
+def _moves(series: Series) -> Steps:
+    before, earlier = series.lag("level"), series.lag("level", 2)
     return [
-        {"level": f"ln({close})", "_volume": "ln(volume)"},
         {
-            "move": f"level - lag(level) IGNORE NULLS {series.ordered}",
-            "next_move": f"lead(level) IGNORE NULLS {series.ordered} - level",
-            "volume_shift": f"_volume - avg(_volume) {series.whole}",
-        },
-        {
-            "previous_move": f"lag(move) IGNORE NULLS {series.ordered}",
-            "_sizes": f"coalesce(sum({size}) {series.whole}, 0D) + {prior}",
-            "_moves": f"count({size}) {series.whole} + {_PRIOR_WEIGHT}",
-        },
-        {"_usual": "exp(_sizes / _moves)"},
-        {
-            "jump": "move / _usual",
-            "reversal": f"{taken_back} / _usual",
-            "gap": "(move - ln(close) + ln(open)) / _usual",
-            "span": "(ln(high) - ln(low)) / _usual",
-        },
+            "previous_move": f"{before} - {earlier}",
+            "move": f"level - {before}",
+            "next_move": f"{series.lead('level')} - level",
+        }
     ]
 
 
 def describe(bars: DataFrame, interval: Interval) -> DataFrame:
     """Every bar with its features; a feature that cannot be measured is 0, which is unremarkable.
 
-    An intraday series so long that it is cut into slices has its usual move measured per slice.
+    Moves are taken between priced bars, so they reach two rows back however long a gap is. What is
+    usual for a symbol is aggregated over all its bars. Neither depends on how a long series is sliced.
     """
-    steps = partial(_feature_steps, "close" if interval.intraday else "adj_close")
-    described = calculate_sliced(bars, Series(interval.time), steps, before=_OVERLAP, after=_OVERLAP)
-    return described.fillna(0.0, FEATURES).selectExpr(
+    logged = bars.selectExpr(
+        *interval.key,
+        f"ln({'close' if interval.intraday else 'adj_close'}) AS level",
+        "ln(volume) AS log_volume",
+        "ln(close) - ln(open) AS body",
+        "ln(high) - ln(low) AS extent",
+    )
+    moved = calculate_sliced(logged.where("level IS NOT NULL"), Series(interval.time), _moves, before=2, after=1)
+    measured = staged(moved.unionByName(logged.where("level IS NULL"), allowMissingColumns=True))
+
+    size = f"if(abs(move) > {double(_MOVE_FLOOR)}, ln(abs(move)), NULL)"
+    prior = double(_PRIOR_WEIGHT * math.log(_PRIOR_MOVE))
+    habits = measured.groupBy("symbol").agg(
+        F.expr(f"exp((coalesce(sum({size}), 0D) + {prior}) / (count({size}) + {_PRIOR_WEIGHT})) AS usual"),
+        F.expr("avg(log_volume) AS usual_volume"),
+    )
+    # The next move counts only as far as it takes this one back, or the bar before a fault would share its blame.
+    taken_back = "if(move * next_move < 0, signum(next_move) * least(abs(next_move), abs(move)), 0D)"
+    described = lookup(measured, staged(habits), ["symbol"], salt_by=interval.time).selectExpr(
         "symbol",
         f"CAST({interval.time} AS TIMESTAMP_NTZ) AS bar_time",
         "level IS NOT NULL AS is_priced",
         *("previous_move", "move", "next_move"),
-        *FEATURES,
+        "move / usual AS jump",
+        f"{taken_back} / usual AS reversal",
+        "(move - body) / usual AS gap",
+        "extent / usual AS span",
+        "log_volume - usual_volume AS volume_shift",
     )
+    return described.fillna(0.0, FEATURES)
 
 
 def _squared_distance(center: np.ndarray, scatter: np.ndarray) -> str:
@@ -112,7 +118,7 @@ def score(bars: DataFrame, interval: Interval, threshold: float = THRESHOLD) ->
     the move back, ``rebound`` for that next bar, ``missed_split`` if the price stays and moved by a
     common split ratio, and else ``unusual``. A bar without a positive close is ``unpriced``.
     """
-    described = staged(describe(bars, interval))
+    described = describe(bars, interval)
     from_split = ", ".join(f"abs(abs(move) - ln({ratio}))" for ratio in SPLIT_RATIOS)
     finding = f"""CASE WHEN NOT is_priced THEN 'unpriced'
                        WHEN score <= {double(threshold)} THEN 'normal'

@@ -18,8 +18,9 @@ from barloom.research.returns import priced
 from barloom.sources.scratch import staged
 
 MIN_EARLIER_BARS = 20
-MIN_TRAINING_EXAMPLES = 100
 REGULARIZATION = 0.002
+# The pull toward the base rate is stronger by this much divided by the number of examples.
+PRIOR_WEIGHT = 10
 
 FEATURES = ("last_move", "halted", "month_drift", "half_year_drift", "lifetime_drift", "strength")
 
@@ -58,8 +59,8 @@ def examples(bars: DataFrame) -> DataFrame:
 def forecast(bars: DataFrame, train_until: date) -> DataFrame:
     """``prob_up`` for the bars after ``train_until``, beside the training ``base_rate`` and the outcome.
 
-    Only examples whose outcome was known by ``train_until`` are learned from. With too few of them,
-    or only one kind of outcome, the forecast is the base rate.
+    Only examples whose outcome was known by ``train_until`` are learned from. Only where no fit is
+    defined, because the outcomes or all features are constant, is the forecast the base rate.
     """
     known = staged(examples(bars))
     training = known.where(f"outcome_date <= DATE '{train_until}'")
@@ -67,9 +68,10 @@ def forecast(bars: DataFrame, train_until: date) -> DataFrame:
     seen = training.selectExpr("count(*) AS n", "coalesce(avg(double(went_up)), 0.5D) AS rate", *varies).collect()[0]
     features = [name for name in FEATURES if seen[name]]
     chance = base_rate = double(seen.rate)
-    if seen.n >= MIN_TRAINING_EXAMPLES and seen.went_up and features:
+    if seen.went_up and features:
         # With so few features, Newton's method needs only a handful of passes over the examples.
-        estimator = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
+        penalty = REGULARIZATION + PRIOR_WEIGHT / seen.n
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
         model = estimator.fit(training_set(training, features, "went_up"))
         chance = f"1 / (1 + exp(-({predictor(model, features)})))"
     scored = known.where(f"date > DATE '{train_until}'").selectExpr("*", f"{chance} AS chance")

@@ -2,60 +2,72 @@
 today's squared surprise, plus beta times today's variance.
 
 The long-run variance is set to the sample's (variance targeting), which leaves two parameters. They
-maximize the Gaussian likelihood on a grid that shrinks around its best point. Spark deals out the
-symbols, and each task advances all its symbols and candidates through time together.
+maximize the Gaussian likelihood, times a prior around the parameters that suit the whole market best, on
+a grid that shrinks around its best point. A short series thus stays near the market's parameters and a
+long one finds its own. Spark deals out the symbols, and each task advances all its symbols and
+candidates through time together.
 """
 
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barloom.functions.numbers import double
 from barloom.operators.batches import map_series, ship
 from barloom.operators.series import BY_DATE, calculate
 from barloom.research.returns import plausible_returns
+from barloom.sources.scratch import staged
 
-MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.999
 
 # The one-sided 99% quantile of the normal distribution.
 _Z_99 = 2.3263478740408408
 
 # The search runs over the logits of the persistence (alpha + beta) and of alpha's share in it.
-_FIRST_CENTER, _FIRST_STEP = (2.0, -2.5), 1.5
+_MARKET_GRID = np.array(list(product(np.linspace(-1, 6, 8), np.linspace(-5, 0, 8))))
 _GRID = np.array(list(product(range(-2, 3), repeat=2)), dtype=float)
-_REFINEMENTS, _SHRINK = 6, 0.4
+_FIRST_STEP, _REFINEMENTS, _SHRINK = 1.5, 6, 0.4
+# How far, in logits, a symbol's parameters are expected to lie from the market's.
+_PRIOR_SPREAD = 1.5
 
-_ESTIMATES = ["alpha", "beta", "next_variance", "gain"]
-_FIT = "symbol string, last_date date, n_returns long, variance double, " + ", ".join(f"{e} double" for e in _ESTIMATES)
 
+def fit(bars: DataFrame) -> DataFrame:
+    """One row per symbol: its parameters and its next day's volatility and 99% value at risk.
 
-def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """One row per symbol with returns: its parameters and its next day's volatility and 99% value at risk.
-
-    Log returns are used, without bad ticks. A series that is ``too_short`` or ``flat`` gets constant
-    variance (alpha and beta 0). ``likelihood_gain`` is the log-likelihood above that of constant
-    variance; more than about 3 means that the symbol's volatility really clusters.
+    Log returns are used, without bad ticks. Every series whose returns vary is ``fitted``. A ``flat`` one
+    has no volatility, and one with fewer than two returns is ``pooled``: it gets the market's parameters
+    and typical variance. ``likelihood_gain`` is the log-likelihood above that of constant variance; more
+    than about 3 means that the symbol's volatility really clusters, and the prior can make it negative.
     """
     ship(__name__)
-    moments = {
-        "n_returns": f"count(*) {BY_DATE.whole}",
-        "_mean": f"avg(log1p(ret)) {BY_DATE.whole}",
-        "variance": f"var_pop(log1p(ret)) {BY_DATE.whole}",
-    }
-    fittable = f"n_returns >= {min_returns} AND variance > 0"
-    surprise = {"surprise": f"if({fittable}, power(log1p(ret) - _mean, 2) / variance, NULL)"}
-    returns = calculate(plausible_returns(bars), [moments, surprise]).select("symbol", "date", "variance", "surprise")
-    status = f"CASE WHEN n_returns < {min_returns} THEN 'too_short' WHEN variance = 0 THEN 'flat' ELSE 'fitted' END"
+    moments = {"_mean": f"avg(log1p(ret)) {BY_DATE.whole}", "variance": f"var_pop(log1p(ret)) {BY_DATE.whole}"}
+    surprise = {"surprise": "try_divide(power(log1p(ret) - _mean, 2), variance)"}
+    returns = calculate(plausible_returns(bars), [moments, surprise])
+    returns = staged(returns.select("symbol", "date", "variance", "surprise"))
+    varying = returns.where("variance > 0").drop("variance")
+
+    deviances = map_series(varying, _market_deviances, "point int, deviance double").groupBy("point").sum("deviance")
+    market = _MARKET_GRID[min(deviances.collect(), key=lambda row: row[::-1], default=[0])[0]]
+    estimates = "symbol string, alpha double, beta double, next_variance double, gain double"
+    fits = map_series(varying, partial(_search, market=market), estimates)
+    samples = returns.groupBy("symbol").agg(F.expr("count(*) AS n_returns"), F.expr("first(variance) AS own"))
+    typical = samples.selectExpr("coalesce(exp(avg(ln(own))), 0D)").first()[0]
+    alpha, beta = map(float, _parameters(market))
     return (
-        map_series(returns, _fit_series, _FIT)
-        .fillna({"alpha": 0.0, "beta": 0.0, "next_variance": 1.0, "gain": 0.0})
+        bars.groupBy("symbol")
+        .agg(F.expr("max(date) AS last_date"))
+        .join(samples.join(fits, "symbol", "left"), "symbol", "left")
+        .fillna({"n_returns": 0, "alpha": alpha, "beta": beta, "next_variance": 1.0, "gain": 0.0})
+        .withColumn("variance", F.expr(f"if(n_returns < 2, {double(typical)}, own)"))
         .selectExpr(
             "symbol",
             "last_date",
             "n_returns",
-            f"{status} AS status",
+            "CASE WHEN n_returns < 2 THEN 'pooled' WHEN variance = 0 THEN 'flat' ELSE 'fitted' END AS status",
             "variance * (1 - alpha - beta) AS omega",
             "alpha",
             "beta",
@@ -67,38 +79,44 @@ def fit(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     )
 
 
-def _fit_series(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per series. ``surprise`` is the squared return at unit variance, and null if none is to be fitted."""
-    samples = rows.groupby("symbol", sort=False).agg(
-        last_date=("date", "last"), n_returns=("date", "size"), variance=("variance", "first")
-    )
-    fittable = rows.dropna(subset="surprise")
-    estimates = _search(fittable) if len(fittable) else pd.DataFrame(columns=_ESTIMATES, dtype=float)
-    return samples.join(estimates).reset_index(names="symbol")
+def _parameters(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    persistence, share = np.moveaxis(1 / (1 + np.exp(-logits)), -1, 0)
+    return MAX_PERSISTENCE * persistence * share, MAX_PERSISTENCE * persistence * (1 - share)
 
 
-def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    """The most likely parameters by symbol, for the series where they beat constant variance."""
+def _by_day(rows: pd.DataFrame) -> tuple[pd.Series, list[np.ndarray]]:
+    """The series' lengths, longest first, and each day's ``surprise``: the squared return at unit variance.
+
+    In that order, the series that reach day t are a leading slice.
+    """
     sizes = rows.groupby("symbol", sort=False).size()
     longest_first = np.argsort(-sizes.to_numpy(), kind="stable")
     lengths = sizes.to_numpy()[longest_first]
     starts = (sizes.cumsum() - sizes).to_numpy()[longest_first]
     surprises = rows["surprise"].to_numpy()
-    # With the longest series first, those that reach day t are a leading slice.
-    days = [surprises[starts[lengths > t] + t, None] for t in range(lengths[0])]
+    return sizes.iloc[longest_first], [surprises[starts[lengths > t] + t, None] for t in range(lengths[0])]
+
+
+def _market_deviances(rows: pd.DataFrame) -> pd.DataFrame:
+    """The deviance of all these series together at each point of the market's grid."""
+    sizes, days = _by_day(rows)
+    deviance, _ = _filter(days, *_parameters(np.tile(_MARKET_GRID, (len(sizes), 1, 1))))
+    return pd.DataFrame({"point": range(len(_MARKET_GRID)), "deviance": deviance.sum(axis=0)})
+
 
-    everyone = np.arange(len(lengths))
-    center = np.tile(_FIRST_CENTER, (len(lengths), 1))
+def _search(rows: pd.DataFrame, market: np.ndarray) -> pd.DataFrame:
+    """The most probable parameters of each series, given those of the ``market``."""
+    sizes, days = _by_day(rows)
+    everyone = np.arange(len(sizes))
+    center = np.tile(market, (len(sizes), 1))
     for refinement in range(_REFINEMENTS):
         candidates = center[:, None, :] + _GRID * _FIRST_STEP * _SHRINK**refinement
-        persistence, share = np.moveaxis(1 / (1 + np.exp(-candidates)), -1, 0)
-        alpha, beta = MAX_PERSISTENCE * persistence * share, MAX_PERSISTENCE * persistence * (1 - share)
+        alpha, beta = _parameters(candidates)
         deviance, variance = _filter(days, alpha, beta)
-        best = everyone, deviance.argmin(axis=1)
+        best = everyone, (deviance + (((candidates - market) / _PRIOR_SPREAD) ** 2).sum(axis=2)).argmin(axis=1)
         center = candidates[best]
-    fits = {"alpha": alpha[best], "beta": beta[best], "next_variance": variance[best]}
-    result = pd.DataFrame({**fits, "gain": (lengths - deviance[best]) / 2}, index=sizes.index[longest_first])
-    return result[result["gain"] > 0]
+    fits = {"symbol": sizes.index, "alpha": alpha[best], "beta": beta[best], "next_variance": variance[best]}
+    return pd.DataFrame({**fits, "gain": (sizes.to_numpy() - deviance[best]) / 2})
 
 
 def _filter(days: list[np.ndarray], alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

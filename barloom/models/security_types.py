@@ -1,21 +1,17 @@
 """Security types learned from the labelled catalog, by naive Bayes over the words of names and symbols.
 
 The catalog is dealt into folds by symbol, and each fold is predicted by a model of the others. No
-prediction has seen its own label, so a confident disagreement points at a doubtful label.
+prediction has seen its own label, so a confident disagreement points at a doubtful label. The model
+is a table of counts, so every term takes part however large the vocabulary grows.
 """
 
-from functools import reduce
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import salted_lookup
 from barloom.sources.scratch import checkpoint
 
 FOLDS = 5
-VOCABULARY = 20_000
 SMOOTHING = 0.1
 
 # The name's words and word pairs (the last word pairs with the end), the ETF flag, and the symbol's suffix.
@@ -32,28 +28,38 @@ def predict(securities: DataFrame, folds: int = FOLDS) -> DataFrame:
     entries = securities.withColumn("words", words).selectExpr(
         "symbol", "security_type AS stored_type", f"{_TERMS} AS terms", f"pmod(xxhash64(symbol), {folds}) AS fold"
     )
+    uses = checkpoint(entries.selectExpr("* EXCEPT (terms)", "posexplode(terms) AS (place, term)"))
+    counts = uses.where("stored_type IS NOT NULL").groupBy("term", "stored_type", "fold")
+    others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(folds - 1)), F.col("fold")))
+    # What each fold may learn from: the counts of all the other folds.
+    lessons = counts.agg(F.expr("count(*) AS n"), F.expr("count_if(place = 0) AS entries")).withColumn("fold", others)
     # Types are a short list, so this is one row per type and fold.
-    labels = entries.where("stored_type IS NOT NULL").select("fold", "stored_type").distinct().collect()
-    if labels:
-        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY).fit(entries)
-        entries = checkpoint(vocabulary.transform(entries).drop("terms"))
-    predictions = (
-        _predict_fold(entries, fold, sorted({kind for other, kind in labels if other != fold})) for fold in range(folds)
-    )
-    return reduce(DataFrame.unionByName, predictions)
+    totals = checkpoint(lessons.groupBy("fold", "stored_type").agg(*(F.sum(n).alias(n) for n in ("n", "entries"))))
+    types = sorted({row.stored_type for row in totals.collect()}) or [None]
 
+    def per_type(value: Column) -> Column:
+        return F.array(*(F.sum(F.when(F.col("stored_type") == kind, value)) for kind in types))
 
-def _predict_fold(entries: DataFrame, fold: int, types: list[str]) -> DataFrame:
-    """Predict one fold from the others, whose labels are ``types``."""
-    held_out = entries.where(f"fold = {fold}")
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if types:
-        training = entries.where(f"fold <> {fold} AND stored_type IS NOT NULL")
-        numbered = training.withColumn("label", F.array_position(F.lit(types), F.col("stored_type")) - 1)
-        held_out = NaiveBayes(smoothing=SMOOTHING).fit(numbered).transform(held_out)
-        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return held_out.select("symbol", "stored_type", predicted.alias("predicted_type"), confidence.alias("confidence"))
+    vocabulary = uses.select("term").distinct().count()
+    priors = totals.groupBy("fold").agg(
+        per_type(F.log("entries")).alias("prior"), per_type(F.log(F.col("n") / SMOOTHING + vocabulary)).alias("scale")
+    )
+    weights = lessons.groupBy("term", "fold").agg(per_type(F.col("n")).alias("seen"))
+    evidence = F.array(*(F.sum(F.log1p(F.zeroifnull(F.col("seen")[n]) / SMOOTHING)) for n in range(len(types))))
+    scores = F.array(*(F.expr(f"prior[{n}] + evidence[{n}] - n_terms * scale[{n}]") for n in range(len(types))))
+    return (
+        salted_lookup(uses, weights, ["term", "fold"], "symbol")
+        .groupBy("symbol", "stored_type", "fold")
+        .agg(evidence.alias("evidence"), F.expr("count(*) AS n_terms"))
+        .join(F.broadcast(priors), "fold", "left")
+        .withColumns({"scores": scores, "best": F.array_max(scores), "types": F.lit(types).cast("array<string>")})
+        .selectExpr(
+            "symbol",
+            "stored_type",
+            "get(types, int(array_position(scores, best)) - 1) AS predicted_type",
+            "try_divide(1, aggregate(array_compact(scores), 0D, (sum, x) -> sum + exp(x - best))) AS confidence",
+        )
+    )
 
 
 def accuracy_by_type(predictions: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from barloom.research.returns import daily_returns
 from barloom.sources.scratch import staged
 
 HORIZON = 20
-MIN_TRAINING_EXAMPLES = 100
 
 # Daily moves are held between these sizes before their logarithm is taken.
 CALMEST, WILDEST = 1e-4, 0.2
@@ -57,15 +56,16 @@ def examples(bars: DataFrame) -> DataFrame:
 def forecast(bars: DataFrame, train_until: date) -> DataFrame:
     """``predicted_vol`` for the bars after ``train_until``, learned from the outcomes known by then.
 
-    With too few training examples, the forecast is the capped trailing volatility.
+    Few examples are regularized more. Without two different outcomes no fit is defined, and the forecast
+    is the capped trailing volatility.
     """
     known = staged(examples(bars))
     target = f"ln({clamp('realized_vol', CALMEST, WILDEST)})"
     training = training_set(known.where(f"outcome_date <= DATE '{train_until}'"), FEATURES, target)
     count, varies = training.selectExpr("count(*)", "min(label) < max(label)").collect()[0]
     predicted = clamp("trailing_vol", 0, WILDEST)
-    if count >= MIN_TRAINING_EXAMPLES and varies:
-        model = LinearRegression(regParam=1e-4, solver="normal").fit(training)
+    if varies:
+        model = LinearRegression(regParam=1e-4 + 1 / count, solver="normal").fit(training)
         predicted = f"exp({predictor(model, FEATURES)})"
     return known.where(f"date > DATE '{train_until}'").selectExpr(
         "symbol", "date", "trailing_vol", f"{predicted} AS predicted_vol", "realized_vol"

@@ -1,12 +1,13 @@
 """Ways to hand out a screen's ranked matches: one line, a log message, or CSV files."""
 
 import logging
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
-SYMBOLS_IN_LOG = 1000
+SYMBOLS_PER_LOG_LINE = 1000
 
 
 def watchlist(ranked: DataFrame) -> DataFrame:
@@ -26,10 +27,12 @@ def export_csv(ranked: DataFrame, path: str) -> None:
 
 
 def deliver(ranked: DataFrame, csv_path: str | None = None) -> None:
-    """Log the number of matches and the leading symbols, and export all matches if a path is given."""
-    leading = f"sort_array(collect_list(if(position <= {SYMBOLS_IN_LOG}, struct(position, symbol), NULL))).symbol"
-    count, symbols = ranked.selectExpr("count(*)", leading).collect()[0]
-    log.info("%d matches: %s%s", count, ", ".join(symbols), ", ..." if count > len(symbols) else "")
+    """Log the number of matches and all their symbols, a line at a time, and export them if a path is given."""
+    symbols = (row.symbol for row in ranked.orderBy("position").select("symbol").toLocalIterator())
+    lines = map(", ".join, batched(symbols, SYMBOLS_PER_LOG_LINE))
+    log.info("%d matches: %s", ranked.count(), next(lines, ""))
+    for line in lines:
+        log.info("continued: %s", line)
     if csv_path:
         export_csv(ranked, csv_path)
         log.info("matches written to %s", csv_path)

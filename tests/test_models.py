@@ -1,7 +1,8 @@
 """Models: held-out quality on made-up data with a known truth, freedom from look-ahead, and odd inputs."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.models import anomalies, direction, garch, queries, regimes, security_types, volatility
+from barloom.operators import slicing
 from barloom.research.check_sql import PRICED_BARS
-from barloom.settings import DAILY, TRAIN_UNTIL
+from barloom.settings import DAILY, HOURLY, TRAIN_UNTIL
 from barloom.sources.dataset import daily_bars
 from tests.support import assert_matches_sql, assert_same_rows, daily_series, random_walk, security, table, weekdays
 
@@ -70,6 +72,23 @@ def test_the_volatility_forecast_beats_the_trailing_volatility(spark):
     assert errors.model < 0.9 * errors.trailing_vol
 
 
+def test_both_forecasts_are_fitted_on_fifty_examples(spark):
+    bars, days = market(spark, np.random.default_rng(6).normal(0, 0.01, (1, 150))), weekdays(150)
+    chances = direction.forecast(bars, days[70]).toPandas()
+    assert chances["prob_up"].nunique() > 50 and chances["prob_up"].between(0.1, 0.9).all()
+    vols = volatility.forecast(bars, days[89]).toPandas()
+    assert (vols["predicted_vol"] != vols["trailing_vol"]).all() and vols["predicted_vol"].between(0.004, 0.025).all()
+
+
+def test_a_rare_word_counts_among_tens_of_thousands(spark):
+    filler = [" ".join("".join(word) for word in product("abcdefghijkl", repeat=4))] * 12
+    rows = [security(f"F{n}", name=name, security_type="other") for n, name in enumerate(filler)]
+    rows += [security(f"S{n}", name="Plain") for n in range(10)]
+    rows += [security(f"R{n}", name="Seldom", security_type="right") for n in range(10)]
+    predicted = dict(security_types.predict(table(spark, "securities", rows))["symbol", "predicted_type"].collect())
+    assert (predicted["R0"], predicted["S0"]) == ("right", "stock")
+
+
 def test_every_catalog_entry_gets_a_known_type(spark, data_dir):
     result = queries.security_type_model(spark, data_dir)
     stored = "SELECT symbol, security_type AS stored_type FROM securities"
@@ -116,15 +135,18 @@ def test_garch_recovers_the_parameters_that_made_the_returns(spark):
     odd = table(spark, DAILY.table, daily_series("FLAT", [3] * 200) + daily_series("SHORT", random_walk(9, seed=3)))
     fits = garch.fit(market(spark, returns).unionByName(odd)).toPandas().set_index("symbol").sort_index()
 
-    assert list(fits["status"]) == ["flat", *["fitted"] * 8, "too_short"]
+    assert list(fits["status"]) == ["flat", *["fitted"] * 9]
+    assert (fits["alpha"]["SHORT"], fits["beta"]["SHORT"]) == pytest.approx((0.1, 0.85), abs=0.06)
     assert fits["alpha"][1:-1].mean() == pytest.approx(0.1, abs=0.015)
     assert fits["beta"][1:-1].mean() == pytest.approx(0.85, abs=0.025)
     np.testing.assert_allclose(fits["next_day_vol"][1:-1], np.sqrt(variance), rtol=0.1)
 
 
-def test_every_garch_model_is_stationary(spark, data_dir):
-    sound = "alpha >= 0 AND beta >= 0 AND alpha + beta < 1 AND likelihood_gain >= 0 AND next_day_vol BETWEEN 0 AND 1"
-    assert queries.garch_fit(spark, data_dir).where(f"({sound}) IS NOT TRUE").isEmpty()
+def test_every_symbol_gets_a_stationary_garch_model(spark, data_dir):
+    sound = "alpha > 0 AND beta > 0 AND alpha + beta < 1 AND next_day_vol BETWEEN 0 AND 1"
+    fits = queries.garch_fit(spark, data_dir).where(sound)
+    assert_matches_sql(fits.select("symbol"), data_dir, "SELECT DISTINCT symbol FROM ohlcv_daily")
+    assert fits.selectExpr("coalesce(sum(likelihood_gain), 0)").first()[0] >= 0
 
 
 def test_regimes_find_the_phases_that_made_the_market(spark):
@@ -161,6 +183,18 @@ def test_planted_faults_are_found_and_named(spark):
     }
 
 
+def test_slicing_a_long_series_changes_no_score(spark, monkeypatch):
+    prices = random_walk(900, seed=7, noise=np.repeat([0.002, 0.03], 450))
+    rows = [
+        {"symbol": "HOT", "ts": datetime(2025, 3, 10) + timedelta(seconds=n), "volume": n + 1, "open": price}
+        | {"high": price + 1, "low": price - 1, "close": None if 300 <= n < 450 else price}
+        for n, price in enumerate(prices)
+    ]
+    whole = anomalies.score(table(spark, HOURLY.table, rows), HOURLY).toArrow()
+    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 300)
+    assert_same_rows(anomalies.score(table(spark, HOURLY.table, rows), HOURLY).toArrow(), whole)
+
+
 def test_every_stored_bar_is_scored(spark, data_dir):
     scored = queries.bar_anomaly_model(spark, data_dir).where("finding = 'unpriced' OR score BETWEEN 0 AND 1e9")
     bars = """

@@ -61,6 +61,13 @@ def test_matches_are_exported_and_reported_in_rank_order(market, many_tasks, tmp
     assert "4 matches: STEEP, PLAIN, NULL_LAST, 113_BARS" in caplog.text
 
 
+def test_a_long_list_of_matches_is_reported_whole(spark, caplog):
+    caplog.set_level("INFO", "barloom")
+    reports.deliver(spark.range(1500, 0, -1).selectExpr("id AS position", "concat('S', id) AS symbol"))
+    assert caplog.messages[0].startswith("1500 matches: ")
+    assert ", ".join(line.partition(": ")[2] for line in caplog.messages) == ", ".join(f"S{n + 1}" for n in range(1500))
+
+
 def test_other_types_can_be_let_in_but_never_exchange_traded_funds(market):
     ranked = trend.screen(*market, TrendRules(stocks_only=False), limit=3)
     assert tuples(reports.watchlist(ranked)) == [(3, "STEEP, FUND, PLAIN")]
