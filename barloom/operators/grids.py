@@ -50,7 +50,8 @@ def meet_in_tiles(
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        sides = [rows.filter(side).select(["id", "vector"]) for side in (rows["is_member"], pc.invert(rows["is_member"]))]
+        marks = rows["is_member"], pc.invert(rows["is_member"])
+        sides = [rows.filter(mark).select(["id", "vector"]) for mark in marks]
         return kernel(*sides) if all(map(len, sides)) else pa.table({})
 
     keys = ("cell", "tile_row", "tile_column")

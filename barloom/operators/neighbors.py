@@ -1,23 +1,16 @@
-"""Nearest neighbours and distance joins over vectors, without ever making a row per pair.
+"""Exact nearest neighbours and distance joins over vectors, without ever making a row per pair.
 
-Space is cut into cells around sampled pivots, as in the partitioned kNN join of Lu et al. (VLDB
-2012). A vector belongs to its nearest pivot's cell and visits the cells that may hold its partners.
-Members and visitors meet in tiles of bounded size, where one matrix product compares them all and
-only the answers leave. A crowded cell, such as a mass of identical vectors, becomes many tiles.
-
-The exact searches skip a cell only when geometry proves that it holds no partner. On vectors with
-no structure nothing can be proved, and the arithmetic, though not the row count, is quadratic.
+Vectors of many independent dimensions give geometry nothing to prune, so every pair is computed.
+The vectors are dealt into blocks, and every two blocks meet once, in a tile, where matrix products
+serve both sides and only the answers leave. A vector is shuffled once per block.
 """
 
-import logging
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators import tiles
 from barloom.operators.batches import ship
@@ -25,74 +18,23 @@ from barloom.operators.matrices import as_matrix
 from barloom.operators.series import spread
 from barloom.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
-# At most this many pivots are collected and broadcast; past that, cells grow and are split into tiles.
-MAX_CELLS = 8192
-# The members and the visitors that meet in one task.
-TILE = (4096, 16384)
+VECTORS_PER_BLOCK = 12_000
 
-# An approximate search tries out this many vectors, unless it has so few cells that it can search them all.
-_TRIAL_SIZE, _FEW_CELLS = 200, 48
-# Distances from a matrix product are off by up to this much near zero.
-_SLACK = 1e-5
 
+class VectorBlocks:
+    """``vectors``, each a unique string ``id`` and a ``vector`` of one length, in blocks of about ``block_size``."""
 
-class VectorIndex:
-    """``vectors``, each a unique string ``id`` and a ``vector`` of one length, dealt into cells."""
-
-    def __init__(self, vectors: DataFrame, cell_size: int = TILE[0], tile: tuple[int, int] = TILE):
+    def __init__(self, vectors: DataFrame, block_size: int = VECTORS_PER_BLOCK):
         ship(__name__, tiles.__name__, as_matrix.__module__)
-        self._tile = tile
-        vectors = checkpoint(vectors.select("id", "vector"))
-        self._count = vectors.count()
-        drawn = _draw(vectors, self._count, min(math.ceil(self._count / cell_size), MAX_CELLS), "pivots")
-        pivots = np.array(list(dict.fromkeys(tuple(row.vector) for row in drawn.collect())))
-        self._cells, self._pivots = len(pivots), vectors.sparkSession.sparkContext.broadcast(pivots)
-        schema = "id string, vector array<double>, cell int, reach double"
-        self._members = checkpoint(vectors.mapInArrow(partial(_settle, self._pivots), schema))
+        self._vectors = checkpoint(vectors.select("id", "vector"))
+        self._blocks = max(-(-self._vectors.count() // block_size), 1)
 
     def ids(self) -> DataFrame:
-        return self._members.select("id")
+        return self._vectors.select("id")
 
     def nearest(self, k: int) -> DataFrame:
-        """Each ``id``'s exact ``k`` nearest others, as ``position``, ``other`` and Euclidean ``distance``.
-
-        The own cell gives a first answer, whose k-th distance limits the search in the other cells.
-        """
-        at_home = _first(self._candidates(self._members, self._members, k), k)
-        if self._cells <= 1:
-            return at_home
-        at_home = checkpoint(at_home)
-        limits = at_home.where(f"position = {k}").selectExpr("id", "distance AS radius")
-        seekers = self._members.join(limits, "id", "left").fillna(math.inf, ["radius"])
-        abroad = self._candidates(self._members, self._visits_within(seekers).where("cell <> home"), k)
-        return _first(at_home.drop("position").unionByName(abroad), k)
-
-    def nearest_approx(self, k: int, recall: float) -> DataFrame:
-        """Like ``nearest``, but searching just enough of the nearest cells to find ``recall`` of the answers.
-
-        Among identical vectors only the first few ids can be anyone's answer, so the others are not
-        searched, and a mass of copies costs no more than as many distinct vectors.
-        """
-        copy_no = "row_number() OVER (PARTITION BY xxhash64(vector) ORDER BY id) AS copy_no"
-        findable = self._members.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}")
-        probes = self._cells if self._cells <= _FEW_CELLS else max(self._probes_for(findable, k, recall), k + 1)
-        return self._probe(findable, self._members, k, probes)
-
-    def _probe(self, members: DataFrame, seekers: DataFrame, k: int, probes: int) -> DataFrame:
-        return _first(self._candidates(members, self._visits(seekers, partial(_nearest_cells, probes)), k), k)
-
-    def _probes_for(self, members: DataFrame, k: int, recall: float) -> int:
-        """Search every cell for a few vectors, and see how far down their lists of cells the answers lay."""
-        trial = checkpoint(_draw(self._members, self._count, _TRIAL_SIZE, "trial"))
-        answers = self._probe(members, trial, k, self._cells).join(trial.select("id", "vector"), "id")
-        found = answers.join(members.selectExpr("id AS other", "cell"), "other").toArrow()
-        to_pivots = tiles.squared_distances(as_matrix(found["vector"]), self._pivots.value)
-        to_answers_cell = np.take_along_axis(to_pivots, found["cell"].to_numpy()[:, None], axis=1)
-        probes = 1 + int(np.quantile((to_pivots < to_answers_cell).sum(axis=1), recall, method="higher"))
-        log.info("searching %d of %d cells for a recall of %.2f", probes, self._cells, recall)
-        return probes
+        """Each ``id``'s ``k`` nearest others, as ``position``, ``other`` and Euclidean ``distance``."""
+        return first_few(self._compare(partial(tiles.nearest, k), tiles.PAIRS), k)
 
     def within(self, radius: float) -> DataFrame:
         """Who lies within ``radius`` of whom, in a form that stays small when thousands are all alike.
@@ -100,89 +42,22 @@ class VectorIndex:
         The sum of ``partners`` over an ``id``'s rows is its number of others within the radius. The
         rows' (``id``, ``other``) pairs connect exactly those that are linked directly or by a chain.
         """
-        visits = self._visits_within(self._members.withColumn("radius", F.lit(radius)))
-        schema = "id string, other string, partners long"
-        return self._compare(self._members, visits, partial(tiles.links, radius), schema)
-
-    def _visits_within(self, seekers: DataFrame) -> DataFrame:
-        """Send each seeker to every cell that may hold a vector within its ``radius``."""
-        reach = np.full(self._cells, -np.inf)
-        for cell, farthest in self._members.groupBy("cell").agg(F.max("reach")).collect():
-            reach[cell] = farthest
-        return self._visits(seekers, partial(_cells_in_range, reach))
-
-    def _visits(self, seekers: DataFrame, choose: Callable) -> DataFrame:
-        schema = "id string, vector array<double>, home int, cells array<int>"
-        routed = seekers.mapInArrow(partial(_route, self._pivots, choose), schema)
-        return routed.selectExpr("id", "vector", "home", "explode(cells) AS cell")
-
-    def _candidates(self, members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-        return self._compare(members, visits, partial(tiles.nearest, k), "id string, other string, distance double")
-
-    def _compare(
-        self, members: DataFrame, visits: DataFrame, kernel: Callable[[tiles.Side, tiles.Side], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run ``kernel`` on each tile. A cell is a grid of them: members by row, visitors by column."""
-        everyone = members.selectExpr("id", "vector", "cell", "true AS is_member").unionByName(
-            visits.selectExpr("id", "vector", "cell", "false AS is_member")
-        )
-        grids = everyone.groupBy("cell").agg(
-            F.expr(f"ceil(count_if(is_member) / {self._tile[0]}) AS height"),
-            F.expr(f"ceil(count_if(NOT is_member) / {self._tile[1]}) AS width"),
-        )
-        tiled = (
-            everyone.join(F.broadcast(grids.where("height > 0 AND width > 0")), "cell")
-            .selectExpr("*", "explode(sequence(0, if(is_member, width, height) - 1)) AS copy")
-            .selectExpr(
-                *everyone.columns,
-                "if(is_member, pmod(hash(id), height), copy) AS tile_row",
-                "if(is_member, copy, pmod(hash(id), width)) AS tile_column",
-            )
-        )
-        tile = ("cell", "tile_row", "tile_column")
-        return spread(tiled, *tile).groupBy(*tile).applyInArrow(lambda rows: kernel(*tiles.sides(rows)), schema)
-
-
-def _draw(rows: DataFrame, count: int, size: int, purpose: str) -> DataFrame:
-    """A repeatable sample of ``size`` among ``count`` rows. Tasks pass on only the rows that stand a chance."""
-    lot = F.xxhash64("id", F.lit(purpose)) / float(2**64) + 0.5
-    return rows.where(lot * count <= 2 * size + 100).orderBy(lot, "id").limit(size)
-
-
-def _first(pairs: DataFrame, k: int) -> DataFrame:
-    position = "row_number() OVER (PARTITION BY id ORDER BY distance, other) AS position"
-    return pairs.selectExpr("id", position, "other", "distance").where(f"position <= {k}")
+        return self._compare(partial(tiles.links, radius), "id string, other string, partners long")
 
+    def _compare(self, kernel: Callable[[tiles.Side, tiles.Side], pa.Table], schema: str) -> DataFrame:
+        def both_ways(tile: pa.Table) -> pa.Table:
+            sides = [tiles.side(tile.filter(pc.field("block") == block)) for block in pc.unique(tile["block"])]
+            if len(sides) == 1 and tile["low"][0] != tile["high"][0]:
+                return pa.table({})
+            return pa.concat_tables(map(kernel, sides, sides[::-1]))
 
-def _against_pivots(pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, len(batch), tiles.STRIP):
-            strip = batch.slice(start, tiles.STRIP)
-            yield strip, np.sqrt(tiles.squared_distances(as_matrix(strip["vector"]), pivots.value))
+        copies = self._vectors.selectExpr(
+            "*", f"pmod(hash(id), {self._blocks}) AS block", f"explode(sequence(0, {self._blocks - 1})) AS partner"
+        ).selectExpr("id", "vector", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        return spread(copies, "low", "high").groupBy("low", "high").applyInArrow(both_ways, schema)
 
 
-def _settle(pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``cell`` and its distance from that cell's pivot, ``reach``."""
-    for strip, distances in _against_pivots(pivots, batches):
-        placed = strip.append_column("cell", pa.array(distances.argmin(axis=1), pa.int32()))
-        yield placed.append_column("reach", pa.array(distances.min(axis=1)))
-
-
-def _route(pivots, choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the list of cells that ``choose`` marks for each vector."""
-    for strip, distances in _against_pivots(pivots, batches):
-        chosen = choose(strip, distances)
-        offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
-        cells = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chosen.nonzero()[1], pa.int32()))
-        yield pa.record_batch({"id": strip["id"], "vector": strip["vector"], "home": strip["cell"], "cells": cells})
-
-
-def _nearest_cells(probes: int, _: pa.RecordBatch, distances: np.ndarray) -> np.ndarray:
-    last = min(probes, distances.shape[1]) - 1
-    return distances <= np.partition(distances, last, axis=1)[:, [last]] + _SLACK
-
-
-def _cells_in_range(reach: np.ndarray, seekers: pa.RecordBatch, distances: np.ndarray) -> np.ndarray:
-    """A cell's members lie within its reach of its pivot, and nearer to that pivot than to any other."""
-    at_least = np.maximum(distances - reach, (distances - distances.min(axis=1, keepdims=True)) / 2)
-    return at_least <= seekers["radius"].to_numpy()[:, None] + _SLACK
+def first_few(pairs: DataFrame, k: int) -> DataFrame:
+    """Each ``id``'s ``k`` pairs of least ``distance``, numbered by ``position``. Ties go to the smaller ``other``."""
+    position = "row_number() OVER (PARTITION BY id ORDER BY distance, other) AS position"
+    return pairs.selectExpr("id", position, "other", "distance").where(f"position <= {k}")

@@ -1,4 +1,4 @@
-"""The arithmetic within one tile of ``operators.neighbors``: a bounded set of members meets one of visitors."""
+"""The arithmetic within one tile of a vector search: a bounded set of members meets one of visitors."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,6 +12,8 @@ from barloom.operators.matrices import as_matrix
 # Visitors are compared this many at a time, which bounds the distance matrix of a task.
 STRIP = 256
 
+PAIRS = "id string, other string, distance double"
+
 
 class Side(NamedTuple):
     """The members or the visitors of a tile, sorted by id."""
@@ -27,11 +29,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def sides(tile: pa.Table) -> tuple[Side, Side]:
-    """A tile's members and its visitors."""
-    tile = tile.sort_by("id")
-    members, visitors = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    return tuple(Side(side["id"].combine_chunks(), as_matrix(side["vector"])) for side in (members, visitors))
+def side(rows: pa.Table) -> Side:
+    rows = rows.sort_by("id")
+    return Side(rows["id"].combine_chunks(), as_matrix(rows["vector"]))
 
 
 def _strips(members: Side, visitors: Side) -> Iterator[tuple[int, np.ndarray]]:

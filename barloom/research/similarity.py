@@ -5,20 +5,21 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.cells import nearest_approx
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import salted_lookup
-from barloom.operators.neighbors import VectorIndex
+from barloom.operators.neighbors import VectorBlocks
 from barloom.operators.series import BY_DATE
 from barloom.research.returns import priced, recent_return_vectors, unit_vectors
 from barloom.sources.scratch import checkpoint
 
 # Price shapes have few effective dimensions, so a chart's neighbours lie in a few small cells.
-SHAPES_PER_CELL = 256
+SHAPES_PER_CELL = 64
 
 
-def _return_index(bars: DataFrame) -> VectorIndex:
+def _return_index(bars: DataFrame) -> VectorBlocks:
     """For unit vectors, correlation is 1 less half the squared distance: nearer is more correlated."""
-    return VectorIndex(recent_return_vectors(bars).withColumnRenamed("symbol", "id"))
+    return VectorBlocks(recent_return_vectors(bars).withColumnRenamed("symbol", "id"))
 
 
 def peers(bars: DataFrame, count: int = 5) -> DataFrame:
@@ -55,7 +56,7 @@ def lookalikes(bars: DataFrame, count: int = 5, length: int = 60, recall: float
 
     The distance is that of the prices' z-scores. About ``recall`` of the truly nearest are found.
     """
-    index = VectorIndex(chart_shapes(bars, length).withColumnRenamed("symbol", "id"), SHAPES_PER_CELL)
-    return index.nearest_approx(count, recall).selectExpr(
+    shapes = chart_shapes(bars, length).withColumnRenamed("symbol", "id")
+    return nearest_approx(shapes, count, recall, SHAPES_PER_CELL).selectExpr(
         "id AS symbol", "bigint(position) AS position", "other AS neighbor", f"distance * sqrt({length}) AS distance"
     )

@@ -15,7 +15,7 @@ from barloom.operators.calendar import months_before
 from barloom.operators.history import with_lead_in
 from barloom.operators.joins import as_of_join, broadcast_if_small, salted_lookup
 from barloom.operators.moments import trailing_moments
-from barloom.operators.neighbors import VectorIndex
+from barloom.operators.neighbors import VectorBlocks
 from barloom.operators.series import Series, calculate
 from tests.support import daily_series, plan_of, table, tuples, weekdays
 
@@ -179,14 +179,14 @@ def test_components_of_a_shuffled_path_and_random_edges(spark):
 
 @pytest.fixture(scope="module")
 def cloud(spark):
-    """Clustered points of which a third are one point, indexed in cells and tiles far smaller than the data."""
+    """Clustered points of which a third are one point, in blocks far smaller than the data."""
     generator = np.random.default_rng(4)
     points = generator.normal(size=(12, 4))[generator.integers(0, 12, 300)] * 4 + generator.normal(size=(300, 4))
     points[::3] = points[0]
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)
     vectors = spark.createDataFrame([(f"{n:03}", p.tolist()) for n, p in enumerate(points)], ["id", "vector"])
-    return VectorIndex(vectors, cell_size=8, tile=(25, 60)), distances
+    return VectorBlocks(vectors, block_size=60), distances
 
 
 def test_the_nearest_neighbours_are_exact_and_ties_go_to_the_smaller_id(cloud):
@@ -197,6 +197,14 @@ def test_the_nearest_neighbours_are_exact_and_ties_go_to_the_smaller_id(cloud):
     np.testing.assert_allclose(found["distance"], np.take_along_axis(distances, nearest, axis=1).ravel())
 
 
+def test_every_pair_of_returns_is_considered_even_with_empty_blocks(spark):
+    returns = np.random.default_rng(5).normal(size=(24, 120))
+    vectors = spark.createDataFrame([(f"{n:02}", row.tolist()) for n, row in enumerate(returns)], ["id", "vector"])
+    found = VectorBlocks(vectors, block_size=2).nearest(5).toPandas().sort_values(["id", "position"])
+    nearest = np.linalg.norm(returns[:, None] - returns, axis=2).argsort(axis=1)[:, 1:6]
+    np.testing.assert_array_equal(found["other"].astype(int), nearest.ravel())
+
+
 def test_a_distance_join_counts_all_partners_but_emits_only_a_skeleton(cloud):
     index, distances = cloud
     close = distances <= 1.5
