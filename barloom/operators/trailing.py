@@ -55,6 +55,16 @@ def trailing_min(series: Series, value: str, length: int, label: str) -> Trailin
     return _assemble(value, length, label, _extreme(series, "least"))
 
 
+def trailing_largest(series: Series, value: str, length: int, count: int, label: str) -> Trailing:
+    """The ``count`` largest of the last ``length`` values, which are never null, as a descending array."""
+
+    def merge(pieces: list[_Piece]) -> str:
+        arrays = ", ".join(series.lag(piece, back, "array()") for piece, back in pieces)
+        return f"slice(reverse(sort_array(concat({arrays}))), 1, {count})"
+
+    return _assemble(f"array(coalesce({value}, 0D))", length, label, merge)
+
+
 def _extreme(series: Series, function: str) -> Callable[[list[_Piece]], str]:
     def pick(pieces: list[_Piece]) -> str:
         terms = [series.lag(piece, back) for piece, back in pieces]

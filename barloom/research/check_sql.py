@@ -223,3 +223,40 @@ SELECT symbol, min(member) AS cluster_id, count(*) AS cluster_size,
        (SELECT count(*) - 1 FROM links l WHERE l.symbol = r.symbol) AS n_links
 FROM reach r GROUP BY symbol
 """
+
+TAIL_RISKS = f"""
+SELECT *, avg(breach::DOUBLE) OVER (PARTITION BY symbol, level ORDER BY date) AS breach_rate
+FROM (
+    SELECT symbol, date, level, loss, worst[k] AS value_at_risk, list_avg(worst[:k]) AS expected_shortfall,
+           loss - worst[k] > 1e-9 AS breach
+    FROM (
+        SELECT symbol, date, -ret AS loss,
+               list_reverse_sort(list(-ret) OVER (w ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)) AS worst
+        FROM ({PRICED_BARS}) WHERE bar_no > 1 {_SERIES}
+    ), (VALUES (95, 13), (99, 3)) tails(level, k)
+    WHERE len(worst) = 250
+)"""
+
+QUARTERS_OUT_OF_SAMPLE = f"""
+WITH tradable AS (
+    SELECT symbol, date_trunc('quarter', date)::DATE AS quarter_start, ln(adj_close / lag(adj_close) OVER w) AS gain,
+           list(adj_close) OVER (w ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING) AS before
+    FROM ({PRICED_BARS}) {_SERIES} QUALIFY bar_no > 200
+), signals AS (
+    SELECT *, list_avg(before[-fast:]) > 1.000000001::DOUBLE * list_avg(before[-slow:]) AS holds
+    FROM tradable, unnest([5, 10, 20, 50]) f(fast), unnest([20, 50, 100, 200]) s(slow) WHERE fast < slow
+), quarters AS (
+    SELECT symbol, quarter_start, fast, slow, count(*) AS n_bars, count(*) FILTER (holds) AS n_held,
+           sum(if(holds, gain, 0)) AS test_gain, sum(gain) AS hold_gain
+    FROM signals GROUP BY ALL
+), trained AS (
+    SELECT symbol, quarter_start, fast, slow, sum(test_gain) OVER earlier AS train_gain,
+           n_bars, n_held, test_gain, hold_gain
+    FROM quarters
+    WINDOW earlier AS (
+        PARTITION BY symbol, fast, slow ORDER BY quarter_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY sum(n_bars) OVER earlier >= 126
+)
+FROM (FROM trained QUALIFY train_gain >= max(train_gain) OVER (PARTITION BY symbol, quarter_start) - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY symbol, quarter_start ORDER BY slow, fast) = 1
+"""

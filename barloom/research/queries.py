@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.research import backtests, factors, market, risk, rollups, similarity
+from barloom.research import backtests, factors, market, risk, rollups, similarity, walk_forward
 from barloom.research.returns import recent_return_vectors
 from barloom.screens import trend
 from barloom.sources.dataset import daily_bars, hourly_bars, securities
@@ -63,6 +63,16 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.summary(daily_bars(spark, data_dir))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's one-day value at risk and expected shortfall from its past year, tested on every day."""
+    return risk.value_at_risk(daily_bars(spark, data_dir))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's best moving-average rule so far, chosen anew every quarter and tested on that quarter."""
+    return walk_forward.backtest(daily_bars(spark, data_dir))
+
+
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's 60-bar beta, alpha and correlation against the benchmark."""
     return risk.rolling_beta(daily_bars(spark, data_dir))

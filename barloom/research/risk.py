@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.moments import trailing_moments
 from barloom.operators.series import BY_DATE, calculate
+from barloom.operators.trailing import trailing_largest
 from barloom.research.returns import daily_returns, with_returns
 from barloom.settings import BENCHMARK, TRADING_DAYS_PER_YEAR
 
@@ -35,6 +36,35 @@ def summary(bars: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk(bars: DataFrame, levels: tuple[int, ...] = (95, 99), length: int = 250) -> DataFrame:
+    """Historical one-day value at risk and expected shortfall, and whether each day's loss breached it.
+
+    At a ``level`` in percent, the tail is the worst ``100 - level`` percent, rounded up, of the ``length``
+    losses before the day. Its mildest loss is the value at risk and its mean the expected shortfall.
+    ``breach_rate`` runs over the symbol's days so far.
+    """
+    tails = {level: -(-length * (100 - level) // 100) for level in levels}
+    worst = trailing_largest(BY_DATE, "loss", length, max(tails.values()), "worst")
+    steps = [
+        *worst.blocks,
+        {"_worst": worst.value},
+        {"worst": BY_DATE.lag("_worst"), "loss_no": f"row_number() {BY_DATE.ordered}"},
+    ]
+    losses = daily_returns(bars).selectExpr("symbol", "date", "-ret AS loss")
+    tested = calculate(losses, steps).where(f"loss_no > {length}")
+    breaches = [
+        {f"breach_{level}": f"loss - worst[{tail - 1}] > 1e-9" for level, tail in tails.items()},
+        {f"rate_{level}": f"avg(double(breach_{level})) {BY_DATE.so_far}" for level in levels},
+    ]
+    per_level = ", ".join(
+        f"""struct({level} AS level, loss, worst[{tail - 1}] AS value_at_risk,
+                   ({" + ".join(f"worst[{place}]" for place in range(tail))}) / {tail} AS expected_shortfall,
+                   breach_{level} AS breach, rate_{level} AS breach_rate)"""
+        for level, tail in tails.items()
+    )
+    return calculate(tested, breaches).selectExpr("symbol", "date", f"inline(array({per_level}))")
+
+
 def rolling_beta(bars: DataFrame, benchmark: str = BENCHMARK, length: int = 60) -> DataFrame:
     """Slope, intercept and correlation of each symbol's last ``length`` returns on the benchmark's.
 
