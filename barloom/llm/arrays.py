@@ -132,7 +132,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, limit: int, max_rows: int = 1 << 16
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches to ``max_rows``, and so that the ``sizes`` of ``column`` add up to at most ``limit`` plus one row's."""
+    """Cut batches to ``max_rows``, and to ``sizes`` of ``column`` that add up to ``limit`` plus one row's at most."""
     for batch in batches:
         room = np.maximum(sizes(batch[column]), -(-limit // max_rows))
         for start, stop in pairwise(run_offsets(offsets_of(room)[:-1] // limit)):

@@ -146,8 +146,8 @@ class ConvNet:
     ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
         """The slopes of the summed log loss: by weight, and by the vectors of the words under a filter's peak."""
         row, responses, bounds = self._convolve(vectors, words)
-        top = range(-PEAKS, 0)
-        best = np.array([start + np.argpartition(responses[:, start:stop], top)[:, top] for start, stop in pairwise(bounds)])
+        top, spans = range(-PEAKS, 0), pairwise(bounds)
+        best = np.array([start + responses[:, start:stop].argpartition(top)[:, top] for start, stop in spans])
         features, scores = self._classify(responses[np.arange(len(responses))[:, None], best])
         errors = scores - wanted
         by_peak = errors[:, None, None] * self._weights["output"] * (features > 0)

@@ -89,7 +89,8 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = 12
 
 def _pairs_across_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Each member outside its bucket's largest class, paired with the bucket's members of other classes."""
-    classed = staged(members.join(labels, "node", "left").selectExpr("band", "node", "coalesce(component, node) AS class"))
+    labelled = members.join(labels, "node", "left")
+    classed = staged(labelled.selectExpr("band", "node", "coalesce(component, node) AS class"))
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("count"), "class"))
     minor = classed.groupBy("band", "class").count().withColumn("place", place).where("place > 1")
     outsiders = classed.join(minor, ["band", "class"], "left_semi").selectExpr("band", "node AS a", "class AS own")

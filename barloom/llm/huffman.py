@@ -77,9 +77,10 @@ class Code:
         left = np.repeat(counts, blocks) - ranges(0, blocks, self.block_ids)
         windows = sliding_words(data, ">u4").astype(np.uint32)
         table_ids, table_lengths = self._by_prefix
+        prefix_mask = (1 << self._longest) - 1
         decoded = np.empty((min(self.block_ids, counts.max(initial=0)), len(at)), np.int32)
         for row in decoded:
-            prefix = (windows.take(at >> 3, mode="clip") >> (32 - self._longest - (at & 7))) & ((1 << self._longest) - 1)
+            prefix = (windows.take(at >> 3, mode="clip") >> (32 - self._longest - (at & 7))) & prefix_mask
             table_ids.take(prefix, mode="clip", out=row)
             at += table_lengths.take(prefix, mode="clip")
         return decoded.T[np.arange(len(decoded)) < left[:, None]]

@@ -51,7 +51,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     ``count_links`` adds ``n_links``, the number of other rows linked directly. Every pair within a group
     of distinct near copies is then verified, in tiles, so that work grows with the square of the group.
     """
-    counted = ["n_links"] if count_links else []
+    counted = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
     classes = _classes(docs, width, threshold, count_links)
     component = original_id(F.col("leader.doc")).alias("component_id")
     return classes.select("doc_id", F.col("size").alias("n_shingles"), component, *counted)
@@ -91,7 +91,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, count_links: bool) -
     if count_links:
         by_set = by_set.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
     found = lookup(rows, staged(by_set.drop(*(set(nodes.columns) - {"digest"}), "component")), ["digest"], "doc")
-    return found.withColumn("leader", F.coalesce("leader", F.struct("doc", "variant"))).fillna(0, ["n_links"] * count_links)
+    return found.withColumn("leader", F.coalesce("leader", F.struct("doc", "variant")))
 
 
 def _summarize(texts: pa.Array, width: int) -> list[pa.Array | np.ndarray]:
@@ -159,7 +159,8 @@ def _connect(indexed: DataFrame, threshold: Fraction) -> DataFrame:
     weighed = by_class.withColumn("weight", F.sum(F.size("seats")).over(Window.partitionBy("shingle", "class")))
     main = F.max(F.struct("weight", "class")).over(Window.partitionBy("shingle"))["class"]
     outsiders = weighed.withColumn("main", main).where("class <> main")
-    visits = staged(_merged(outsiders.join(later.selectExpr("shingle", "block AS host"), "shingle").where("host <> block")))
+    hosts = later.selectExpr("shingle", "block AS host")
+    visits = staged(_merged(outsiders.join(hosts, "shingle").where("host <> block")))
     if visits.isEmpty():
         return labels
     second_wave = _probe(indexed, visits, threshold, at_home=False)
@@ -195,7 +196,7 @@ def _probe(indexed: DataFrame, visits: DataFrame, threshold: Fraction, at_home:
             yield from (batch[start:stop] for start, stop in pairwise(arrays.run_offsets(party)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, visiting), party in groupby(parties(batches), lambda part: (part["host"][0], part["visiting"][0].as_py())):
+        for (_, visiting), party in groupby(parties(batches), _party_of):
             if visiting:
                 for probes in map(pa.table, party):
                     yield from _link_rows(probes, block, index.links(probes)).to_batches()
@@ -209,6 +210,10 @@ def _probe(indexed: DataFrame, visits: DataFrame, threshold: Fraction, at_home:
     return in_turn.mapInArrow(run, f"a {_NODE}, b {_NODE}, links long")
 
 
+def _party_of(rows: pa.RecordBatch) -> tuple[int, bool]:
+    return rows["host"][0].as_py(), rows["visiting"][0].as_py()
+
+
 def _link_rows(probes: pa.Table, hosts: pa.Table, linked: np.ndarray) -> pa.Table:
     """One row per linked node ``a``: the first node ``b`` connected with it here, and the rows that it ``links``."""
     nodes = pa.chunked_array([*probes["node"].chunks, *hosts["node"].chunks])

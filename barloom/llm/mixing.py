@@ -34,7 +34,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     Repeated rows all count and are rounded together. The same ``seed`` gives the same plan.
     """
     sized = _sized(docs)
-    planned, fact = attach(sized, _decide(sized, weights, share, max_copies, seed), {key: sized[key] for key in _keys()})
+    decisions = _decide(sized, weights, share, max_copies, seed)
+    planned, fact = attach(sized, decisions, {key: F.col(key) for key in _keys()})
     decided = (fact[name].alias(name) for name in ("source_size", "target", "copies"))
     return planned.select("doc_id", "source", "size", *decided)
 

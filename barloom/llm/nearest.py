@@ -154,7 +154,8 @@ def _rerank(members: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         query += start
         score = (asked[query] * held[member]).sum(axis=1) / (asked_norms[query] * held_norms[member])
         best = np.lexsort((held_ids[member], -score, query))[arrays.ranges(0, np.diff(arrays.run_offsets(query))) < k]
-        found.append(pa.table({"query_id": asked_ids[query[best]], "vec_id": held_ids[member[best]], "score": score[best]}))
+        pairs = pa.table({"query_id": asked_ids[query], "vec_id": held_ids[member], "score": score})
+        found.append(pairs.take(best))
     return pa.concat_tables(found)
 
 

@@ -65,12 +65,14 @@ def remove_repeats(docs: DataFrame, window: int = 100, space: Workspace | None =
 
     marked, fact = attach(docs, _maximal_spans(repeats.unionByName(copies)), identity())
     spans = F.coalesce(fact["spans"], F.array().cast("array<struct<start: long, stop: long>>"))
-    return derive(marked.withColumn("spans", spans).drop(fact), "text", _erase, "n_bytes long, kept binary", also=["spans"])
+    marked = marked.withColumn("spans", spans).drop(fact)
+    return derive(marked, "text", _erase, "n_bytes long, kept binary", also=["spans"])
 
 
 def _whole_copies(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
     """A span over all of each document whose text an earlier one has, and the size of the corpus."""
-    sized = texts.withColumns({**identity(), "stop": F.octet_length("text").cast("long")}).where(F.col("stop") >= window)
+    n_bytes = F.octet_length("text").cast("long")
+    sized = texts.where(n_bytes >= window).withColumns({**identity(), "stop": n_bytes})
     digests = staged(sized.select("doc", "variant", "stop", F.unhex(F.md5("text")).alias("digest")))
     text_key = ["variant", "digest"]
     holders = digests.groupBy(*text_key).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
@@ -136,7 +138,8 @@ def _with_content(excerpts: pa.RecordBatch, data: np.ndarray, anchor_by_content:
     is_first = np.diff(np.maximum.accumulate(content.dictionary_encode().indices.to_numpy()), prepend=-1) > 0
     anchor = arrays.hash_each(content).view(np.int64) if anchor_by_content else excerpts["anchor"]
     anchor = np.where(is_first, anchor, excerpts["variant"].to_numpy() ^ excerpts["start"].to_numpy())
-    return excerpts.set_column(0, "anchor", pa.array(anchor)).append_column("content", pc.if_else(is_first, content, None))
+    routed = excerpts.set_column(0, "anchor", pa.array(anchor))
+    return routed.append_column("content", pc.if_else(is_first, content, None))
 
 
 def _single_windows(excerpts: pa.RecordBatch, data: np.ndarray, window: int) -> pa.RecordBatch:
@@ -225,4 +228,5 @@ def _erase(texts: pa.Array, spans: pa.Array) -> list[pa.Array | np.ndarray]:
     starts, stops = (edge.to_numpy() + np.repeat(offsets[:-1], counts) for edge in pc.list_flatten(spans).flatten())
     stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    return [np.diff(offsets), arrays.to_binary(kept, offsets - arrays.offsets_of(stops - starts)[arrays.offsets_of(counts)])]
+    removed_before = arrays.offsets_of(stops - starts)[arrays.offsets_of(counts)]
+    return [np.diff(offsets), arrays.to_binary(kept, offsets - removed_before)]

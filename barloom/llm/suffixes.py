@@ -70,7 +70,9 @@ def _valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
         yield at[:-1][falls[:-1] & ~falls[1:]] + 1
 
 
-def _sorted_valleys(text: np.ndarray, valleys: np.ndarray, alphabet: int, cap: int, space: Workspace) -> Iterator[Block]:
+def _sorted_valleys(
+    text: np.ndarray, valleys: np.ndarray, alphabet: int, cap: int, space: Workspace
+) -> Iterator[Block]:
     """The valleys' suffixes in descending order, by way of the shorter text of their names."""
     if not len(valleys):
         return
@@ -102,7 +104,8 @@ def _name_valleys(text: np.ndarray, valleys: np.ndarray, alphabet: int, space: W
     depth, spare_bits = 0, 63
     while len(tied):
         width = spare_bits // (alphabet + 1).bit_length()
-        tied = space.concatenate(_refine(text, valleys, alphabet, places, tied, range(depth, depth + width), space), np.int64)
+        still_tied = _refine(text, valleys, alphabet, places, tied, range(depth, depth + width), space)
+        tied = space.concatenate(still_tied, np.int64)
         depth, spare_bits = depth + width, 63 - len(valleys).bit_length()
 
     ranks, n_names = space.zeros(len(valleys)), 0
@@ -111,11 +114,18 @@ def _name_valleys(text: np.ndarray, valleys: np.ndarray, alphabet: int, space: W
     for block in _blocks(ranks, space):
         block[:] = n_names + np.cumsum(block)
         n_names = int(block[-1])
-    return space.concatenate((ranks[block] - 1 for block in _blocks(places, space)), np.min_scalar_type(n_names)), n_names
+    names = (ranks[block] - 1 for block in _blocks(places, space))
+    return space.concatenate(names, np.min_scalar_type(n_names)), n_names
 
 
 def _refine(
-    text: np.ndarray, valleys: np.ndarray, alphabet: int, places: np.ndarray, tied: np.ndarray, depths: range, space: Workspace
+    text: np.ndarray,
+    valleys: np.ndarray,
+    alphabet: int,
+    places: np.ndarray,
+    tied: np.ndarray,
+    depths: range,
+    space: Workspace,
 ) -> Iterator[np.ndarray]:
     """Sort the ``tied`` stretches by their symbols at ``depths``, and yield those that are tied even then.
 
@@ -138,7 +148,8 @@ def _refine(
         old_starts = np.maximum.accumulate(np.where(np.diff(keys >> bits * len(depths)), serial, old_start))
         new_starts = np.maximum.accumulate(np.where(differs, serial, new_start))
         places[rows[:, 1]] += new_starts - old_starts
-        is_alone, has_ended = differs & np.append(differs[1:], False), np.isin(keys[1:] % (1 << bits), (0, alphabet + 1))
+        is_alone = differs & np.append(differs[1:], False)
+        has_ended = np.isin(keys[1:] % (1 << bits), (0, alphabet + 1))
         yield rows[~is_alone & ~has_ended, 1]
         seen, last_key, old_start, new_start = seen + len(rows), keys[-1], old_starts[-1], new_starts[-1]
 
@@ -198,7 +209,8 @@ def _sweep(
 
     rank = len(text)
     for at, common in _with_next_common(seeds):
-        queue.push(layout.of_seeds(at, ascending) << rank_bits | (rank - np.arange(len(at))), at << _COMMON_BITS | common)
+        ranks = rank - np.arange(len(at))
+        queue.push(layout.of_seeds(at, ascending) << rank_bits | ranks, at << _COMMON_BITS | common)
         rank -= len(at)
     if ascending:
         # The empty suffix is the smallest of all.

@@ -12,9 +12,13 @@ from barloom.sources.scratch import staged
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 _STEPS = 100
+# The network's responses take much more memory than the text, so it sees less at a time than other operators.
+_PER_CALL = BYTES_PER_CALL // 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 9000, max_bytes: int = 32 << 20, seed: int = 0) -> ConvNet:
+def fit(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 9000, max_bytes: int = 32 << 20, seed: int = 0
+) -> ConvNet:
     """Train on the texts that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     Training runs in the application's own process, on a repeatable sample of at most ``max_examples``
@@ -26,7 +30,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 9000, max_bytes:
     n_all, n_toxic = known.agg(F.count("*"), F.count_if("toxic")).first()
     toxic_quota = min(n_toxic, max_examples // 3)
     shuffled = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    drawn = shuffled.where("toxic").limit(toxic_quota).union(shuffled.where("NOT toxic").limit(max_examples - toxic_quota))
+    clean = shuffled.where("NOT toxic").limit(max_examples - toxic_quota)
+    drawn = shuffled.where("toxic").limit(toxic_quota).union(clean)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy(F.xxhash64("text", F.lit(seed)).alias("lot"))
     examples = staged(distinct.agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
@@ -41,7 +46,7 @@ def score(docs: DataFrame, model: ConvNet, keep_text: bool = True) -> DataFrame:
     """Add the ``score``, from 0 to 1, of each whole ``text``. No other column has any effect on it."""
     shared = SharedModel(docs.sparkSession, model)
     return derive(
-        docs, "text", lambda texts: [shared.value.score(texts)], "score double", keep=keep_text, per_call=BYTES_PER_CALL // 2
+        docs, "text", lambda texts: [shared.value.score(texts)], "score double", keep=keep_text, per_call=_PER_CALL
     )
 
 
@@ -59,7 +64,8 @@ def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = 20) -> D
         F.expr("sum(if((step >= cut) = toxic, 0, count)) AS errors"),
         F.expr("least(sum(if(toxic, count, 0)), sum(if(toxic, 0, count))) AS rarer_class"),
     )
-    good = errors.where(F.col("rarer_class") >= min_examples).selectExpr("*", "min(errors) OVER (PARTITION BY lang) AS least")
+    least = F.min("errors").over(Window.partitionBy("lang"))
+    good = errors.where(F.col("rarer_class") >= min_examples).withColumn("least", least)
     distance = F.struct(F.abs(F.col("cut") - DEFAULT_THRESHOLD * _STEPS), "cut")
     threshold = (F.min_by("cut", distance) / _STEPS).alias("threshold")
     return staged(good.where("errors <= least + sqrt(least)").groupBy("lang").agg(threshold))
@@ -83,7 +89,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
     labelled = labelled.where(label.isNotNull()).select("doc_id", "lang", "text")
     thresholds = calibrate(score(labelled, model, keep_text=False), labels)
     others = docs.drop("text")
-    packed = docs.select("lang", "text", F.struct(*(others[place] for place in range(len(others.columns)))).alias("row"))
+    row = F.struct(*(others[place] for place in range(len(others.columns))))
+    packed = docs.select("lang", "text", row.alias("row"))
     kept = judge(score(packed, model), thresholds).where("NOT rejected")
     return kept.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
 

@@ -38,11 +38,13 @@ class EditSketcher:
     @cached_property
     def _symbol_of(self) -> np.ndarray:
         """One byte per code point: ASCII as it is, and any other by a hash."""
-        return np.append(np.arange(128, dtype=np.uint8), np.random.default_rng(0).integers(128, 256, 0x110000, np.uint8))
+        others = np.random.default_rng(0).integers(128, 256, 0x110000, np.uint8)
+        return np.append(np.arange(128, dtype=np.uint8), others)
 
     def _symbols(self, texts: pa.Array) -> arrays.Ragged:
         def fold(raw: bytes) -> bytes:
-            return self._symbol_of.take(np.frombuffer(raw.decode(errors="replace").encode("utf-32-le"), "<u4")).tobytes()
+            code_points = np.frombuffer(raw.decode(errors="replace").encode("utf-32-le"), "<u4")
+            return self._symbol_of.take(code_points).tobytes()
 
         folded = [raw if raw.isascii() else fold(raw) for raw in arrays.byte_strings(texts.fill_null(""))]
         return arrays.Ragged(np.frombuffer(b"".join(folded), np.uint8), arrays.offsets_of(list(map(len, folded))))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for their own working and result columns.
-CLASHING = ("doc", "variant", "fact", "fact_doc", "group", "size", "lines", "score", "ids", "spans", "node", "copy", "row")
+CLASHING = tuple("doc variant fact fact_doc group size lines score ids spans node copy row".split())
 
 
 def documents(spark, rows, columns=("doc_id", "text"), clashing=False):

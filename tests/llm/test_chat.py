@@ -38,7 +38,8 @@ def summary(rows):
 
 
 def test_each_reply_becomes_an_example_with_all_before_it(spark):
-    rows = [(7, 3, "assistant", "Bye"), (7, 0, "user", "Hi"), (7, 1, "assistant", "Héllo"), (7, 2, "user", "Go"), (7, 4, "user", "?")]
+    said = ["Hi", "Héllo", "Go", "Bye", "?"]
+    rows = [(7, turn, ("user", "assistant")[turn % 2], said[turn]) for turn in (3, 0, 1, 2, 4)]
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHéllo<|im_end|>\n"
     second = first + "<|im_start|>user\nGo<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
     turns = spark.createDataFrame(rows, TURNS).withColumns({name: F.lit(0) for name in ("stop", "cuts", "n_turns")})

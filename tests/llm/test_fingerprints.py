@@ -20,12 +20,16 @@ def test_a_sketch_does_not_depend_on_the_other_texts_of_its_batch():
 def test_likeness_follows_edit_distance_anywhere_in_a_long_text(spark):
     text, other = prose(1, 30_000), prose(2, 30_000)
     half = len(text) // 2
-    edits = [text, f"x{text}", text[:half] + text[half + 3 :], text[:half] + other[half:], other, None]
-    pairs = documents(spark, [(n, text, edit) for n, edit in enumerate(edits)], ("doc_id", "text", "edit"), clashing=True)
+    cut_short = [text[:at] + text[at + 3 :] for at in range(0, len(text), len(text) // 50)]
+    edits = [text, text[:half] + other[half:], other, None, *cut_short]
+    rows = [(n, text, edit) for n, edit in enumerate(edits)]
+    pairs = documents(spark, rows, ("doc_id", "text", "edit"), clashing=True)
     printed = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pairs), "edit", "score")
     rows = printed.select("doc_id", fingerprints.likeness(F.col("fingerprint"), F.col("score"))).collect()
-    same, shifted, shortened, half_new, unrelated, empty = (row[1] for row in sorted(rows))
-    assert same == 1 and min(shifted, shortened) > 0.9 and 0.35 < half_new < 0.7 and max(unrelated, empty) < 0.2
+    same, half_new, unrelated, empty, *slightly_edited = (row[1] for row in sorted(rows))
+    assert same == 1 and 0.35 < half_new < 0.7 and max(unrelated, empty) < 0.2
+    # After such an edit, about one walk in a hundred stays out of step to the end.
+    assert np.mean(np.array(slightly_edited) > 0.9) > 0.9 and np.median(slightly_edited) > 0.99
 
 
 def test_likeness_counts_bits(spark):

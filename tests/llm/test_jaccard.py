@@ -15,13 +15,16 @@ def brute_force(rows, width, threshold):
     words = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(row[at : at + width]) for at in range(max(len(row) - width + 1, bool(row)))} for row in words]
     share = Fraction(str(threshold))
-    partners = [{n for n, other in enumerate(sets) if own and len(own & other) >= share * len(own | other)} for own in sets]
+    partners = [
+        {n for n, other in enumerate(sets) if own and len(own & other) >= share * len(own | other)} for own in sets
+    ]
     for number, (doc_id, _) in enumerate(rows):
         reached, edge = set(), {number}
         while edge:
             reached |= edge
             edge = set().union(*(partners[n] for n in edge)) - reached
-        yield doc_id, len(sets[number]), min((rows[n][0] for n in reached), key=id_key), len(partners[number] - {number})
+        smallest = min((rows[n][0] for n in reached), key=id_key)
+        yield doc_id, len(sets[number]), smallest, len(partners[number] - {number})
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,8 @@ def tangle():
     texts += [f"{prose(4, 60)} {prose(100 + n, 40)}" for n in range(10)]
     texts += [prose(5, 40_000), with_typos(prose(5, 40_000), 0, 100), None, "", " \n", "A\tB", "é", "É"]
     source.shuffle(texts)
-    return [*enumerate(texts), (900, "twice"), (900, "twice"), (901, prose(1, 200)), (901, "other"), (None, "twice"), (None, "z")]
+    odd = [(900, "twice"), (900, "twice"), (901, prose(1, 200)), (901, "other"), (None, "twice"), (None, "z")]
+    return [*enumerate(texts), *odd]
 
 
 @pytest.fixture
@@ -45,7 +49,8 @@ def small_blocks(monkeypatch):
 
 
 def test_the_corpus_matches_sql(spark, corpus_dir):
-    assert unordered(queries.jaccard_join(spark, corpus_dir).collect()) == sql_rows(corpus_dir, check_sql.SHINGLE_CLASSES)
+    result = queries.jaccard_join(spark, corpus_dir)
+    assert unordered(result.collect()) == sql_rows(corpus_dir, check_sql.SHINGLE_CLASSES)
 
 
 def test_two_waves_of_visits_find_every_class(spark, tangle, small_blocks):
@@ -59,7 +64,8 @@ def test_every_link_is_counted_once(spark, tangle, small_blocks, many_tasks):
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
-    rows = [(3, "a b c d e"), (2, "a b c d"), (4, "a b c x"), (5, "twice"), (5, "twice"), (6, None), (7, ""), (None, "z")]
+    rows = [(3, "a b c d e"), (2, "a b c d"), (4, "a b c x")]
+    rows += [(5, "twice"), (5, "twice"), (6, None), (7, ""), (None, "z")]
     docs = documents(spark, rows, clashing=True)
     kept = jaccard.drop_near_duplicates(docs, width=1, threshold=0.8)
     assert kept.columns == docs.columns
@@ -72,7 +78,8 @@ def test_no_documents(spark):
 
 def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying():
     even, steep = [2] * 100, [2] * 7 + [5000] * 93
-    assert list(prefixes.cheapest_matches(Ragged(np.array(even + steep), np.array([0, 100, 200])), np.array([5, 5]))) == [8, 2]
+    rivals = Ragged(np.array(even + steep), np.array([0, 100, 200]))
+    assert list(prefixes.cheapest_matches(rivals, spare=np.array([5, 5]))) == [8, 2]
 
 
 def test_overlaps_are_exact_for_common_and_rare_values(monkeypatch):

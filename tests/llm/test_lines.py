@@ -42,7 +42,8 @@ def test_the_threshold_counts_documents_and_the_first_may_lose_its_line_too(spar
 
 def test_nulls_repeated_rows_and_a_very_long_text(spark):
     long_text = "\n".join(f"line number {number}\n{NOTICE}" for number in range(50_000))
-    rows = [(1, NOTICE), (1, NOTICE), (2, None), (3, ""), (None, NOTICE), (4, f"a\n{NOTICE}"), (4, "b\nc"), (5, long_text)]
+    rows = [(1, NOTICE), (1, NOTICE), (2, None), (3, ""), (None, NOTICE)]
+    rows += [(4, f"a\n{NOTICE}"), (4, "b\nc"), (5, long_text)]
     expected = [(1, NOTICE, 1, 0)] * 2 + [(2, "", 1, 0), (3, "", 1, 0), (4, "a", 2, 1), (4, "b\nc", 2, 0)]
     expected += [(5, long_text.replace(f"\n{NOTICE}", ""), 100_000, 50_000), (None, "", 1, 1)]
     assert cleaned(spark, rows) == expected

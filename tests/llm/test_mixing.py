@@ -23,7 +23,8 @@ def test_pivoting_keeps_the_total_and_every_expectation():
 def test_the_corpus_meets_its_targets(spark, corpus_dir):
     plan = queries.source_mix(spark, corpus_dir).toPandas()
     texts = dict(read_rows(corpus_dir, "documents", "doc_id", "text"))
-    assert dict(zip(plan.doc_id, plan["size"])) == {key: len(re.findall(r"[^\x20\x09-\x0D]+", texts[key])) for key in texts}
+    sizes = {doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", text)) for doc_id, text in texts.items()}
+    assert dict(zip(plan.doc_id, plan["size"])) == sizes
     sources = plan.groupby("source").agg({"taken": "sum", "size": "median", "target": "max"})
     assert sources.target.sum() == pytest.approx(plan["size"].sum())
     assert ((sources.taken - sources.target).abs() < sources["size"]).all()

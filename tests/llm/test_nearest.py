@@ -24,7 +24,8 @@ def recall(result, rows):
         del scores[query]
         found = sorted((row.rank, row.vec_id, row.score) for row in result if row.query_id == query)
         assert [rank for rank, _, _ in found] == [1, 2, 3, 4, 5]
-        assert [score for _, _, score in found] == pytest.approx(sorted((scores[row[1]] for row in found), reverse=True), abs=1e-12)
+        exact = sorted((scores[vec_id] for _, vec_id, _ in found), reverse=True)
+        assert [score for _, _, score in found] == pytest.approx(exact, abs=1e-12)
         hits += [row[1] in sorted(scores, key=scores.get)[-5:] for row in found]
     return np.mean(hits)
 
@@ -36,7 +37,8 @@ def test_recall_on_the_embeddings(spark, corpus_dir):
 
 def test_clustered_vectors_need_few_leaves_even_from_a_small_sample(spark, many_tasks):
     source = np.random.default_rng(0)
-    rows = list(enumerate((source.normal(size=(60, 16))[source.integers(0, 60, 5000)] + source.normal(0, 0.2, (5000, 16))).tolist()))
+    centres = source.normal(size=(60, 16))[source.integers(0, 60, 5000)]
+    rows = list(enumerate((centres + source.normal(0, 0.2, centres.shape)).tolist()))
     vectors = spark.createDataFrame(rows, VECTORS)
     index = ForestIndex(vectors, sample_values=16 * 1000, tile=(50, 3))
     assert index.measured_recall >= 0.98 and index.leaves_per_query <= 12

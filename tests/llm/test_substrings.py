@@ -49,8 +49,10 @@ def repetitive():
 
 
 def test_suffixes_and_common_prefixes_of_any_text(tmp_path):
+    repeated_part = st.tuples(st.text("\0ab\xff", max_size=9), st.integers(1, 9))
+
     @settings(max_examples=120, deadline=None, derandomize=True, database=None)
-    @given(st.lists(st.tuples(st.text("\0ab\xff", max_size=9), st.integers(1, 9)), min_size=1, max_size=8), st.integers(1, 40))
+    @given(st.lists(repeated_part, min_size=1, max_size=8), st.integers(1, 40))
     def sorts(parts, cap):
         text = "".join(part * times for part, times in parts).encode("latin-1") + b"a"
         blocks = descending_suffixes(np.frombuffer(text, np.uint8), cap, Workspace(str(tmp_path), 400, block=16))

@@ -30,13 +30,14 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def by_tiktoken(ranks):
-    return tiktoken.Encoding("test", pat_str=pieces.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=pieces.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def by_library(name, texts):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     tokenizer.encode_special_tokens = True
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def sha256(text):
@@ -65,7 +66,8 @@ def test_any_text_is_encoded_as_tiktoken_does(ranks, by_tiktoken, monkeypatch):
 
 
 def test_the_corpus_is_encoded_as_tiktoken_does(spark, corpus_dir, by_tiktoken):
-    encoded = [(doc_id, by_tiktoken(text), text) for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text")]
+    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    encoded = [(doc_id, by_tiktoken(text), text) for doc_id, text in rows]
     expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, ids, text in encoded]
     assert unordered(queries.byte_bpe_round_trip(spark, corpus_dir).collect()) == unordered(expected)
 
@@ -119,10 +121,12 @@ def test_odd_rows_are_written_in_order_over_many_shards(spark, tmp_path, monkeyp
     assert [row.start for row in result] == list(itertools.accumulate(map(len, expected[:-1]), initial=0))
     files = sorted((tmp_path / "tokens" / "shards").glob("*/*.parquet"), key=lambda file: int(file.parent.name[6:]))
     assert len(files) > 2
-    assert [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()] == [row[0] for row in rows]
+    in_file_order = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert in_file_order == [doc_id for doc_id, _ in rows]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_token_files_of_nothing(spark, tmp_path, rows):
     token_files.write_tokens(documents(spark, rows), str(tmp_path / "t"), vocabulary_file("byte_bpe_50k.json"), 2)
-    assert unordered(token_files.read_tokens(spark, str(tmp_path / "t")).collect()) == [(1, 0, 1, b"\2\0\0\0")] * len(rows)
+    result = token_files.read_tokens(spark, str(tmp_path / "t"))
+    assert unordered(result.collect()) == [(1, 0, 1, b"\2\0\0\0")] * len(rows)

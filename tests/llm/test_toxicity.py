@@ -24,7 +24,8 @@ def test_held_out_labels_are_predicted_but_never_seen(spark, corpus_dir, tmp_pat
     labels = dict(read_rows(corpus_dir, "labels", "doc_id", "toxic"))
     result = queries.toxicity_scores(spark, corpus_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in result)
-    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in labels]).T
+    tested = [row for row in result if row.held_out and row.doc_id in labels]
+    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in tested]).T
     assert predicted[truth == 1].mean() >= 0.6 and predicted[truth == 0].mean() <= 0.03
 
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
@@ -47,7 +48,8 @@ def test_the_filter_reads_whole_texts_and_keeps_odd_rows(spark):
 def test_each_language_gets_its_own_threshold(spark, many_tasks):
     cases = [("en", 0.1, 0.9, 30), ("de", 0.05, 0.305, 30), (None, 0.705, 0.95, 30), ("rare", 0.1, 0.2, 3)]
     rows = [(lang, scores[toxic], toxic) for lang, *scores, count in cases for toxic in (0, 1) * count]
-    scored = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    scored = spark.createDataFrame(numbered, "doc_id long, lang string, score double, toxic int")
     judged = toxicity.judge(scored, toxicity.calibrate(scored, scored)).collect()
     assert {row.lang: row.threshold for row in judged} == {"en": 0.5, "de": 0.3, None: 0.71, "rare": 0.5}
     assert all(row.rejected == (row.toxic and row.lang != "rare") for row in judged)
@@ -55,14 +57,16 @@ def test_each_language_gets_its_own_threshold(spark, many_tasks):
 
 @pytest.mark.parametrize("rows", [[], [(1, "text", "en")]])
 def test_without_labels_nothing_is_rejected(spark, rows):
-    assert unordered(toxicity.drop_toxic(documents(spark, rows, COLUMNS), spark.createDataFrame([], LABELS)).collect()) == rows
+    kept = toxicity.drop_toxic(documents(spark, rows, COLUMNS), spark.createDataFrame([], LABELS))
+    assert unordered(kept.collect()) == rows
 
 
 def test_backpropagation_agrees_with_finite_differences():
     source = np.random.default_rng(0)
     model = ConvNet(pa.chunked_array([], pa.string()), np.array([], bool), base_rate=0.5)
     model._weights = {name: source.normal(0, 0.2, weights.shape) for name, weights in model._weights.items()}
-    vectors, words, wanted = source.normal(size=(12, 12)), Ragged(np.arange(12), np.array([0, 7, 7, 12])), np.array([1, 0, 0])
+    words = Ragged(np.arange(12), np.array([0, 7, 7, 12]))
+    vectors, wanted = source.normal(size=(12, 12)), np.array([1, 0, 0])
 
     def loss():
         _, responses, bounds = model._convolve(vectors, words)
