@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All
 but the last return documents with the columns that they were given.
+
+Texts are processed whole, and no documents in gives none out. Further columns pass through every stage;
+only the last replaces those named ``ids``, ``decoded``, ``n_tokens`` or ``round_trip``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +17,42 @@ from barloom.sources.scratch import work_folder, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a classifier, trained on the folder's labels, rejects for their language."""
+    """Remove the documents that a classifier, trained on the folder's labels, rejects for their language.
+
+    A null text is scored as an empty one, a null language is a language, and repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that several documents share only in the first of them, and bring ``n_chars`` up to date."""
+    """Leave a line that several documents share only in the first of them, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text becomes empty. Rows with one id count once, and a null id comes last.
+    """
     return lines.drop_shared_lines(docs, counts=False).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles overlap by at least 0.8."""
+    """Keep the first document of each group whose five-word shingles overlap by at least 0.8.
+
+    A null id comes last, a document without words is in no group, and of a repeated row one stays.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources, in turn, weigh 1, 2 and 3."""
+    """Repeat or leave out documents until the sources, in turn, weigh 1, 2 and 3.
+
+    A null source is the last source. Documents without words add nothing to any target and are left out.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids`` and their number. ``round_trip`` confirms that they decode to the text."""
+    """Replace each text by its ``ids`` and their number. ``round_trip`` confirms that they decode to the text.
+
+    Every row is encoded, repeated ones each time. A null or empty text has no ids.
+    """
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     encoded = bpe.encode(docs.withColumn("round_trip", F.xxhash64(F.coalesce("text", F.lit("")))), ranks)
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("round_trip") == F.xxhash64("decoded")}
