@@ -12,6 +12,8 @@ from barloom.operators.graph import connected_components
 from barloom.operators.joins import lookup, salted_lookup
 from barloom.sources.scratch import staged
 
+BAND_DIGITS = 12
+
 # The texts of a call walk in step, so the more there are, the less each step costs.
 _BYTES_PER_CALL = 32 << 20
 _DIGITS_PER_WORD = 8
@@ -51,17 +53,23 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(1 - distance / (2 * F.length(left)), F.lit(0.0))
 
 
-def bands(fingerprint: Column, digits: int) -> Column:
+def bands(fingerprint: Column, digits: int = BAND_DIGITS) -> Column:
     """One key per band of ``digits`` sampled steps. Similar texts are likely to agree in some band."""
     starts = F.sequence(F.lit(1), F.length(fingerprint) - digits + 1, F.lit(digits))
     return F.transform(starts, lambda start: F.xxhash64(start, F.substr(fingerprint, start, F.lit(digits))))
 
 
-def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = 12, walks: int = 6) -> DataFrame:
+def within_edit_distance(left: Column, right: Column, similarity: float = 0.9) -> Column:
+    """Whether two texts differ, in edits of code points, by at most ``1 - similarity`` of the longer one."""
+    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - similarity) + 1e-9).cast("int")
+    return (left == right) | (F.call_function("levenshtein", left, right, allowed) >= 0)
+
+
+def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = BAND_DIGITS, walks: int = 6) -> DataFrame:
     """Per row: ``doc_id`` and ``class_id``, the smallest id that a chain of verified near copies leads to.
 
-    Two texts are candidates if they agree in a band. They are near copies if their edit distance, in code
-    points, is at most ``1 - similarity`` of the longer one. Equal texts, empty ones too, always share a class.
+    Two texts are candidates if they agree in a band. They are near copies if they are also
+    ``within_edit_distance``. Equal texts, empty ones too, always share a class.
 
     No bucket is capped, and none is expanded into all its pairs. Its members are first verified against
     its first one. Only those that are then still outside the bucket's largest class meet the others.
@@ -102,5 +110,4 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
     pairs = staged(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     for end, other in ("a", "b"), ("b", "a"):
         pairs = salted_lookup(pairs, nodes.selectExpr(f"node AS {end}", f"text AS text_{end}"), [end], salt_by=other)
-    allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - similarity) + 1e-9).cast("int")
-    return pairs.where(F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed) >= 0).select("a", "b")
+    return pairs.where(within_edit_distance(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
