@@ -5,7 +5,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame
 
 from barloom.indicators.formulas import EMA_REACH, ON_DAILY, ON_HOURLY, Formulas
-from barloom.operators.series import Series, Steps, calculate, side_by_side
+from barloom.operators.series import BY_HOUR, Series, Steps, calculate, side_by_side
 from barloom.operators.slicing import calculate_sliced
 
 
@@ -118,13 +118,16 @@ def daily_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD, shared: b
     return measured.selectExpr("symbol", "date", "adj_close", "volume", *lookbacks.window_columns())
 
 
-def hourly_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD) -> DataFrame:
-    """Every hourly bar with the same indicators on prices as traded. Lookbacks run on across nights."""
+def hourly_indicators(bars: DataFrame, lookbacks: Lookbacks = STANDARD, longest: int | None = None) -> DataFrame:
+    """Every hourly bar with the same indicators on prices as traded. Lookbacks run on across nights.
+
+    Without a bound on the ``longest`` series, the bars are counted first.
+    """
 
     def steps(series: Series) -> Steps:
         return lookbacks.window_steps(replace(ON_HOURLY, series=series), "ret_1h")
 
-    measured = calculate_sliced(bars, ON_HOURLY.series, steps, before=lookbacks.lead_in, running=["obv"])
+    measured = calculate_sliced(bars, BY_HOUR, steps, before=lookbacks.lead_in, running=["obv"], longest=longest)
     return measured.selectExpr("symbol", "ts", "close", "volume", *lookbacks.window_columns("ret_1h"))
 
 

@@ -43,6 +43,11 @@ def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HOURLY.table)
 
 
+def longest_hourly_series(spark: SparkSession, data_dir: str) -> int | None:
+    """The most hourly bars that a symbol can have, where a store knows that without counting."""
+    return Store(spark, data_dir).bars(HOURLY).longest_series() if _lacks(spark, data_dir, HOURLY.table) else None
+
+
 def securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "securities")
 

@@ -49,6 +49,7 @@ class _Commit(NamedTuple):
 
     folder: str
     rows: dict[str, int]
+    longest_series: int = 0
 
     @property
     def kind(self) -> str:
@@ -68,17 +69,24 @@ class Table:
     """Rows that are unique by ``key``.
 
     ``partition`` is a SQL expression over the key with a small, bounded set of values, such as the
-    year of a date.
+    year of a date. If a ``series`` column is named, each write notes the most rows that one of its values has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition: str | None = None,
+        series: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.partition = partition
+        self.series = series
         self._journal = Journal(spark, f"{path}/_commits")
 
     def last_write(self) -> str:
@@ -104,6 +112,11 @@ class Table:
         """Whether rows may have vanished since a ``last_write``, which upserts alone never cause."""
         return any(commit.kind == _FULL for commit in self._commits_after(write))
 
+    def longest_series(self) -> int:
+        """An upper bound on the rows of any one ``series``, from the journal alone."""
+        in_use = {layer.path.split("/")[-2] for layers in self._layers().values() for layer in layers}
+        return sum(commit.longest_series for commit in self._commits() if commit.folder in in_use)
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, each with its number of them."""
         return dict(rows.groupBy(self._part().cast("string")).count().collect())
@@ -224,8 +237,12 @@ class Table:
         come between them.
         """
         names = folders.children(self.spark, f"{self.path}/{folder}")
-        parts = (name.partition("=")[2] for name in names if "=" in name)
-        entry = json.dumps(_Commit(folder, {part: touched[part] if touched else 0 for part in parts}))
+        parts = [name.partition("=")[2] for name in names if "=" in name]
+        longest = 0
+        if self.series and parts:
+            lengths = self._files([self._folder_of(folder, part) for part in parts]).groupBy(self.series).count()
+            longest = lengths.agg(F.max("count")).first()[0]
+        entry = json.dumps(_Commit(folder, {part: touched[part] if touched else 0 for part in parts}, longest))
         while True:
             version = self._journal.version()
             if self._layers(touched, version) != basis:
@@ -283,7 +300,7 @@ class Table:
             return rows
         return self._first(rows.selectExpr("*", "_metadata.file_path AS _file"), F.desc("_file")).drop("_file")
 
-    def _files(self, paths: list[str], file_test: str | None) -> DataFrame:
+    def _files(self, paths: list[str], file_test: str | None = None) -> DataFrame:
         if not paths:
             return empty(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)

@@ -172,6 +172,17 @@ def test_a_lookup_opens_one_bucket_and_runs_in_one_task(spark, tmp_path):
         assert found.rdd.getNumPartitions() == 1
 
 
+def test_publishing_the_hourly_view_runs_no_job_unless_a_series_is_long(spark, store, monkeypatch):
+    for day in (10, 11):
+        rows = [{"symbol": "A", "ts": datetime(2025, 3, day, hour), "close": 1.0} for hour in range(9, 16)]
+        store.bars(HOURLY).upsert(table(spark, HOURLY.table, rows))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    assert "slice" not in plan_of(queries.indicators_hourly(spark, store.path)) and max(jobs()) == last_job
+    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 13)
+    assert "slice" in plan_of(queries.indicators_hourly(spark, store.path))
+
+
 def test_sql_over_both_views_shuffles_the_bars_once(spark, tmp_path):
     folder = write_dataset(tmp_path, ohlcv_daily=daily_series("A", [1, 2]), securities=[security("A")])
     result = sql_over_views(spark, folder)
