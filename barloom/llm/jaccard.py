@@ -159,6 +159,7 @@ def _connect(indexed: DataFrame, threshold: Fraction) -> DataFrame:
     weighed = by_class.withColumn("weight", F.sum(F.size("seats")).over(Window.partitionBy("shingle", "class")))
     main = F.max(F.struct("weight", "class")).over(Window.partitionBy("shingle"))["class"]
     outsiders = weighed.withColumn("main", main).where("class <> main")
+    outsiders = outsiders.groupBy("shingle", "block").agg(F.flatten(F.collect_list("seats")).alias("seats"))
     hosts = later.selectExpr("shingle", "block AS host")
     visits = staged(_merged(outsiders.join(hosts, "shingle").where("host <> block")))
     if visits.isEmpty():
