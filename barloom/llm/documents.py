@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,6 +121,12 @@ def with_range(rows: DataFrame, key: Column, count: int, name: str) -> DataFrame
     return ranged.withColumn(name, F.col(name).cast("int")).drop(value)
 
 
+def by_bucket(parcels: DataFrame) -> GroupedData:
+    """Group by ``bucket``, dealing the buckets to the tasks in turn. Hashing them would fill the tasks unevenly."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def task_count(rows: DataFrame, amount: int | None, per_task: int) -> int:
     """Enough tasks that each gets at most ``per_task`` of ``amount``; more, but not tiny ones, to use all cores."""
     amount = amount or 0

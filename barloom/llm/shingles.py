@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from barloom.llm import arrays
-from barloom.llm.documents import BYTES_PER_CALL, task_count
+from barloom.llm.documents import BYTES_PER_CALL, by_bucket, task_count
 
 SHINGLES_PER_BUCKET = 1 << 20
 
@@ -74,7 +74,7 @@ def lone_sets(docs: DataFrame, n_shingles: int, width: int, threshold: Fraction)
                 yield _sightings(sets, threshold, buckets)
 
     sent = docs.select("text").mapInArrow(report, "bucket long, parcel binary, batch long, roster binary")
-    answers = sent.groupBy("bucket").applyInArrow(_sole_owners, "batch long, roster binary, parcel binary")
+    answers = by_bucket(sent).applyInArrow(_sole_owners, "batch long, roster binary, parcel binary")
     return answers.groupBy("batch").applyInArrow(_beyond_slack, "digest binary")
 
 
