@@ -207,7 +207,8 @@ def _probe(indexed: DataFrame, visits: DataFrame, threshold: Fraction, at_home:
             if at_home:
                 yield from _link_rows(block, block, np.tril(index.links(block), -1)).to_batches()
 
-    in_turn = spread(everyone, "host").sortWithinPartitions("host", "visiting")
+    # The order is total, so that a repeated task forms the same parties and emits the same spanning forest.
+    in_turn = spread(everyone, "host").sortWithinPartitions("host", "visiting", "block", "seat")
     return in_turn.mapInArrow(run, f"a {_NODE}, b {_NODE}, links long")
 
 

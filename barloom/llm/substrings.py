@@ -11,6 +11,9 @@ all occurrences of their windows (see ``anchors``):
 No shard grows with a hot text. Whole copies of a document and, within a batch, copies of an excerpt
 are marked where they lie and only their first is sent on. An anchor that is frequent in many different
 contexts has its windows dealt out one by one.
+
+Where an excerpt is sent thus depends on its batch. The rows of a task are sorted first, so that a task
+which is repeated after the loss of an executor forms the same batches and sends everything the same way.
 """
 
 from collections.abc import Iterator
@@ -33,6 +36,8 @@ from barloom.sources.scratch import staged, work_folder
 
 EXCERPTS_PER_BUCKET = 1 << 18
 BYTES_PER_SHARD = 16 << 20
+# Spark schedules more tasks than this badly, so beyond it the shards grow and are sorted on disk.
+MOST_SHARDS = 200_000
 # An anchor with more excerpts than this would make up a large part of its shard.
 HOT_EXCERPTS = 50_000
 
@@ -47,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, space: Workspace | None =
     split a character, so ``kept`` is binary. Different texts under one id are ordered by their hashes.
 
     ``space`` says where a shard's queues spill. By default that is the shared checkpoint folder, if it is
-    a mounted one; else the shards, whose size is bounded, are sorted in memory.
+    a mounted one; else the shards are sorted in memory.
     """
     if not 1 < window <= LONGEST_COMMON:
         raise ValueError(f"window must be between 2 and {LONGEST_COMMON}")
@@ -58,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, space: Workspace | None =
     originals, copy = attach(texts, copies, identity(), narrow=True)
     suspects = staged(_suspects(originals.where(copy.isNull()).drop(copy), n_bytes, window))
 
-    shards = task_count(docs, suspects.agg(F.sum("length")).first()[0], BYTES_PER_SHARD)
+    shards = min(task_count(docs, suspects.agg(F.sum("length")).first()[0], BYTES_PER_SHARD), MOST_SHARDS)
     sharded = _each_once(_cut_out(texts, suspects, window).repartition(shards, "anchor"))
     in_order = sharded.sortWithinPartitions("doc", "variant", "start")
     repeats = in_order.mapInArrow(partial(_search_shard, window=window, space=space), _SPAN_SCHEMA)
@@ -99,7 +104,8 @@ def _suspects(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
         excerpts = arrays.unpack(bucket["parcel"], EXCERPT).values
         return pa.table(anchors.as_columns(excerpts[excerpts["repeats"] | ~arrays.occurs_once(excerpts["anchor"])]))
 
-    sent = texts.withColumns(identity()).mapInArrow(report, "bucket long, parcel binary")
+    in_order = texts.withColumns(identity()).sortWithinPartitions("doc", "variant")
+    sent = in_order.mapInArrow(report, "bucket long, parcel binary")
     return sent.groupBy("bucket").applyInArrow(recurring, EXCERPT_SCHEMA)
 
 
@@ -122,8 +128,8 @@ def _cut_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
 
     wanted = suspects.groupBy("doc", "variant").agg(F.collect_set(F.struct("*")).alias("excerpts"))
     joined, fact = attach(texts, wanted, identity())
-    found = joined.select("text", fact["excerpts"].alias("excerpts")).where("excerpts IS NOT NULL")
-    return found.mapInArrow(cut, f"{EXCERPT_SCHEMA}, content binary")
+    found = joined.where(fact.isNotNull()).select("text", *(fact[name].alias(name) for name in wanted.columns))
+    return found.sortWithinPartitions("doc", "variant").mapInArrow(cut, f"{EXCERPT_SCHEMA}, content binary")
 
 
 def _with_content(excerpts: pa.RecordBatch, data: np.ndarray, anchor_by_content: bool = False) -> pa.RecordBatch:
