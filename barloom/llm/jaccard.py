@@ -60,10 +60,12 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row, the one with the smallest id, of each of the ``similarity_classes``. Columns are unchanged.
 
-    Of a repeated row, too, only one stays.
+    Of a repeated row, too, only one stays, and the rows without words count as copies of each other.
     """
     classes = _classes(docs, width, threshold, count_links=False)
-    counts = classes.groupBy("doc", "variant", (F.col("leader") == F.struct("doc", "variant")).alias("leads")).count()
+    first_wordless = classes.where("size = 0").agg(F.min("leader")).scalar()
+    leads = F.when(F.col("size") > 0, F.col("leader")).otherwise(first_wordless) == F.struct("doc", "variant")
+    counts = classes.withColumn("leads", leads).groupBy("doc", "variant", "leads").count()
     marked, fact = attach(docs, staged(counts.where("count > 1 OR NOT leads")), identity(), narrow=True)
     copy_no = unused_name(marked, "copy_no")
     by_content = Window.partitionBy(*identity().values()).orderBy(F.xxhash64(F.struct(docs["*"]).cast("string")))

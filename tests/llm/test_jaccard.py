@@ -69,7 +69,7 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     docs = documents(spark, rows, clashing=True)
     kept = jaccard.drop_near_duplicates(docs, width=1, threshold=0.8)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=id_key) == [2, 4, 5, 6, 7, None]
+    assert sorted((row.doc_id for row in kept.collect()), key=id_key) == [2, 4, 5, 6, None]
 
 
 def test_no_documents(spark):

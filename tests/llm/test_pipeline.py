@@ -29,7 +29,7 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert {row[0] for row in rows} - {row.doc_id for row in clean} == set(range(0, 150, 5))
     assert len(trimmed) == len(clean) and [row.doc_id for row in trimmed if FOOTER in row.text] == [1]
     assert all(row.n_chars == len(row.text) for row in trimmed)
-    assert len(distinct) == len(trimmed) - 2 and 200 not in {row.doc_id for row in distinct}
+    assert len(distinct) == len(trimmed) - 3 and not {200, 202} & {row.doc_id for row in distinct}
     words = {source: sum(len(row.text.split()) for row in mixed if row.source == source) for source in "ab"}
     assert words["b"] / words["a"] == pytest.approx(2, rel=0.03)
     assert unordered([row.doc_id] for row in tokens) == unordered([row.doc_id] for row in mixed)
