@@ -35,7 +35,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles overlap by at least 0.8.
 
-    A null id comes last, a document without words is in no group, and of a repeated row one stays.
+    A null id comes last, the documents without words are one group, and of a repeated row one stays.
     """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
