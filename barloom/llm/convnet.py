@@ -38,7 +38,7 @@ _LEARNING_RATE, _TABLE_RATE, _DECAY = 0.02, 0.05, 1e-4
 # The table stops learning after so many passes over the examples, before it can learn them by heart.
 _TABLE_PASSES = 2
 # Before any evidence, the log odds that a given hash marks the positive class.
-_MARKER_LOG_ODDS = -8.0
+_MARKER_LOG_ODDS = -4.5
 # A marker occurs in negative texts at this fraction of the rate of a neutral word.
 _MARKER_LEAK = 0.1
 # Quotation marks, dashes and the like that cling to words and are not ASCII.
