@@ -38,6 +38,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as file:

@@ -14,9 +14,11 @@ A partition has one writer at a time. Nothing is deleted here; see ``Table.super
 """
 
 import json
+import sys
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import takewhile
+from functools import cached_property
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,7 +96,7 @@ class Table:
         return next((commit.folder for commit in self._commits()), "")
 
     def exists(self) -> bool:
-        return self._journal.version() > 0
+        return bool(self._commits())
 
     def read(self, partitions: Collection[str] | None = None, file_test: str | None = None) -> DataFrame:
         """The current rows, of all or some partitions. An absent table is empty, an absent column null.
@@ -236,9 +238,7 @@ class Table:
         The check holds for one version of the journal and the claim is for the next, so no other write can
         come between them.
         """
-        names = folders.children(self.spark, f"{self.path}/{folder}")
-        parts = [name.partition("=")[2] for name in names if "=" in name]
-        longest = 0
+        parts, longest = self._parts_in(folder), 0
         if self.series and parts:
             lengths = self._files([self._folder_of(folder, part) for part in parts]).groupBy(self.series).count()
             longest = lengths.agg(F.max("count")).first()[0]
@@ -263,13 +263,24 @@ class Table:
 
     def _commits(self, version: int | None = None) -> list[_Commit]:
         """The commits from the newest, or from ``version``, back to the last full one."""
+        numbers = range(self._journal.version() if version is None else version, 0, -1)
         commits = []
-        for number in range(self._journal.version() if version is None else version, 0, -1):
-            commits.append(_Commit(*json.loads(self._journal.entry(number))))
-            if commits[-1].kind == _FULL:
+        for commit in chain((_Commit(*json.loads(self._journal.entry(n))) for n in numbers), self._before_journal):
+            commits.append(commit)
+            if commit.kind == _FULL:
                 break
         return commits
 
+    @cached_property
+    def _before_journal(self) -> list[_Commit]:
+        """The writes of earlier releases, newest first. They marked a complete folder with a file inside it."""
+        marked = folders.matching(self.spark, f"{self.path}/*/_COMPLETE")
+        writes = sorted((marker.split("/")[-2] for marker in marked), reverse=True)
+        return [_Commit(write, dict.fromkeys(self._parts_in(write), 0), sys.maxsize) for write in writes]
+
+    def _parts_in(self, write: str) -> list[str]:
+        return [name.partition("=")[2] for name in folders.children(self.spark, f"{self.path}/{write}") if "=" in name]
+
     def _commits_after(self, write: str) -> Iterable[_Commit]:
         return takewhile(lambda commit: commit.folder != write, self._commits())
 

@@ -67,6 +67,15 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, store):
     assert f"{daily.path}/00000007-some" in daily.superseded()
 
 
+def test_a_table_from_before_the_journal_keeps_its_rows(spark, store):
+    older = Path(store.bars(DAILY).path, "00000001-5be1a0c4-full")
+    bars(spark, "A", {OLD: 1}).write.parquet(f"{older}/part=2023-01-01")
+    (older / "_COMPLETE").touch()
+    store.initialize()
+    store.bars(DAILY).upsert(bars(spark, "A", {NEW: 2}))
+    assert tuples(store.read(DAILY.table), "close") == [(1,), (2,)] and store.superseded() == []
+
+
 def test_a_preferred_stored_row_stays(spark, store):
     daily = store.bars(DAILY)
     for seq in (5, 3):
