@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.indicators.formulas import ADJUSTMENT_FACTOR, ON_DAILY
-from barloom.operators.joins import as_of_join
+from barloom.operators.joins import as_of_join, salted_lookup
 
 
 def labelled(rows: DataFrame, securities: DataFrame, *labels: str) -> DataFrame:
@@ -99,6 +99,6 @@ def with_daily_context(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
     bars = hourly.selectExpr("symbol", "ts", "close", "CAST(ts AS DATE) AS date")
     context = as_of_join(bars.select("symbol", "date").distinct(), known, "symbol", "date", strict=True)
-    return bars.join(context, ["symbol", "date"]).selectExpr(
+    return salted_lookup(bars, context, ["symbol", "date"], "ts").selectExpr(
         "* EXCEPT (date)", "try_divide(close, prior_close) - 1 AS price_change"
     )
