@@ -7,7 +7,7 @@ merged from its bytes, which form a linked list, with a heap of the possible mer
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.arrays import byte_strings, from_lists, from_strings, offsets_of, to_binary, to_lists
 from barloom.llm.documents import BYTES_PER_CALL, derive
@@ -31,25 +31,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Replace ``text`` by its token ``ids``. A null text has none, and no string is a special token."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    lookup = TwoTierLookup(ranks)
-    encoder = PieceEncoder(lambda pieces: lookup.encode(pieces, vocabulary.value))
-    return derive(docs, "text", lambda texts: [to_lists(*encoder(texts))], "ids array<int>", keep=False)
+    to_ids = _encoder(docs.sparkSession, ranks)
+    return derive(docs, "text", lambda texts: [to_ids(texts)], "ids array<int>", keep=False)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the bytes that ``ids`` stand for as ``decoded``. A null list gives none; an unknown id is an error."""
+    to_bytes = _decoder(ranks)
+    return derive(encoded, "ids", lambda ids: [to_bytes(ids)], "decoded binary", per_call=BYTES_PER_CALL // 4)
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``decode(encode(docs))`` with one Python process per task instead of two."""
+    to_ids, to_bytes = _encoder(docs.sparkSession, ranks), _decoder(ranks)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = to_ids(texts)
+        return [ids, to_bytes(ids)]
+
+    return derive(docs, "text", there_and_back, "ids array<int>, decoded binary", keep=False)
+
+
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    vocabulary, lookup = spark.sparkContext.broadcast(dict(ranks)), TwoTierLookup(ranks)
+    encoder = PieceEncoder(lambda pieces: lookup.encode(pieces, vocabulary.value))
+    return lambda texts: to_lists(*encoder(texts))
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    def spell(lists: pa.Array) -> list[pa.Array]:
+    def spell(lists: pa.Array) -> pa.Array:
         ids, offsets = from_lists(lists)
         if not ((ids >= 0) & (ids < len(tokens))).all() or (spelled := tokens.take(ids)).null_count:
             raise ValueError("an id is not in the vocabulary")
         data, token_offsets = from_strings(spelled)
-        return [to_binary(data, token_offsets[offsets])]
+        return to_binary(data, token_offsets[offsets])
 
-    return derive(encoded, "ids", spell, "decoded binary", per_call=BYTES_PER_CALL // 4)
+    return spell
 
 
 class TwoTierLookup:

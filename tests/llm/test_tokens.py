@@ -74,7 +74,9 @@ def test_the_corpus_is_encoded_as_tiktoken_does(spark, corpus_dir, by_tiktoken):
 
 def test_odd_texts_survive_the_round_trip(spark, ranks, by_tiktoken):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
-    result = bpe.decode(bpe.encode(documents(spark, rows, clashing=True), ranks), ranks).collect()
+    docs = documents(spark, rows, clashing=True)
+    result = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
+    assert unordered(bpe.round_trip(docs, ranks).collect()) == unordered(result)
     expected = [(doc_id, by_tiktoken(text or ""), (text or "").encode(), "mine") for doc_id, text in rows]
     assert unordered((row.doc_id, row.ids, bytes(row.decoded), row.doc) for row in result) == unordered(expected)
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).isEmpty()
