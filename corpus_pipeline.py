@@ -54,9 +54,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is encoded, repeated ones each time. A null or empty text has no ids.
     """
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(docs.withColumn("round_trip", F.xxhash64(F.coalesce("text", F.lit("")))), ranks)
+    hashed = docs.withColumn("round_trip", F.xxhash64(F.coalesce("text", F.lit(""))))
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("round_trip") == F.xxhash64("decoded")}
-    return bpe.decode(encoded, ranks).withColumns(checks).drop("decoded")
+    return bpe.round_trip(hashed, ranks).withColumns(checks).drop("decoded")
 
 
 STAGES = [
