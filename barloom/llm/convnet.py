@@ -167,7 +167,10 @@ class ConvNet:
         Returns that part per word and class as a training text must see it, with the text itself left
         out of the counts. The filters thus learn how far to trust it on texts that it has not seen.
         """
-        hashes, numbers = np.unique(views, return_inverse=True)
+        numbers, hashes = np.empty(views.shape, np.int32), np.empty(0, np.uint64)
+        for view in range(_VIEWS):
+            distinct, places = np.unique(views[:, view], return_inverse=True)
+            numbers[:, view], hashes = len(hashes) + places, np.append(hashes, distinct)
         counts = np.zeros((2, len(hashes)), np.float32)
         for label, (start, stop) in zip(labels.astype(int), pairwise(examples.offsets)):
             counts[label, numbers[examples.values[start:stop]]] += 1
@@ -185,12 +188,15 @@ class ConvNet:
 
 def _vocabulary(texts: pa.ChunkedArray) -> tuple[Ragged, np.ndarray]:
     """``word_views`` for more text than one call should see."""
-    batches = arrays.bounded(pa.table({"text": texts}).to_batches(), "text", BYTES_PER_CALL)
-    words, views = zip(*(word_views(batch["text"]) for batch in batches))
-    starts, views = arrays.offsets_of([len(part) for part in views]), np.concatenate(views)
-    _, firsts, renumbered = np.unique(views[:, 0], return_index=True, return_inverse=True)
-    numbers = np.concatenate([renumbered[start + part.values].astype(np.int32) for start, part in zip(starts, words)])
-    return Ragged(numbers, arrays.offsets_of(np.concatenate([part.lengths for part in words]))), views[firsts]
+    numbers, lengths, views = [], [], np.empty((0, _VIEWS), np.uint64)
+    for batch in arrays.bounded(pa.table({"text": texts}).to_batches(), "text", BYTES_PER_CALL):
+        words, seen = word_views(batch["text"])
+        places = pd.factorize(np.append(views[:, 0], seen[:, 0]))[0][len(views) :]
+        views = np.pad(views, ((0, places.max(initial=len(views) - 1) + 1 - len(views)), (0, 0)))
+        views[places] = seen
+        numbers.append(places[words.values].astype(np.int32))
+        lengths.append(words.lengths)
+    return Ragged(np.concatenate(numbers), arrays.offsets_of(np.concatenate(lengths))), views
 
 
 def _table_rows(views: np.ndarray) -> np.ndarray:
