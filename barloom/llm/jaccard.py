@@ -103,18 +103,26 @@ def _summarize(texts: pa.Array, width: int) -> list[pa.Array | np.ndarray]:
 
 
 def _deal_into_blocks(nodes: DataFrame) -> DataFrame:
-    """Sort the nodes by their least shingle and cut the sequence into blocks, so a large group fills many."""
-    capacity, least_room = SHINGLES_PER_BLOCK, SHINGLES_PER_BLOCK // SETS_PER_BLOCK
+    """Sort the nodes by their least shingle and cut the sequence into blocks, so a large group fills many.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled, first_block = 0, TaskContext.get().partitionId() << 32
-        for batch in batches:
-            room = filled + arrays.offsets_of(np.maximum(batch["size"].to_numpy(), least_room))
-            filled = room[-1]
-            yield batch.append_column("block", pa.array(first_block + room[:-1] // capacity))
+    Blocks run on from one slice of the sort to the next. They are thus full however many slices there are,
+    which matters because the visits within a group grow with the square of its blocks.
+    """
 
-    ordered = nodes.select("digest", "size", "least", "node", "copies").orderBy("least", "digest")
-    return ordered.mapInArrow(cut, f"digest binary, size long, least long, node {_NODE}, copies long, block long")
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled, number = 0, TaskContext.get().partitionId()
+        for batch in batches:
+            before = filled + arrays.offsets_of(batch["room"].to_numpy())
+            filled = before[-1]
+            yield batch.append_column("slice", np.full(len(batch), number)).append_column("before", before[:-1])
+
+    room = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // SETS_PER_BLOCK))
+    ordered = nodes.withColumn("room", room).orderBy("least", "digest")
+    sliced = staged(ordered.mapInArrow(measure, ordered.selectExpr("*", "0L AS slice", "0L AS before").schema))
+    totals = sliced.groupBy("slice").agg(F.sum("room").alias("room"))
+    starts = F.broadcast(totals.selectExpr("slice", "sum(room) OVER (ORDER BY slice) - room AS start"))
+    block = f"(start + before) DIV {SHINGLES_PER_BLOCK} AS block"
+    return sliced.join(starts, "slice").selectExpr(*nodes.columns, block)
 
 
 def _index(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
