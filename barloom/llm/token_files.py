@@ -9,21 +9,18 @@ A token folder holds two Parquet tables, so Spark commits them atomically on any
   ``checkpoints``, as described in ``huffman.Code``.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from barloom.llm import arrays
 from barloom.llm.documents import BYTES_PER_CALL, derive, id_order, task_count, with_range
 from barloom.llm.huffman import Code, code_lengths
-from barloom.llm.pieces import PieceEncoder
+from barloom.llm.library_tokenizer import LibraryTokenizer
 from barloom.operators.joins import lookup
 from barloom.sources.scratch import staged
 
@@ -85,42 +82,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return shards.mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
-class LibraryTokenizer:
-    """A tokenizer of the ``tokenizers`` library, built from its JSON ``definition`` in the task that uses it."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._splits_by_pattern = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not settings["normalizer"]
-        )
-
-    @cached_property
-    def encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """Maps texts to their ids and offsets. Where that gives the same ids, each distinct word is encoded once."""
-        if self._splits_by_pattern:
-            return PieceEncoder(lambda pieces: arrays.byte_strings(arrays.to_binary(*self._encode_each(pieces))))
-        return lambda texts: self._encode_each(texts.fill_null("").to_pylist())
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The library encodes the items of a pre-split input separately, at far less cost than a call for each."""
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-
-
 def _count_ids(tokens: DataFrame, id_type: np.dtype, id_limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur anywhere and their counts. The vocabulary bounds what is collected."""
 
