@@ -8,7 +8,8 @@ an unseen inflection shares in what its stem has shown:
 - a learned part, the sum of rows of a hashed embedding table.
 
 Filters of several widths slide over the words, each keeps its few largest responses over the whole text
-(k-max pooling), and a logistic layer gives the score. Everything but the fixed part is trained by backpropagation.
+(k-max pooling), and a logistic layer gives the score. A filter's bias depends on the text's length, since a
+long text has high peaks by chance. Everything but the fixed part is trained by backpropagation.
 """
 
 from itertools import pairwise
@@ -34,13 +35,16 @@ _VIEWS = 1 + len(STEM_BYTES)
 _EMBEDDED_VIEWS = [0, 2]
 _REACH = max(*FILTER_WIDTHS, PEAKS)
 _TEXTS_PER_STEP = 32
+_WORDS_PER_PAGE = 300
 _LEARNING_RATE, _TABLE_RATE, _DECAY = 0.02, 0.05, 1e-4
 # The table stops learning after so many passes over the examples, before it can learn them by heart.
 _TABLE_PASSES = 2
 # Before any evidence, the log odds that a given hash marks the positive class.
-_MARKER_LOG_ODDS = -4.5
+_MARKER_LOG_ODDS = -3.5
 # A marker occurs in negative texts at this fraction of the rate of a neutral word.
-_MARKER_LEAK = 0.1
+_MARKER_LEAK = 0.2
+# Smoothing for short texts: the words added to a text's size, and the average words added to its own.
+_EXTRA_WORDS, _USUAL_WORDS = 20, 5
 # Quotation marks, dashes and the like that cling to words and are not ASCII.
 _CLINGING = "¡«»¿–—‘’‚“”„… "
 
@@ -78,11 +82,14 @@ class ConvNet:
         self._weights = {
             "filters": (filters * self._taps).astype(np.float32),
             "filter_bias": np.zeros(len(widths), np.float32),
+            "length_bias": np.zeros(len(widths), np.float32),
             "output": np.zeros((len(widths), PEAKS), np.float32),
             "output_bias": np.zeros(1, np.float32),
         }
         self._table = np.zeros((TABLE_ROWS, LEARNED_DIMENSIONS), np.float32)
         self._markers, self._evidence = pd.Index(np.empty(0, np.uint64)), np.zeros(1, np.float32)
+        self._longest_example = 0
+        self._left_out: dict[int, float] = {}
         if labels.any() and not labels.all():
             self._train(texts, labels, steps, random)
             self._weights["output_bias"] -= _logit(labels.mean())
@@ -92,9 +99,20 @@ class ConvNet:
         """The probability that each text is positive."""
         words, views = word_views(texts)
         evidence = self._evidence[self._markers.get_indexer(views.ravel())].reshape(views.shape)
-        _, responses, bounds = self._convolve(np.hstack([evidence, self._embed(views)]), words)
+        return self._forward(np.hstack([evidence, self._embed(views)]), words)
+
+    def as_if_unseen(self, texts: pa.Array, scores: np.ndarray) -> np.ndarray:
+        """The ``scores`` of ``texts``, but for a training text the one that it gets without what only it taught.
+
+        Its rare words give a training text's label away, so its plain score is surer than a new text's would be.
+        """
+        hashes = arrays.hash_each(texts.fill_null("")).tolist()
+        return np.fromiter(map(self._left_out.get, hashes, scores), float, len(scores))
+
+    def _forward(self, vectors: np.ndarray, words: Ragged) -> np.ndarray:
+        _, responses, bounds = self._convolve(vectors, words)
         peaks = [np.partition(responses[:, start:stop], -PEAKS)[:, -PEAKS:] for start, stop in pairwise(bounds)]
-        return self._classify(np.sort(peaks))[1]
+        return self._classify(np.sort(peaks), words)[1]
 
     def _embed(self, views: np.ndarray) -> np.ndarray:
         return sum(self._table.take(rows, axis=0) for rows in _table_rows(views).T)
@@ -111,26 +129,46 @@ class ConvNet:
         responses[:, np.flatnonzero(row[:-_REACH] < 0)] = -np.inf
         return row, responses, bounds
 
-    def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _log_length(self, words: Ragged) -> np.ndarray:
+        """What the length bias multiplies. It is not extrapolated beyond the lengths that it was learned on."""
+        return np.log1p(np.minimum(words.lengths, self._longest_example) / _WORDS_PER_PAGE)
+
+    def _classify(self, peaks: np.ndarray, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The rectified features and the score of each text, from its filters' largest responses."""
-        features = np.maximum(peaks + self._weights["filter_bias"][:, None], 0)
+        bias = self._weights["filter_bias"] + np.outer(self._log_length(words), self._weights["length_bias"])
+        features = np.maximum(peaks + bias[:, :, None], 0)
         logits = (features * self._weights["output"]).sum(axis=(1, 2), dtype=float) + self._weights["output_bias"]
         return features, _sigmoid(logits)
 
     def _train(self, texts: pa.ChunkedArray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
         """Adam on the filters and the output, and plain gradient steps on the table rows in use."""
         examples, views = _vocabulary(texts)
-        as_seen = self._weigh_evidence(examples, views, labels)
+        self._longest_example = examples.lengths.max()
+        testimony = _testimony(examples, labels)
+        log_odds = self._find_markers(examples, views, testimony)
+
+        def inputs(chosen: np.ndarray, forget: bool = False) -> tuple[np.ndarray, Ragged, np.ndarray]:
+            """The word vectors of some examples, their words as rows of these, and each row's views.
+
+            With ``forget``, a hash that no other text holds has no learned embedding either.
+            """
+            batch = examples.take(chosen)
+            numbers, used = pd.factorize(batch.owners * len(views) + batch.values)
+            text, word = np.divmod(used, len(views))
+            odds = log_odds[word] - testimony[chosen[text], None]
+            learned = self._table.take(_table_rows(views[word]).T, axis=0)
+            if forget:
+                learned[np.isclose(odds[:, _EMBEDDED_VIEWS].T, _MARKER_LOG_ODDS)] = 0
+            return np.hstack([_evidence(odds), sum(learned)]), Ragged(numbers, batch.offsets), views[word]
+
         self._weights["output"] += 0.3
         self._weights["output_bias"] += _logit(labels.mean())
         moments = {name: np.zeros((2, *weights.shape)) for name, weights in self._weights.items()}
         draws = steps * _TEXTS_PER_STEP
         order = np.concatenate([random.permutation(len(labels)) for _ in range(-(-draws // len(labels)))])
         for step, chosen in enumerate(order[:draws].reshape(steps, -1), 1):
-            batch, wanted = examples.take(chosen), labels[chosen].astype(int)
-            used, numbers = np.unique(2 * batch.values + wanted[batch.owners], return_inverse=True)
-            vectors = np.hstack([as_seen[used // 2, used % 2], self._embed(views[used // 2])])
-            slopes, winners, word_slopes = self._gradients(vectors, Ragged(numbers, batch.offsets), wanted)
+            vectors, words, used_views = inputs(chosen)
+            slopes, winners, word_slopes = self._gradients(vectors, words, labels[chosen].astype(int))
             for name, (mean, square) in moments.items():
                 slope = slopes[name] / len(chosen) + _DECAY * self._weights[name]
                 mean += 0.1 * (slope - mean)
@@ -138,8 +176,12 @@ class ConvNet:
                 change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-4)
                 self._weights[name] -= _LEARNING_RATE * min(1, 2 * (1 - step / steps)) * change
             if step * _TEXTS_PER_STEP <= _TABLE_PASSES * len(labels):
-                rows = _table_rows(views[used[winners] // 2])
+                rows = _table_rows(used_views[winners])
                 np.subtract.at(self._table, rows, _TABLE_RATE * word_slopes[:, None, _VIEWS:])
+        for start in range(0, len(labels), _TEXTS_PER_STEP):
+            hashes = arrays.hash_each(texts.slice(start, _TEXTS_PER_STEP).fill_null("")).tolist()
+            vectors, words, _ = inputs(start + np.arange(len(hashes)), forget=True)
+            self._left_out.update(zip(hashes, self._forward(vectors, words).tolist()))
 
     def _gradients(
         self, vectors: np.ndarray, words: Ragged, wanted: np.ndarray
@@ -148,42 +190,70 @@ class ConvNet:
         row, responses, bounds = self._convolve(vectors, words)
         top, spans = range(-PEAKS, 0), pairwise(bounds)
         best = np.array([start + responses[:, start:stop].argpartition(top)[:, top] for start, stop in spans])
-        features, scores = self._classify(responses[np.arange(len(responses))[:, None], best])
+        features, scores = self._classify(responses[np.arange(len(responses))[:, None], best], words)
         errors = scores - wanted
         by_peak = errors[:, None, None] * self._weights["output"] * (features > 0)
         under_peak = row[best + np.arange(_REACH)[:, None, None, None]]
         slopes = {
             "filters": np.einsum("bfp,tbfpd->tfd", by_peak, _with_blank(vectors)[under_peak]) * self._taps,
             "filter_bias": by_peak.sum(axis=(0, 2)),
+            "length_bias": self._log_length(words) @ by_peak.sum(axis=2),
             "output": np.tensordot(errors, features, 1),
             "output_bias": errors.sum(keepdims=True),
         }
         by_word = np.einsum("bfp,tfd->tbfpd", by_peak, self._weights["filters"])
         return slopes, under_peak[under_peak >= 0], by_word[under_peak >= 0]
 
-    def _weigh_evidence(self, examples: Ragged, views: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Set the fixed part of the word vectors from the number of texts of each class that hold each hash.
+    def _find_markers(self, examples: Ragged, views: np.ndarray, testimony: np.ndarray) -> np.ndarray:
+        """Set the fixed part of the word vectors: each hash sums the ``testimony`` of the texts that hold it.
 
-        Returns that part per word and class as a training text must see it, with the text itself left
-        out of the counts. The filters thus learn how far to trust it on texts that it has not seen.
+        Returns these log odds per word and view. A training text sees them without its own testimony, so
+        that the filters learn how far to trust them on new texts.
         """
-        numbers, hashes = np.empty(views.shape, np.int32), np.empty(0, np.uint64)
+        log_odds, markers, evidence = np.empty(views.shape, np.float32), [], []
         for view in range(_VIEWS):
-            distinct, places = np.unique(views[:, view], return_inverse=True)
-            numbers[:, view], hashes = len(hashes) + places, np.append(hashes, distinct)
-        counts = np.zeros((2, len(hashes)), np.float32)
-        for label, (start, stop) in zip(labels.astype(int), pairwise(examples.offsets)):
-            counts[label, numbers[examples.values[start:stop]]] += 1
-        rate = labels.mean()
-        per_text = np.log([_MARKER_LEAK, (1 - _MARKER_LEAK * (1 - rate)) / rate], dtype=np.float32)
-        log_odds = _MARKER_LOG_ODDS + per_text @ counts
-
-        def evidence(odds: np.ndarray) -> np.ndarray:
-            return np.maximum(_sigmoid(odds / 2) - 0.1, 0)
-
-        marks = evidence(log_odds) > 0
-        self._markers, self._evidence = pd.Index(hashes[marks]), np.append(evidence(log_odds[marks]), np.float32(0))
-        return np.stack([evidence(log_odds - own)[numbers] for own in per_text], axis=1)
+            hashes, numbers = np.unique(views[:, view], return_inverse=True)
+            odds = np.full(len(hashes), _MARKER_LOG_ODDS, np.float32)
+            for weight, (start, stop) in zip(testimony, pairwise(examples.offsets)):
+                odds[numbers[examples.values[start:stop]]] += weight
+            log_odds[:, view], marks = odds[numbers], _evidence(odds) > 0
+            markers.append(hashes[marks])
+            evidence.append(_evidence(odds[marks]))
+        self._markers = pd.Index(np.concatenate(markers))
+        self._evidence = np.concatenate([*evidence, np.zeros(1, np.float32)])
+        return log_odds
+
+
+def _testimony(examples: Ragged, labels: np.ndarray) -> np.ndarray:
+    """For each text, the log of how much likelier a marker is to turn up in it than a neutral word.
+
+    A positive text says less about each of its words the longer it is, since it gains neutral words faster
+    than markers. It also says less if its words are all mostly found in positive texts, as happens by chance
+    in a language with few examples.
+    """
+    held = [pd.unique(examples.values[start:stop]) for start, stop in pairwise(examples.offsets)]
+    holders = np.zeros((2, examples.values.max(initial=0) + 1), np.int32)
+    for label, words in zip(labels.astype(int), held):
+        holders[label, words] += 1
+    sizes = np.fromiter(map(len, held), np.int64) + _EXTRA_WORDS
+    share = sizes[labels].sum() / sizes.sum()
+
+    def positive_share(words: np.ndarray) -> float:
+        """Of the other texts that hold each of these words, on average."""
+        others = holders[:, words].sum(axis=0) - 1
+        shares = (holders[1, words] - 1)[others > 0] / others[others > 0]
+        return (shares.sum() + _USUAL_WORDS * share) / (len(shares) + _USUAL_WORDS)
+
+    positives = np.flatnonzero(labels)
+    neutral = sizes[positives] / sizes[positives].sum() * [positive_share(held[text]) for text in positives]
+    marker = np.sqrt(sizes[positives]) / np.sqrt(sizes[positives]).sum() * (1 - _MARKER_LEAK * (1 - share))
+    ratios = np.full(len(labels), _MARKER_LEAK, np.float32)
+    ratios[positives] = marker / neutral
+    return np.log(ratios)
+
+
+def _evidence(log_odds: np.ndarray) -> np.ndarray:
+    return np.maximum(_sigmoid(log_odds / 2) - 0.1, 0)
 
 
 def _vocabulary(texts: pa.ChunkedArray) -> tuple[Ragged, np.ndarray]:

@@ -41,9 +41,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scored = staged(toxicity.score(docs, toxicity.fit(docs, labels), keep_text=False))
+    scored = staged(toxicity.score(docs, toxicity.fit(docs, labels), keep_text=False, unseen=True))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
-    return toxicity.judge(scored, toxicity.calibrate(scored, labels)).select(
+    return toxicity.judge(scored, toxicity.calibrate(scored, labels, "unseen_score")).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
     )
 

@@ -1,6 +1,7 @@
 """Toxicity scores from a convolutional classifier (see ``convnet``), with a threshold for each language."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from barloom.sources.scratch import staged
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 _STEPS = 100
+# Each step away from the default threshold must save so many errors.
+_ERRORS_PER_STEP = 0.12
 # The network's responses take much more memory than the text, so it sees less at a time than other operators.
 _PER_CALL = BYTES_PER_CALL // 2
 
@@ -42,33 +45,39 @@ def fit(
     return ConvNet(sample["text"], np.array(sample["toxic"], bool), base_rate=(n_toxic + 0.1) / (n_all + 1), seed=seed)
 
 
-def score(docs: DataFrame, model: ConvNet, keep_text: bool = True) -> DataFrame:
-    """Add the ``score``, from 0 to 1, of each whole ``text``. No other column has any effect on it."""
+def score(docs: DataFrame, model: ConvNet, keep_text: bool = True, unseen: bool = False) -> DataFrame:
+    """Add the ``score``, from 0 to 1, of each whole ``text``. No other column has any effect on it.
+
+    ``unseen`` adds the ``unseen_score`` to calibrate on, which differs only for texts that the model was fitted to.
+    """
     shared = SharedModel(docs.sparkSession, model)
-    return derive(
-        docs, "text", lambda texts: [shared.value.score(texts)], "score double", keep=keep_text, per_call=_PER_CALL
-    )
+
+    def rate(texts: pa.Array) -> list[np.ndarray]:
+        scores = shared.value.score(texts)
+        return [scores, shared.value.as_if_unseen(texts, scores)] if unseen else [scores]
+
+    schema = "score double, unseen_score double" if unseen else "score double"
+    return derive(docs, "text", rate, schema, keep=keep_text, per_call=_PER_CALL)
 
 
-def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:
-    """The ``threshold`` for each ``lang`` that misjudges the fewest of all its labelled rows in ``scored``.
+def calibrate(scored: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
+    """The ``threshold`` on ``column`` for each ``lang`` that misjudges the fewest of all its labelled rows.
 
-    Among thresholds that are as good within chance, the one nearest to 0.5 is taken. A language needs
-    ``min_examples`` of both classes to get a row. A null language is a language.
+    Distance from 0.5 counts as a few errors, so a language moves as far as its labels can justify, however
+    few they are. Among thresholds that are as good within chance, the one nearest to 0.5 is taken. A null
+    language is a language.
     """
-    judged = lookup(scored.select("doc_id", "lang", "score"), staged(_known(labels)), ["doc_id"], salt_by="score")
+    scores = scored.select("doc_id", "lang", F.col(column).alias("score"))
+    judged = lookup(scores, staged(_known(labels)), ["doc_id"], salt_by="score")
     step = F.floor(F.col("score") * _STEPS).alias("step")
     counts = judged.where("toxic IS NOT NULL").groupBy("lang", "toxic", step).count()
     trials = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1)))).groupBy("lang", "cut")
-    errors = trials.agg(
-        F.expr("sum(if((step >= cut) = toxic, 0, count)) AS errors"),
-        F.expr("least(sum(if(toxic, count, 0)), sum(if(toxic, 0, count))) AS rarer_class"),
-    )
-    least = F.min("errors").over(Window.partitionBy("lang"))
-    good = errors.where(F.col("rarer_class") >= min_examples).withColumn("least", least)
-    distance = F.struct(F.abs(F.col("cut") - DEFAULT_THRESHOLD * _STEPS), "cut")
-    threshold = (F.min_by("cut", distance) / _STEPS).alias("threshold")
-    return staged(good.where("errors <= least + sqrt(least)").groupBy("lang").agg(threshold))
+    distance = F.abs(F.col("cut") - DEFAULT_THRESHOLD * _STEPS)
+    errors = F.expr("sum(if((step >= cut) = toxic, 0, count))")
+    costs = trials.agg((errors + _ERRORS_PER_STEP * distance).alias("cost"))
+    least = F.min("cost").over(Window.partitionBy("lang"))
+    good = costs.withColumn("least", least).where("cost <= least + sqrt(least)")
+    return staged(good.groupBy("lang").agg((F.min_by("cut", F.struct(distance, "cut")) / _STEPS).alias("threshold")))
 
 
 def judge(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -87,7 +96,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
     model = fit(docs, labels, **training)
     labelled, label = attach(docs, staged(_known(labels)), {"doc_id": F.col("doc_id")}, narrow=True)
     labelled = labelled.where(label.isNotNull()).select("doc_id", "lang", "text")
-    thresholds = calibrate(score(labelled, model, keep_text=False), labels)
+    thresholds = calibrate(score(labelled, model, keep_text=False, unseen=True), labels, "unseen_score")
     others = docs.drop("text")
     row = F.struct(*(others[place] for place in range(len(others.columns))))
     packed = docs.select("lang", "text", row.alias("row"))

@@ -55,22 +55,46 @@ def test_each_language_gets_its_own_threshold(spark, many_tasks):
     assert all(row.rejected == (row.toxic and row.lang != "rare") for row in judged)
 
 
+def test_a_few_labels_move_a_threshold_a_little_way(spark):
+    rows = [(n, "rare", (0.1, 0.455)[n % 2], n % 2) for n in range(6)]
+    scored = spark.createDataFrame(rows, "doc_id long, lang string, unseen_score double, toxic int")
+    assert unordered(toxicity.calibrate(scored, scored, "unseen_score").collect()) == [("rare", 0.45)]
+
+
+def test_scores_for_calibration_leave_out_what_only_the_text_itself_shows():
+    insults = [prose(1000 + n // 3, 3) for n in range(61)] + [""] * 239
+    texts, labels = pa.array([f"{prose(n, 20)} {insult}" for n, insult in enumerate(insults)]), np.arange(300) < 61
+    model = ConvNet(pa.chunked_array([texts]), labels, base_rate=0.1)
+    plain = model.score(texts)
+    unseen = model.as_if_unseen(texts, plain)
+    assert unseen[~labels].mean() < 0.1 and 0.5 < unseen[:60].mean() < plain[:60].mean()
+    assert unseen[60] < min(plain[60], 0.1)
+    new = pa.array([prose(200, 300), "", None])
+    assert (model.as_if_unseen(new, model.score(new)) == model.score(new)).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text", "en")]])
 def test_without_labels_nothing_is_rejected(spark, rows):
     kept = toxicity.drop_toxic(documents(spark, rows, COLUMNS), spark.createDataFrame([], LABELS))
     assert unordered(kept.collect()) == rows
 
 
+def test_examples_without_words_give_a_usable_model():
+    model = ConvNet(pa.chunked_array([["", "!!", None]]), np.array([True, False, False]), base_rate=0.2, steps=5)
+    scores = model.score(pa.array(["", "some words"]))
+    assert ((scores > 0) & (scores < 1)).all()
+
+
 def test_backpropagation_agrees_with_finite_differences():
     source = np.random.default_rng(0)
     model = ConvNet(pa.chunked_array([], pa.string()), np.array([], bool), base_rate=0.5)
     model._weights = {name: source.normal(0, 0.2, weights.shape) for name, weights in model._weights.items()}
+    model._longest_example = 6
     words = Ragged(np.arange(12), np.array([0, 7, 7, 12]))
     vectors, wanted = source.normal(size=(12, 12)), np.array([1, 0, 0])
 
     def loss():
-        _, responses, bounds = model._convolve(vectors, words)
-        scores = model._classify(np.array([np.sort(part)[:, -3:] for part in np.hsplit(responses, bounds[1:-1])]))[1]
+        scores = model._forward(vectors, words)
         return -np.log(np.where(wanted, scores, 1 - scores)).sum()
 
     slopes = model._gradients(vectors, words, wanted)[0]
