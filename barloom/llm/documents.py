@@ -18,6 +18,7 @@ from barloom.operators.joins import fits_broadcast
 BYTES_PER_CALL = 2 << 20
 
 _LAST_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class SharedModel[Model]:
@@ -32,6 +33,16 @@ class SharedModel[Model]:
         return cloudpickle.loads(self._pickled.value)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python about as much text at a time as it works on.
+
+    Spark's default batch is many times that, and each task holds several copies of it outside the heap.
+    A size that the session already names is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BYTES_PER_CALL)
+
+
 def id_order() -> Column:
     """The ``doc_id`` as a key that is never null: a missing id comes last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))

@@ -5,12 +5,15 @@ but the last return documents with the columns that they were given.
 
 Texts are processed whole, and no documents in gives none out. Further columns pass through every stage;
 only the last replaces those named ``ids``, ``decoded``, ``n_tokens`` or ``round_trip``.
+
+The stages that hand texts to Python lower the session's Arrow batch size, unless it has been set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe, jaccard, lines, mixing, toxicity
+from barloom.llm.documents import use_small_batches
 from barloom.llm.tables import read_corpus_table, vocabulary_file
 from barloom.sources import folders
 from barloom.sources.scratch import work_folder, written
@@ -21,6 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is scored as an empty one, a null language is a language, and repeated rows share their fate.
     """
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
@@ -37,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null id comes last, the documents without words are one group, and of a repeated row one stays.
     """
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -45,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is the last source. Documents without words add nothing to any target and are left out.
     """
+    use_small_batches(spark)
     return mixing.mix(docs, mixing.cyclic_weights(docs))
 
 
@@ -53,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is encoded, repeated ones each time. A null or empty text has no ids.
     """
+    use_small_batches(spark)
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     hashed = docs.withColumn("round_trip", F.xxhash64(F.coalesce("text", F.lit(""))))
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("round_trip") == F.xxhash64("decoded")}

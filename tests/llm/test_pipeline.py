@@ -1,9 +1,11 @@
 """The corpus pipeline from end to end. "Grubwort" is an insult made up for the test."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barloom.llm.documents import use_small_batches
 from tests.llm.corpus import documents, prose, unordered, with_typos
 
 FOOTER = "\nSubscribe to our newsletter"
@@ -39,5 +41,16 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(tokens)
 
 
+def test_batches_are_made_small_unless_their_size_is_set(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    use_small_batches(session)
+    texts = session.range(0, 24, 1, 1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    assert max(row.n for row in sizes.collect()) <= 5
+    session.conf.set(setting, "9m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "9m"
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
