@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import to_binary
+from barloom.llm.arrays import byte_strings, to_binary
 from barloom.llm.documents import attach, derive, identity, original_id
+from barloom.llm.edit_distance import bounded_distance
 from barloom.llm.walks import EditSketcher
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import lookup, salted_lookup
@@ -60,9 +61,23 @@ def bands(fingerprint: Column, digits: int = BAND_DIGITS) -> Column:
 
 
 def within_edit_distance(left: Column, right: Column, similarity: float = 0.9) -> Column:
-    """Whether two texts differ, in edits of code points, by at most ``1 - similarity`` of the longer one."""
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - similarity) + 1e-9).cast("int")
-    return (left == right) | (F.call_function("levenshtein", left, right, allowed) >= 0)
+    """Whether two texts differ, in edits of code points, by at most ``1 - similarity`` of the longer one.
+
+    Null if either text is. Such pairs and equal ones are not sent to Python. The built-in ``levenshtein``
+    is not used, since its time grows with the square of the length even under a threshold.
+    """
+
+    def is_near(ours: bytes | None, theirs: bytes | None) -> bool | None:
+        if ours is None:
+            return None
+        texts = ours.decode(errors="replace"), theirs.decode(errors="replace")
+        return bounded_distance(*texts, int(max(map(len, texts)) * (1 - similarity) + 1e-9)) is not None
+
+    @F.arrow_udf("boolean")
+    def verify(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(map(is_near, byte_strings(ours), byte_strings(theirs)), pa.bool_())
+
+    return (left == right) | verify(F.when(left != right, left), F.when(left != right, right))
 
 
 def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = BAND_DIGITS, walks: int = 6) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import fingerprints
+from barloom.llm.edit_distance import bounded_distance
 from barloom.llm.walks import EditSketcher
 from tests.llm.corpus import documents, prose, unordered
 
@@ -38,6 +41,27 @@ def test_likeness_counts_bits(spark):
     assert np.allclose(documents(spark, pairs, ("a", "b")).select(likeness).collect(), [[0.875], [2 / 3], [0]])
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("ab🙂", max_size=24), st.text("ab🙂", max_size=24), st.integers(0, 30))
+def test_the_diagonal_search_agrees_with_the_full_table(left, right, allowed):
+    row = list(range(len(right) + 1))
+    for ours in left:
+        above, row = row, [row[0] + 1]
+        for place, theirs in enumerate(right):
+            row.append(min(above[place] + (ours != theirs), above[place + 1] + 1, row[-1] + 1))
+    assert bounded_distance(left, right, row[-1]) == row[-1]
+    assert bounded_distance(left, right, allowed) == (row[-1] if row[-1] <= allowed else None)
+
+
+def test_verification_is_exact_at_the_limit_and_copes_with_very_long_texts(spark):
+    text, long_text = prose(1, 400)[:2000], prose(2, 200_000)
+    rows = [(edits, text, "#" * edits + text[edits:]) for edits in (0, 8, 9, 64, 65, 200, 201)]
+    rows += [(300, long_text, f"#{long_text[:-1]}"), (301, "", ""), (302, "", "a"), (303, None, "a")]
+    pairs = documents(spark, rows, ("doc_id", "text", "edit"))
+    near = dict(pairs.select("doc_id", fingerprints.within_edit_distance(F.col("text"), F.col("edit"))).collect())
+    assert near == dict.fromkeys((0, 8, 9, 64, 65, 200, 300, 301), True) | {201: False, 302: False, 303: None}
+
+
 def test_near_copies_are_verified_into_classes(spark):
     base, rival = prose(1, 150), prose(1, 100) + " " + prose(2, 50)
     rows = [(n, base[: 20 * n] + "#" + base[20 * n :]) for n in range(20)]
