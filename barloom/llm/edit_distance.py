@@ -2,12 +2,53 @@
 
 For one number of edits after another, each diagonal of the edit table knows how far along the left text
 it gets. Near copies cost about their length plus the square of their distance, however long they are.
+
+That search pays for several array operations per edit. Pairs that are short, or have many edits, are
+therefore taken together through the bit-parallel recurrence of Myers (JACM 1999), in Hyyrö's banded form.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from barloom.llm.arrays import scramble
 
 _CELLS_PER_STEP = 1 << 16
+_COUNTED_GRAM = 5
 _UNREACHED = np.full(2, -(2**62))
+_BITS_PER_SWEEP = 1 << 14
+_BITS_PER_BLOCK = 1 << 24
+# One edit of the diagonal search costs about as much as so many cells of the bit-parallel one.
+_CELLS_PER_EDIT = 200_000
+_FEWEST_EDITS_TRIED = 16
+
+
+class Pair(NamedTuple):
+    left: str
+    right: str
+    allowed: int
+
+
+def are_within(pairs: Sequence[Pair]) -> np.ndarray:
+    """Whether each pair is at most its ``allowed`` edits apart. The answer is exact."""
+    within, groups, bits = np.zeros(len(pairs), bool), [], 0
+    for n, (left, right, allowed) in sorted(enumerate(pairs), key=lambda item: len(item[1].left)):
+        if abs(len(left) - len(right)) > allowed:
+            continue
+        tried = min(len(left) * allowed // _CELLS_PER_EDIT, allowed // 4)
+        if tried >= _FEWEST_EDITS_TRIED and bounded_distance(left, right, tried) is not None:
+            within[n] = True
+        elif groups and bits < _BITS_PER_SWEEP and len(left) <= 1.5 * len(pairs[groups[-1][0]].left):
+            groups[-1].append(n)
+            bits += allowed + 8
+        else:
+            groups.append([n])
+            bits = allowed
+    for group in groups:
+        within[group] = _sweep([pairs[n] for n in group])
+    return within
 
 
 def bounded_distance(left: str, right: str, allowed: int) -> int | None:
@@ -15,7 +56,9 @@ def bounded_distance(left: str, right: str, allowed: int) -> int | None:
     goal = len(right) - len(left)
     if abs(goal) > allowed:
         return None
-    ours, theirs = _code_points(left, end=-1), _code_points(right, end=-2)
+    ours, theirs = code_points(left, end=-1), code_points(right, end=-2)
+    if _fewest_edits(ours[:-1], theirs[:-1]) > allowed:
+        return None
     reach, diagonals = np.zeros(1, np.int64), np.zeros(1, np.int64)
     for edits in range(allowed + 1):
         _slide(ours, theirs, reach, diagonals)
@@ -30,10 +73,65 @@ def bounded_distance(left: str, right: str, allowed: int) -> int | None:
     return None
 
 
-def _code_points(text: str, end: int) -> np.ndarray:
+def code_points(text: str, end: int) -> np.ndarray:
+    """The text's code points, followed by an ``end`` mark."""
     return np.append(np.frombuffer(text.encode("utf-32-le"), "<i4"), np.int32(end))
 
 
+def gram_hashes(points: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` code points."""
+    symbols, hashes = points.astype(np.uint64), np.zeros(max(len(points) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        hashes *= np.uint64(0x100000001B3)
+        hashes += symbols[offset : offset + len(hashes)]
+    return scramble(hashes)
+
+
+def _fewest_edits(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """A lower bound that spares most unrelated texts the search: an edit spoils only the grams that cover it."""
+    left, right = (np.sort(gram_hashes(points, _COUNTED_GRAM)) for points in (ours, theirs))
+    grams, counts = np.unique(left, return_counts=True)
+    shared = np.minimum(counts, right.searchsorted(grams, "right") - right.searchsorted(grams)).sum()
+    return (max(len(left), len(right)) - shared) // _COUNTED_GRAM
+
+
+def _sweep(pairs: list[Pair]) -> list[bool]:
+    """Each pair has a lane in one long integer: a bit per diagonal that it may use, and a spare one for the carry.
+
+    Both its texts are lengthened by equal end marks, which changes no distance, so all lanes end together.
+    """
+    steps = max(len(pair.left) for pair in pairs) + 1
+    lanes, goals, width, used, falls = [], [], 0, 0, 0
+    for left, right, allowed in pairs:
+        goal = len(right) - len(left)
+        below = (allowed - goal) // 2
+        bits = (max(allowed, below + goal + steps.bit_length()) + 9) // 8 * 8
+        ours, theirs = np.full(steps, -1, np.int32), np.full(steps + bits, -1, np.int32)
+        ours[: len(left) + 1] = code_points(left, end=-1)
+        theirs[:below], theirs[below : below + len(right) + 1] = -2, code_points(right, end=-1)
+        lanes.append((ours[:, None], sliding_window_view(theirs, bits)[:steps]))
+        goals.append(width + below + goal)
+        used |= ((1 << (bits - 1)) - 1) << width
+        falls |= ((1 << below) - 1) << width
+        width += bits
+
+    rises, at_goals, free_steps = used ^ falls, sum(1 << goal for goal in goals), 0
+    block = _BITS_PER_BLOCK // width + 1
+    for start in range(0, steps, block):
+        rows = slice(start, start + block)
+        for row in np.hstack([np.packbits(ours[rows] == theirs[rows], 1, "little") for ours, theirs in lanes]):
+            equal = int.from_bytes(row, "little")
+            free = ((((equal & rises) + rises) ^ rises) | equal | falls) & used
+            grows, beside = falls | (used ^ (free | rises)), (free >> 1) & used
+            rises, falls = (free & rises) | (used ^ (beside | grows)), beside & grows
+            free_steps += free & at_goals
+    counter = (1 << steps.bit_length()) - 1
+    return [
+        abs(len(right) - len(left)) + steps - ((free_steps >> goal) & counter) <= allowed
+        for (left, right, allowed), goal in zip(pairs, goals)
+    ]
+
+
 def _slide(ours: np.ndarray, theirs: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
     """Move each ``reach`` on to the next mismatch of its diagonal, in growing strides. The end marks match nothing."""
     sliding, stride = np.flatnonzero(ours[reach] == theirs[reach + diagonals]), 1

@@ -1,23 +1,28 @@
 """Fingerprints whose Hamming distance follows edit distance (see ``walks``), and the near copies that they reveal."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import byte_strings, to_binary
-from barloom.llm.documents import attach, derive, identity, original_id
-from barloom.llm.edit_distance import bounded_distance
+from barloom.llm.arrays import bounded, byte_strings, occurs_once, parcels, to_binary, unpack
+from barloom.llm.documents import BYTES_PER_CALL, attach, by_bucket, derive, identity, original_id, task_count
+from barloom.llm.edit_bands import EditBander
+from barloom.llm.edit_distance import Pair, are_within
 from barloom.llm.walks import EditSketcher
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import lookup, salted_lookup
 from barloom.sources.scratch import staged
 
-BAND_DIGITS = 12
-
 # The texts of a call walk in step, so the more there are, the less each step costs.
 _BYTES_PER_CALL = 32 << 20
 _DIGITS_PER_WORD = 8
+_TEXTS_PER_TASK = 8_000
+_PAIRS_PER_TASK = 4_000
+_SAMPLED_ONE_IN = 32
+_ENTRY = np.dtype([("band", "<i8"), ("variant", "<i8")])
 
 
 def with_fingerprint(
@@ -54,10 +59,9 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(1 - distance / (2 * F.length(left)), F.lit(0.0))
 
 
-def bands(fingerprint: Column, digits: int = BAND_DIGITS) -> Column:
-    """One key per band of ``digits`` sampled steps. Similar texts are likely to agree in some band."""
-    starts = F.sequence(F.lit(1), F.length(fingerprint) - digits + 1, F.lit(digits))
-    return F.transform(starts, lambda start: F.xxhash64(start, F.substr(fingerprint, start, F.lit(digits))))
+def lengths_allow(left: Column, right: Column, similarity: float = 0.9) -> Column:
+    """Whether texts of these two lengths can be ``within_edit_distance`` at all."""
+    return F.abs(left - right) <= F.greatest(left, right) * (1 - similarity) + 1e-9
 
 
 def within_edit_distance(left: Column, right: Column, similarity: float = 0.9) -> Column:
@@ -67,42 +71,51 @@ def within_edit_distance(left: Column, right: Column, similarity: float = 0.9) -
     is not used, since its time grows with the square of the length even under a threshold.
     """
 
-    def is_near(ours: bytes | None, theirs: bytes | None) -> bool | None:
-        if ours is None:
-            return None
+    def paired(ours: bytes, theirs: bytes) -> Pair:
         texts = ours.decode(errors="replace"), theirs.decode(errors="replace")
-        return bounded_distance(*texts, int(max(map(len, texts)) * (1 - similarity) + 1e-9)) is not None
+        return Pair(*texts, int(max(map(len, texts)) * (1 - similarity) + 1e-9))
 
     @F.arrow_udf("boolean")
     def verify(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(map(is_near, byte_strings(ours), byte_strings(theirs)), pa.bool_())
+        given = ours.is_valid().to_numpy(zero_copy_only=False)
+        near, answers = np.zeros(len(ours), bool), []
+        for batch in bounded([pa.record_batch({"ours": ours, "theirs": theirs})], "ours", 2 * BYTES_PER_CALL):
+            answers.extend(are_within(list(map(paired, *map(byte_strings, batch.drop_null().columns)))))
+        near[given] = answers
+        return pa.array(near, mask=~given)
 
     return (left == right) | verify(F.when(left != right, left), F.when(left != right, right))
 
 
-def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = BAND_DIGITS, walks: int = 6) -> DataFrame:
+def edit_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """Per row: ``doc_id`` and ``class_id``, the smallest id that a chain of verified near copies leads to.
 
-    Two texts are candidates if they agree in a band. They are near copies if they are also
-    ``within_edit_distance``. Equal texts, empty ones too, always share a class.
+    Two texts are candidates if they agree in a band; see ``edit_bands`` for the small chance that near
+    copies do not. They are near copies if they are ``within_edit_distance``. Equal texts, empty ones
+    too, always share a class.
 
     No bucket is capped, and none is expanded into all its pairs. Its members are first verified against
-    its first one. Only those that are then still outside the bucket's largest class meet the others.
+    its first one. Only those that are then still outside the bucket's largest class meet the others:
+    a sample of them, and if that links them to none, all.
     """
+    bander = EditBander(similarity)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(identity())
-    rows = staged(texts.withColumn("digest", F.unhex(F.md5("text"))).drop("text"))
-    firsts = staged(rows.groupBy("variant", "digest").agg(F.min("doc").alias("doc")))
-    chosen, first = attach(texts, firsts, identity(), narrow=True)
-    node = F.struct("doc", "variant").alias("node")
-    distinct = chosen.where(first.isNotNull()).select(node, "text").dropDuplicates(["node"])
-    nodes = staged(with_fingerprint(distinct, walks=walks, digits_per_walk=6 * band_digits))
-
-    entries = nodes.select("node", F.explode(bands(F.col("fingerprint"), band_digits)).alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    members = staged(lookup(entries, staged(buckets.where("size > 1")), ["band"], salt_by="node").where("size > 1"))
-    labels = connected_components(_verified(members.selectExpr("node AS a", "first AS b"), nodes, similarity))
-    remaining = _pairs_across_classes(members.where("node <> first"), labels)
-    labels = connected_components(_verified(remaining, nodes, similarity).union(labels))
+    rows = staged(texts.withColumns({"digest": F.unhex(F.md5("text")), "length": F.length("text")}).drop("text"))
+    firsts = staged(rows.groupBy("variant", "digest", "length").agg(F.min("doc").alias("doc")))
+    node = F.struct("doc", "variant", "length").alias("node")
+    nodes = firsts.select("variant", node)
+
+    entries = _shared_bands(_texts_of(nodes, texts), bander, task_count(docs, firsts.count(), _TEXTS_PER_TASK))
+    named = staged(entries.join(nodes, "variant").select("band", "node"))
+    buckets = staged(named.groupBy("band").agg(F.min("node").alias("first")))
+    members = lookup(named, buckets, ["band"], salt_by="node").where("node <> first")
+    tried = _candidates(members.selectExpr("node AS a", "first AS b"), similarity)
+    labels = connected_components(_verified(tried, texts, similarity))
+    for one_in in _SAMPLED_ONE_IN, 1:
+        pairs = _candidates(_pairs_across_classes(members, labels, one_in), similarity)
+        pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            labels, tried = connected_components(_verified(pairs, texts, similarity).union(labels)), tried.union(pairs)
 
     classes = firsts.select("*", node).join(labels, "node", "left")
     class_id = original_id(F.coalesce("component.doc", "doc")).alias("class_id")
@@ -110,19 +123,54 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9, band_digits: int = BA
     return found.select("doc_id", "class_id")
 
 
-def _pairs_across_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest class, paired with the bucket's members of other classes."""
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each stored ``node``. A row that the input repeats is repeated here."""
+    chosen, found = attach(texts, nodes.select("node.doc", "node.variant", "node"), identity(), narrow=True)
+    return chosen.where(found.isNotNull()).select(found["node"].alias("node"), "text")
+
+
+def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame:
+    """Each ``band`` that several texts have, with the ``variant`` of each. The others never become rows."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", BYTES_PER_CALL, _TEXTS_PER_TASK):
+            keys = [bander(raw.decode(errors="replace")) for raw in byte_strings(batch["text"])]
+            entries = np.empty(sum(map(len, keys)), _ENTRY)
+            entries["band"] = np.concatenate(keys)
+            entries["variant"] = batch["variant"].to_numpy().repeat(list(map(len, keys)))
+            yield pa.record_batch(parcels(entries, entries["band"] % tasks))
+
+    def recurring(bucket: pa.Table) -> pa.Table:
+        entries = unpack(bucket["parcel"], _ENTRY).values
+        shared = ~occurs_once(entries["band"])
+        return pa.table({name: entries[name][shared] for name in _ENTRY.names})
+
+    dealt = nodes.select("node.variant", "text").mapInArrow(deal, "bucket long, parcel binary")
+    return by_bucket(dealt).applyInArrow(recurring, "band long, variant long").distinct()
+
+
+def _pairs_across_classes(members: DataFrame, labels: DataFrame, one_in: int) -> DataFrame:
+    """Each member outside its bucket's largest class, paired with ``one_in`` so many members of other classes."""
     labelled = members.join(labels, "node", "left")
     classed = staged(labelled.selectExpr("band", "node", "coalesce(component, node) AS class"))
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("count"), "class"))
     minor = classed.groupBy("band", "class").count().withColumn("place", place).where("place > 1")
     outsiders = classed.join(minor, ["band", "class"], "left_semi").selectExpr("band", "node AS a", "class AS own")
-    return classed.join(outsiders, "band").where("class <> own").selectExpr("a", "node AS b")
+    partners = classed.where(f"node.variant % {one_in} = 0")
+    return partners.join(outsiders, "band").where("class <> own").selectExpr("a", "node AS b")
+
+
+def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Each of the pairs (``a``, ``b``) once, unless its lengths rule it out."""
+    possible = pairs.where(lengths_allow(F.col("a.length"), F.col("b.length"), similarity))
+    return staged(possible.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are near enough. One text may be in very many, so the joins are salted."""
-    pairs = staged(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    needed = staged(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
+    nodes = staged(_texts_of(needed, texts).dropDuplicates(["node"]))
+    pairs = pairs.repartition(task_count(pairs, pairs.count(), _PAIRS_PER_TASK), "a", "b")
     for end, other in ("a", "b"), ("b", "a"):
         pairs = salted_lookup(pairs, nodes.selectExpr(f"node AS {end}", f"text AS text_{end}"), [end], salt_by=other)
     return pairs.where(within_edit_distance(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")

@@ -37,6 +37,15 @@ def with_typos(text, seed, count):
     return " ".join(words)
 
 
+def with_edits(text, seed, share):
+    """``text`` with an insertion, a deletion or a replacement at a random ``share`` of its characters."""
+    source, characters = random.Random(seed), list(text)
+    for place in source.sample(range(len(text)), int(share * len(text))):
+        new = source.choice("qrstuvwxyz")
+        characters[place] = source.choice(["", new, new + text[place]])
+    return "".join(characters)
+
+
 def id_key(doc_id):
     return (doc_id is None, doc_id)
 

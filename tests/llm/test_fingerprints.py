@@ -1,15 +1,19 @@
 """Edit-distance fingerprints, and the classes that banding and verification find."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import fingerprints
-from barloom.llm.edit_distance import bounded_distance
+from barloom.llm.edit_bands import EditBander
+from barloom.llm.edit_distance import Pair, are_within, bounded_distance
 from barloom.llm.walks import EditSketcher
-from tests.llm.corpus import documents, prose, unordered
+from tests.llm.corpus import documents, prose, unordered, with_edits
 
 
 def test_a_sketch_does_not_depend_on_the_other_texts_of_its_batch():
@@ -53,6 +57,14 @@ def test_the_diagonal_search_agrees_with_the_full_table(left, right, allowed):
     assert bounded_distance(left, right, allowed) == (row[-1] if row[-1] <= allowed else None)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("ab🙂", max_size=60), st.text("ab🙂", max_size=60)), max_size=8))
+def test_pairs_that_are_swept_together_agree_with_the_diagonal_search(texts):
+    cases = [(pair, bounded_distance(*pair, 60), spare) for pair in texts for spare in (-2, -1, 0, 1)]
+    within = are_within([Pair(*pair, distance + spare) for pair, distance, spare in cases])
+    assert within.tolist() == [spare >= 0 for _, _, spare in cases]
+
+
 def test_verification_is_exact_at_the_limit_and_copes_with_very_long_texts(spark):
     text, long_text = prose(1, 400)[:2000], prose(2, 200_000)
     rows = [(edits, text, "#" * edits + text[edits:]) for edits in (0, 8, 9, 64, 65, 200, 201)]
@@ -70,5 +82,27 @@ def test_near_copies_are_verified_into_classes(spark):
     assert unordered(fingerprints.edit_classes(documents(spark, rows, clashing=True)).collect()) == unordered(expected)
 
 
+def test_classes_agree_with_brute_force_on_long_texts_with_scattered_edits(spark):
+    cases = [(n_words, share) for n_words in (40, 400, 1500, 4000) for share in (0.01, 0.03, 0.05, 0.08, 0.1, 0.13)]
+    texts = [prose(seed, n_words) for seed, (n_words, _) in enumerate(cases)]
+    texts += [with_edits(texts[seed], seed, share) for seed, (_, share) in enumerate(cases)]
+    expected = list(range(len(texts)))
+    for (a, left), (b, right) in combinations(enumerate(texts), 2):
+        if bounded_distance(left, right, max(len(left), len(right)) // 10) is not None:
+            expected[b] = expected[a]
+    assert len(texts) - len(set(expected)) == 20
+    assert sorted(fingerprints.edit_classes(documents(spark, enumerate(texts))).collect()) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.97])
+@pytest.mark.parametrize("length", [100, 1024, 20_000])
+def test_pairs_at_the_limit_share_a_band_whatever_their_length(similarity, length):
+    bander, texts = EditBander(similarity), [prose(seed, length // 4)[:length] for seed in range(100)]
+    edited = [with_edits(text, seed, 1 - similarity) for seed, text in enumerate(texts)]
+    shifted = [text[int(length * (1 - similarity)) :] for text in texts]
+    for copies in edited, shifted:
+        assert sum(np.isin(bander(text), bander(copy)).any() for text, copy in zip(texts, copies)) >= 97
+
+
 def test_no_documents(spark):
     assert fingerprints.edit_classes(documents(spark, [])).isEmpty()
