@@ -14,7 +14,7 @@ from barloom.llm.edit_distance import Pair, are_within
 from barloom.llm.walks import EditSketcher
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import lookup, salted_lookup
-from barloom.sources.scratch import staged
+from barloom.sources.scratch import short_lived_shuffles, staged
 
 # The texts of a call walk in step, so the more there are, the less each step costs.
 _BYTES_PER_CALL = 32 << 20
@@ -98,14 +98,34 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     its first one. Only those that are then still outside the bucket's largest class meet the others:
     a sample of them, and if that links them to none, all.
     """
-    bander = EditBander(similarity)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(identity())
-    rows = staged(texts.withColumns({"digest": F.unhex(F.md5("text")), "length": F.length("text")}).drop("text"))
-    firsts = staged(rows.groupBy("variant", "digest", "length").agg(F.min("doc").alias("doc")))
+    rows = staged(_filled(docs).withColumns(text_key() | identity()).drop("text"))
+    return lookup(rows, text_classes(docs, similarity), list(text_key()), salt_by="doc").select("doc_id", "class_id")
+
+
+def text_key() -> dict[str, Column]:
+    """Keys that only equal texts share."""
+    return {"variant": F.xxhash64("text"), "digest": F.unhex(F.md5("text"))}
+
+
+def text_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
+    """The ``class_id`` of ``edit_classes``, stored once per ``text_key``. A null text counts as empty."""
+    texts = _filled(docs).withColumns(text_key() | identity())
     node = F.struct("doc", "variant", "length").alias("node")
-    nodes = firsts.select("variant", node)
+    with short_lived_shuffles(docs.sparkSession):
+        firsts = staged(texts.groupBy(*text_key(), F.length("text").alias("length")).agg(F.min("doc").alias("doc")))
+        labels = _components(firsts.select("variant", node), texts, similarity)
+        class_id = original_id(F.coalesce("component.doc", "doc")).alias("class_id")
+        return staged(firsts.select("*", node).join(labels, "node", "left").select(*text_key(), class_id))
 
-    entries = _shared_bands(_texts_of(nodes, texts), bander, task_count(docs, firsts.count(), _TEXTS_PER_TASK))
+
+def _filled(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _components(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``connected_components`` of the distinct texts under verified near copies."""
+    bander = EditBander(similarity)
+    entries = _shared_bands(_texts_of(nodes, texts), bander, task_count(nodes, nodes.count(), _TEXTS_PER_TASK))
     named = staged(entries.join(nodes, "variant").select("band", "node"))
     buckets = staged(named.groupBy("band").agg(F.min("node").alias("first")))
     members = lookup(named, buckets, ["band"], salt_by="node").where("node <> first")
@@ -116,11 +136,7 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
             labels, tried = connected_components(_verified(pairs, texts, similarity).union(labels)), tried.union(pairs)
-
-    classes = firsts.select("*", node).join(labels, "node", "left")
-    class_id = original_id(F.coalesce("component.doc", "doc")).alias("class_id")
-    found = lookup(rows, staged(classes.select("variant", "digest", class_id)), ["variant", "digest"], salt_by="doc")
-    return found.select("doc_id", "class_id")
+    return labels
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
