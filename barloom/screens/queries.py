@@ -27,7 +27,7 @@ WHERE s.is_active
 
 
 def strong_trend(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Common stocks in a strong six-month uptrend, ranked. The list is also exported as CSV and logged."""
+    """Common stocks in a strong six-month uptrend, ranked. The list is also exported as CSV and as text."""
     ranked = trend.screen(daily_bars(spark, data_dir), securities(spark, data_dir))
     reports.deliver(ranked, csv_path or output_path(spark, "strong-trend"))
     return ranked

@@ -1,13 +1,14 @@
-"""Ways to hand out a screen's ranked matches: one line, a log message, or CSV files."""
+"""Ways to hand out a screen's ranked matches: one line, a list of symbols, or CSV files."""
 
 import logging
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from barloom.sources.scratch import output_path
+
 log = logging.getLogger(__name__)
 
-SYMBOLS_PER_LOG_LINE = 1000
+SYMBOLS_SUFFIX = "-symbols"
 
 
 def watchlist(ranked: DataFrame) -> DataFrame:
@@ -26,13 +27,15 @@ def export_csv(ranked: DataFrame, path: str) -> None:
     )
 
 
-def deliver(ranked: DataFrame, csv_path: str | None = None) -> None:
-    """Log the number of matches and all their symbols, a line at a time, and export them if a path is given."""
-    symbols = (row.symbol for row in ranked.orderBy("position").select("symbol").toLocalIterator())
-    lines = map(", ".join, batched(symbols, SYMBOLS_PER_LOG_LINE))
-    log.info("%d matches: %s", ranked.count(), next(lines, ""))
-    for line in lines:
-        log.info("continued: %s", line)
+def deliver(ranked: DataFrame, csv_path: str | None = None) -> str:
+    """Write all symbols as text in rank order, log their number and folder, and return that folder.
+
+    If a path is given, the matches are exported to it and the symbols lie beside it; else in the shared folder.
+    """
     if csv_path:
         export_csv(ranked, csv_path)
         log.info("matches written to %s", csv_path)
+    symbols_path = (csv_path or output_path(ranked.sparkSession, "matches")).rstrip("/") + SYMBOLS_SUFFIX
+    ranked.orderBy("position").select("symbol").write.text(symbols_path)
+    log.info("%d matches, symbols written to %s", ranked.count(), symbols_path)
+    return symbols_path

@@ -1,6 +1,7 @@
 """The trend screen's thresholds, order and export."""
 
 import csv
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -49,6 +50,10 @@ def test_every_threshold_has_its_verdict(market):
     }
 
 
+def lines_in(folder) -> list[str]:
+    return [line for file in sorted(Path(folder).glob("*.txt")) for line in file.read_text().splitlines()]
+
+
 def test_matches_are_exported_and_reported_in_rank_order(market, many_tasks, tmp_path, caplog):
     caplog.set_level("INFO", "barloom")
     reports.deliver(trend.screen(*market, limit=0), str(tmp_path / "matches"))
@@ -58,14 +63,15 @@ def test_matches_are_exported_and_reported_in_rank_order(market, many_tasks, tmp
     assert [row["position"] for row in rows] == ["1", "2", "3", "4"]
     assert rows[0]["name"] == ' Steep "Hill", Inc.'
     assert (rows[2]["symbol"], rows[2]["price"]) == ("NULL_LAST", "99.88")
-    assert "4 matches: STEEP, PLAIN, NULL_LAST, 113_BARS" in caplog.text
+    assert lines_in(tmp_path / "matches-symbols") == ["STEEP", "PLAIN", "NULL_LAST", "113_BARS"]
+    assert f"4 matches, symbols written to {tmp_path}/matches-symbols" in caplog.messages
 
 
-def test_a_long_list_of_matches_is_reported_whole(spark, caplog):
+def test_a_long_list_of_matches_is_reported_whole(spark, many_tasks, caplog):
     caplog.set_level("INFO", "barloom")
-    reports.deliver(spark.range(1500, 0, -1).selectExpr("id AS position", "concat('S', id) AS symbol"))
-    assert caplog.messages[0].startswith("1500 matches: ")
-    assert ", ".join(line.partition(": ")[2] for line in caplog.messages) == ", ".join(f"S{n + 1}" for n in range(1500))
+    path = reports.deliver(spark.range(1500, 0, -1).selectExpr("id AS position", "concat('S', id) AS symbol"))
+    assert caplog.messages == [f"1500 matches, symbols written to {path}"]
+    assert lines_in(path.removeprefix("file:")) == [f"S{n + 1}" for n in range(1500)]
 
 
 def test_other_types_can_be_let_in_but_never_exchange_traded_funds(market):
