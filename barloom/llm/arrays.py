@@ -139,6 +139,21 @@ def bounded(
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches as long as the ``sizes`` of ``column`` add up to ``limit`` at most."""
+    held, size = [], 0
+    for batch in batches:
+        more = int(np.maximum(sizes(batch[column]), limit >> 16).sum())
+        if held and size + more > limit:
+            held, size = [pa.concat_batches(held)], 0
+            yield held.pop()
+        held.append(batch)
+        size += more
+    if held:
+        held = [pa.concat_batches(held)]
+        yield held.pop()
+
+
 def parcels(records: np.ndarray, buckets: np.ndarray) -> dict[str, pa.Array]:
     """Pack ``records`` into one binary ``parcel`` per ``bucket``; a shuffle moves these far faster than rows."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")

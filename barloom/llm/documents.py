@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.llm.arrays import bounded
+from barloom.llm.arrays import bounded, gathered
 from barloom.operators.joins import fits_broadcast
 
 # Python sees this much text at a time, which bounds the memory of its working arrays.
@@ -97,11 +97,12 @@ def derive(
     also: Sequence[str] = (),
     keep: bool = True,
     per_call: int = BYTES_PER_CALL,
+    gather: bool = False,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from bounded stretches of ``column``.
 
     The columns in ``also`` are its further arguments. Without ``keep``, ``column`` is dropped before the
-    rows return from Python.
+    rows return from Python. With ``gather``, Spark's batches are joined to fill a call, and return in small ones.
     """
     added = StructType.fromDDL(schema)
     rows = rows.drop(*(name for name in added.names if name != column))
@@ -109,9 +110,10 @@ def derive(
     passed_names, result = [field.name for field in passed], StructType(passed + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, column, per_call):
+        for batch in bounded(gathered(batches, column, per_call) if gather else batches, column, per_call):
             computed = function(*batch.select([column, *also]).columns)
-            yield pa.record_batch([*batch.select(passed_names).columns, *computed], names=result.names)
+            done = pa.record_batch([*batch.select(passed_names).columns, *computed], names=result.names)
+            yield from bounded([done], column, BYTES_PER_CALL) if gather and keep else [done]
 
     return rows.mapInArrow(run, result)
 

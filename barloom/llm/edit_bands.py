@@ -7,11 +7,13 @@ passage that unrelated texts share thus seldom fills a band, and it matters litt
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 
-from barloom.llm.arrays import ranges, run_offsets, scramble
+from barloom.llm.arrays import offsets_of, ranges, run_offsets, scramble
 from barloom.llm.edit_distance import code_points, gram_hashes
 
 # There are so many bands that a pair at the very limit, with randomly placed edits, shares none with this chance.
@@ -21,6 +23,8 @@ _PARTS = 3
 # The walks choose among the grams with the lowest hashes, which are a consistent sample of the whole part.
 _CUTS_PER_PART = 512
 _STEPS_PER_SAMPLE = 3
+# Texts share their array operations, in groups that stay within the processor's cache.
+_POINTS_PER_GROUP = 1 << 15
 
 
 class EditBander:
@@ -34,10 +38,24 @@ class EditBander:
 
     def __call__(self, text: str) -> np.ndarray:
         """The keys for the text's own size class, and for any other that a longer near copy may fall in."""
-        longest = int(len(text) / self._similarity) + 1
-        points = code_points(text, end=-1)
-        sizes = range(_size_class(len(text)), _size_class(longest) + 1)
-        return np.concatenate([self._keys(points, size) for size in sizes]).view(np.int64)
+        return self.keys_of([text])[0]
+
+    def keys_of(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The keys of each of the texts, which do not depend on the others."""
+        points, keys = [code_points(text, end=-1) for text in texts], [[] for _ in texts]
+        classes = defaultdict(list)
+        for n, text in enumerate(texts):
+            for size in range(_size_class(len(text)), _size_class(int(len(text) / self._similarity) + 1) + 1):
+                if len(points[n]) - self.shape(size)[0] + 1 < _PARTS:
+                    keys[n].append(gram_hashes(points[n], len(points[n])))
+                else:
+                    classes[size].append(n)
+        for size, members in sorted(classes.items()):
+            groups = offsets_of([len(points[n]) for n in members])[:-1] // _POINTS_PER_GROUP
+            for group in np.split(members, run_offsets(groups)[1:-1]):
+                for n, row in zip(group, self._keys([points[n] for n in group], size)):
+                    keys[n].append(row)
+        return [np.concatenate(rows).view(np.int64) for rows in keys]
 
     def shape(self, size: int) -> tuple[int, int, int]:
         """The length of a cut's gram, the samples of a walk, and the number of bands in a size class.
@@ -52,22 +70,23 @@ class EditBander:
         walk_agrees = intact / (2 - intact) * self._similarity ** (samples * _STEPS_PER_SAMPLE / 2)
         return gram, samples, math.ceil(-math.log(MISS_CHANCE) / walk_agrees**_PARTS)
 
-    def _keys(self, points: np.ndarray, size: int) -> np.ndarray:
+    def _keys(self, texts: list[np.ndarray], size: int) -> np.ndarray:
+        """One row of keys for each of the texts, given as code points."""
         gram, samples, count = self.shape(size)
         if size not in self._seeds:
             self._seeds[size] = scramble((size << 32) + np.arange(_PARTS * count)).reshape(_PARTS, count)
-        seeds, grams = self._seeds[size], gram_hashes(points, gram)
-        if len(grams) < _PARTS:
-            return gram_hashes(points, len(points))
-        at = _cuts(grams, seeds, samples * _STEPS_PER_SAMPLE // 2)
-        written, at = grams[at] ^ seeds, at + gram
-        symbols = points.astype(np.uint64)
+        seeds, offsets = self._seeds[size], offsets_of(list(map(len, texts)))
+        symbols = np.concatenate(texts).astype(np.uint64)
+        grams = gram_hashes(symbols, gram)
+        own_grams = [grams[start : stop - gram + 1] for start, stop in pairwise(offsets)]
+        at = _cuts(own_grams, seeds, samples * _STEPS_PER_SAMPLE // 2) + offsets[:-1, None, None]
+        written, at, ends = grams[at] ^ seeds, at + gram, offsets[1:, None, None] - 1
         for step in range(1, samples * _STEPS_PER_SAMPLE + 1):
-            drawn = scramble(symbols.take(at, mode="clip") + seeds * np.uint64(step))
+            drawn = scramble(symbols.take(np.minimum(at, ends)) + seeds * np.uint64(step))
             if step % _STEPS_PER_SAMPLE == 0:
                 written ^= drawn
             at += drawn.view(np.int64) < 0
-        return scramble(written).sum(axis=0)
+        return scramble(written).sum(axis=1)
 
 
 def _size_class(length: int) -> int:
@@ -75,26 +94,33 @@ def _size_class(length: int) -> int:
     return max((length.bit_length() - 1) // 2, 3)
 
 
-def _cuts(grams: np.ndarray, seeds: np.ndarray, reach: int) -> np.ndarray:
-    """For each part of the text and each of its seeds, the first place of the gram that the seed ranks lowest.
+def _cuts(texts: list[np.ndarray], seeds: np.ndarray, reach: int) -> np.ndarray:
+    """For each text's grams, each part and each of its seeds, the first place of the gram that the seed ranks lowest.
 
     A gram counts anew whenever it recurs with the same ``reach`` characters behind it. Else the few grams
     of a repetitive text would be outnumbered by those that edits make.
     """
-    cuts, contexts = np.empty(seeds.shape, np.int64), 3 * grams + np.append(grams[reach:], grams[:reach])
-    for part, (start, stop) in enumerate(pairwise(len(grams) * n // _PARTS for n in range(_PARTS + 1))):
-        _, places, runs = _in_order(contexts[start:stop])
-        numbered = grams[start:stop].copy()
-        numbered[places] += ranges(0, np.diff(runs)).view(np.uint64)
-        values, places, runs = _in_order(scramble(numbered))
-        firsts = runs[:-1][:_CUTS_PER_PART]
-        ranks = np.multiply.outer(seeds[part].astype(np.uint32) | 1, values[firsts])
-        cuts[part] = start + places[firsts[ranks.argmin(axis=1)]]
-    return cuts
-
-
-def _in_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The upper halves of ``hashes`` sorted stably, their places, and the offsets of their runs."""
-    packed = np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
-    values = (packed >> 32).astype(np.uint32)
-    return values, packed.astype(np.uint32), run_offsets(values)
+    grams, offsets = np.concatenate(texts), offsets_of(list(map(len, texts)))
+    parts = np.append(offsets[:-1, None] + np.outer(np.diff(offsets), range(_PARTS)) // _PARTS, len(grams))
+    ahead = np.concatenate([piece for text in texts for piece in (text[reach:], text[:reach])])
+    _, places, runs = _in_order(3 * grams + ahead, parts)
+    recurring = np.flatnonzero((lengths := np.diff(runs)) > 1)
+    grams[places[ranges(runs[recurring], lengths[recurring])]] += ranges(0, lengths[recurring]).view(np.uint64)
+    values, places, runs = _in_order(scramble(grams), parts)
+    distinct, odd_seeds = values[runs[:-1]], seeds.astype(np.uint32)[:, :, None] | 1
+    lowest = [
+        start + (odd_seeds[part % _PARTS] * distinct[start:stop][:_CUTS_PER_PART]).argmin(axis=1)
+        for part, (start, stop) in enumerate(pairwise(runs.searchsorted(parts).tolist()))
+    ]
+    return places[runs[np.reshape(lowest, (len(texts), *seeds.shape))]] - offsets[:-1, None, None]
+
+
+def _in_order(hashes: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The upper halves of ``hashes`` sorted stably within their ``parts``, their places, and their runs' offsets."""
+    packed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    for start, stop in pairwise(parts.tolist()):
+        packed[start:stop].sort()
+    values, edge = (packed >> 32).astype(np.uint32), np.ones(len(hashes) + 1, bool)
+    edge[1:-1] = values[1:] != values[:-1]
+    edge[parts] = True
+    return values, packed.astype(np.uint32), np.flatnonzero(edge)

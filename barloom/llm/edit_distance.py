@@ -5,6 +5,8 @@ it gets. Near copies cost about their length plus the square of their distance,
 
 That search pays for several array operations per edit. Pairs that are short, or have many edits, are
 therefore taken together through the bit-parallel recurrence of Myers (JACM 1999), in Hyyrö's banded form.
+
+Most pairs need neither: one greedy alignment proves them near, or a count of their grams proves them far apart.
 """
 
 from collections.abc import Sequence
@@ -23,6 +25,9 @@ _BITS_PER_BLOCK = 1 << 24
 # One edit of the diagonal search costs about as much as so many cells of the bit-parallel one.
 _CELLS_PER_EDIT = 200_000
 _FEWEST_EDITS_TRIED = 16
+_REJOINING_GRAM = 8
+# Counting grams pays only where the greedy alignment has to edit more than this share of a text.
+_UNRELATED_SHARE = 0.8
 
 
 class Pair(NamedTuple):
@@ -37,6 +42,12 @@ def are_within(pairs: Sequence[Pair]) -> np.ndarray:
     for n, (left, right, allowed) in sorted(enumerate(pairs), key=lambda item: len(item[1].left)):
         if abs(len(left) - len(right)) > allowed:
             continue
+        if (most := _most_edits(left, right, allowed)) <= allowed:
+            within[n] = True
+            continue
+        look_unrelated = most > _UNRELATED_SHARE * len(left)
+        if look_unrelated and _fewest_edits(code_points(left, end=-1), code_points(right, end=-1)) > allowed:
+            continue
         tried = min(len(left) * allowed // _CELLS_PER_EDIT, allowed // 4)
         if tried >= _FEWEST_EDITS_TRIED and bounded_distance(left, right, tried) is not None:
             within[n] = True
@@ -87,6 +98,31 @@ def gram_hashes(points: np.ndarray, length: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def _most_edits(left: str, right: str, allowed: int) -> int:
+    """An upper bound: the edits of an alignment that rejoins at a nearby common gram. It gives up above ``allowed``."""
+    ours = theirs = edits = 0
+    while edits <= allowed:
+        stride = 256
+        while stride:
+            if (piece := left[ours : ours + stride]) and right.startswith(piece, theirs):
+                ours, theirs = ours + len(piece), theirs + len(piece)
+            else:
+                stride //= 4
+        skipped = 0
+        while len(gram := left[ours + skipped : ours + skipped + _REJOINING_GRAM]) == _REJOINING_GRAM:
+            if (found := right.find(gram, theirs, theirs + 3 * (skipped + _REJOINING_GRAM))) >= 0:
+                break
+            skipped += 2 + skipped // 4
+        else:
+            break
+        shorter, longer = sorted((skipped, found - theirs))
+        ours, theirs, back = ours + skipped, found, 0
+        while back < shorter and left[ours - back - 1] == right[theirs - back - 1]:
+            back += 1
+        edits += longer - back
+    return edits + max(len(left) - ours, len(right) - theirs)
+
+
 def _fewest_edits(ours: np.ndarray, theirs: np.ndarray) -> int:
     """A lower bound that spares most unrelated texts the search: an edit spoils only the grams that cover it."""
     left, right = (np.sort(gram_hashes(points, _COUNTED_GRAM)) for points in (ours, theirs))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import bounded, byte_strings, occurs_once, parcels, to_binary, unpack
+from barloom.llm.arrays import bounded, byte_strings, occurs_once, parcels, scramble, to_binary, unpack
 from barloom.llm.documents import BYTES_PER_CALL, attach, by_bucket, derive, identity, original_id, task_count
 from barloom.llm.edit_bands import EditBander
 from barloom.llm.edit_distance import Pair, are_within
@@ -17,7 +17,7 @@ from barloom.operators.joins import lookup, salted_lookup
 from barloom.sources.scratch import short_lived_shuffles, staged
 
 # The texts of a call walk in step, so the more there are, the less each step costs.
-_BYTES_PER_CALL = 32 << 20
+_BYTES_PER_CALL = 16 << 20
 _DIGITS_PER_WORD = 8
 _TEXTS_PER_TASK = 8_000
 _PAIRS_PER_TASK = 4_000
@@ -45,7 +45,7 @@ def with_fingerprint(
         digits = np.frombuffer(b"0123456789abcdef", np.uint8).take(sketch(texts))
         return [to_binary(digits.ravel(), np.arange(len(texts) + 1) * digits.shape[1]).view(pa.string())]
 
-    return derive(rows, column, spell, f"{name} string", keep=keep_text, per_call=_BYTES_PER_CALL)
+    return derive(rows, column, spell, f"{name} string", keep=keep_text, per_call=_BYTES_PER_CALL, gather=True)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -95,7 +95,8 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     too, always share a class.
 
     No bucket is capped, and none is expanded into all its pairs. Its members are first verified against
-    its first one. Only those that are then still outside the bucket's largest class meet the others:
+    its first one, each text's likeliest pair ahead of the others, which are skipped if a chain already
+    links them. Only members that are then still outside the bucket's largest class meet the others:
     a sample of them, and if that links them to none, all.
     """
     rows = staged(_filled(docs).withColumns(text_key() | identity()).drop("text"))
@@ -126,19 +127,33 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     """The ``connected_components`` of the distinct texts under verified near copies."""
     bander = EditBander(similarity)
     entries = _shared_bands(_texts_of(nodes, texts), bander, task_count(nodes, nodes.count(), _TEXTS_PER_TASK))
-    named = staged(entries.join(nodes, "variant").select("band", "node"))
+    named = staged(entries.join(nodes, "variant").select("band", "node"), "zstd")
     buckets = staged(named.groupBy("band").agg(F.min("node").alias("first")))
     members = lookup(named, buckets, ["band"], salt_by="node").where("node <> first")
     tried = _candidates(members.selectExpr("node AS a", "first AS b"), similarity)
-    labels = connected_components(_verified(tried, texts, similarity))
+    likeliest = staged(tried.groupBy("a").agg(F.expr("max_by(b, struct(shared, b)) AS b")))
+    labels = connected_components(_verified(likeliest, texts, similarity))
+    others = staged(_still_apart(tried.join(likeliest, ["a", "b"], "left_anti"), labels))
+    labels = _linked_by(others, labels, texts, similarity)
     for one_in in _SAMPLED_ONE_IN, 1:
         pairs = _candidates(_pairs_across_classes(members, labels, one_in), similarity)
         pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            labels, tried = connected_components(_verified(pairs, texts, similarity).union(labels)), tried.union(pairs)
+        labels, tried = _linked_by(pairs, labels, texts, similarity), tried.union(pairs)
     return labels
 
 
+def _linked_by(pairs: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``labels`` once the near copies among the stored ``pairs`` are linked too."""
+    return labels if pairs.isEmpty() else connected_components(_verified(pairs, texts, similarity).union(labels))
+
+
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose ends lie in different components."""
+    for end, other in ("a", "b"), ("b", "a"):
+        pairs = lookup(pairs, labels.toDF(end, f"class_{end}"), [end], salt_by=other)
+    return pairs.where("coalesce(class_a, a) <> coalesce(class_b, b)").select("a", "b")
+
+
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``text`` of each stored ``node``. A row that the input repeats is repeated here."""
     chosen, found = attach(texts, nodes.select("node.doc", "node.variant", "node"), identity(), narrow=True)
@@ -146,11 +161,14 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame:
-    """Each ``band`` that several texts have, with the ``variant`` of each. The others never become rows."""
+    """Each ``band`` that several texts have, with the ``variant`` of each. The others never become rows.
+
+    Near copies agree in many bands. A band is renamed after its texts, so those with the same texts become one.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", BYTES_PER_CALL, _TEXTS_PER_TASK):
-            keys = [bander(raw.decode(errors="replace")) for raw in byte_strings(batch["text"])]
+            keys = bander.keys_of([raw.decode(errors="replace") for raw in byte_strings(batch["text"])])
             entries = np.empty(sum(map(len, keys)), _ENTRY)
             entries["band"] = np.concatenate(keys)
             entries["variant"] = batch["variant"].to_numpy().repeat(list(map(len, keys)))
@@ -158,8 +176,11 @@ def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame
 
     def recurring(bucket: pa.Table) -> pa.Table:
         entries = unpack(bucket["parcel"], _ENTRY).values
-        shared = ~occurs_once(entries["band"])
-        return pa.table({name: entries[name][shared] for name in _ENTRY.names})
+        shared = entries[~occurs_once(entries["band"])]
+        bands, band_of = np.unique(shared["band"], return_inverse=True)
+        names = np.zeros(len(bands), np.uint64)
+        np.add.at(names, band_of, scramble(shared["variant"]))
+        return pa.table({"band": names.view(np.int64)[band_of], "variant": shared["variant"].copy()})
 
     dealt = nodes.select("node.variant", "text").mapInArrow(deal, "bucket long, parcel binary")
     return by_bucket(dealt).applyInArrow(recurring, "band long, variant long").distinct()
@@ -167,8 +188,8 @@ def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame
 
 def _pairs_across_classes(members: DataFrame, labels: DataFrame, one_in: int) -> DataFrame:
     """Each member outside its bucket's largest class, paired with ``one_in`` so many members of other classes."""
-    labelled = members.join(labels, "node", "left")
-    classed = staged(labelled.selectExpr("band", "node", "coalesce(component, node) AS class"))
+    labelled = lookup(members, labels, ["node"], salt_by="band")
+    classed = staged(labelled.selectExpr("band", "node", "coalesce(component, node) AS class"), "zstd")
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("count"), "class"))
     minor = classed.groupBy("band", "class").count().withColumn("place", place).where("place > 1")
     outsiders = classed.join(minor, ["band", "class"], "left_semi").selectExpr("band", "node AS a", "class AS own")
@@ -177,15 +198,16 @@ def _pairs_across_classes(members: DataFrame, labels: DataFrame, one_in: int) ->
 
 
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Each of the pairs (``a``, ``b``) once, unless its lengths rule it out."""
+    """Each of the pairs (``a``, ``b``) once, with the buckets that it ``shared``, unless its lengths rule it out."""
     possible = pairs.where(lengths_allow(F.col("a.length"), F.col("b.length"), similarity))
-    return staged(possible.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    ordered = possible.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return staged(ordered.groupBy("a", "b").agg(F.expr("count(*) AS shared")))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are near enough. One text may be in very many, so the joins are salted."""
     needed = staged(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
-    nodes = staged(_texts_of(needed, texts).dropDuplicates(["node"]))
+    nodes = staged(_texts_of(needed, texts).dropDuplicates(["node"]), "zstd")
     pairs = pairs.repartition(task_count(pairs, pairs.count(), _PAIRS_PER_TASK), "a", "b")
     for end, other in ("a", "b"), ("b", "a"):
         pairs = salted_lookup(pairs, nodes.selectExpr(f"node AS {end}", f"text AS text_{end}"), [end], salt_by=other)

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm import fingerprints
+from barloom.llm import edit_distance, fingerprints
+from barloom.llm.arrays import gathered
 from barloom.llm.edit_bands import EditBander
 from barloom.llm.edit_distance import Pair, are_within, bounded_distance
 from barloom.llm.walks import EditSketcher
@@ -104,5 +105,44 @@ def test_pairs_at_the_limit_share_a_band_whatever_their_length(similarity, lengt
         assert sum(np.isin(bander(text), bander(copy)).any() for text, copy in zip(texts, copies)) >= 97
 
 
+def test_plain_near_copies_and_unrelated_texts_need_no_edit_table(monkeypatch):
+    for search in "_sweep", "bounded_distance":
+        monkeypatch.setattr(edit_distance, search, lambda *_: pytest.fail("an edit table was searched"))
+    text = prose(1, 900)[:3000]
+    others = [with_edits(text, 1, 0.03), text[:900] + text[1100:], prose(2, 900)[:3000]]
+    assert are_within([Pair(text, other, 300) for other in others]).tolist() == [True, True, False]
+
+
+def test_band_keys_do_not_depend_on_the_other_texts_of_their_batch():
+    texts, bander = [prose(n, 25 * n) for n in range(60)] + ["", "ab", "abcd", "a" * 900, "🙂" * 250], EditBander(0.9)
+    assert all(np.array_equal(keys, bander(text)) for text, keys in zip(texts, bander.keys_of(texts), strict=True))
+
+
+def test_bands_with_the_same_texts_become_one(spark):
+    rows = [((1,), prose(1, 300)), ((2,), prose(1, 300) + "!"), ((3,), prose(2, 300))]
+    nodes = spark.createDataFrame(rows, "node struct<variant: long>, text string")
+    entries = fingerprints._shared_bands(nodes, EditBander(0.9), tasks=4).collect()
+    assert sorted(row.variant for row in entries) == [1, 2] and entries[0].band == entries[1].band
+
+
+def test_texts_that_a_chain_links_are_not_verified_again(spark, monkeypatch):
+    counts, verified = [], fingerprints._verified
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(fingerprints, "_verified", counted)
+    rows = [(n, with_edits(prose(1, 300), n, 0.02)) for n in range(40)]
+    assert sorted(fingerprints.edit_classes(documents(spark, rows)).collect()) == [(n, 0) for n in range(40)]
+    assert counts == [39]
+
+
+def test_small_batches_are_gathered_in_order_up_to_the_limit():
+    batches = [pa.record_batch({"text": [text]}) for text in ("aa", "bb", "c", "dddddd", "e")]
+    joined = [batch["text"].to_pylist() for batch in gathered(batches, "text", 4)]
+    assert joined == [["aa", "bb"], ["c"], ["dddddd"], ["e"]]
+
+
 def test_no_documents(spark):
     assert fingerprints.edit_classes(documents(spark, [])).isEmpty()
