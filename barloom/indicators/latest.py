@@ -3,16 +3,17 @@
 Each average runs over just the bars that the next one needs, so the series shrink as the work goes on.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.indicators import tails
 from barloom.indicators.formulas import ON_DAILY
 from barloom.indicators.sets import MACD_COLUMNS, STANDARD
+from barloom.operators.batches import map_series, ship
 from barloom.operators.joins import broadcast_if_small
-from barloom.operators.series import BY_DATE, Steps, calculate
+from barloom.operators.series import BY_DATE, calculate
 from barloom.settings import DAILY
 from barloom.sources import schemas
 from barloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING
@@ -37,7 +38,11 @@ ANCHORED_INDICATORS = schemas.extend(LATEST_INDICATORS, anchor_date=DATE, anchor
 
 def newest_macd(bars: DataFrame, readings: int = 20) -> DataFrame:
     """The newest MACD readings of every symbol."""
-    return _newest_with_macd(bars, readings).select("symbol", "date", *MACD_COLUMNS)
+    lines = [ON_DAILY.ema(STANDARD.macd_fast), ON_DAILY.ema(STANDARD.macd_slow)]
+    aged = ON_DAILY.apply(bars, [{"age": BY_DATE.age}])
+    averaged = calculate(aged.where(f"age < {readings + STANDARD.macd_lead_in}"), *lines)
+    recent = averaged.where(f"age < {readings + STANDARD.signal_lead_in}")
+    return calculate(recent, ON_DAILY.macd_lines()).where(f"age < {readings}").select("symbol", "date", *MACD_COLUMNS)
 
 
 def latest_indicators(bars: DataFrame) -> DataFrame:
@@ -50,21 +55,15 @@ def anchored_indicators(bars: DataFrame) -> DataFrame:
 
     Until that bar or an older one changes, the bars from the anchor on are enough to go on from.
     """
-    at_anchor = BY_DATE.lag("struct(date, n_bars, obv)", STANDARD.macd_lead_in)
-    anchor = [{"n_bars": f"count(*) {BY_DATE.so_far}"}, {}, {"anchor": at_anchor}]
-    newest = _newest_with_macd(
-        bars,
-        count=1,
-        totals=[ON_DAILY.obv(), anchor],
-        long_lookbacks=[ON_DAILY.sma(50), ON_DAILY.sma(200), [{"oldest": f"first(date) {BY_DATE.so_far}"}]],
-        short_lookbacks=[ON_DAILY.trend_flags(), ON_DAILY.rsi()],
-    )
-    return newest.selectExpr(
-        *LATEST_INDICATORS.names,
-        "coalesce(anchor.date, oldest) AS anchor_date",
-        "coalesce(anchor.n_bars, 1) AS anchor_bars",
-        "if(anchor IS NULL, 0, anchor.obv) AS anchor_obv",
-    )
+    ship(tails.__name__)
+    narrow = bars.selectExpr("symbol", "date", "unix_date(date) AS day", "adj_close", "coalesce(volume, 0) AS volume")
+    derived = {
+        "date": F.date_from_unix_date("day"),
+        "anchor_date": F.date_from_unix_date("anchor_day"),
+        "golden_cross": F.expr("sma_50 - sma_200 > 0 AND gap_before <= 0"),
+        "death_cross": F.expr("sma_50 - sma_200 < 0 AND gap_before >= 0"),
+    }
+    return map_series(narrow, tails.summarize, tails.SUMMARY).withColumns(derived).select(*ANCHORED_INDICATORS.names)
 
 
 def continue_from_anchors(store: Store, earlier: DataFrame, changed: DataFrame) -> DataFrame:
@@ -87,22 +86,3 @@ def continue_from_anchors(store: Store, earlier: DataFrame, changed: DataFrame)
     totals = {name: F.col(name) + F.col("bars_before") for name in ("n_bars", "anchor_bars")}
     totals |= {name: F.try_add(name, "obv_before") for name in ("obv", "anchor_obv")}
     return measured.withColumns(totals).select(*ANCHORED_INDICATORS.names)
-
-
-def _newest_with_macd(
-    bars: DataFrame,
-    count: int,
-    totals: Sequence[Steps] = (),
-    long_lookbacks: Sequence[Steps] = (),
-    short_lookbacks: Sequence[Steps] = (),
-) -> DataFrame:
-    """Each symbol's ``count`` newest bars with MACD and the given calculations.
-
-    The ``totals`` see every bar, the ``long_lookbacks`` as many as the MACD signal depends on, and
-    the ``short_lookbacks`` those that the signal line itself averages.
-    """
-    lines = [ON_DAILY.ema(STANDARD.macd_fast), ON_DAILY.ema(STANDARD.macd_slow)]
-    aged = ON_DAILY.apply(bars, [{"age": BY_DATE.age}], *totals)
-    averaged = calculate(aged.where(f"age < {count + STANDARD.macd_lead_in}"), *lines, *long_lookbacks)
-    recent = averaged.where(f"age < {count + STANDARD.signal_lead_in}")
-    return calculate(recent, ON_DAILY.macd_lines(), *short_lookbacks).where(f"age < {count}")

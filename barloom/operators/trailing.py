@@ -73,7 +73,7 @@ def _extreme(series: Series, function: str) -> Callable[[list[_Piece]], str]:
     return pick
 
 
-def _block_lengths(length: int) -> list[int]:
+def block_lengths(length: int) -> list[int]:
     """Rising block lengths that end in ``length``, chosen to need few pieces."""
     lengths = [length]
     for left in range(math.ceil(math.log(length, _PIECES_PER_STEP)) - 1, 0, -1):
@@ -86,7 +86,7 @@ def _block_lengths(length: int) -> list[int]:
 def _assemble(value: str, length: int, label: str, combine: Callable[[list[_Piece]], str]) -> Trailing:
     steps: Steps = []
     block, covered, name = value, 1, f"_{label}"
-    for target in _block_lengths(length):
+    for target in block_lengths(length):
         tiled = target - target % covered
         pieces = [(block, back) for back in range(0, tiled, covered)] + [(value, back) for back in range(tiled, target)]
         name = f"{name}_{target}"
