@@ -82,7 +82,8 @@ class Store:
         schema = schemas.extend(schemas.STORE[interval.table], seq=schemas.BIGINT)
         # The calendar bounds a daily series, so only intraday ones are measured.
         path, series = f"{self.path}/{interval.table}", "symbol" if interval.intraday else None
-        return Table(self.spark, path, schema, interval.key, self.layout.partition(interval), series)
+        merge_by = None if interval.intraday else ["symbol"]
+        return Table(self.spark, path, schema, interval.key, self.layout.partition(interval), series, merge_by)
 
     def table(self, name: str, schema: StructType, key: Sequence[str], partition: str | None = None) -> Table:
         """A table in the store's folder. Jobs keep their derived tables beside the four this way."""

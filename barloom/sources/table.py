@@ -17,7 +17,7 @@ import json
 import sys
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, takewhile
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators import joins
+from barloom.operators.series import spread
 from barloom.sources import changes, folders
 from barloom.sources.journal import Journal
 from barloom.sources.schemas import conform, empty
@@ -72,6 +73,8 @@ class Table:
 
     ``partition`` is a SQL expression over the key with a small, bounded set of values, such as the
     year of a date. If a ``series`` column is named, each write notes the most rows that one of its values has.
+    ``merge_by`` may name a part of the key that has few rows per value. Large deltas are then laid over
+    their bases in a shuffle by that part, which a reader that groups by it does not have to repeat.
     """
 
     def __init__(
@@ -82,6 +85,7 @@ class Table:
         key: Sequence[str],
         partition: str | None = None,
         series: str | None = None,
+        merge_by: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -89,6 +93,7 @@ class Table:
         self.key = list(key)
         self.partition = partition
         self.series = series
+        self.merge_by = list(merge_by or key)
         self._journal = Journal(spark, f"{path}/_commits")
 
     def last_write(self) -> str:
@@ -152,17 +157,16 @@ class Table:
         meantime, this raises ``ConcurrentWrite`` and changes nothing.
         """
         with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return set()
-            basis, incoming, count = self._layers(touched), self._placed(rows), sum(touched.values())
-            if not basis or count + _delta_rows(basis.values()) >= REWRITE_SHARE * self._bases(basis.values()).count():
-                self._commit(self._rewrite(basis, incoming, prefer), basis, touched)
-            else:
-                if prefer is not None:
-                    incoming = self._unbeaten(incoming, count, self._scan(basis), prefer)
-                self._add_delta(basis, incoming, touched)
-        return set(touched)
+            return self._upsert(rows, prefer)
+
+    def upsert_newer(self, rows: DataFrame, version: str) -> set[str]:
+        """An ``upsert`` for the batches of a stream: a stored row stays if it is higher in the ``version`` column.
+
+        Large batches come in a row while a stream catches up, and each would rewrite what the last one wrote.
+        So they become deltas too, up to ``MAX_DELTAS``. The next small batch or ``compact`` folds them in together.
+        """
+        with cached(rows):
+            return self._upsert(rows, F.desc_nulls_last(version), version)
 
     def compact(self) -> list[str]:
         """Fold the deltas into their partitions, which changes no row. Returns those partitions."""
@@ -199,6 +203,32 @@ class Table:
         """Even tasks however large one partition is, and files whose key ranges a one-symbol query can skip."""
         return placed.repartitionByRange(_PART, *self.key) if self.partition else placed
 
+    def _upsert(self, rows: DataFrame, prefer: Column | None, version: str | None = None) -> set[str]:
+        touched = self.partitions_of(rows)
+        if not touched:
+            return set()
+        basis, incoming, count = self._layers(touched), self._placed(rows), sum(touched.values())
+        rewrite_at = REWRITE_SHARE * self._bases(basis.values()).count() if basis else 0
+        may_wait = version and basis and max(map(len, basis.values())) <= MAX_DELTAS
+        if may_wait and (count >= rewrite_at or count > joins.BROADCAST_ROWS):
+            self._commit(self._write(self._not_older(basis, incoming, version), _DELTA), basis, touched)
+        elif count + _delta_rows(basis.values()) >= rewrite_at:
+            self._commit(self._rewrite(basis, incoming, prefer), basis, touched)
+        else:
+            if prefer is not None:
+                incoming = self._unbeaten(incoming, count, self._scan(basis), prefer)
+            self._add_delta(basis, incoming, touched)
+        return set(touched)
+
+    def _not_older(self, basis: _Layers, incoming: DataFrame, version: str) -> DataFrame:
+        """The incoming rows whose stored row has no higher ``version``, in one shuffle with the keys and versions."""
+        versions = self._layered(list(basis.values())).select(self._part().alias(_PART), *self.key, version, "_layer")
+        stored = versions.where(f"_layer > 0 OR {version} IS NOT NULL")
+        both = self._ranged(incoming.unionByName(stored, allowMissingColumns=True))
+        held = F.lag(version).over(Window.partitionBy(_PART, *self.key).orderBy(F.asc_nulls_last("_layer")))
+        winners = both.withColumn("_held", held).where(f"_layer IS NULL AND (_held IS NULL OR {version} >= _held)")
+        return winners.drop("_layer", "_held")
+
     def _rewrite(self, basis: _Layers, incoming: DataFrame, prefer: Column | None) -> str:
         """Write the rows of the ``basis`` together with the incoming ones, in one shuffle."""
         merged = self._ranged(incoming)
@@ -297,10 +327,22 @@ class Table:
         plain = self._bases([stack for stack in layers.values() if len(stack) == 1], file_test)
         if not (patched := [stack for stack in layers.values() if len(stack) > 1]):
             return plain
+        if _delta_rows(patched) > joins.BROADCAST_ROWS:
+            merged = self._first(spread(self._layered(patched, file_test), *self.merge_by), F.desc("_layer"))
+            return plain.unionByName(merged.drop("_layer"))
         newer = self._newest_deltas(patched, file_test)
-        overridden = _broadcast_within(newer.select(*self.key), _delta_rows(patched))
+        overridden = F.broadcast(newer.select(*self.key))
         return plain.unionByName(self._bases(patched, file_test).join(overridden, self.key, "left_anti")).union(newer)
 
+    def _layered(self, stacks: list[list[_Layer]], file_test: str | None = None) -> DataFrame:
+        """All rows, overridden ones too, with the place of their ``_layer`` in its partition: 0 for the base."""
+
+        def layer(place: int) -> DataFrame:
+            paths = [stack[place].path for stack in stacks if place < len(stack)]
+            return self._files(paths, file_test).withColumn("_layer", F.lit(place))
+
+        return reduce(DataFrame.union, map(layer, range(max(map(len, stacks)))))
+
     def _bases(self, stacks: Iterable[list[_Layer]], file_test: str | None = None) -> DataFrame:
         return self._files([stack[0].path for stack in stacks], file_test)
 

@@ -13,6 +13,7 @@ from barloom.functions.market_time import wall_clock
 from barloom.indicators.latest import ANCHORED_INDICATORS, anchored_indicators, continue_from_anchors
 from barloom.loading import feeds
 from barloom.loading.worklist import active
+from barloom.operators.joins import fits_broadcast
 from barloom.research.rollups import sessions
 from barloom.settings import DAILY, HOURLY, Interval, market_now
 from barloom.sources import schemas
@@ -36,7 +37,7 @@ SESSIONS = schemas.record(
 
 
 def _upsert_by_seq(table: Table, bars: DataFrame) -> set[str]:
-    return table.upsert(bars, prefer=F.desc_nulls_last("seq"))
+    return table.upsert_newer(bars, "seq")
 
 
 def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | None = None) -> StreamJob:
@@ -48,7 +49,9 @@ def load_bars(store: Store, interval: Interval, feed: DataFrame, as_of: date | N
 
     def apply(batch: DataFrame) -> None:
         current = feeds.current_bars(feeds.not_in_future(batch, interval, as_of), interval)
-        with cached(current.join(active(store.read("securities")), "symbol", "left_semi")) as bars:
+        listed = active(store.read("securities"))
+        listed = F.broadcast(listed) if fits_broadcast(listed) else listed
+        with cached(current.join(listed, "symbol", "left_semi")) as bars:
             _upsert_by_seq(store.bars(interval), bars)
             loaded = bars.groupBy("symbol").agg(F.expr(f"CAST(max({interval.time}) AS TIMESTAMP_NTZ) AS newest"))
             logged = store.read("load_log").where(F.col("bar_interval") == interval.name)

@@ -124,6 +124,27 @@ def test_many_deltas_are_merged_without_touching_the_base(spark, store, monkeypa
     assert base < set(daily.read().inputFiles()) and len(daily.read().inputFiles()) <= len(base) + 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [3, 1000], ids=["shuffled", "broadcast"])
+def test_large_batches_of_a_stream_wait_as_deltas_until_a_small_one(spark, store, monkeypatch, broadcast_rows):
+    def delivered(close: int, **seqs: int | None):
+        rows = [(symbol, NEW, close, seq) for symbol, seq in seqs.items()]
+        return spark.createDataFrame(rows, "symbol string, date date, close int, seq long")
+
+    monkeypatch.setattr("barloom.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    daily = store.bars(DAILY)
+    daily.replace(delivered(0, A=None, B=9, C=5, D=None, E=9, F=1))
+    base = set(daily.read().inputFiles())
+    daily.upsert(delivered(1, E=None))
+    daily.upsert_newer(delivered(2, A=7, B=7, C=5, G=7), "seq")
+    daily.upsert_newer(delivered(3, A=6, E=2, F=None, G=8), "seq")
+    assert tuples(daily.read(), "symbol", "close") == list(zip("ABCDEFG", [2, 0, 2, 0, 3, 0, 3]))
+    assert base < set(daily.read().inputFiles())
+
+    daily.upsert_newer(delivered(4, D=1), "seq")
+    assert tuples(daily.read(), "symbol", "close") == list(zip("ABCDEFG", [2, 0, 2, 4, 3, 0, 3]))
+    assert daily.compact() == []
+
+
 def test_of_writers_that_race_for_one_number_exactly_one_wins(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
         won = list(pool.map(lambda writer: Journal(spark, str(tmp_path)).claim(1, str(writer)), range(8)))
