@@ -243,3 +243,22 @@ def test_the_stored_table_catches_up_with_corrections_without_a_rebuild(spark, s
     daily.upsert(table(spark, DAILY.table, history[-3:]))
     indicators.update()
     assert indicators.table.last_write() == updated
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_the_stored_table_is_written_by_the_tasks_that_compute_it(spark, tmp_path, monkeypatch, buckets):
+    store = Store(spark, str(tmp_path), Layout(buckets=buckets))
+    history = [bar for n in range(100) for bar in daily_series(f"S{n}", random_walk(22, seed=n))]
+    store.bars(DAILY).replace(table(spark, DAILY.table, history))
+    indicators, shuffles = IndicatorTable(store), []
+    write = indicators.table._write
+
+    def write_counted(rows, kind):
+        shuffles.append(count_nodes(rows, "Exchange"))
+        return write(rows, kind)
+
+    monkeypatch.setattr(indicators.table, "_write", write_counted)
+    indicators.update()
+    assert shuffles == [1]
+    assert len(indicators.read().inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions")) + buckets
+    assert_same_rows(indicators.read().toArrow(), daily_indicators(store.read(DAILY.table)).toArrow())
