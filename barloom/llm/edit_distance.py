@@ -7,6 +7,7 @@ That search pays for several array operations per edit. Pairs that are short, or
 therefore taken together through the bit-parallel recurrence of Myers (JACM 1999), in Hyyrö's banded form.
 
 Most pairs need neither: one greedy alignment proves them near, or a count of their grams proves them far apart.
+Where few texts form many pairs, the same recurrence runs on all pairs at once and drops each that is out of edits.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,11 @@ _FEWEST_EDITS_TRIED = 16
 _REJOINING_GRAM = 8
 # Counting grams pays only where the greedy alignment has to edit more than this share of a text.
 _UNRELATED_SHARE = 0.8
+_STRIP = 64
+_ROWS_PER_CHECK = 2 * _STRIP
+_WORDS_PER_SIEVE = 3 << 18
+# With fewer pairs than this, the sieve's array operations cost more than they save.
+_FEWEST_SIEVED = 96
 
 
 class Pair(NamedTuple):
@@ -36,6 +42,11 @@ class Pair(NamedTuple):
     allowed: int
 
 
+def allowed_edits(longer: np.ndarray | int, similarity: float) -> np.ndarray:
+    """The most edits between near copies, of which the ``longer`` one has so many code points."""
+    return np.int64(longer * (1 - similarity) + 1e-9)
+
+
 def are_within(pairs: Sequence[Pair]) -> np.ndarray:
     """Whether each pair is at most its ``allowed`` edits apart. The answer is exact."""
     within, groups, bits = np.zeros(len(pairs), bool), [], 0
@@ -62,6 +73,22 @@ def are_within(pairs: Sequence[Pair]) -> np.ndarray:
     return within
 
 
+def are_within_among(texts: Sequence[str], left: np.ndarray, right: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """``are_within`` for many pairs of few ``texts``, which are given by their places."""
+    lengths = np.array(list(map(len, texts)))
+    within = np.abs(lengths[left] - lengths[right]) <= allowed
+    order = np.flatnonzero(within)[np.argsort(allowed[within])]
+    widths, start = allowed[order] + _STRIP, 0
+    while start < len(order):
+        widest = 3 * widths[start] // 2
+        group = order[start : widths.searchsorted(widest)][: _WORDS_PER_SIEVE // widths[start] + 1]
+        if len(group) >= _FEWEST_SIEVED:
+            within[group] = _sieve(texts, left[group], right[group], allowed[group])
+        start += len(group)
+    within[within] = are_within([Pair(texts[left[n]], texts[right[n]], int(allowed[n])) for n in within.nonzero()[0]])
+    return within
+
+
 def bounded_distance(left: str, right: str, allowed: int) -> int | None:
     """The fewest insertions, deletions and replacements of code points between two texts; None above ``allowed``."""
     goal = len(right) - len(left)
@@ -168,6 +195,54 @@ def _sweep(pairs: list[Pair]) -> list[bool]:
     ]
 
 
+def _sieve(texts: Sequence[str], left: np.ndarray, right: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Whether each pair may be within its edits. Only the low byte of a code point is compared, which adds no edit.
+
+    The band of each edit table is filled in strips of one machine word. ``rises`` and ``falls`` hold the steps along
+    a strip's lower edge, starting from its ``corner``. Both texts are lengthened alike, as in ``_sweep``.
+    """
+    used, (left, right) = np.unique([left, right], return_inverse=True)
+    lengths, margin = np.array([len(texts[n]) for n in used]), allowed.max()
+    symbols = np.zeros((len(used), lengths.max() + 2 * (margin + _ROWS_PER_CHECK)), np.uint8)
+    for row, n in zip(symbols, used):
+        row[margin : margin + len(texts[n]) + 1] = code_points(texts[n], end=0)
+    windows, goal = sliding_window_view(symbols, margin + _STRIP, axis=1), lengths[right] - lengths[left]
+    below, columns = (allowed - goal) // 2, np.arange(-_STRIP, margin + _STRIP, dtype=np.int32)[:, None]
+    falls = (columns < below).astype(np.uint64)
+    rises, corner, bits = falls ^ 1, below.copy(), np.uint64(1) << np.arange(_STRIP, dtype=np.uint64)
+    possible, live, done = np.ones(len(left), bool), np.arange(len(left)), 0
+    while len(live):
+        for top in range(margin + done, margin + done + _ROWS_PER_CHECK, _STRIP):
+            masks = np.zeros(256 * len(used), np.uint64)
+            places = 256 * np.arange(len(used))[:, None] + symbols[:, top : top + _STRIP]
+            np.add.at(masks, places.ravel(), np.tile(bits, len(used)))
+            _fill_strip(masks, 256 * left[live], windows[right[live], top - below[live]].T.copy(), rises, falls)
+            corner[live] += _STRIP + (rises[:_STRIP].sum(axis=0) - falls[:_STRIP].sum(axis=0)).view(np.int64)
+        done += _ROWS_PER_CHECK
+        steps = rises[_STRIP:].astype(np.int8) - falls[_STRIP:].astype(np.int8)
+        steps *= columns[_STRIP:] < (below + goal)[live].astype(np.int32)
+        possible[live] = corner[live] + steps.sum(axis=0, dtype=np.int32) <= allowed[live]
+        if not (going := possible[live] & (done < lengths[left[live]])).all():
+            live = live[going]
+            rises = rises.compress(going, axis=1)
+            falls = falls.compress(going, axis=1)
+    return possible
+
+
+def _fill_strip(masks: np.ndarray, ours: np.ndarray, theirs: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> None:
+    """Turn the steps along a strip's upper edge into those along its lower one, moved to where the next one starts."""
+    up, down = np.full(len(ours), ~np.uint64(0)), np.zeros(len(ours), np.uint64)
+    last = np.array(_STRIP - 1, np.uint64)
+    for symbol, rise, fall, next_rise, next_fall in zip(theirs, rises[_STRIP:], falls[_STRIP:], rises, falls):
+        equal = masks.take(ours + symbol) | fall
+        free = (((equal & up) + up) ^ up) | equal | down
+        grows, shrinks = down | ~(free | up), up & free
+        np.right_shift(grows, last, out=next_rise)
+        np.right_shift(shrinks, last, out=next_fall)
+        grows = grows + grows + rise
+        up, down = (shrinks + shrinks + fall) | ~(free | grows), grows & free
+
+
 def _slide(ours: np.ndarray, theirs: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
     """Move each ``reach`` on to the next mismatch of its diagonal, in growing strides. The end marks match nothing."""
     sliding, stride = np.flatnonzero(ours[reach] == theirs[reach + diagonals]), 1

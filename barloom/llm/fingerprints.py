@@ -1,27 +1,28 @@
 """Fingerprints whose Hamming distance follows edit distance (see ``walks``), and the near copies that they reveal."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import bounded, byte_strings, occurs_once, parcels, scramble, to_binary, unpack
 from barloom.llm.documents import BYTES_PER_CALL, attach, by_bucket, derive, identity, original_id, task_count
 from barloom.llm.edit_bands import EditBander
-from barloom.llm.edit_distance import Pair, are_within
+from barloom.llm.edit_blocks import linked_in_blocks
+from barloom.llm.edit_distance import Pair, allowed_edits, are_within
 from barloom.llm.walks import EditSketcher
 from barloom.operators.graph import connected_components
 from barloom.operators.joins import lookup, salted_lookup
-from barloom.sources.scratch import short_lived_shuffles, staged
+from barloom.sources.scratch import short_lived_shuffles, short_lived_tables, staged, work_folder, written
 
 # The texts of a call walk in step, so the more there are, the less each step costs.
 _BYTES_PER_CALL = 16 << 20
-_DIGITS_PER_WORD = 8
+_DIGITS_PER_WORD = 15
 _TEXTS_PER_TASK = 8_000
 _PAIRS_PER_TASK = 4_000
-_SAMPLED_ONE_IN = 32
 _ENTRY = np.dtype([("band", "<i8"), ("variant", "<i8")])
 
 
@@ -34,10 +35,13 @@ def with_fingerprint(
     digits_per_walk: int = 128,
     seed: int = 0,
     keep_text: bool = True,
+    gather: bool = True,
 ) -> DataFrame:
     """Add the hexadecimal fingerprint of the whole text in ``column``, without a shuffle.
 
     It depends on the text and the parameters alone. An empty or null text gives zeros.
+    It is faster to ``gather`` Spark's batches into large ones. Without that, the step shares its Python
+    worker with a ``within_edit_distance`` that follows it, so a task needs the memory of only one.
     """
     sketch = EditSketcher(walks, digits_per_walk, seed)
 
@@ -45,7 +49,14 @@ def with_fingerprint(
         digits = np.frombuffer(b"0123456789abcdef", np.uint8).take(sketch(texts))
         return [to_binary(digits.ravel(), np.arange(len(texts) + 1) * digits.shape[1]).view(pa.string())]
 
-    return derive(rows, column, spell, f"{name} string", keep=keep_text, per_call=_BYTES_PER_CALL, gather=True)
+    @F.arrow_udf("string")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return spell(texts)[0]
+
+    if gather:
+        return derive(rows, column, spell, f"{name} string", keep=keep_text, per_call=_BYTES_PER_CALL, gather=True)
+    printed = rows.withColumn(name, fingerprint(column))
+    return printed if keep_text or name == column else printed.drop(column)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -73,7 +84,7 @@ def within_edit_distance(left: Column, right: Column, similarity: float = 0.9) -
 
     def paired(ours: bytes, theirs: bytes) -> Pair:
         texts = ours.decode(errors="replace"), theirs.decode(errors="replace")
-        return Pair(*texts, int(max(map(len, texts)) * (1 - similarity) + 1e-9))
+        return Pair(*texts, int(allowed_edits(max(map(len, texts)), similarity)))
 
     @F.arrow_udf("boolean")
     def verify(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -94,10 +105,9 @@ def edit_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     copies do not. They are near copies if they are ``within_edit_distance``. Equal texts, empty ones
     too, always share a class.
 
-    No bucket is capped, and none is expanded into all its pairs. Its members are first verified against
-    its first one, each text's likeliest pair ahead of the others, which are skipped if a chain already
-    links them. Only members that are then still outside the bucket's largest class meet the others:
-    a sample of them, and if that links them to none, all.
+    No bucket is capped, and none is expanded into rows of pairs. Each text is first verified against the
+    one that heads most of its buckets. Buckets that then still hold several classes are searched in full,
+    in blocks of bounded size; see ``edit_blocks``.
     """
     rows = staged(_filled(docs).withColumns(text_key() | identity()).drop("text"))
     return lookup(rows, text_classes(docs, similarity), list(text_key()), salt_by="doc").select("doc_id", "class_id")
@@ -112,11 +122,13 @@ def text_classes(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     """The ``class_id`` of ``edit_classes``, stored once per ``text_key``. A null text counts as empty."""
     texts = _filled(docs).withColumns(text_key() | identity())
     node = F.struct("doc", "variant", "length").alias("node")
-    with short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), short_lived_tables(spark):
         firsts = staged(texts.groupBy(*text_key(), F.length("text").alias("length")).agg(F.min("doc").alias("doc")))
         labels = _components(firsts.select("variant", node), texts, similarity)
         class_id = original_id(F.coalesce("component.doc", "doc")).alias("class_id")
-        return staged(firsts.select("*", node).join(labels, "node", "left").select(*text_key(), class_id))
+        classes = firsts.select("*", node).join(labels, "node", "left").select(*text_key(), class_id)
+        return written(classes, f"{work_folder(spark, 'classes')}/rows")
 
 
 def _filled(docs: DataFrame) -> DataFrame:
@@ -127,31 +139,20 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     """The ``connected_components`` of the distinct texts under verified near copies."""
     bander = EditBander(similarity)
     entries = _shared_bands(_texts_of(nodes, texts), bander, task_count(nodes, nodes.count(), _TEXTS_PER_TASK))
-    named = staged(entries.join(nodes, "variant").select("band", "node"), "zstd")
-    buckets = staged(named.groupBy("band").agg(F.min("node").alias("first")))
-    members = lookup(named, buckets, ["band"], salt_by="node").where("node <> first")
-    tried = _candidates(members.selectExpr("node AS a", "first AS b"), similarity)
-    likeliest = staged(tried.groupBy("a").agg(F.expr("max_by(b, struct(shared, b)) AS b")))
+    counted = entries.selectExpr("*", "count(nullif(first, variant)) OVER (PARTITION BY variant, first) AS shared")
+    grouped = counted.groupBy("variant").agg(
+        F.expr("min(first) AS area"),
+        F.expr("max_by(nullif(first, variant), struct(shared, first)) AS partner"),
+        F.expr("collect_list(struct(band, first, size)) AS buckets"),
+    )
+    # A bucket of just the text and its partner is settled by that pair.
+    bands = "filter(buckets, bucket -> bucket.size > 2 OR NOT bucket.first <=> partner).band AS bands"
+    named = staged(grouped.join(nodes, "variant").selectExpr("node", "area", "partner", bands), "zstd")
+    partners = named.selectExpr("node.variant AS partner", "node AS b")
+    pairs = lookup(named.selectExpr("partner", "node AS a"), partners, ["partner"], salt_by="a").select("a", "b")
+    likeliest = staged(pairs.where(lengths_allow(F.col("a.length"), F.col("b.length"), similarity)))
     labels = connected_components(_verified(likeliest, texts, similarity))
-    others = staged(_still_apart(tried.join(likeliest, ["a", "b"], "left_anti"), labels))
-    labels = _linked_by(others, labels, texts, similarity)
-    for one_in in _SAMPLED_ONE_IN, 1:
-        pairs = _candidates(_pairs_across_classes(members, labels, one_in), similarity)
-        pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
-        labels, tried = _linked_by(pairs, labels, texts, similarity), tried.union(pairs)
-    return labels
-
-
-def _linked_by(pairs: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``labels`` once the near copies among the stored ``pairs`` are linked too."""
-    return labels if pairs.isEmpty() else connected_components(_verified(pairs, texts, similarity).union(labels))
-
-
-def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose ends lie in different components."""
-    for end, other in ("a", "b"), ("b", "a"):
-        pairs = lookup(pairs, labels.toDF(end, f"class_{end}"), [end], salt_by=other)
-    return pairs.where("coalesce(class_a, a) <> coalesce(class_b, b)").select("a", "b")
+    return linked_in_blocks(named.where("size(bands) > 0"), labels, partial(_texts_of, texts=texts), similarity)
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -164,6 +165,7 @@ def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame
     """Each ``band`` that several texts have, with the ``variant`` of each. The others never become rows.
 
     Near copies agree in many bands. A band is renamed after its texts, so those with the same texts become one.
+    Every row also has its bucket's ``size`` and ``first``, the least variant.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,31 +179,17 @@ def _shared_bands(nodes: DataFrame, bander: EditBander, tasks: int) -> DataFrame
     def recurring(bucket: pa.Table) -> pa.Table:
         entries = unpack(bucket["parcel"], _ENTRY).values
         shared = entries[~occurs_once(entries["band"])]
-        bands, band_of = np.unique(shared["band"], return_inverse=True)
-        names = np.zeros(len(bands), np.uint64)
+        bands, band_of, sizes = np.unique(shared["band"], return_inverse=True, return_counts=True)
+        names, firsts = np.zeros(len(bands), np.uint64), np.full(len(bands), np.iinfo(np.int64).max)
         np.add.at(names, band_of, scramble(shared["variant"]))
-        return pa.table({"band": names.view(np.int64)[band_of], "variant": shared["variant"].copy()})
+        np.minimum.at(firsts, band_of, shared["variant"])
+        buckets = pa.table({"band": names.view(np.int64), "first": firsts, "size": sizes})
+        members = buckets.take(band_of).append_column("variant", [shared["variant"].copy()])
+        return members.filter(np.isin(band_of, np.unique(names, return_index=True)[1]))
 
     dealt = nodes.select("node.variant", "text").mapInArrow(deal, "bucket long, parcel binary")
-    return by_bucket(dealt).applyInArrow(recurring, "band long, variant long").distinct()
-
-
-def _pairs_across_classes(members: DataFrame, labels: DataFrame, one_in: int) -> DataFrame:
-    """Each member outside its bucket's largest class, paired with ``one_in`` so many members of other classes."""
-    labelled = lookup(members, labels, ["node"], salt_by="band")
-    classed = staged(labelled.selectExpr("band", "node", "coalesce(component, node) AS class"), "zstd")
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("count"), "class"))
-    minor = classed.groupBy("band", "class").count().withColumn("place", place).where("place > 1")
-    outsiders = classed.join(minor, ["band", "class"], "left_semi").selectExpr("band", "node AS a", "class AS own")
-    partners = classed.where(f"node.variant % {one_in} = 0")
-    return partners.join(outsiders, "band").where("class <> own").selectExpr("a", "node AS b")
-
-
-def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Each of the pairs (``a``, ``b``) once, with the buckets that it ``shared``, unless its lengths rule it out."""
-    possible = pairs.where(lengths_allow(F.col("a.length"), F.col("b.length"), similarity))
-    ordered = possible.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    return staged(ordered.groupBy("a", "b").agg(F.expr("count(*) AS shared")))
+    members = by_bucket(dealt).applyInArrow(recurring, "band long, first long, size long, variant long")
+    return members.repartition("variant").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import os
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,17 @@ def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Like ``create_temporary``, but the new folder is removed as soon as the block ends."""
+    path = create_temporary(spark, parent, label)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if one is there already."""
     system, location = _locate(spark, path)

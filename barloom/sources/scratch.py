@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from barloom.sources import folders
 log = logging.getLogger(__name__)
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,9 @@ def written(rows: DataFrame, path: str, compression: str | None = None) -> DataF
 
 def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for large results: as Parquet, later passes read only the columns they need."""
-    return written(rows, f"{work_folder(rows.sparkSession, 'staged')}/rows", compression)
+    spark = rows.sparkSession
+    folder = folders.create_temporary(spark, _short_lived_folder.get() or shared_folder(spark), "staged")
+    return written(rows, f"{folder}/rows", compression)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -79,3 +83,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block has ``staged`` as it ends. Its result must be ``written`` elsewhere."""
+    with folders.temporary(spark, shared_folder(spark), "steps") as folder:
+        before = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(before)

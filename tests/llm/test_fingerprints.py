@@ -9,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm import edit_distance, fingerprints
+from barloom.llm import edit_blocks, edit_distance, fingerprints
 from barloom.llm.arrays import gathered
 from barloom.llm.edit_bands import EditBander
-from barloom.llm.edit_distance import Pair, are_within, bounded_distance
+from barloom.llm.edit_distance import Pair, are_within, are_within_among, bounded_distance
 from barloom.llm.walks import EditSketcher
+from barloom.operators.tiles import spanning_roots
+from barloom.sources import folders, scratch
 from tests.llm.corpus import documents, prose, unordered, with_edits
 
 
@@ -138,6 +140,70 @@ def test_texts_that_a_chain_links_are_not_verified_again(spark, monkeypatch):
     assert counts == [39]
 
 
+def test_a_crowded_bucket_is_not_expanded_into_rows_of_pairs(spark, monkeypatch):
+    counts, written = [], scratch.written
+
+    def counted(rows, *arguments):
+        stored = written(rows, *arguments)
+        if "band" not in stored.columns:
+            roles = stored.groupBy(*{"visiting"} & set(stored.columns)).count()
+            counts.extend(role["count"] for role in roles.collect())
+        return stored
+
+    monkeypatch.setattr(scratch, "written", counted)
+    rows = [(n, f"{prose(0, 80)} {prose(n, 40)[:100]}") for n in range(1, 301)]
+    assert sorted(fingerprints.edit_classes(documents(spark, rows)).collect()) == [(n, n) for n, _ in rows]
+    assert max(counts) <= 2 * len(rows)
+
+
+def test_small_blocks_lose_no_link_around_a_group_of_near_copies(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(edit_blocks, "TEXTS_PER_BLOCK", 4)
+    base = prose(1, 60)
+    texts = [f"{base} {prose(n, 20)[:70]}" for n in range(10, 30)]
+    texts += [with_edits(base, n, 0.01 + n % 12 / 100) for n in range(36)]
+    texts += [with_edits(text, n, 0.095) for n, text in enumerate(texts)]
+    bands = [set(keys) for keys in EditBander(0.9).keys_of(texts)]
+    links = [
+        (a, b)
+        for (a, left), (b, right) in combinations(enumerate(texts), 2)
+        if bands[a] & bands[b] and bounded_distance(left, right, max(len(left), len(right)) // 10) is not None
+    ]
+    expected = spanning_roots(*np.transpose(links), len(texts)).tolist()
+    assert 20 < len(set(expected)) < 40
+    assert sorted(fingerprints.edit_classes(documents(spark, enumerate(texts))).collect()) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("n_words", [0, 3, 23, 90])
+def test_many_pairs_of_few_texts_are_judged_exactly_at_the_limit(monkeypatch, n_words):
+    monkeypatch.setattr(edit_distance, "_FEWEST_SIEVED", 1)
+    base = prose(1, n_words)
+    texts = [with_edits(base, n, n / 40) for n in range(8)] + [base[30:], base[:-30], "x" * 70 + base]
+    # These two letters have the same low byte.
+    texts.append(base.replace("a", "š"))
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    distances = np.array([bounded_distance(texts[a], texts[b], 1000) for a, b in zip(left, right)])
+    assert are_within_among(texts, left, right, distances).all()
+    assert not are_within_among(texts, left, right, distances - 1).any()
+
+
+def test_many_near_misses_are_rejected_together(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_most_edits", lambda *_: pytest.fail("a pair was verified on its own"))
+    texts = [f"{prose(0, 80)} {prose(n, 40)[:100]}" for n in range(1, 31)]
+    left, right = np.triu_indices(len(texts), 1)
+    assert not are_within_among(texts, left, right, np.full(len(left), len(texts[0]) // 10)).any()
+
+
+def test_the_search_leaves_only_its_result_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "kept").mkdir()
+    shared = scratch.shared_folder(spark)
+    before = set(folders.children(spark, shared))
+    classes = fingerprints.text_classes(documents(spark, [(1, prose(1, 50)), (2, prose(1, 50) + "!")]))
+    after = set(folders.children(spark, shared))
+    assert before < after and len(after - before) == 1
+    assert [row.class_id for row in classes.collect()] == [1, 1]
+
+
 def test_small_batches_are_gathered_in_order_up_to_the_limit():
     batches = [pa.record_batch({"text": [text]}) for text in ("aa", "bb", "c", "dddddd", "e")]
     joined = [batch["text"].to_pylist() for batch in gathered(batches, "text", 4)]
