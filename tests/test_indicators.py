@@ -262,3 +262,18 @@ def test_the_stored_table_is_written_by_the_tasks_that_compute_it(spark, tmp_pat
     assert shuffles == [1]
     assert len(indicators.read().inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions")) + buckets
     assert_same_rows(indicators.read().toArrow(), daily_indicators(store.read(DAILY.table)).toArrow())
+
+
+def test_the_stored_table_is_smaller_than_default_parquet(spark, store):
+    history = [bar for n in range(40) for bar in daily_series(f"S{n}", random_walk(400, seed=n))]
+    store.bars(DAILY).replace(table(spark, DAILY.table, history))
+    indicators = IndicatorTable(store)
+    indicators.update()
+    dense, rows = indicators.table, indicators.table.read()
+    plain = store.table("plain", dense.schema, dense.key, dense.partition)
+    sizes = []
+    for stored in dense, plain:
+        stored.replace(rows)
+        sizes.append(sum(file.stat().st_size for file in Path(stored.path, stored.last_write()).rglob("*.parquet")))
+    assert sizes[0] < 0.95 * sizes[1]
+    assert_same_rows(dense.read().toArrow(), plain.read().toArrow(), tolerance=0)
